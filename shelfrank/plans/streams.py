@@ -88,11 +88,10 @@ FROM publishable GROUP BY ALL
 
 def stream_validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route each message to a clean log or to a quarantine; the status of every offset."""
-    messages, output, run = _backlog(spark, data_dir)
-    clean, quarantine = f"{output}/clean", f"{output}/quarantine"
-    ingest.route_events(messages, clean, quarantine, run)
-    accepted = ingest.clean_log(spark, clean).read().selectExpr("msg_offset", "'valid' AS status")
-    return accepted.union(ingest.message_quarantine(spark, quarantine).read().select("msg_offset", "status"))
+    messages, folder, run = _backlog(spark, data_dir)
+    ingest.route_events(messages, folder, run)
+    accepted = ingest.clean_log(spark, folder).read().selectExpr("msg_offset", "'valid' AS status")
+    return accepted.union(ingest.message_quarantine(spark, folder).read().select("msg_offset", "status"))
 
 
 STREAM_VALIDATE_EVENTS_SQL = f"""
@@ -227,7 +226,7 @@ FROM valid LEFT JOIN users USING (user_id) LEFT JOIN products USING (product_id)
 def stream_live_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five new products for each active user, refreshed from the saved vectors as reviews arrive."""
     messages, path, run = _backlog(spark, data_dir)
-    live_model.serve_live_recommendations(messages, saved_model(spark, data_dir).products(), path, run)
+    live_model.serve_live_recommendations(messages, saved_model(spark, data_dir), path, run)
     return live_model.read_live_recommendations(spark, path)
 
 

@@ -35,28 +35,26 @@ def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield from distinct.to_batches()
 
 
-def clean_log(spark: SparkSession, path: str) -> VersionedTable:
-    """The valid events, each with the offset of its message."""
+def clean_log(spark: SparkSession, folder: str) -> VersionedTable:
+    """The valid events that :func:`route_events` let through, each with its message's offset."""
     schema = "msg_offset bigint, user_id string, product_id string, score int, event_time int"
-    return VersionedTable(spark, path, schema)
+    return VersionedTable(spark, f"{folder}/clean", schema)
 
 
-def message_quarantine(spark: SparkSession, path: str) -> VersionedTable:
-    """The messages that hold no valid event, with their bytes and the reason as ``status``."""
-    return VersionedTable(spark, path, f"{MESSAGE_SCHEMA}, status string")
+def message_quarantine(spark: SparkSession, folder: str) -> VersionedTable:
+    """The messages that :func:`route_events` held back, with their bytes and their ``status``."""
+    return VersionedTable(spark, f"{folder}/quarantine", f"{MESSAGE_SCHEMA}, status string")
 
 
-def route_events(
-    messages: DataFrame, clean_path: str, quarantine_path: str, run: StreamRun
-) -> StreamingQuery:
+def route_events(messages: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
     """Append each message to either the clean log or the quarantine, exactly once across restarts."""
 
     def route(batch: DataFrame, tag: str) -> None:
         spark = batch.sparkSession
         batch.persist()
         try:
-            clean_log(spark, clean_path).upsert(batch.where("status = 'valid'"), tag)
-            message_quarantine(spark, quarantine_path).upsert(batch.where("status <> 'valid'"), tag)
+            clean_log(spark, folder).upsert(batch.where("status = 'valid'"), tag)
+            message_quarantine(spark, folder).upsert(batch.where("status <> 'valid'"), tag)
         finally:
             batch.unpersist()
 

@@ -70,10 +70,10 @@ def read_live_recommendations(spark: SparkSession, path: str) -> DataFrame:
 
 def serve_live_recommendations(
     messages: DataFrame,
-    products: DataFrame,
+    model: FactorModel,
     path: str,
     run: StreamRun,
-    params: AlsParams = AlsParams(),
+    reg_param: float = AlsParams.reg_param,
     n: int = LIST_LENGTH,
 ) -> StreamingQuery:
     """Refit a user's vector as their events arrive and upsert their best products not yet rated.
@@ -81,12 +81,13 @@ def serve_live_recommendations(
     A user's state is the fixed set of sums that their fit needs, plus which of the model's products
     they have rated. It does not grow with their events, and no batch rereads earlier ones.
     """
+    products = model.products()
     observed = join_stream_lookup(valid_events(decode_events(messages)), products, "product_id")
     seen = F.expr("collect_set(product_id) AS seen")
-    equations = rating_equations(observed, "user_id", params.rank, params.reg_param, seen)
+    equations = rating_equations(observed, "user_id", model.rank, reg_param, seen)
 
     def refresh(changed: DataFrame, _: str) -> None:
-        users = materialize(solve_vectors(changed, params.rank).select("user_id", "features", "seen"))
+        users = materialize(solve_vectors(changed, model.rank).select("user_id", "features", "seen"))
         rated = users.selectExpr("user_id", "explode(seen) AS product_id")
         ranked = recommend_top_n(users, products, n, exclude=rated)
         # A user who has rated everything gets a blank row, which retires their old list.
