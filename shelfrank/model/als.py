@@ -35,7 +35,8 @@ class AlsParams:
     """Settings of a fit.
 
     With ``implicit``, scores are ignored: each row counts as interest, with confidence
-    ``1 + alpha``, and every other pair as disinterest, with confidence 1.
+    ``1 + alpha``, and every other pair as disinterest, with confidence 1. Those vectors may hold
+    negative numbers: the disinterest would otherwise pin whole dimensions at zero.
     """
 
     rank: int = RANK
@@ -113,7 +114,7 @@ def _fit_blocks(train: DataFrame, params: AlsParams, blocks: int) -> tuple[DataF
         seed=params.seed,
         implicitPrefs=params.implicit,
         alpha=params.alpha,
-        nonnegative=True,
+        nonnegative=not params.implicit,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         userCol="user_index",
@@ -129,9 +130,9 @@ def _fit_blocks(train: DataFrame, params: AlsParams, blocks: int) -> tuple[DataF
 def _seeded_products(train: DataFrame, params: AlsParams) -> DataFrame:
     """Starting vectors of about unit length that depend on the seed and the product alone."""
     scale = math.sqrt(3 / params.rank) / 2**32
-    numbers = (f"(xxhash64({params.seed}, product_index, {i}) >>> 32) * {scale}D" for i in range(params.rank))
-    products = train.select("product_index").distinct()
-    return products.withColumn("features", F.expr(f"array({', '.join(numbers)})"))
+    hashes = (F.xxhash64(F.lit(params.seed), "product_index", F.lit(i)) for i in range(params.rank))
+    features = F.array(*(F.shiftrightunsigned(bits, 32) * scale for bits in hashes))
+    return train.select("product_index").distinct().withColumn("features", features)
 
 
 @dataclass(frozen=True)
@@ -180,7 +181,7 @@ def _solve_side(ratings: SkewedRows, partners: DataFrame, key: str, params: AlsP
         disinterest = unpack_moments(packed, params.rank)[0] / params.alpha
     # A trace of regularisation keeps ids with fewer ratings than the rank solvable.
     equations = rating_equations(ratings.join(partners), key, params.rank, params.reg_param or 1e-6)
-    return solve_vectors(equations, params.rank, disinterest)
+    return solve_vectors(equations, params.rank, disinterest, not params.implicit)
 
 
 def fold_in_users(ratings: DataFrame, model: FactorModel, reg_param: float = AlsParams.reg_param) -> DataFrame:

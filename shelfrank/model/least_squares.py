@@ -47,7 +47,9 @@ def rating_equations(observed: DataFrame, key: str, rank: int, reg_param: float,
     return sums.withColumn("ridge", F.expr(f"ratings * {reg_param}D"))
 
 
-def solve_vectors(equations: DataFrame, rank: int, shared_gram: np.ndarray | float = 0.0) -> DataFrame:
+def solve_vectors(
+    equations: DataFrame, rank: int, shared_gram: np.ndarray | float = 0.0, non_negative: bool = True
+) -> DataFrame:
     """Give each row the non-negative vector of least ``squared_error`` plus penalty.
 
     The penalty is the positive column ``ridge`` times the squared distance from the column
@@ -64,7 +66,7 @@ def solve_vectors(equations: DataFrame, rank: int, shared_gram: np.ndarray | flo
             gram, pull, target_squares = unpack_moments(to_matrix(batch["moments"]), rank)
             ridge = batch["ridge"].to_numpy()
             prior = to_matrix(batch["prior"]) if "prior" in batch.column_names else 0.0
-            vectors = minimize_non_negative(
+            vectors = (minimize_non_negative if non_negative else minimize)(
                 gram + shared_gram + ridge[:, None, None] * np.eye(rank), pull + ridge[:, None] * prior
             )
             explained = np.einsum("ni,ni->n", vectors, 2 * pull - np.einsum("nij,nj->ni", gram, vectors))
@@ -82,6 +84,11 @@ def solve_vectors(equations: DataFrame, rank: int, shared_gram: np.ndarray | flo
     return equations.mapInArrow(solve, schema)
 
 
+def minimize(systems: np.ndarray, pulls: np.ndarray) -> np.ndarray:
+    """For each positive definite ``A`` and its ``b``, the ``x`` that minimises ``xAx - 2bx``."""
+    return np.linalg.solve(systems, pulls[:, :, None])[:, :, 0]
+
+
 def minimize_non_negative(systems: np.ndarray, pulls: np.ndarray) -> np.ndarray:
     """For each positive definite ``A`` and its ``b``, the ``x >= 0`` that minimises ``xAx - 2bx``.
 

@@ -20,6 +20,7 @@ HEADER = "UserId,ProductId,Score,Time\n"
 
 
 def parse_with_python(files) -> list[tuple]:
+    csv.field_size_limit(1 << 30)
     parsed = []
     for name, text in files:
         records = csv.DictReader(io.StringIO(text, newline=""))

@@ -231,7 +231,7 @@ def test_an_online_step_is_the_damped_optimum_and_is_learned_once(spark, replay,
 
 def test_online_learning_predicts_later_events_better_and_more_of_them(spark, shop_dir, replay):
     model, messages = saved_model(spark, shop_dir), read_table(spark, shop_dir, "topic_messages")
-    cuts = messages.approxQuantile("msg_offset", [0, 0.4, 0.8], 0)
+    cuts = messages.approxQuantile("msg_offset", [0.0, 0.4, 0.8], 0.0)
     for start, end in zip(cuts, cuts[1:]):
         replay.topic.append(messages.where(f"msg_offset >= {start} AND msg_offset < {end}"))
         replay.drain(live_model.learn_online, model)
