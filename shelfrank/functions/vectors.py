@@ -33,11 +33,6 @@ def divided(vector: str, divisor: str, rank: int) -> Column:
     return F.expr(f"array({', '.join(f'double({vector}[{i}]) / {divisor}' for i in range(rank))})")
 
 
-def squared_distance(vector: str, point: Sequence[float]) -> Column:
-    """The squared Euclidean distance from a vector to a fixed point."""
-    return F.expr(_sum_of([f"pow({vector}[{i}] - {float(x)!r}D, 2)" for i, x in enumerate(point)]))
-
-
 def mean_vector(vector: str, rank: int) -> Column:
     """Aggregate: the mean of a group's vectors."""
     return F.expr(f"array({', '.join(f'avg({vector}[{i}])' for i in range(rank))})")

@@ -6,7 +6,7 @@ its number of ratings times its vector's squared length.
 
 import math
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,12 +15,13 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.model.baskets import sweep, to_baskets
 from shelfrank.model.factors import RANK, FactorModel
 from shelfrank.model.least_squares import moments, rating_equations, solve_vectors, unpack_moments
 from shelfrank.operators.indexing import build_id_indexes, encode_ids
 from shelfrank.operators.skew import SkewedRows, join_lookup
 from shelfrank.operators.splits import SEED, TRAIN
-from shelfrank.sizing import ROWS_PER_TASK, task_count
+from shelfrank.sizing import ROWS_PER_TASK, task_count, vectors_fit_broadcast
 from shelfrank.workspace import concurrently, materialize, materialize_with, shared_folder
 
 # Blocks exchange vectors pairwise in every iteration, which outweighs the work of smaller ones.
@@ -29,6 +30,9 @@ _SMALLEST_BLOCK = 40_000
 # MLlib packs a rating into a few bytes, so its blocks may hold several tasks' worth of rows.
 _TASKS_PER_BLOCK = 5
 
+# One iteration: from product vectors to the users' new vectors and then the products' own.
+_Step = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
+
 
 @dataclass(frozen=True)
 class AlsParams:
@@ -50,6 +54,11 @@ class AlsParams:
         if min(self.rank, self.max_iter, self.alpha) <= 0 or self.reg_param < 0:
             raise ValueError("rank, max_iter and alpha must be positive, and reg_param not negative")
 
+    @property
+    def solvable_reg_param(self) -> float:
+        """A trace of regularisation keeps ids with fewer ratings than the rank solvable."""
+        return self.reg_param or 1e-6
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -150,28 +159,50 @@ def alternate(
 ) -> Iterator[Iteration]:
     """Starting from given product vectors, solve for all users, then all products, and repeat.
 
-    Rows are matched on ``user_<key>`` and ``product_<key>``. Each half is a join and a partial
-    aggregation, so no task ever holds all ratings of an id. Ratings of products without a starting
-    vector take no part; if that leaves none, there are no iterations.
+    Rows are matched on ``user_<key>`` and ``product_<key>``. No task ever holds all ratings of an
+    id. Ratings of products without a starting vector take no part; if that leaves none, there are
+    no iterations.
     """
     user, product = f"user_{key}", f"product_{key}"
-    usable = join_lookup(ratings.select(user, product, "score"), products, product, "left_semi")
-    if params.implicit:
-        usable = usable.withColumn("score", F.lit((1 + params.alpha) / params.alpha))
-    # With a user's ratings side by side, their moments are complete before they are shuffled.
-    usable, totals = materialize_with(usable.hint("rebalance", user), ratings="count(*)")
-    by_user, by_product = SkewedRows(usable, user), SkewedRows(usable, product)
-    products = products.select(product, "features")
-    for _ in range(params.max_iter if totals["ratings"] else 0):
-        users = _solve_side(by_product, products, user, params).select(user, "features")
+    products = products.selectExpr(f"{product} AS product", "features")
+    rated = ratings.selectExpr(f"{user} AS user", f"{product} AS product", "score")
+    broadcast = not params.implicit and vectors_fit_broadcast(products, "product", "features")
+    prepare = _step_over_baskets if broadcast else _step_by_joins
+    step, size = prepare(join_lookup(rated, products, "product", "left_semi"), params)
+    for _ in range(params.max_iter if size else 0):
+        users, products = step(products)
         solved, sums = materialize_with(
-            _solve_side(by_user, users, product, params),
-            squared_error="sum(squared_error)",
-            loss=f"sum(loss + {params.reg_param}D * partner_length)",
+            products, squared_error="sum(squared_error)", loss=f"sum(loss + {params.reg_param}D * partner_length)"
         )
-        products = solved.select(product, "features")
-        rmse = math.sqrt(sums["squared_error"] / totals["ratings"])
-        yield Iteration(users, products, sums["loss"], rmse)
+        products = solved.select("product", "features")
+        rmse = math.sqrt(sums["squared_error"] / size)
+        yield Iteration(users.toDF(user, "features"), products.toDF(product, "features"), sums["loss"], rmse)
+
+
+def _step_over_baskets(ratings: DataFrame, params: AlsParams) -> tuple[_Step, int]:
+    """A step that broadcasts the products, and the number of ratings."""
+    baskets, totals = materialize_with(to_baskets(ratings), ratings="coalesce(sum(ratings), 0)")
+
+    def step(products: DataFrame) -> tuple[DataFrame, DataFrame]:
+        users, equations = sweep(baskets, products, params.rank, params.solvable_reg_param)
+        return users, solve_vectors(equations, params.rank)
+
+    return step, totals["ratings"]
+
+
+def _step_by_joins(ratings: DataFrame, params: AlsParams) -> tuple[_Step, int]:
+    """A step of a join and a partial aggregation per side, and the number of ratings."""
+    if params.implicit:
+        ratings = ratings.withColumn("score", F.lit((1 + params.alpha) / params.alpha))
+    # With a user's ratings side by side, their moments are complete before they are shuffled.
+    ratings, totals = materialize_with(ratings.hint("rebalance", "user"), ratings="count(*)")
+    by_user, by_product = SkewedRows(ratings, "user"), SkewedRows(ratings, "product")
+
+    def step(products: DataFrame) -> tuple[DataFrame, DataFrame]:
+        users = materialize(_solve_side(by_product, products, "user", params).select("user", "features"))
+        return users, _solve_side(by_user, users, "product", params)
+
+    return step, totals["ratings"]
 
 
 def _solve_side(ratings: SkewedRows, partners: DataFrame, key: str, params: AlsParams) -> DataFrame:
@@ -179,8 +210,7 @@ def _solve_side(ratings: SkewedRows, partners: DataFrame, key: str, params: AlsP
     if params.implicit:
         packed = np.array(partners.agg(moments(params.rank, target="0")).first())
         disinterest = unpack_moments(packed, params.rank)[0] / params.alpha
-    # A trace of regularisation keeps ids with fewer ratings than the rank solvable.
-    equations = rating_equations(ratings.join(partners), key, params.rank, params.reg_param or 1e-6)
+    equations = rating_equations(ratings.join(partners), key, params.rank, params.solvable_reg_param)
     return solve_vectors(equations, params.rank, disinterest, not params.implicit)
 
 

@@ -11,7 +11,7 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return numbers.astype(np.float64, copy=False).reshape(len(lists), -1)
 
 
-def to_float_lists(matrix: np.ndarray) -> pa.ListArray:
-    """A matrix as a column of ``array<float>``."""
+def to_lists(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column with one list for each row."""
     offsets = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
-    return pa.ListArray.from_arrays(offsets, matrix.astype(np.float32).ravel())
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

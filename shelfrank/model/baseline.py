@@ -1,42 +1,66 @@
 """The mean-plus-offsets baseline: what a factor model has to beat, and a cover for sparse users."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.operators.indexing import stack_sides
-from shelfrank.operators.skew import SkewedRows
-from shelfrank.workspace import materialize, materialize_with
+from shelfrank.operators.indexing import SIDES, stack_sides
+from shelfrank.operators.skew import SkewedRows, join_lookup
+from shelfrank.sizing import hot_key_rows
+from shelfrank.workspace import cached, materialize, materialize_with
+
+
+@dataclass(frozen=True)
+class Baseline:
+    """The overall ``mean``, and for each side a table of ``<side>_id, ratings, shift``."""
+
+    mean: float
+    users: DataFrame
+    products: DataFrame
 
-# Product offsets are written out this often, which bounds the work lost with an executor.
-_ITERATIONS_PER_TABLE = 2
+    def by_id(self) -> DataFrame:
+        """``side, id, ratings, baseline``: the mean plus each user's or product's offset."""
+        return stack_sides(self.users, self.products, "ratings", f"{self.mean!r}D + shift AS baseline")
 
+    def score(self, pairs: DataFrame) -> DataFrame:
+        """Add ``baseline`` to rows of ``user_id, product_id``. An unknown id has no offset."""
+        scored = pairs.withColumn("baseline", F.lit(self.mean))
+        for side, offsets in zip(SIDES, (self.users, self.products)):
+            shifted = join_lookup(scored, offsets.select(f"{side}_id", "shift"), f"{side}_id", "left")
+            scored = shifted.withColumn("baseline", F.expr("baseline + coalesce(shift, 0)")).drop("shift")
+        return scored
 
-def fit_baseline(ratings: DataFrame, iterations: int = 10, damping: float = 10.0) -> DataFrame:
-    """``side, id, ratings, baseline``: the overall mean plus each user's or product's offset.
 
-    Product and user offsets are fitted in turn to what the other side leaves unexplained. Each is
-    shrunk as if it had ``damping`` further ratings right at the mean.
+def fit_baseline(ratings: DataFrame, iterations: int = 10, damping: float = 10.0) -> Baseline:
+    """Fit product and user offsets in turn to what the other side leaves unexplained.
+
+    Each offset is shrunk as if it had ``damping`` further ratings right at the mean.
     """
     if iterations < 1:
         raise ValueError("the baseline needs at least one iteration")
-    scores, totals = materialize_with(
-        ratings.select("user_id", "product_id", "score").hint("rebalance", "user_id"),
-        mean="coalesce(avg(score), 0)",
+    pairs, totals = materialize_with(
+        ratings.groupBy("user_id", "product_id").agg(F.expr("count(*) AS n"), F.expr("sum(score) AS total")),
+        mean="coalesce(sum(total) / sum(n), 0)",
     )
-    mean = f"{totals['mean']!r}D"
-
-    def offsets(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(
-            F.expr("count(*) AS ratings"),
-            F.expr(f"sum(score - {mean} - shift) / (count(*) + {damping}D) AS shift"),
-        )
-
-    by_user, by_product = SkewedRows(scores, "user_id"), SkewedRows(scores, "product_id")
-    with_user_offsets = scores.withColumn("shift", F.lit(0.0))
-    for remaining in reversed(range(iterations)):
-        products = offsets(with_user_offsets, "product_id")
-        if remaining % _ITERATIONS_PER_TABLE == 0:
-            products = materialize(products)
-        users = offsets(by_product.join(products), "user_id")
-        with_user_offsets = by_user.join(users)
-    return stack_sides(users, products, "ratings", f"{mean} + shift AS baseline")
+
+    def offset(over: str = "") -> str:
+        return f"sum(total - n * ({totals['mean']!r}D + shift)) {over} / (sum(n) {over} + {damping}D) AS shift"
+
+    def offsets(shifted: DataFrame, key: str) -> DataFrame:
+        return shifted.groupBy(key).agg(F.expr("sum(n) AS ratings"), F.expr(offset()))
+
+    products, catalogue = materialize_with(offsets(pairs.withColumn("shift", F.lit(0)), "product_id"), size="count(*)")
+    by_user, by_product = SkewedRows(pairs, "user_id"), SkewedRows(pairs, "product_id")
+    if catalogue["size"] <= hot_key_rows(ratings.sparkSession):
+        # No user has more pairs than there are products, so the pairs can stay partitioned by user.
+        with cached(pairs.repartition("user_id").sortWithinPartitions("user_id")) as in_place:
+            for _ in range(iterations - 1):
+                shifted = in_place.join(F.broadcast(products), "product_id")
+                shifted = shifted.selectExpr(*pairs.columns, offset("OVER (PARTITION BY user_id)"))
+                products = materialize(offsets(shifted, "product_id"))
+    else:
+        for _ in range(iterations - 1):
+            users = offsets(by_product.join(products), "user_id")
+            products = materialize(offsets(by_user.join(users), "product_id"))
+    return Baseline(totals["mean"], offsets(by_product.join(products), "user_id"), products)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.model.arrays import to_float_lists, to_matrix
+from shelfrank.model.arrays import to_lists, to_matrix
 
 _INPUTS = ("moments", "ridge", "prior")
 _OUTPUTS = "features array<float>, squared_error double, loss double, partner_length double"
@@ -29,6 +29,12 @@ def moments(rank: int, vector: str = "features", target: str = "score") -> Colum
     return F.expr(f"array({', '.join(sums)}) AS moments")
 
 
+def added_moments(rank: int) -> Column:
+    """Aggregate: the sum of partial ``moments``."""
+    sums = (f"sum(get(moments, {i}))" for i in range((rank + 1) * (rank + 2) // 2))
+    return F.expr(f"array({', '.join(sums)}) AS moments")
+
+
 def unpack_moments(packed: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows of :func:`moments` as Gram matrices, right-hand sides and sums of squared targets."""
     place = np.zeros((rank + 1, rank + 1), dtype=np.intp)
@@ -74,7 +80,7 @@ def solve_vectors(
             yield pa.RecordBatch.from_pydict(
                 {name: batch[name] for name in names}
                 | {
-                    "features": to_float_lists(vectors),
+                    "features": to_lists(vectors.astype(np.float32)),
                     "squared_error": squared_error,
                     "loss": squared_error + ridge * np.square(vectors - prior).sum(axis=1),
                     "partner_length": np.einsum("nii->n", gram),

@@ -8,6 +8,7 @@ import math
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +16,7 @@ from shelfrank.model.cells import Cells, merge_matches, search_all_cells, search
 from shelfrank.model.matching import MATCH_SCHEMA, best_matches
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.operators.skew import join_lookup
-from shelfrank.sizing import (
-    BROADCAST_VECTOR_BYTES,
-    ROWS_PER_TASK,
-    fits_broadcast,
-    input_bytes,
-    parallelism,
-)
+from shelfrank.sizing import ROWS_PER_TASK, input_bytes, parallelism, vectors_fit_broadcast
 from shelfrank.workspace import materialize
 
 # Stored bytes of vectors times the vectors they are scored against: about 0.1 s of work.
@@ -110,14 +105,11 @@ def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
     return top_per_group(candidates, "vector", "candidate", k).drop("rank")
 
 
-def _broadcast_if_small(vectors: DataFrame, id_column: str):
+def _broadcast_if_small(vectors: DataFrame, id_column: str) -> Broadcast | None:
     """A broadcast of the table, sorted by id, or None if it is over the configured size."""
-    spark = vectors.sparkSession
-    if not fits_broadcast(vectors):
-        row_bytes = f"8L + octet_length({id_column}) + 8 * size(vector)"
-        if vectors.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] > BROADCAST_VECTOR_BYTES.get(spark):
-            return None
-    return spark.sparkContext.broadcast(vectors.toArrow().sort_by(id_column).combine_chunks())
+    if not vectors_fit_broadcast(vectors, id_column, "vector"):
+        return None
+    return vectors.sparkSession.sparkContext.broadcast(vectors.toArrow().sort_by(id_column).combine_chunks())
 
 
 def _scan_tasks(scanned: DataFrame, block_rows: int) -> int:

@@ -1,11 +1,14 @@
 """Taste segments: k-means over user vectors."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import mean_vector, squared_distance
+from shelfrank.functions.vectors import mean_vector
+from shelfrank.model.arrays import to_lists, to_matrix
 from shelfrank.operators.splits import SEED
 from shelfrank.workspace import materialize_with
 
@@ -31,61 +34,54 @@ def taste_segments(
         return users.selectExpr("user_id", "0 AS segment", "0D AS distance")
 
     centres = _starting_centres(users, segments, seed)
-    means, _ = _pass(users, centres, centres, rank)
     for _ in range(_MAX_PASSES):
-        proposed = list(means.values())
-        if len(proposed) < segments:
-            proposed += _worst_served(users, proposed)
-        next_means, moved = _pass(users, centres, proposed, rank, list(means))
-        if len(proposed) == len(means) and moved <= unsettled * totals["users"]:
+        assigned, means = _assign(users, centres, rank)
+        spare = _worst_served(users, means) if len(means) < segments else []
+        placed, found = materialize_with(
+            assigned.withColumn("distances", _squared_distances(means)).selectExpr(
+                "user_id",
+                "segment",
+                "sqrt(distances[segment]) AS distance",
+                "array_min(distances) < distances[segment] AS misplaced",
+            ),
+            misplaced="count_if(misplaced)",
+        )
+        if not spare and found["misplaced"] <= unsettled * totals["users"]:
             break
-        centres, means = proposed, next_means
-
-    own = F.array_position(F.lit(list(means)), _nearest(centres)).cast("int") - 1
-    distance = F.sqrt(_distances(list(means.values()))[F.col("segment")])
-    return users.withColumn("segment", own).select("user_id", "segment", distance.alias("distance"))
+        centres = means + spare
+    return placed.drop("misplaced")
 
 
 def _starting_centres(users: DataFrame, segments: int, seed: int) -> Centres:
     sample = users.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(_SEEDING_USERS)
-    fitted = KMeans(k=segments, seed=seed, tol=0.01).fit(
-        sample.select(array_to_vector(F.col("features")).alias("features"))
-    )
-    return [centre.tolist() for centre in fitted.clusterCenters()]
-
+    vectors = sample.select(array_to_vector(F.col("features")).alias("features"))
+    return [centre.tolist() for centre in KMeans(k=segments, seed=seed, tol=0.01).fit(vectors).clusterCenters()]
 
-def _pass(
-    users: DataFrame, old: Centres, new: Centres, rank: int, origins: list[int] | None = None
-) -> tuple[dict[int, list[float]], int]:
-    """The mean of each used ``new`` centre's users, and how many users changed their segment.
 
-    ``origins`` tells for each new centre which of the ``old`` ones it came from.
-    """
-    flows = (
-        users.groupBy(_nearest(new).alias("segment"), _nearest(old).alias("origin"))
-        .agg(F.expr("count(*) AS users"), mean_vector("features", rank).alias("mean"))
-        .collect()
-    )
-    expected = dict(enumerate(origins or ()))
-    moved = sum(flow.users for flow in flows if expected.get(flow.segment) != flow.origin)
-    means = {}
-    for segment in sorted({flow.segment for flow in flows}):
-        parts = sorted(flow for flow in flows if flow.segment == segment)
-        size = sum(part.users for part in parts)
-        means[segment] = [sum(p.users * p.mean[i] for p in parts) / size for i in range(rank)]
-    return means, moved
+def _assign(users: DataFrame, centres: Centres, rank: int) -> tuple[DataFrame, Centres]:
+    """Give users the ``segment`` of their nearest centre, numbering only those in use; their means."""
+    near = users.withColumn("centre", _nearest(centres))
+    used = sorted(near.groupBy("centre").agg(mean_vector("features", rank)).collect())
+    segment = F.array_position(F.lit([centre for centre, _ in used]), F.col("centre")).cast("int") - 1
+    return near.withColumn("segment", segment), [mean for _, mean in used]
 
 
 def _worst_served(users: DataFrame, centres: Centres) -> Centres:
     """The vector farthest from all centres, unless every vector sits on one."""
-    gaps = users.withColumn("gap", F.array_min(_distances(centres))).where("gap > 1e-18")
-    return [row.features for row in gaps.orderBy(F.desc("gap"), "user_id").take(1)]
+    gaps = users.withColumn("gap", F.array_min(_squared_distances(centres)))
+    return [row.features for row in gaps.where("gap > 1e-18").orderBy(F.desc("gap"), "user_id").take(1)]
 
 
-def _distances(centres: Centres) -> Column:
-    return F.array(*(squared_distance("features", centre) for centre in centres))
+def _nearest(centres: Centres) -> Column:
+    distances = _squared_distances(centres)
+    return F.array_position(distances, F.array_min(distances))
 
 
-def _nearest(centres: Centres) -> Column:
-    distances = _distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _squared_distances(centres: Centres) -> Column:
+    """From ``features`` to each centre. Spelled out in SQL, this would be compiled anew in each pass."""
+
+    @F.arrow_udf("array<double>")
+    def measure(features: pa.Array) -> pa.Array:
+        return to_lists(np.square(to_matrix(features)[:, None, :] - np.array(centres)).sum(axis=2))
+
+    return measure("features")

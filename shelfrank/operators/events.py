@@ -11,6 +11,7 @@ from shelfrank.functions.times import epoch_second
 from shelfrank.operators.ordering import first_rows, running_counts
 from shelfrank.operators.reviews import HIGHEST_SCORE, LOWEST_SCORE, filter_score_range
 from shelfrank.sizing import fits_broadcast
+from shelfrank.workspace import materialize
 
 EVENT_FIELDS = ("user_id", "product_id", "score", "event_time")
 
@@ -163,7 +164,7 @@ def delay_report(events: DataFrame, late_after: int = LATE_AFTER_SECONDS) -> Dat
     delay = (epoch_second("sent_at") - F.col("event_time")).alias("delay")
     histogram = events.groupBy(F.expr("date(sent_at) AS sent_day"), delay).agg(F.expr("count(*) AS n"))
     return (
-        running_counts(histogram, "sent_day", "delay")
+        running_counts(materialize(histogram), "sent_day", "delay")
         .groupBy("sent_day")
         .agg(
             F.expr("sum(n) AS events"),

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.skew import TILE, join_lookup, tile_groups
 from shelfrank.sizing import ROWS_PER_TASK, parallelism
-from shelfrank.workspace import materialize
+from shelfrank.workspace import materialize, materialize_with
 
-_KEY_PRODUCTS = 4
+# Each product in a key makes chance meetings at least this many times rarer, but takes more orders.
+# Keys therefore grow with the number of baskets.
+_KEY_SELECTIVITY = 64
+_SHORTEST_KEY = 2
 
 # A basket is kept in pieces of about this many products, so that no row grows with an account.
 _PIECE_LENGTH = 1_000
@@ -33,8 +36,9 @@ def overlapping_accounts(
     if not 0 < min_similarity < 1 or not 0 < miss_rate < 1:
         raise ValueError("min_similarity and miss_rate must lie between 0 and 1")
     accounts = materialize(_accounts(pairs, min_products))
-    pieces = materialize(_basket_pieces(pairs, accounts))
-    keys = materialize(_bucket_keys(pieces, min_similarity, min_products, miss_rate))
+    pieces, totals = materialize_with(_basket_pieces(pairs, accounts), pieces="greatest(count(*), 1)")
+    key_length = max(_SHORTEST_KEY, math.ceil(math.log(totals["pieces"], _KEY_SELECTIVITY)))
+    keys = materialize(_bucket_keys(pieces, key_length, min_similarity, min_products, miss_rate))
     candidates = (
         _pair_up(
             keys.selectExpr("bucket", "basket AS basket_a", "size AS size_a"),
@@ -77,11 +81,11 @@ def _basket_pieces(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def _bucket_keys(
-    pieces: DataFrame, min_similarity: float, min_products: int, miss_rate: float
+    pieces: DataFrame, key_length: int, min_similarity: float, min_products: int, miss_rate: float
 ) -> DataFrame:
     """``basket, size, bucket``, with as many orders per basket as its size needs."""
     least_shared = math.ceil(2 * min_products * min_similarity / (1 + min_similarity) - 1e-9)
-    length = min(_KEY_PRODUCTS, least_shared)
+    length = min(key_length, least_shared)
     # Keys agree if the first products of the two baskets' union are all shared ones.
     union = f"greatest(size, {least_shared / min_similarity}D)"
     agree = " * ".join(f"({min_similarity}D * {union} - {i}) / ({union} - {i})" for i in range(length))

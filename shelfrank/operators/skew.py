@@ -1,13 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.sizing import ROWS_PER_TASK, fits_broadcast, input_bytes, parallelism
+from shelfrank.sizing import ROWS_PER_TASK, fits_broadcast, hot_key_rows, input_bytes, parallelism
 
 # Keys beyond this many hold under 1/10,000 of the rows each; they are joined without salt.
 _MAX_HOT_KEYS = 10_000
@@ -15,8 +16,8 @@ _MAX_HOT_KEYS = 10_000
 # Rows that a key on the verge of being hot is expected to have in the sample.
 _SAMPLED_PER_HOT_KEY = 200
 
-# Roughly what a row of ids and numbers takes up in Parquet.
-_STORED_ROW_BYTES = 32
+# About the least that a row of ids and numbers takes up in Parquet.
+_STORED_ROW_BYTES = 8
 
 
 class SkewedRows:
@@ -38,31 +39,38 @@ class SkewedRows:
             return self._rows.join(F.broadcast(lookup), self._keys, how)
         if not self._hot_keys:
             return self._rows.join(lookup, self._keys, how)
-        spread = min(max(self._hot_keys.values()), 4 * parallelism(lookup.sparkSession))
-        hot = ", ".join(f"{key_hash}L" for key_hash in self._hot_keys)
-        salts = f"if({self._key_hash} IN ({hot}), {spread}, 1)"
+        salts = self._salts()
         # The partition number separates even identical rows, and is the same when a task reruns.
-        salted = self._rows.selectExpr("*", f"pmod(hash(spark_partition_id()), {salts}) AS _salt")
+        salted = self._rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
         copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
+    def _salts(self) -> str:
+        """SQL for a row's number of salts. Rounding up to powers of four keeps the cases few."""
+        most = 4 * parallelism(self._rows.sparkSession)
+        tiers = defaultdict(list)
+        for key_hash, parts in self._hot_keys.items():
+            tiers[min(4 ** math.ceil(math.log(parts, 4)), most)].append(f"{key_hash}L")
+        cases = (f"WHEN {self._key_hash} IN ({', '.join(keys)}) THEN {salts}" for salts, keys in tiers.items())
+        return f"CASE {' '.join(cases)} ELSE 1 END"
+
     @cached_property
-    def _hot_keys(self) -> dict[int, int]:
-        """The hash of each hot key and the number of tasks that its rows would fill."""
-        rows_per_task = ROWS_PER_TASK.get(self._rows.sparkSession)
-        if input_bytes(self._rows) <= rows_per_task * _STORED_ROW_BYTES:
+    def _hot_keys(self) -> dict[int, float]:
+        """The hash of each hot key, and the number of parts that would no longer be hot."""
+        spark = self._rows.sparkSession
+        if input_bytes(self._rows) <= ROWS_PER_TASK.get(spark) * _STORED_ROW_BYTES:
             return {}
-        fraction = min(1.0, _SAMPLED_PER_HOT_KEY / rows_per_task)
+        fraction = min(1.0, _SAMPLED_PER_HOT_KEY / hot_key_rows(spark))
         hottest = (
             self._rows.selectExpr(f"{self._key_hash} AS key_hash")
             .sample(fraction, seed=0)
             .groupBy("key_hash")
-            .agg(F.expr(f"count(*) / {fraction * rows_per_task}D AS tasks"))
-            .where("tasks > 1")
-            .orderBy(F.desc("tasks"))
+            .agg(F.expr(f"count(*) / {fraction * hot_key_rows(spark)}D AS parts"))
+            .where("parts > 1")
+            .orderBy(F.desc("parts"))
             .limit(_MAX_HOT_KEYS)
         )
-        return {row.key_hash: math.ceil(row.tasks) for row in hottest.collect()}
+        return dict(hottest.collect())
 
 
 def join_lookup(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.operators.skew import join_lookup
+from shelfrank.workspace import materialize
 
 SEED = 42
 SPLIT_WEIGHTS = (0.8, 0.1, 0.1)
@@ -72,7 +73,8 @@ def split_leave_last_out(dated: DataFrame) -> DataFrame:
 
 def cold_start_report(split: DataFrame) -> DataFrame:
     """Per held-out split, the ratings that a model can score and those whose ids train lacks."""
-    held_out = split.where(HELD_OUT).select("user_id", "product_id", "split")
+    split = materialize(split.select("user_id", "product_id", "split"))
+    held_out = split.where(HELD_OUT)
     for side in ("product", "user"):
         trained = split.where(TRAIN).selectExpr(f"{side}_id", f"true AS has_{side}").distinct()
         held_out = join_lookup(held_out, trained, f"{side}_id", "left")

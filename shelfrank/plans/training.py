@@ -98,7 +98,7 @@ def implicit_feedback_recommender(spark: SparkSession, data_dir: str) -> DataFra
 
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall mean plus a damped offset for every user and every product."""
-    return fit_baseline(ratings(spark, data_dir))
+    return fit_baseline(ratings(spark, data_dir)).by_id()
 
 
 _BASELINE_ITERATION = """

@@ -17,10 +17,10 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A key with more rows than this is split over several tasks.
+# How many rows one task is meant to handle. Larger groups and blocks of work are divided.
 ROWS_PER_TASK = Setting("spark.shelfrank.rowsPerTask", 2_000_000)
 
-# The largest table of vectors, ids included, that a search sends to every executor.
+# The largest table of vectors, ids included, that is sent to every executor.
 BROADCAST_VECTOR_BYTES = Setting("spark.shelfrank.broadcastVectorBytes", 64 << 20)
 
 
@@ -36,6 +36,19 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= session_conf.autoBroadcastJoinThreshold()
 
 
+def vectors_fit_broadcast(vectors: DataFrame, key: str, vector: str) -> bool:
+    """Whether the columns ``key`` and ``vector`` are small enough to send to every executor."""
+    if fits_broadcast(vectors):
+        return True
+    size = f"coalesce(sum(8L + octet_length(string({key})) + 8 * size({vector})), 0)"
+    return vectors.selectExpr(size).first()[0] <= BROADCAST_VECTOR_BYTES.get(vectors.sparkSession)
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """From this many rows on, a single key noticeably slows the task that it lands in."""
+    return math.ceil(ROWS_PER_TASK.get(spark) / 10)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the session is set up to run side by side."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -45,25 +45,36 @@ def read_log_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_events_by_day(events: DataFrame, path: str) -> None:
-    """Replace the table at ``path`` by ``events``, partitioned by their UTC day.
+    """Replace the table at ``path`` by ``events``, arranged by their UTC day.
 
-    Rebalancing gives a quiet day one file and spreads a busy day over several tasks.
+    Replayed reviews leave years of nearly empty days, so a folder per day would only make new small
+    files. Folders are months instead. Within them, rebalancing lets quiet days share a sorted file,
+    gives a busy day files of its own and spreads a very busy one over several tasks.
     """
-    by_day = events.withColumn("event_day", utc_day("event_time")).hint("rebalance", "event_day")
-    writer = by_day.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-    writer.parquet(versions.next_folder(events.sparkSession, path), partitionBy="event_day")
+    by_day = (
+        events.withColumn("event_day", utc_day("event_time"))
+        .hint("rebalance", "event_day")
+        .withColumn("event_month", F.trunc("event_day", "month"))
+        .sortWithinPartitions("event_month", "event_day")
+    )
+    folder = versions.next_folder(events.sparkSession, path)
+    by_day.write.options(**versions.WRITE_MARKER).parquet(folder, partitionBy="event_month")
 
 
 def read_events_by_day(
     spark: SparkSession, path: str, first_day: date | None = None, last_day: date | None = None
 ) -> DataFrame:
-    """The compacted events, scanning only the days in the closed range if one is given."""
+    """The compacted events, or those in a closed range of days.
+
+    Other months are never opened, and other days are skipped by their Parquet statistics.
+    """
     live = versions.live_versions(spark, path)
     if not live:
         return empty_table(spark, EVENTS_BY_DAY_SCHEMA)
-    events = spark.read.schema(EVENTS_BY_DAY_SCHEMA).parquet(live[0].folder)
+    events = spark.read.schema(f"{EVENTS_BY_DAY_SCHEMA}, event_month date").parquet(live[0].folder)
+    day, month = F.col("event_day"), F.col("event_month")
     if first_day is not None:
-        events = events.where(F.col("event_day") >= first_day)
+        events = events.where((day >= first_day) & (month >= first_day.replace(day=1)))
     if last_day is not None:
-        events = events.where(F.col("event_day") <= last_day)
-    return events
+        events = events.where((day <= last_day) & (month <= last_day))
+    return events.drop("event_month")

@@ -1,6 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -38,15 +40,31 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"cannot create the folder {path}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+def make_folder_until_exit(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in ``parent`` that is removed again when Spark exits."""
-    path = f"{parent.rstrip('/')}/shelfrank-{uuid.uuid4().hex}"
-    make_folder(spark, path)
+    path = _make_unique_folder(spark, parent)
     system, location = _locate(spark, path)
     system.deleteOnExit(location)
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder in ``parent`` that is removed again after the ``with`` block."""
+    path = _make_unique_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+
+
+def _make_unique_folder(spark: SparkSession, parent: str) -> str:
+    path = f"{parent.rstrip('/')}/shelfrank-{uuid.uuid4().hex}"
+    make_folder(spark, path)
+    return path
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, replacing its content if it exists."""
     system, location = _locate(spark, path)

@@ -13,14 +13,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfrank.sizing import input_bytes
 from shelfrank.sources import files
 from shelfrank.sources.tables import empty_table
 
 MARKER = "_SUCCESS"
+WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 FULL, CHANGE = "full", "change"
 
-# Reading gets slower with every pending change, so they are folded in after this many.
+# Pending changes slow reading down. They are folded in once they are this many and amount to this
+# share of the table, so that rewriting never costs more than a fixed multiple of the changes.
 CHANGES_BEFORE_COMPACTION = 32
+SHARE_BEFORE_COMPACTION = 0.2
 
 _FOLDER_NAME = re.compile(r"/version=(\d+)-(full|change)-?([^/]*)$")
 
@@ -96,7 +100,7 @@ class VersionedTable:
         live = live_versions(self.spark, self.path)
         if tag and live and live[-1].tag == tag:
             return self._scan([live[-1]]).drop("version")
-        if len(live) > CHANGES_BEFORE_COMPACTION:
+        if self._worth_compacting(live):
             self.compact()
         return self._write(rows, CHANGE, tag)
 
@@ -119,10 +123,15 @@ class VersionedTable:
         newest = changes.withColumn("age", age).where("age = 1").drop("age")
         return newest.unionByName(untouched).drop("version")
 
+    def _worth_compacting(self, live: list[Version]) -> bool:
+        if len(live) <= CHANGES_BEFORE_COMPACTION:
+            return False
+        return input_bytes(self._scan(live[1:])) >= SHARE_BEFORE_COMPACTION * input_bytes(self._scan(live[:1]))
+
     def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         folder = next_folder(self.spark, self.path, kind, tag)
         writer = rows.to(empty_table(self.spark, self.schema).schema).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        writer.options(**WRITE_MARKER).parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _scan(self, versions: list[Version]) -> DataFrame:

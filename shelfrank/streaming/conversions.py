@@ -13,7 +13,7 @@ from shelfrank.operators.events import decode_events, valid_events
 from shelfrank.operators.skew import join_lookup
 from shelfrank.sources.versions import VersionedTable
 from shelfrank.streaming.runner import StreamRun
-from shelfrank.workspace import concurrently
+from shelfrank.workspace import cached, concurrently, materialize
 
 CONVERSION_SECONDS = 3_600
 
@@ -51,12 +51,17 @@ def track_conversions(
         spark = batch.sparkSession
         request_table = VersionedTable(spark, f"{folder}/requests", _REQUEST_SCHEMA)
         event_table = VersionedTable(spark, f"{folder}/listed_events", _EVENT_SCHEMA)
-        stored = join_lookup(batch, store, "user_id")
-        listed = stored.withColumn("rank", F.expr("int(array_position(recommendations, product_id))"))
+        with cached(batch):
+            relevant = materialize(
+                join_lookup(batch, store, "user_id")
+                .withColumn("rank", F.expr("int(array_position(recommendations, product_id))"))
+                .where("request_id IS NOT NULL OR rank > 0")
+                .drop("recommendations")
+            )
         new_requests, new_events = concurrently(
             spark,
-            lambda: request_table.upsert(stored.where("request_id IS NOT NULL"), tag),
-            lambda: event_table.upsert(listed.where("rank > 0"), tag),
+            lambda: request_table.upsert(relevant.where("request_id IS NOT NULL"), tag),
+            lambda: event_table.upsert(relevant.where("rank > 0"), tag),
         )
         stirred = _cells(new_events, within, 0).union(_cells(new_requests, within, 0, 1))
         to_match = _in_cells(event_table.read(), stirred, within)

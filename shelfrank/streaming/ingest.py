@@ -11,6 +11,7 @@ from shelfrank.sources.event_log import write_event_log
 from shelfrank.sources.topics import MESSAGE_SCHEMA
 from shelfrank.sources.versions import VersionedTable
 from shelfrank.streaming.runner import StreamRun
+from shelfrank.workspace import cached
 
 
 def ingest_events(messages: DataFrame, log_path: str, run: StreamRun) -> StreamingQuery:
@@ -51,11 +52,8 @@ def route_events(messages: DataFrame, folder: str, run: StreamRun) -> StreamingQ
 
     def route(batch: DataFrame, tag: str) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        try:
+        with cached(batch):
             clean_log(spark, folder).upsert(batch.where("status = 'valid'"), tag)
             message_quarantine(spark, folder).upsert(batch.where("status <> 'valid'"), tag)
-        finally:
-            batch.unpersist()
 
     return run.for_each_batch(with_status(decode_events(messages)), route)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfrank.sources import files
+from shelfrank.workspace import short_lived_work
 
 # Without Hadoop's native library, Spark's default way to write a checkpoint starts several shell
 # commands per file. A local file system renames atomically and keeps checksums by itself.
@@ -63,7 +64,8 @@ class StreamRun:
 
         def tagged(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            apply(batch, f"{query_id}-{batch_id}")
+            with short_lived_work(batch.sparkSession):
+                apply(batch, f"{query_id}-{batch_id}")
 
         return self.start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(tagged))
 

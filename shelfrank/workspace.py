@@ -4,8 +4,10 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,6 +20,7 @@ SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.RLock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,12 +37,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under this application's own folder, which goes when Spark exits."""
+    return f"{_scope_folder.get() or _run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived_work(spark: SparkSession) -> Iterator[None]:
+    """Work folders taken in the ``with`` block go at its end, so an endless job leaves none behind."""
+    with files.temporary_folder(spark, _run_folder(spark)) as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+def _run_folder(spark: SparkSession) -> str:
     root = shared_folder(spark)
     key = (spark.sparkContext.applicationId, root)
     with _lock:
         if key not in _run_folders:
-            _run_folders[key] = files.make_temporary_folder(spark, root)
-    return f"{_run_folders[key]}/{purpose}-{uuid.uuid4().hex[:12]}"
+            _run_folders[key] = files.make_folder_until_exit(spark, root)
+    return _run_folders[key]
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -61,8 +79,17 @@ def materialize_with(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict
     return materialize(rows.observe(observation, *measures)), observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a ``with`` block. What an executor loses is recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = 4) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
