@@ -6,12 +6,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from shelfrank.model.als import AlsParams, TrainingSet
+from shelfrank.model.baseline import fit_baseline
 from shelfrank.model.evaluate import rmse
 from shelfrank.model.factors import FactorModel, drop_cold_start, score_pairs
 from shelfrank.model.recommend import recommend_top_n
 from shelfrank.operators.lists import LIST_LENGTH, to_product_lists
 from shelfrank.operators.reviews import clean_reviews, dataset_stats, limit_reviews
-from shelfrank.operators.splits import HELD_OUT, split_ratings
+from shelfrank.operators.splits import HELD_OUT, TRAIN, split_ratings
 from shelfrank.sources.models import save_model, write_metrics
 from shelfrank.sources.store import write_recommendations
 from shelfrank.workspace import concurrently, materialize
@@ -86,6 +87,21 @@ def predict_holdout(data: TrainingSet, model: FactorModel) -> DataFrame:
     return drop_cold_start(score_pairs(data.ratings.where(HELD_OUT), model))
 
 
+def predict_all_holdout(data: TrainingSet, params: AlsParams = AlsParams()) -> DataFrame:
+    """Fit factors and the baseline on train, and predict every validation and test rating.
+
+    The ``source`` of a prediction is ``factors`` if both ids were trained, and else ``baseline``.
+    """
+    model, baseline = concurrently(
+        data.ratings.sparkSession, lambda: data.fit(params), lambda: fit_baseline(data.ratings.where(TRAIN))
+    )
+    return baseline.score(score_pairs(data.ratings.where(HELD_OUT), model)).selectExpr(
+        "* EXCEPT (prediction, baseline)",
+        "coalesce(prediction, baseline) AS prediction",
+        "if(prediction IS NULL, 'baseline', 'factors') AS source",
+    )
+
+
 def holdout_errors(data: TrainingSet, model: FactorModel) -> dict[str, Any]:
     """``<split>_rmse`` and ``<split>_scored`` for validation and test; no error without ratings."""
     errors = {"validation_rmse": None, "test_rmse": None, "validation_scored": 0, "test_scored": 0}

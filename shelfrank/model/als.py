@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from shelfrank.model.baskets import sweep, to_baskets
 from shelfrank.model.factors import RANK, FactorModel
 from shelfrank.model.least_squares import moments, rating_equations, solve_vectors, unpack_moments
+from shelfrank.model.mllib import factor_tables
 from shelfrank.operators.indexing import build_id_indexes, encode_ids
 from shelfrank.operators.skew import SkewedRows, join_lookup
 from shelfrank.operators.splits import SEED, TRAIN
@@ -60,6 +61,9 @@ class AlsParams:
         return self.reg_param or 1e-6
 
 
+IMPLICIT_PARAMS = AlsParams(implicit=True, alpha=10.0)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Ratings with integer indices and their dictionaries, prepared once for any number of fits."""
@@ -76,14 +80,8 @@ class TrainingSet:
 
     def fit(self, params: AlsParams = AlsParams(), where: str = TRAIN) -> FactorModel:
         """Fit a model to the ratings that meet the SQL condition ``where``."""
-        user_factors, product_factors = fit_als(self.ratings.where(where), params)
-        return FactorModel(
-            params.rank,
-            self.users.select("user_index", "user_id"),
-            user_factors,
-            self.products.select("product_index", "product_id"),
-            product_factors,
-        )
+        factors = fit_als(self.ratings.where(where), params)
+        return FactorModel.labelled(params.rank, self.users, self.products, *factors)
 
 
 def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> list[DataFrame]:
@@ -130,10 +128,7 @@ def _fit_blocks(train: DataFrame, params: AlsParams, blocks: int) -> tuple[DataF
         itemCol="product_index",
         ratingCol="score",
     ).fit(train)
-    return (
-        fitted.userFactors.withColumnRenamed("id", "user_index"),
-        fitted.itemFactors.withColumnRenamed("id", "product_index"),
-    )
+    return factor_tables(fitted)
 
 
 def _seeded_products(train: DataFrame, params: AlsParams) -> DataFrame:
@@ -214,12 +209,14 @@ def _solve_side(ratings: SkewedRows, partners: DataFrame, key: str, params: AlsP
     return solve_vectors(equations, params.rank, disinterest, not params.implicit)
 
 
-def fold_in_users(ratings: DataFrame, model: FactorModel, reg_param: float = AlsParams.reg_param) -> DataFrame:
-    """Vectors for the users that the model does not know, from their ratings of known products.
+def fold_in(ratings: DataFrame, model: FactorModel, side: str, reg_param: float = AlsParams.reg_param) -> DataFrame:
+    """Vectors for the ids of one side that the model does not know, from their known partners.
 
-    Returns ``user_id, ratings, features, loss``. The product vectors stay as they are.
+    Returns ``<side>_id, ratings, features, loss``. The other side's vectors stay as they are.
     """
-    unknown = join_lookup(ratings, model.users().select("user_id"), "user_id", "left_anti")
-    observed = join_lookup(unknown, model.products(), "product_id")
-    solved = solve_vectors(rating_equations(observed, "user_id", model.rank, reg_param), model.rank)
-    return solved.select("user_id", "ratings", "features", "loss")
+    known = {"user_id": model.users(), "product_id": model.products()}
+    own = f"{side}_id"
+    (partner,) = known.keys() - {own}
+    observed = join_lookup(join_lookup(ratings, known[own].select(own), own, "left_anti"), known[partner], partner)
+    solved = solve_vectors(rating_equations(observed, own, model.rank, reg_param), model.rank)
+    return solved.select(own, "ratings", "features", "loss")

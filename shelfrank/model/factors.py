@@ -12,7 +12,7 @@ RANK = 10
 
 @dataclass(frozen=True)
 class FactorModel:
-    """Non-negative vectors for users and products, with the labels that tie them to ids.
+    """Vectors for users and products, with the labels that tie them to ids.
 
     An id is *known* if it has a label and, under that label's index, a vector. A prediction is the
     dot product of a user's and a product's vector; it is not clipped to the range of scores.
@@ -24,6 +24,15 @@ class FactorModel:
     product_labels: DataFrame
     product_factors: DataFrame
 
+    @classmethod
+    def labelled(
+        cls, rank: int, users: DataFrame, products: DataFrame, user_factors: DataFrame, product_factors: DataFrame
+    ) -> "FactorModel":
+        """The model of these factors, labelled by the id dictionaries ``users`` and ``products``."""
+        user_labels = users.select("user_index", "user_id")
+        product_labels = products.select("product_index", "product_id")
+        return cls(rank, user_labels, user_factors, product_labels, product_factors)
+
     def users(self) -> DataFrame:
         """The known users: ``user_index, user_id, features``."""
         return self.user_labels.join(self.user_factors, "user_index")

@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfrank.functions.vectors import dot, mean_vector
 from shelfrank.operators.lists import LIST_LENGTH, listed_products, ranked_recommendations
 from shelfrank.operators.reviews import LIKED_SCORE, rated_pairs
 from shelfrank.operators.skew import join_lookup
@@ -97,6 +98,23 @@ def ranking_quality(store: DataFrame, feedback: DataFrame, k: int = LIST_LENGTH)
     )
 
 
+def list_diversity(store: DataFrame, directions: DataFrame, rank: int) -> DataFrame:
+    """Per user, one minus the mean cosine between two of their listed products.
+
+    ``directions`` has a unit vector for each product that can be ``compared``; users with fewer than
+    two of those are left out. The cosines of all pairs add up to what the length of the list's mean
+    vector tells, so no pair is ever formed.
+    """
+    lists = (
+        join_lookup(listed_products(store), directions, "product_id")
+        .groupBy("user_id")
+        .agg(F.expr("int(count(*)) AS compared"), mean_vector("features", rank).alias("centre"))
+        .where("compared > 1")
+    )
+    diversity = (1 - dot("centre", "centre", rank)) * F.expr("compared / (compared - 1)")
+    return lists.select("user_id", "compared", F.greatest(diversity, F.lit(0.0)).alias("diversity"))
+
+
 def product_exposure(store: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per product, how often it is recommended beside how many users rated it, also as shares."""
     listings = listed_products(store, "get(recommendations, 0) AS leader").selectExpr(

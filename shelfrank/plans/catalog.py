@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.plans import events, graph, reviews, scoring, serving, streams, training
+from shelfrank.plans import events, graph, monitoring, reviews, scoring, serving, streams, training
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -15,7 +15,7 @@ def all_queries() -> dict[str, Query]:
     """Every public function of the query modules, by name."""
     return {
         name: function
-        for module in (reviews, training, scoring, serving, graph, events, streams)
+        for module in (reviews, monitoring, training, scoring, serving, graph, events, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

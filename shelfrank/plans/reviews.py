@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.jobs import maintenance
 from shelfrank.operators import indexing, profiles, reviews, splits
 from shelfrank.plans.inputs import DECIMAL_PATTERN, RATINGS_CTE, ratings, raw_reviews
+from shelfrank.sources import review_csv
 from shelfrank.sources.tables import read_table
 from shelfrank.workspace import work_folder
 
@@ -15,6 +16,11 @@ def load_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.load_exports(exports, work_folder(spark, "unusable-exports"))
 
 
+def unusable_review_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV exports that cannot be loaded, each with the columns that its header lacks."""
+    return review_csv.unusable_review_files(read_table(spark, data_dir, "review_files"))
+
+
 def clean_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews that training can use: complete, with a numeric score from 1 to 5."""
     return ratings(spark, data_dir)
@@ -247,7 +253,16 @@ SELECT *, (sum(new_users) OVER (ORDER BY month_start))::BIGINT AS total_users FR
 """
 
 
+def _reach_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    dated = reviews.dated_ratings(ratings(spark, data_dir))
+    return maintenance.write_reach_sketches(dated, work_folder(spark, "reach"))
+
+
 def approx_monthly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users and products per month, and users so far, from written monthly sketches."""
-    dated = reviews.dated_ratings(ratings(spark, data_dir))
-    return profiles.monthly_reach(maintenance.write_reach_sketches(dated, work_folder(spark, "reach")))
+    return profiles.monthly_reach(_reach_sketches(spark, data_dir))
+
+
+def approx_yearly_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated users and products per year, by combining the monthly sketches."""
+    return profiles.combined_reach(_reach_sketches(spark, data_dir), "year(month_start) AS year")

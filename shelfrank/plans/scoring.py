@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs.training import rebuild_store
 from shelfrank.model import evaluate, recommend
-from shelfrank.model.als import fold_in_users
+from shelfrank.model.als import fold_in
 from shelfrank.model.factors import drop_cold_start, score_pairs
 from shelfrank.model.segments import taste_segments
 from shelfrank.operators.indexing import stack_sides
@@ -166,5 +166,11 @@ def user_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for the users whom the model does not know, from their events and without retraining."""
-    folded = fold_in_users(topic_events(spark, data_dir), saved_model(spark, data_dir))
+    folded = fold_in(topic_events(spark, data_dir), saved_model(spark, data_dir), "user")
+    return folded.withColumnRenamed("ratings", "events")
+
+
+def fold_in_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vectors for the products that the model does not know, so that they can be recommended at once."""
+    folded = fold_in(topic_events(spark, data_dir), saved_model(spark, data_dir), "product")
     return folded.withColumnRenamed("ratings", "events")

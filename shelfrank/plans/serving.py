@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs.maintenance import refresh_active_users
-from shelfrank.model.recommend import explain_lists, recommend_top_n
+from shelfrank.model.recommend import directions, explain_lists, recommend_top_n
 from shelfrank.operators import lookups, store_reports
 from shelfrank.operators.lists import EXPORTED_USERS, to_product_lists, with_list_size
 from shelfrank.plans.inputs import (
@@ -199,6 +199,22 @@ FROM judged
 """
 
 
+def list_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How different the products in each served list are from one another, in the saved model."""
+    model = saved_model(spark, data_dir)
+    units = directions(model.products(), "product", model.rank)
+    return store_reports.list_diversity(served_store(spark, data_dir), units, model.rank)
+
+
+LIST_DIVERSITY_SQL = f"""
+WITH {STORE_CTE}, {MODEL_CTE},
+listed AS (SELECT DISTINCT user_id, product_id, p FROM entries JOIN products USING (product_id) WHERE list_max(p) > 0)
+SELECT user_id, count(DISTINCT a.product_id)::INTEGER AS compared,
+       1 - avg(list_cosine_similarity(a.p, b.p)) AS diversity
+FROM listed a JOIN listed b USING (user_id) WHERE a.product_id <> b.product_id GROUP BY user_id
+"""
+
+
 def product_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product is recommended beside how often it is rated, to show popularity bias."""
     return store_reports.product_exposure(served_store(spark, data_dir), ratings(spark, data_dir))

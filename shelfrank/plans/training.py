@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs import experiments, refresh, training
-from shelfrank.model.als import AlsParams, TrainingSet
+from shelfrank.jobs import comparison, experiments, refresh, training
+from shelfrank.model.als import IMPLICIT_PARAMS, TrainingSet
 from shelfrank.model.baseline import fit_baseline
 from shelfrank.model.recommend import recommend_top_n
 from shelfrank.operators.indexing import count_ratings, stack_sides
@@ -58,6 +58,12 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predictions_with_baseline_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every held-out rating: by the factors where both ids are known, else by the baseline."""
+    data = TrainingSet.of(split_ratings(ratings(spark, data_dir).drop("review_time")))
+    return training.predict_all_holdout(data).select("review_id", "split", "score", "prediction", "source")
+
+
 def retrain_with_logged_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a model on reviews merged with the event log; its held-out predictions."""
     current = merge_latest_ratings(spark, data_dir)
@@ -91,11 +97,16 @@ def warm_start_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 def implicit_feedback_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from who reviewed what, ignoring stars, the five products each user may review next."""
     data = TrainingSet.of(rated_pairs(split_ratings(ratings(spark, data_dir)).where(TRAIN)))
-    model = data.fit(AlsParams(implicit=True, alpha=10.0), where="true")
+    model = data.fit(IMPLICIT_PARAMS, where="true")
     ranked = recommend_top_n(model.users(), model.products(), exclude=data.ratings)
     return ranked.selectExpr("user_id", "rank", "product_id", "float(prediction) AS affinity")
 
 
+def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often popularity, neighbours and both kinds of factors foresee a user's last product."""
+    return comparison.compare_recommenders(dated_ratings(ratings(spark, data_dir)))
+
+
 def bias_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall mean plus a damped offset for every user and every product."""
     return fit_baseline(ratings(spark, data_dir)).by_id()

@@ -23,6 +23,9 @@ ROWS_PER_TASK = Setting("spark.shelfrank.rowsPerTask", 2_000_000)
 # The largest table of vectors, ids included, that is sent to every executor.
 BROADCAST_VECTOR_BYTES = Setting("spark.shelfrank.broadcastVectorBytes", 64 << 20)
 
+# The largest CSV file that is left to a single task.
+WHOLE_CSV_BYTES = Setting("spark.shelfrank.wholeCsvBytes", 256 << 20)
+
 
 def input_bytes(rows: DataFrame) -> int:
     """Stored size of everything ``rows`` reads. Runs no job; an unknown size counts as huge."""

@@ -1,9 +1,14 @@
 """Review exports in CSV: a header, quoted line breaks, doubled quotes and ordinary backslashes."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.sources import files
+from shelfrank.sizing import WHOLE_CSV_BYTES, input_bytes
+from shelfrank.sources import csv_records, files
+
+log = logging.getLogger(__name__)
 
 # The export's header names and the columns they become.
 HEADER_NAMES = {
@@ -16,6 +21,7 @@ HEADER_NAMES = {
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_UNSPLITTABLE_NAME = r"\.(deflate|gz|lz4|snappy|zst)$"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
@@ -31,14 +37,43 @@ def read_reviews_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     """Read a CSV file, or a folder of files with one layout, as text columns.
 
     Nothing is inferred, so ids keep their leading zeros, and only an empty field is null.
-    ``review_id`` sorts the records in file order. A file that may hold quoted line breaks is read
-    by one task: deliver large exports in parts, or pass ``multi_line=False`` if they have none.
+    ``review_id`` sorts the records in file order. A large file is read by many tasks, unless its
+    compression or stray quotes rule that out. Finding its records takes extra passes, which
+    ``multi_line=False`` saves for exports that are known to have no quoted line breaks.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no review export at {path}")
     export = spark.read.csv(path, header=True, multiLine=multi_line, escape='"', enforceSchema=False)
-    position = "struct(_metadata.file_path, monotonically_increasing_id() AS record) AS review_id"
-    return select_review_columns(export, position)
+    reviews = select_review_columns(export, f"{csv_records.POSITION} AS review_id")
+    if not multi_line or not _worth_splitting(export, path):
+        return reviews
+    if not csv_records.has_quoted_line_breaks(spark, path):
+        return read_reviews_csv(spark, path, multi_line=False)
+    records = csv_records.read_records(spark, path)
+    if records is None:
+        log.warning("%s has stray quotes, so each of its files is read by a single task", path)
+        return reviews
+    return _parse_records(records, export.columns)
+
+
+def _worth_splitting(export: DataFrame, path: str) -> bool:
+    largest = WHOLE_CSV_BYTES.get(export.sparkSession)
+    if input_bytes(export) <= largest:
+        return False
+    listing = export.sparkSession.read.load(path, format="binaryFile")
+    return not listing.where((listing.length > largest) & ~listing.path.rlike(_UNSPLITTABLE_NAME)).isEmpty()
+
+
+def _parse_records(records: DataFrame, header: list[str]) -> DataFrame:
+    schema = ", ".join(f"field_{i} string" for i in range(len(header)))
+    fields = {name: F.col(f"field_{header.index(name)}") for name in HEADER_NAMES}
+    conforms = F.array(*fields.values()) == F.lit(list(fields))
+    mismatch = F.raise_error("a CSV header does not conform to that of the other files")
+    return (
+        records.select("*", F.inline(F.array(F.from_csv("record", schema, {"escape": '"'}))))
+        .where(F.when(~records.is_header, True).when(conforms, False).otherwise(mismatch))
+        .select(records.position.alias("review_id"), *(fields[old].alias(new) for old, new in HEADER_NAMES.items()))
+    )
 
 
 def write_reviews_csv(reviews: DataFrame, path: str) -> None:

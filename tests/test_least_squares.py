@@ -58,6 +58,16 @@ def test_folded_in_users_get_the_optimum(spark, odd_dir, at_any_size):
         assert loss == pytest.approx(np.square(errors).sum() + 0.1 * count * np.square(expected[user]).sum())
 
 
+def test_folded_in_products_get_the_optimum(spark, odd_dir):
+    model = saved_model(spark, odd_dir)
+    users, products = by_id(model.users(), "user_id"), by_id(model.products(), "product_id")
+    events = topic_events(spark, odd_dir).select("product_id", "user_id", "score").collect()
+    expected = solve_side([e for e in events if e.user_id in users and e.product_id not in products], users)
+    folded = by_id(scoring.fold_in_new_products(spark, odd_dir), "product_id")
+    assert folded and folded.keys() == expected.keys()
+    assert all(folded[product] == pytest.approx(expected[product], abs=1e-5) for product in folded)
+
+
 def test_refit_follows_plain_alternating_least_squares(spark, odd_dir, tmp_path, at_any_size):
     start = saved_model(spark, odd_dir).products()
     rated = ratings(spark, odd_dir).select("user_id", "product_id", "score")

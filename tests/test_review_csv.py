@@ -9,10 +9,12 @@ import pytest
 from shelfrank.jobs.maintenance import load_exports
 from shelfrank.operators.reviews import limit_reviews
 from shelfrank.plans.inputs import exported_csv, raw_reviews
-from shelfrank.plans.reviews import load_review_files
+from shelfrank.plans.reviews import load_review_files, unusable_review_files
+from shelfrank.sizing import WHOLE_CSV_BYTES
 from shelfrank.sources import review_csv
 from shelfrank.sources.tables import SCHEMAS, read_table
 from shelfrank.sources.versions import read_replaced_table
+from shelfrank.streaming.runner import session_settings
 from tests.helpers import assert_same_rows, rows_of, table
 
 FIELDS = list(review_csv.HEADER_NAMES.values())
@@ -78,6 +80,14 @@ def test_whole_files_parse_like_the_csv_module(spark, shop_dir):
     assert_same_rows(load_review_files(spark, shop_dir), parse_with_python(files))
 
 
+def test_unusable_files_are_those_whose_header_lacks_a_column(spark, shop_dir):
+    expected = []
+    for name, text in read_table(spark, shop_dir, "review_files").collect():
+        header = next(csv.reader(io.StringIO(text, newline="")), [])
+        expected.append((name, ",".join(column for column in review_csv.HEADER_NAMES if column not in header)))
+    assert_same_rows(unusable_review_files(spark, shop_dir), [row for row in expected if row[1]])
+
+
 def test_random_awkward_files_parse_like_the_csv_module(spark):
     rng = random.Random(0)
     values = ["", "a", " 007 ", '"', '""', ",", "\n", "\r\n", "\n\n", "\\", '\\"', '",\n"', "\N{GRAPES}", "UserId"]
@@ -90,3 +100,37 @@ def test_random_awkward_files_parse_like_the_csv_module(spark):
         files.append((str(number), text.getvalue().removesuffix(rng.choice(["", ending]))))
     parsed = review_csv.parse_review_files(table(spark, SCHEMAS["review_files"], files))
     assert_same_rows(parsed, parse_with_python(files))
+
+
+@pytest.fixture
+def tiny_splits(spark):
+    """Treat every file as too large for one task, and cut it every 500 bytes."""
+    with session_settings(spark, {WHOLE_CSV_BYTES.key: "0", "spark.sql.files.maxPartitionBytes": "500"}):
+        yield
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+@pytest.mark.parametrize("breaks", [[], ["\n", "a\r\nb", '"\n\n"', "\nu,p,5,1\n" * 150]], ids=["flat", "multi_line"])
+def test_a_large_file_is_read_by_many_tasks_in_file_order(spark, tmp_path, tiny_splits, ending, breaks):
+    rng, text = random.Random(0), io.StringIO()
+    values = ["", "a", " 007 ", '"', '""', ",", "\\", "#", "\N{GRAPES}", "UserId"] * 8 + breaks
+    records = [["x", *rng.choices(values, k=rng.randrange(2, 7))] if i % 50 else [] for i in range(300)]
+    csv.writer(text, lineterminator=ending).writerows([["Text", "Time", "UserId", "Score", "ProductId"], *records])
+    (tmp_path / "reviews.csv").write_bytes(text.getvalue().encode())
+
+    read = sorted(review_csv.read_reviews_csv(spark, str(tmp_path)).collect(), key=lambda row: row.review_id)
+    assert [row[1:] for row in read] == [row[1:] for row in parse_with_python([("", text.getvalue())])]
+    assert len({row.review_id.file_block_start for row in read}) > 5
+
+
+def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, tiny_splits):
+    (tmp_path / "reviews.csv").write_text(HEADER + 'u,12" pizza,5,1\n' + "v,p,4,2\n" * 200 + '"w\nx",p,3,3\n')
+    read = review_csv.read_reviews_csv(spark, str(tmp_path))
+    assert rows_of(read.groupBy("user_id").count()) == [("u", 1), ("v", 200), ("w\nx", 1)]
+
+
+def test_mixed_layouts_are_refused_in_large_files_too(spark, tmp_path, tiny_splits):
+    (tmp_path / "a.csv").write_text(HEADER + '"u\nv",p,5,1\n')
+    (tmp_path / "b.csv").write_text("ProductId,UserId,Score,Time\nq,v,4,2")
+    with pytest.raises(Exception, match="header does not conform"):
+        review_csv.read_reviews_csv(spark, str(tmp_path)).collect()

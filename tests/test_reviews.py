@@ -132,3 +132,17 @@ def test_reach_estimates_are_close_to_the_true_counts(spark, request, tables):
         true_counts = (len({r.user_id for r in own}), len({r.product_id for r in own}), len(so_far))
         assert month.ratings == len(own)
         assert (month.users, month.products, month.total_users) == pytest.approx(true_counts, rel=0.05, abs=2)
+
+
+@pytest.mark.parametrize("tables", ["shop_dir", "odd_dir"])
+def test_monthly_sketches_combine_into_years(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    dated = reviews.dated_ratings(ratings(spark, data_dir))
+    rows = dated.selectExpr("year(date_from_unix_date(int(event_time DIV 86400))) AS year", "*").collect()
+    years = queries.approx_yearly_reach(spark, data_dir).collect()
+    assert sorted(year.year for year in years) == sorted({row.year for row in rows})
+    for year in years:
+        own = [row for row in rows if row.year == year.year]
+        true_counts = (len({row.user_id for row in own}), len({row.product_id for row in own}))
+        assert year.ratings == len(own)
+        assert (year.users, year.products) == pytest.approx(true_counts, rel=0.05, abs=2)

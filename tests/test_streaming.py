@@ -16,12 +16,14 @@ from shelfrank.model.online import INERTIA, current_vectors
 from shelfrank.operators.events import decode_events, valid_events
 from shelfrank.plans import streams
 from shelfrank.plans.inputs import saved_model, served_store, topic_events
+from shelfrank.sources import files
 from shelfrank.sources.event_log import read_event_log
 from shelfrank.sources.tables import SCHEMAS, read_table
 from shelfrank.sources.topics import MESSAGE_SCHEMA, FolderTopic, stream_parquet
 from shelfrank.sources.versions import VersionedTable
 from shelfrank.streaming import aggregates, conversions, ingest, live_model, sessions
 from shelfrank.streaming.runner import StreamRun
+from shelfrank.workspace import concurrently, materialize
 from tests.helpers import (
     assert_same_rows,
     best_by_brute_force,
@@ -260,3 +262,16 @@ def test_online_updates_give_every_id_a_sound_vector(spark, odd_dir):
     assert len({row[:2] for row in rows}) == len(rows)
     assert {row[:2]: row.events for row in rows if row.events} == counts
     assert all(len(row.features) == 10 and 0 <= min(row.features) <= max(row.features) < 100 for row in rows)
+
+
+def test_a_batch_leaves_no_intermediate_tables_behind(spark, replay):
+    publish_events(table(spark, EVENTS, [("u", "p", 5, 1)]), replay.topic)
+    lasting, written = materialize(spark.range(3)), []
+
+    def apply(batch: DataFrame, _: str) -> None:
+        (scratch,) = concurrently(batch.sparkSession, lambda: materialize(batch))
+        written.extend(scratch.inputFiles())
+
+    replay.run.for_each_batch(replay.topic.stream(spark), apply)
+    assert written and not any(files.exists(spark, path) for path in written)
+    assert lasting.count() == 3

@@ -96,6 +96,30 @@ def test_holdout_predictions_cover_the_scorable_ratings_and_beat_the_mean(spark,
         assert error <= 0.9 * holdout.baseline(split)
 
 
+@pytest.mark.parametrize("tables", ["shop_dir", "odd_dir"])
+def test_the_baseline_predicts_the_ratings_that_the_factors_cannot(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    split = Holdout(ratings(spark, data_dir))
+    user_shift = Counter()
+    for _ in range(10):
+        product_shift = Counter()
+        for _, user, product, score, *_ in split.train:
+            product_shift[product] += (score - split.mean - user_shift[user]) / (split.products[product] + 10)
+        user_shift = Counter()
+        for _, user, product, score, *_ in split.train:
+            user_shift[user] += (score - split.mean - product_shift[product]) / (split.users[user] + 10)
+    scorable = {row.review_id for row in split.scorable}
+    expected = {
+        row.review_id: split.mean + user_shift[row.user_id] + product_shift[row.product_id]
+        for row in split.rows
+        if row.split != "train" and row.review_id not in scorable
+    }
+
+    predicted = training.predictions_with_baseline_fallback(spark, data_dir).collect()
+    assert sorted(row.review_id for row in predicted if row.source == "factors") == sorted(scorable)
+    assert {row.review_id: row.prediction for row in predicted if row.source == "baseline"} == pytest.approx(expected)
+
+
 def test_metrics_report_counts_settings_and_errors(spark, shop_dir, holdout):
     (metrics,) = training.training_run_metrics(spark, shop_dir).collect()
     ids = [len({row[name] for row in holdout.rows}) for name in ("user_id", "product_id")]
