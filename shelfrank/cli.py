@@ -195,7 +195,9 @@ def _add_topic_options(options: argparse.ArgumentParser, required: bool = True)
 def _add_stream_options(options: argparse.ArgumentParser) -> None:
     _add_topic_options(options)
     options.add_argument("--checkpoint", required=True)
-    options.add_argument("--once", action="store_true", help="drain the backlog, then stop")
+    pace = options.add_mutually_exclusive_group()
+    pace.add_argument("--once", action="store_true", help="drain the backlog, then stop")
+    pace.add_argument("--interval", help="the time between batches, such as '5 minutes'")
 
 
 def _params(args: argparse.Namespace) -> AlsParams:
@@ -207,7 +209,7 @@ def _topic(args: argparse.Namespace) -> Topic:
 
 
 def _stream_run(args: argparse.Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.once)
+    return StreamRun(args.checkpoint, args.once, interval=args.interval)
 
 
 def _records(rows: DataFrame) -> list[dict]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import norm
 from shelfrank.model.arrays import to_matrix
-from shelfrank.model.matching import MATCH_SCHEMA, best_matches
+from shelfrank.model.matching import MATCH_SCHEMA, Block
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.operators.skew import TILE, join_lookup, tile_groups
 from shelfrank.sizing import ROWS_PER_TASK, parallelism
@@ -153,7 +153,7 @@ def _match_in_cells(
         visits = visits.join(excluded.agg(F.expr("collect_set(candidate) AS excluded")), per_tile, "left")
 
     def match(queries: pa.Table, candidates: pa.Table) -> pa.Table:
-        return best_matches(queries, candidates.sort_by("candidate"), k, decimals)
+        return Block.of(candidates).best_matches(queries, k, decimals)
 
     def by_tile(rows: DataFrame):
         # Matching costs far more than its bytes suggest, so its partitions must not be coalesced.

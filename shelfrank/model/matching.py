@@ -1,5 +1,8 @@
 """What a search does inside one task: the best candidates of one block for a batch of queries."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,74 +11,120 @@ from shelfrank.model.arrays import to_matrix
 
 MATCH_SCHEMA = "query string, rank int, candidate string, score double"
 
-_ARROW_SCHEMA = pa.schema(
-    {"query": pa.string(), "rank": pa.int32(), "candidate": pa.string(), "score": pa.float64()}
-)
-
-# Scores are computed for this many candidates at a time, in pieces that fit the processor's cache.
-_TILE_WIDTH = 4096
-_TILE_SCORES = 1 << 16
-
-
-def best_matches(queries: pa.Table, candidates: pa.Table, k: int, decimals: int | None) -> pa.Table:
-    """For each query, the ``k`` candidates of highest dot product that it has not ``excluded``.
-
-    The candidates must be sorted by id, since a tie goes to the one that comes first.
-    """
-    if not len(queries) or not len(candidates):
-        return _ARROW_SCHEMA.empty_table()
-    asking, offered = to_matrix(queries["vector"]), to_matrix(candidates["vector"])
-    banned_rows, banned_columns = _banned(queries, candidates)
-    best, scores = np.empty((len(asking), 0), dtype=np.intp), np.empty((len(asking), 0))
-    for start in range(0, len(offered), _TILE_WIDTH):
-        tile = offered[start : start + _TILE_WIDTH]
-        here = (banned_columns >= start) & (banned_columns < start + len(tile))
-        found = _best_in_tile(asking, tile, banned_rows[here], banned_columns[here] - start, k, decimals)
+_ARROW_SCHEMA = pa.schema({"query": pa.string(), "rank": pa.int32(), "candidate": pa.string(), "score": pa.float64()})
+
+# The first tile is narrow, to set every query a score to beat at little cost. Later ones double.
+_FIRST_TILE, _WIDEST_TILE = 128, 4096
+
+# Scores are computed in pieces of this many, which fit the processor's cache.
+_CACHED_SCORES = 1 << 16
+
+# Covers rounding, relative to the highest score that a query could have.
+_MARGIN = 1e-12
+
+
+@dataclass(frozen=True)
+class Block:
+    """Candidates in the order of their ids, cut into tiles from the longest vectors to the shortest."""
+
+    ids: pa.Array
+    tiles: list["_Tile"]
+
+    @classmethod
+    def of(cls, candidates: pa.Table) -> "Block":
+        """Prepare rows of ``candidate, vector`` for any number of searches."""
+        by_id = candidates.sort_by("candidate")
+        tiles = list(_tiles(to_matrix(by_id["vector"]))) if len(by_id) else []
+        return cls(by_id["candidate"].combine_chunks(), tiles)
+
+    def best_matches(self, queries: pa.Table, k: int, decimals: int | None = None) -> pa.Table:
+        """For each query, the ``k`` candidates of highest dot product that it has not ``excluded``.
+
+        No dot product exceeds the product of the two lengths, so a query is done at the first tile
+        whose vectors are too short to reach its list (Teflioudi et al., 2015). Ties go to the first id.
+        """
+        if not len(queries) or not self.tiles:
+            return _ARROW_SCHEMA.empty_table()
+        asking = to_matrix(queries["vector"])
+        lengths = np.linalg.norm(asking, axis=1)
+        slack = _MARGIN * lengths * self.tiles[0].longest + (0 if decimals is None else 10.0**-decimals)
+        banned = self._banned(queries)
+        best, scores = np.full((len(asking), k), -1), np.full((len(asking), k), -np.inf)
+        for tile in self.tiles:
+            needed = scores[:, -1] - slack
+            rows = np.flatnonzero(lengths * tile.longest >= needed)
+            if not len(rows):
+                break
+            if tile is not self.tiles[0]:
+                rows = rows[tile.highest_scores(asking[rows]) >= needed[rows]]
+            found, found_scores = tile.best(asking, rows, banned, k, decimals)
+            found, found_scores = np.hstack([best[rows], found]), np.hstack([scores[rows], found_scores])
+            order = np.lexsort((found, -_rounded(found_scores, decimals)))[:, :k]
+            best[rows], scores[rows] = np.take_along_axis(found, order, 1), np.take_along_axis(found_scores, order, 1)
+        rows, places = np.nonzero(scores > -np.inf)
+        columns = [queries["query"].take(rows), places + 1, self.ids.take(best[rows, places]), scores[rows, places]]
+        return pa.table(columns, schema=_ARROW_SCHEMA)
+
+    def _banned(self, queries: pa.Table) -> np.ndarray:
+        """The query's row above the candidate's position for each excluded pair, by row."""
+        if "excluded" not in queries.column_names:
+            return np.empty((2, 0), dtype=np.intp)
+        positions = pc.index_in(pc.list_flatten(queries["excluded"]), self.ids).fill_null(-1)
+        return np.stack([pc.list_parent_indices(queries["excluded"]).to_numpy(), positions.to_numpy()])
+
+
+@dataclass(frozen=True)
+class _Tile:
+    """Some candidates by ascending ``positions``; those at ``copies`` repeat the vectors at ``originals``."""
+
+    positions: np.ndarray
+    vectors: np.ndarray
+    longest: float
+    copies: np.ndarray
+    originals: np.ndarray
+
+    def highest_scores(self, asking: np.ndarray) -> np.ndarray:
+        return np.concatenate([scores.max(axis=1) for _, scores in self._score_pieces(asking)])
+
+    def best(
+        self, queries: np.ndarray, rows: np.ndarray, banned: np.ndarray, k: int, decimals: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` best positions and scores for the queries in ``rows``; minus infinity fills up."""
+        asking = queries[rows]
+        banned = banned[:, np.isin(banned[0], rows) & np.isin(banned[1], self.positions)]
+        banned_rows, banned_columns = np.searchsorted(rows, banned[0]), np.searchsorted(self.positions, banned[1])
+        found = np.empty((len(asking), k), dtype=np.intp)
+        for start, piece in self._score_pieces(asking):
+            scores, each_row = _rounded(piece, decimals), np.arange(len(piece))
+            # Rounding in a matrix product may differ between equal columns, but equal vectors have to tie.
+            scores[:, self.copies] = scores[:, self.originals]
+            here = slice(*np.searchsorted(banned_rows, [start, start + len(scores)]))
+            scores[banned_rows[here] - start, banned_columns[here]] = -np.inf
+            for place in range(k):
+                top = scores.argmax(axis=1)
+                found[start + each_row, place] = np.where(scores[each_row, top] > -np.inf, top, -1)
+                scores[each_row, top] = -np.inf
         # Summed in a fixed order, a pair's score is the same in every tile and task.
-        exact = np.where(found >= 0, (asking[:, None, :] * tile[found]).sum(axis=2), -np.inf)
-        best, scores = np.hstack([best, found + start]), np.hstack([scores, exact])
-        order = np.lexsort((best, -_rounded(scores, decimals)))[:, :k]
-        best, scores = np.take_along_axis(best, order, 1), np.take_along_axis(scores, order, 1)
-    rows, places = np.nonzero(scores > -np.inf)
-    winners = candidates["candidate"].take(best[rows, places])
-    columns = [queries["query"].take(rows), places + 1, winners, scores[rows, places]]
-    return pa.table(columns, schema=_ARROW_SCHEMA)
-
-
-def _banned(queries: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each excluded pair, by row; the column is -1 for an id that is absent."""
-    if "excluded" not in queries.column_names:
-        return np.empty(0, dtype=np.intp), np.empty(0, dtype=np.intp)
-    columns = pc.index_in(pc.list_flatten(queries["excluded"]), candidates["candidate"])
-    return pc.list_parent_indices(queries["excluded"]).to_numpy(), columns.fill_null(-1).to_numpy()
-
-
-def _best_in_tile(
-    asking: np.ndarray,
-    tile: np.ndarray,
-    banned_rows: np.ndarray,
-    banned_columns: np.ndarray,
-    k: int,
-    decimals: int | None,
-) -> np.ndarray:
-    """Each query's ``k`` best positions in the tile, filled up with -1."""
-    _, first, kind = np.unique(tile, axis=0, return_index=True, return_inverse=True)
-    copies = np.setdiff1d(np.arange(len(tile)), first)
-    originals = first[kind.ravel()[copies]]
-    found = np.empty((len(asking), k), dtype=np.intp)
-    step = _TILE_SCORES // len(tile)
-    for start in range(0, len(asking), step):
-        scores = _rounded(asking[start : start + step] @ tile.T, decimals)
-        # A matrix product may round equal columns differently, but equal vectors have to tie.
-        scores[:, copies] = scores[:, originals]
-        banned = slice(*np.searchsorted(banned_rows, [start, start + step]))
-        scores[banned_rows[banned] - start, banned_columns[banned]] = -np.inf
-        rows = np.arange(len(scores))
-        for place in range(k):
-            top = scores.argmax(axis=1)
-            found[start : start + step, place] = np.where(scores[rows, top] > -np.inf, top, -1)
-            scores[rows, top] = -np.inf
-    return found
+        exact = (asking[:, None, :] * self.vectors[found]).sum(axis=2)
+        return self.positions[found], np.where(found >= 0, exact, -np.inf)
+
+    def _score_pieces(self, asking: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        step = _CACHED_SCORES // len(self.vectors)
+        for start in range(0, len(asking), step):
+            yield start, asking[start : start + step] @ self.vectors.T
+
+
+def _tiles(vectors: np.ndarray) -> Iterator[_Tile]:
+    lengths = np.linalg.norm(vectors, axis=1)
+    left, width = np.argsort(-lengths, kind="stable"), _FIRST_TILE
+    while len(left):
+        # Vectors of about the same length would be skipped together, so they may as well share a tile.
+        width = max(width, np.count_nonzero(lengths[left[:_WIDEST_TILE]] >= 0.99 * lengths[left[0]]))
+        positions = np.sort(left[:width])
+        _, first, kind = np.unique(vectors[positions], axis=0, return_index=True, return_inverse=True)
+        copies = np.setdiff1d(np.arange(len(positions)), first)
+        yield _Tile(positions, vectors[positions], lengths[left[0]], copies, first[kind.ravel()[copies]])
+        left, width = left[width:], min(2 * width, _WIDEST_TILE)
 
 
 def _rounded(scores: np.ndarray, decimals: int | None) -> np.ndarray:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.model.cells import Cells, merge_matches, search_all_cells, search_near_cells
-from shelfrank.model.matching import MATCH_SCHEMA, best_matches
+from shelfrank.model.matching import MATCH_SCHEMA, Block
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.operators.skew import join_lookup
 from shelfrank.sizing import ROWS_PER_TASK, input_bytes, parallelism, vectors_fit_broadcast
@@ -43,10 +43,10 @@ def top_matches(
     broadcast, and the queries stream past them. Otherwise the search goes through cells.
     """
     _check_length(k)
-    block = _broadcast_if_small(candidates, "candidate")
-    if block is None:
+    offered = _broadcast_if_small(candidates, "candidate")
+    if offered is None:
         return _top_matches_by_cells(queries, candidates, k, exclude, decimals)
-    tasks = _scan_tasks(queries, len(block.value))
+    tasks = _scan_tasks(queries, len(offered.value))
     if exclude is not None:
         # Restricted to the candidates, no list is longer than the table that was just checked.
         relevant = join_lookup(exclude, candidates.select("candidate"), "candidate", "left_semi")
@@ -54,8 +54,9 @@ def top_matches(
         queries = queries.join(excluded, "query", "left")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = Block.of(offered.value)
         for batch in batches:
-            yield from best_matches(pa.table(batch), block.value, k, decimals).to_batches()
+            yield from block.best_matches(pa.table(batch), k, decimals).to_batches()
 
     return queries.repartition(tasks, "query").mapInArrow(match, MATCH_SCHEMA)
 
@@ -67,15 +68,15 @@ def top_matches_for_few(queries: DataFrame, candidates: DataFrame, k: int) -> Da
     candidates, and those are merged.
     """
     _check_length(k)
-    block = _broadcast_if_small(queries, "query")
-    if block is None:
+    asking = _broadcast_if_small(queries, "query")
+    if asking is None:
         return top_matches(queries, candidates, k)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for scanned in _regroup(batches, _SCANNED_ROWS):
-            yield from best_matches(block.value, scanned.sort_by("candidate"), k, None).to_batches()
+            yield from Block.of(scanned).best_matches(asking.value, k).to_batches()
 
-    spread = candidates.repartition(_scan_tasks(candidates, len(block.value)), "candidate")
+    spread = candidates.repartition(_scan_tasks(candidates, len(asking.value)), "candidate")
     return merge_matches(spread.mapInArrow(match, MATCH_SCHEMA), k, None)
 
 
@@ -106,10 +107,10 @@ def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _broadcast_if_small(vectors: DataFrame, id_column: str) -> Broadcast | None:
-    """A broadcast of the table, sorted by id, or None if it is over the configured size."""
+    """A broadcast of the table, or None if it is over the configured size."""
     if not vectors_fit_broadcast(vectors, id_column, "vector"):
         return None
-    return vectors.sparkSession.sparkContext.broadcast(vectors.toArrow().sort_by(id_column).combine_chunks())
+    return vectors.sparkSession.sparkContext.broadcast(vectors.toArrow().combine_chunks())
 
 
 def _scan_tasks(scanned: DataFrame, block_rows: int) -> int:

@@ -1,7 +1,6 @@
 """The graph that ratings draw between users and products: its dense core and its components."""
 
 import itertools
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.indexing import SIDES, stack_sides
 from shelfrank.operators.skew import join_lookup
-from shelfrank.sizing import ROWS_PER_TASK
+from shelfrank.sizing import ROWS_PER_TASK, hot_key_rows, task_count
 from shelfrank.workspace import materialize, materialize_with
 
 CORE_DEGREE = 5
@@ -143,7 +142,8 @@ def _first_reached(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _tasks(rows: DataFrame, count: int) -> int:
-    return math.ceil(count / ROWS_PER_TASK.get(rows.sparkSession))
+    spark = rows.sparkSession
+    return task_count(spark, count, hot_key_rows(spark), ROWS_PER_TASK.get(spark))
 
 
 def _as_one(batches: Iterator[pd.DataFrame]) -> list[pd.DataFrame]:

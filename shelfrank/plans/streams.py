@@ -26,10 +26,14 @@ from shelfrank.workspace import work_folder
 # most that one should get.
 _STATE_PARTITION_BYTES = (1 << 20, 128 << 20)
 
+# A long backlog is drained in batches of this much per core, so that a stop loses only one of them.
+_BATCH_BYTES_PER_CORE = 1 << 30
+
 
 def _backlog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, StreamRun]:
     """The topic as a stream, a new output path, and a run that drains the one into the other."""
-    topic = FolderTopic(table_path(data_dir, "topic_messages"))
+    batch_bytes = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    topic = FolderTopic(table_path(data_dir, "topic_messages"), {"maxBytesPerTrigger": str(batch_bytes)})
     partitions = task_count(spark, input_bytes(topic.read(spark)), *_STATE_PARTITION_BYTES)
     folder = work_folder(spark, "stream")
     run = StreamRun(f"{folder}/checkpoint", once=True, state_partitions=partitions)
@@ -164,7 +168,9 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_USER_SESSIONS_SQL = f"""
 WITH {EVENTS_CTE},
-gaps AS (SELECT *, event_time::BIGINT - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS gap FROM valid),
+gaps AS (
+    SELECT *, event_time::BIGINT - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS gap FROM valid
+),
 numbered AS (
     SELECT *, count(*) FILTER (gap > 1800) OVER (PARTITION BY user_id ORDER BY event_time) AS session_no FROM gaps
 )

@@ -1,6 +1,7 @@
 """Size checks that decide what may be broadcast and how finely work is divided."""
 
 import math
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,11 @@ ROWS_PER_TASK = Setting("spark.shelfrank.rowsPerTask", 2_000_000)
 # The largest table of vectors, ids included, that is sent to every executor.
 BROADCAST_VECTOR_BYTES = Setting("spark.shelfrank.broadcastVectorBytes", 64 << 20)
 
-# The largest CSV file that is left to a single task.
-WHOLE_CSV_BYTES = Setting("spark.shelfrank.wholeCsvBytes", 256 << 20)
+
+def byte_setting(spark: SparkSession, key: str) -> int:
+    """One of Spark's size settings, such as ``10m``, in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -35,8 +39,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether everything ``rows`` reads is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    session_conf = rows.sparkSession._jsparkSession.sessionState().conf()
-    return input_bytes(rows) <= session_conf.autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def vectors_fit_broadcast(vectors: DataFrame, key: str, vector: str) -> bool:

@@ -52,7 +52,7 @@ def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
 
     The lines are written once, since a second scan might cut the file into other splits.
     """
-    in_split = f"OVER (PARTITION BY {', '.join(_SPLIT)} ORDER BY position.number)"
+    in_split = f"OVER (PARTITION BY {', '.join(_SPLIT)} ORDER BY position.number ROWS UNBOUNDED PRECEDING)"
     filled = r"value NOT IN ('', '\r')"
     lines = materialize(
         spark.read.text(path, lineSep="\n")

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.sizing import WHOLE_CSV_BYTES, input_bytes
+from shelfrank.sizing import byte_setting, input_bytes, parallelism
 from shelfrank.sources import csv_records, files
 
 log = logging.getLogger(__name__)
@@ -21,9 +21,13 @@ HEADER_NAMES = {
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-_UNSPLITTABLE_NAME = r"\.(deflate|gz|lz4|snappy|zst)$"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
+# Splitting a file at every line takes twice the work of reading it in one piece, and stitching
+# records together from lines about sixteen times. Either pays once the file fills that many tasks.
+_SHARES_WORTH_SPLITTING, _SHARES_WORTH_STITCHING = 2, 16
+_UNSPLITTABLE_NAME = r"\.(deflate|gz|lz4|snappy|zst)$"
+
 
 def select_review_columns(export: DataFrame, *extra: str) -> DataFrame:
     """Pick the four review columns by header name, wherever they stand."""
@@ -37,18 +41,19 @@ def read_reviews_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     """Read a CSV file, or a folder of files with one layout, as text columns.
 
     Nothing is inferred, so ids keep their leading zeros, and only an empty field is null.
-    ``review_id`` sorts the records in file order. A large file is read by many tasks, unless its
-    compression or stray quotes rule that out. Finding its records takes extra passes, which
-    ``multi_line=False`` saves for exports that are known to have no quoted line breaks.
+    ``review_id`` sorts the records in file order. A file that would hold up the job is read by many
+    tasks, unless its compression or stray quotes rule that out. Finding its records takes extra
+    passes, which ``multi_line=False`` saves for exports that are known to have no quoted line breaks.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no review export at {path}")
     export = spark.read.csv(path, header=True, multiLine=multi_line, escape='"', enforceSchema=False)
     reviews = select_review_columns(export, f"{csv_records.POSITION} AS review_id")
-    if not multi_line or not _worth_splitting(export, path):
-        return reviews
-    if not csv_records.has_quoted_line_breaks(spark, path):
+    shares = _largest_file_in_shares(export, path) if multi_line else 0
+    if shares > _SHARES_WORTH_SPLITTING and not csv_records.has_quoted_line_breaks(spark, path):
         return read_reviews_csv(spark, path, multi_line=False)
+    if shares <= _SHARES_WORTH_STITCHING:
+        return reviews
     records = csv_records.read_records(spark, path)
     if records is None:
         log.warning("%s has stray quotes, so each of its files is read by a single task", path)
@@ -56,12 +61,14 @@ def read_reviews_csv(spark: SparkSession, path: str, multi_line: bool = True) ->
     return _parse_records(records, export.columns)
 
 
-def _worth_splitting(export: DataFrame, path: str) -> bool:
-    largest = WHOLE_CSV_BYTES.get(export.sparkSession)
-    if input_bytes(export) <= largest:
-        return False
-    listing = export.sparkSession.read.load(path, format="binaryFile")
-    return not listing.where((listing.length > largest) & ~listing.path.rlike(_UNSPLITTABLE_NAME)).isEmpty()
+def _largest_file_in_shares(export: DataFrame, path: str) -> float:
+    """The largest file that could be split, as a multiple of one task's fair share of the export."""
+    total, spark = input_bytes(export), export.sparkSession
+    share = max(byte_setting(spark, "spark.sql.files.maxPartitionBytes"), total / parallelism(spark))
+    if total <= share:
+        return 0
+    splittable = spark.read.load(path, format="binaryFile").where(~F.col("path").rlike(_UNSPLITTABLE_NAME))
+    return splittable.selectExpr("coalesce(max(length), 0)").first()[0] / share
 
 
 def _parse_records(records: DataFrame, header: list[str]) -> DataFrame:

@@ -32,6 +32,7 @@ _SHARED_CHECKPOINT_SETTINGS = {
 class StreamRun:
     """A run continues from ``checkpoint``; with ``once`` it drains the backlog and then stops.
 
+    Otherwise it starts a batch every ``interval``, such as ``"5 minutes"``, or as soon as it can.
     ``state_partitions`` takes the place of ``spark.sql.shuffle.partitions`` for the job. Spark
     fixes that number when the checkpoint is first used.
     """
@@ -39,6 +40,7 @@ class StreamRun:
     checkpoint: str
     once: bool = False
     state_partitions: int | None = None
+    interval: str | None = None
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start the job. A run with ``once`` has finished when this returns; others keep going."""
@@ -49,6 +51,8 @@ class StreamRun:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         if self.once:
             writer = writer.trigger(availableNow=True)
+        elif self.interval:
+            writer = writer.trigger(processingTime=self.interval)
         # A stream copies the session's settings as it starts, so they can be put back right away.
         with session_settings(spark, settings):
             query = writer.option("checkpointLocation", self.checkpoint).start()

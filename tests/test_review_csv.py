@@ -10,7 +10,6 @@ from shelfrank.jobs.maintenance import load_exports
 from shelfrank.operators.reviews import limit_reviews
 from shelfrank.plans.inputs import exported_csv, raw_reviews
 from shelfrank.plans.reviews import load_review_files, unusable_review_files
-from shelfrank.sizing import WHOLE_CSV_BYTES
 from shelfrank.sources import review_csv
 from shelfrank.sources.tables import SCHEMAS, read_table
 from shelfrank.sources.versions import read_replaced_table
@@ -104,8 +103,8 @@ def test_random_awkward_files_parse_like_the_csv_module(spark):
 
 @pytest.fixture
 def tiny_splits(spark):
-    """Treat every file as too large for one task, and cut it every 500 bytes."""
-    with session_settings(spark, {WHOLE_CSV_BYTES.key: "0", "spark.sql.files.maxPartitionBytes": "500"}):
+    """Cut files every 200 bytes, for so many tasks that a few kilobytes are worth splitting."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "64", "spark.sql.files.maxPartitionBytes": "200"}):
         yield
 
 
@@ -123,14 +122,15 @@ def test_a_large_file_is_read_by_many_tasks_in_file_order(spark, tmp_path, tiny_
     assert len({row.review_id.file_block_start for row in read}) > 5
 
 
-def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, tiny_splits):
-    (tmp_path / "reviews.csv").write_text(HEADER + 'u,12" pizza,5,1\n' + "v,p,4,2\n" * 200 + '"w\nx",p,3,3\n')
+def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, tiny_splits, caplog):
+    (tmp_path / "reviews.csv").write_text(HEADER + 'u,12" pizza,5,1\n' + "v,p,4,2\n" * 600 + '"w\nx",p,3,3\n')
     read = review_csv.read_reviews_csv(spark, str(tmp_path))
-    assert rows_of(read.groupBy("user_id").count()) == [("u", 1), ("v", 200), ("w\nx", 1)]
+    assert rows_of(read.groupBy("user_id").count()) == [("u", 1), ("v", 600), ("w\nx", 1)]
+    assert "stray quotes" in caplog.text
 
 
 def test_mixed_layouts_are_refused_in_large_files_too(spark, tmp_path, tiny_splits):
-    (tmp_path / "a.csv").write_text(HEADER + '"u\nv",p,5,1\n')
+    (tmp_path / "a.csv").write_text(HEADER + '"u\nv",p,5,1\n' * 400)
     (tmp_path / "b.csv").write_text("ProductId,UserId,Score,Time\nq,v,4,2")
     with pytest.raises(Exception, match="header does not conform"):
         review_csv.read_reviews_csv(spark, str(tmp_path)).collect()

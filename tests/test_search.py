@@ -81,10 +81,15 @@ def test_nearly_best_products_are_mostly_the_best(spark, request, tables):
 def test_nearly_best_products_hold_up_when_no_product_stands_out(spark):
     rng = np.random.default_rng(7)
     users, products = (
-        {i: v.astype(np.float32).astype(float) for i, v in unit_vectors(dict(zip(ids, rng.random((len(ids), 6))))).items()}
+        {
+            i: v.astype(np.float32).astype(float)
+            for i, v in unit_vectors(dict(zip(ids, rng.random((len(ids), 6))))).items()
+        }
         for ids in ([f"u{i}" for i in range(2000)], [f"p{i}" for i in range(1500)])
     )
-    ranked = recommend.recommend_nearly_top_n(vectors_of(spark, "user", users), vectors_of(spark, "product", products), 1)
+    ranked = recommend.recommend_nearly_top_n(
+        vectors_of(spark, "user", users), vectors_of(spark, "product", products), 1
+    )
     assert hit_rate(ranked, users, products, k=1) >= 0.9
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.ordering import first_rows, running_counts, top_per_group
 from shelfrank.operators.skew import TILE, join_lookup, tile_groups
-from shelfrank.sizing import fits_broadcast, task_count
+from shelfrank.sizing import byte_setting, fits_broadcast, task_count
 from shelfrank.streaming.runner import session_settings
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
@@ -69,3 +69,9 @@ def test_task_count_grows_with_the_work(spark):
     cores = spark.sparkContext.defaultParallelism
     counts = [task_count(spark, work, least=10, most=10**6) for work in (0, 10, 10**5, 10**10)]
     assert counts == [1, 1, cores, 10**4]
+
+
+@pytest.mark.parametrize("text, size", [("-1", -1), ("512", 512), ("2048b", 2048), ("10MB", 10 << 20), ("1g", 1 << 30)])
+def test_size_settings_are_read_in_any_unit(spark, text, size):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
+        assert byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold") == size

@@ -118,7 +118,8 @@ def test_result_survives_stops_disorder_and_a_repeated_batch(spark, odd_dir, rep
 
 def test_model_error_survives_stops_and_a_repeated_batch(spark, odd_dir, replay):
     replay.in_pieces(odd_dir, live_model.track_model_error, saved_model(spark, odd_dir))
-    assert_same_rows(live_model.read_model_error(spark, replay.output), expected(odd_dir, streams.STREAM_MODEL_ERROR_SQL))
+    tracked = live_model.read_model_error(spark, replay.output)
+    assert_same_rows(tracked, expected(odd_dir, streams.STREAM_MODEL_ERROR_SQL))
 
 
 def test_a_running_ingest_picks_up_new_messages_and_omits_null_fields(spark, replay):

@@ -199,7 +199,9 @@ def test_implicit_fit_finds_the_products_of_a_users_own_circle(spark, at_any_siz
 def test_implicit_lists_are_new_to_the_user_and_far_better_than_chance(spark, shop_dir, holdout):
     ranked = sorted(training.implicit_feedback_recommender(spark, shop_dir).collect())
     assert [row[:2] for row in ranked] == [(user, rank) for user in sorted(holdout.users) for rank in range(1, 6)]
-    listed, trained, held_out = ({(r.user_id, r.product_id) for r in rows} for rows in (ranked, holdout.train, holdout.scorable))
+    listed, trained, held_out = (
+        {(r.user_id, r.product_id) for r in rows} for rows in (ranked, holdout.train, holdout.scorable)
+    )
     assert len(listed - trained) == len(ranked)
     rated = Counter(user for user, _ in trained)
     assert len(listed & held_out) >= 3 * sum(5 / (len(holdout.products) - rated[user]) for user, _ in held_out)
