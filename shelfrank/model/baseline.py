@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.indexing import SIDES, stack_sides
 from shelfrank.operators.skew import SkewedRows, join_lookup
-from shelfrank.sizing import hot_key_rows
+from shelfrank.sizing import ROWS_PER_TASK, hot_key_rows, task_count
 from shelfrank.workspace import cached, materialize, materialize_with
 
+# Fewer pairs than this are not worth a task in every iteration.
+_SMALLEST_TASK = 25_000
+
 
 @dataclass(frozen=True)
 class Baseline:
@@ -39,9 +42,11 @@ def fit_baseline(ratings: DataFrame, iterations: int = 10, damping: float = 10.0
     """
     if iterations < 1:
         raise ValueError("the baseline needs at least one iteration")
+    spark = ratings.sparkSession
     pairs, totals = materialize_with(
         ratings.groupBy("user_id", "product_id").agg(F.expr("count(*) AS n"), F.expr("sum(score) AS total")),
         mean="coalesce(sum(total) / sum(n), 0)",
+        pairs="count(*)",
     )
 
     def offset(over: str = "") -> str:
@@ -52,9 +57,10 @@ def fit_baseline(ratings: DataFrame, iterations: int = 10, damping: float = 10.0
 
     products, catalogue = materialize_with(offsets(pairs.withColumn("shift", F.lit(0)), "product_id"), size="count(*)")
     by_user, by_product = SkewedRows(pairs, "user_id"), SkewedRows(pairs, "product_id")
-    if catalogue["size"] <= hot_key_rows(ratings.sparkSession):
+    if catalogue["size"] <= hot_key_rows(spark):
         # No user has more pairs than there are products, so the pairs can stay partitioned by user.
-        with cached(pairs.repartition("user_id").sortWithinPartitions("user_id")) as in_place:
+        tasks = task_count(spark, totals["pairs"], _SMALLEST_TASK, ROWS_PER_TASK.get(spark))
+        with cached(pairs.repartition(tasks, "user_id").sortWithinPartitions("user_id")) as in_place:
             for _ in range(iterations - 1):
                 shifted = in_place.join(F.broadcast(products), "product_id")
                 shifted = shifted.selectExpr(*pairs.columns, offset("OVER (PARTITION BY user_id)"))

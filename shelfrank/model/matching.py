@@ -31,10 +31,13 @@ class Block:
     tiles: list["_Tile"]
 
     @classmethod
-    def of(cls, candidates: pa.Table) -> "Block":
-        """Prepare rows of ``candidate, vector`` for any number of searches."""
+    def of(cls, candidates: pa.Table, copies: int | None = None) -> "Block":
+        """Prepare rows of ``candidate, vector`` for any number of searches.
+
+        If no search can use more than the first ``copies`` ids of one vector, the others are left out.
+        """
         by_id = candidates.sort_by("candidate")
-        tiles = list(_tiles(to_matrix(by_id["vector"]))) if len(by_id) else []
+        tiles = list(_tiles(to_matrix(by_id["vector"]), copies or len(by_id))) if len(by_id) else []
         return cls(by_id["candidate"].combine_chunks(), tiles)
 
     def best_matches(self, queries: pa.Table, k: int, decimals: int | None = None) -> pa.Table:
@@ -114,9 +117,10 @@ class _Tile:
             yield start, asking[start : start + step] @ self.vectors.T
 
 
-def _tiles(vectors: np.ndarray) -> Iterator[_Tile]:
+def _tiles(vectors: np.ndarray, most_copies: int) -> Iterator[_Tile]:
     lengths = np.linalg.norm(vectors, axis=1)
-    left, width = np.argsort(-lengths, kind="stable"), _FIRST_TILE
+    by_length = np.argsort(-lengths, kind="stable")
+    left, width = by_length[_repeats(vectors[by_length]) < most_copies], _FIRST_TILE
     while len(left):
         # Vectors of about the same length would be skipped together, so they may as well share a tile.
         width = max(width, np.count_nonzero(lengths[left[:_WIDEST_TILE]] >= 0.99 * lengths[left[0]]))
@@ -127,5 +131,12 @@ def _tiles(vectors: np.ndarray) -> Iterator[_Tile]:
         left, width = left[width:], min(2 * width, _WIDEST_TILE)
 
 
+def _repeats(vectors: np.ndarray) -> np.ndarray:
+    """For each vector, how many equal ones stand right before it."""
+    places = np.arange(len(vectors))
+    is_new = (vectors != np.roll(vectors, 1, axis=0)).any(axis=1)
+    return places - np.maximum.accumulate(places * is_new)
+
+
 def _rounded(scores: np.ndarray, decimals: int | None) -> np.ndarray:
     return scores if decimals is None else scores.round(decimals)

@@ -47,6 +47,7 @@ def top_matches(
     if offered is None:
         return _top_matches_by_cells(queries, candidates, k, exclude, decimals)
     tasks = _scan_tasks(queries, len(offered.value))
+    useful_copies = k if exclude is None else None
     if exclude is not None:
         # Restricted to the candidates, no list is longer than the table that was just checked.
         relevant = join_lookup(exclude, candidates.select("candidate"), "candidate", "left_semi")
@@ -54,7 +55,7 @@ def top_matches(
         queries = queries.join(excluded, "query", "left")
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = Block.of(offered.value)
+        block = Block.of(offered.value, useful_copies)
         for batch in batches:
             yield from block.best_matches(pa.table(batch), k, decimals).to_batches()
 
@@ -74,7 +75,7 @@ def top_matches_for_few(queries: DataFrame, candidates: DataFrame, k: int) -> Da
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for scanned in _regroup(batches, _SCANNED_ROWS):
-            yield from Block.of(scanned).best_matches(asking.value, k).to_batches()
+            yield from Block.of(scanned, k).best_matches(asking.value, k).to_batches()
 
     spread = candidates.repartition(_scan_tasks(candidates, len(asking.value)), "candidate")
     return merge_matches(spread.mapInArrow(match, MATCH_SCHEMA), k, None)

@@ -7,7 +7,6 @@ product's partners at a time, and sends on only the best few. Every user counts,
 """
 
 from collections import defaultdict
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -18,10 +17,13 @@ from shelfrank.operators.lists import LIST_LENGTH
 from shelfrank.operators.ordering import number_rows, top_per_group
 from shelfrank.operators.skew import join_lookup
 from shelfrank.sizing import ROWS_PER_TASK, task_count
-from shelfrank.workspace import materialize_with
+from shelfrank.workspace import materialize, materialize_with
 
 MIN_SHARED_USERS = 2
 
+# A product's code sorts like its id, and leaves its number of raters when divided by this base.
+_CODE_BASE = 1 << 32
+
 # A basket travels in pieces of about this many products, so that no row grows with an account.
 _PIECE_LENGTH = 1_000
 
@@ -40,34 +42,31 @@ def co_rated_neighbors(
     shared raters over the raters of either.
     """
     spark = pairs.sparkSession
-    sizes = pairs.groupBy("user_id").agg(F.expr("count(*) AS basket"))
-    sized, totals = materialize_with(
-        join_lookup(pairs, sizes, "user_id"), pairs="count(*)", work="coalesce(sum(basket), 0)"
+    reach = pairs.groupBy("product_id").agg(F.expr("count(*) AS raters")).where(f"raters >= {min_shared}")
+    products = number_rows(reach, ["product_id"], "position").selectExpr(
+        "product_id", f"position * {_CODE_BASE} + raters AS code"
     )
+    coded = join_lookup(pairs, products, "product_id").select("user_id", "code")
+    sizes = coded.groupBy("user_id").agg(F.expr("count(*) AS basket")).where("basket > 1")
+    entries = materialize(join_lookup(coded, sizes, "user_id"))
+
+    work = F.expr(f"sum(basket) - if({min_shared} > 1, max(basket), 0) AS work")
+    loads, totals = materialize_with(entries.groupBy("code").agg(work), work="coalesce(sum(work), 0)")
     largest_block = _ENTRIES_PER_ROW * ROWS_PER_TASK.get(spark)
     blocks = task_count(spark, totals["work"], _SMALLEST_BLOCK, largest_block)
+    sliced = loads.selectExpr("code", f"ceil(work / {largest_block}) AS slices").where("slices > 1")
+    anchors, baskets = _deal_out(join_lookup(entries, sliced, "code", "left").fillna(1, ["slices"]), blocks)
 
-    # A product's code sorts like its id, and leaves its number of raters when divided by the base.
-    base = totals["pairs"] + 1
-    reach = (
-        sized.groupBy("product_id")
-        .agg(F.expr("count(*) AS raters"), F.expr(f"ceil(sum(basket) / {largest_block}) AS slices"))
-        .where(f"raters >= {min_shared}")
-    )
-    products = number_rows(reach, ["product_id"], "position").selectExpr(
-        "product_id", f"position * {base} + raters AS code", "slices"
-    )
+    def count(rated: pd.DataFrame, pieces: pd.DataFrame) -> pd.DataFrame:
+        return _count_partners(rated, pieces, n, min_shared)
 
-    entries = join_lookup(sized.where("basket > 1"), products, "product_id")
-    anchors, baskets = _deal_out(entries, blocks)
-    count = partial(_count_partners, n=n, min_shared=min_shared, base=base)
     counted = (
         anchors.repartition(blocks, "block")
         .groupBy("block")
         .cogroup(baskets.repartition(blocks, "block").groupBy("block"))
-        .applyInPandas(lambda left, right: count(left, right), "code long, other long, shared long")
+        .applyInPandas(count, "code long, other long, shared long")
     )
-    similarity = f"shared_users / (code % {base} + other % {base} - shared_users)"
+    similarity = f"shared_users / (code % {_CODE_BASE} + other % {_CODE_BASE} - shared_users)"
     scored = (
         counted.groupBy("code", "other")
         .agg(F.expr("sum(shared) AS shared_users"))
@@ -105,9 +104,7 @@ def _deal_out(entries: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
     return entries.select("block", "user_id", "code", "whole"), baskets
 
 
-def _count_partners(
-    anchors: pd.DataFrame, pieces: pd.DataFrame, n: int, min_shared: int, base: int
-) -> pd.DataFrame:
+def _count_partners(anchors: pd.DataFrame, pieces: pd.DataFrame, n: int, min_shared: int) -> pd.DataFrame:
     """The best partners of a block's whole products, and all partial counts of its sliced ones."""
     parts = defaultdict(list)
     for owner, codes in zip(pieces["owner"], pieces["codes"]):
@@ -130,7 +127,7 @@ def _count_partners(
             shared += longest.take(np.searchsorted(longest, others), mode="clip") == others
         keep = np.flatnonzero((others != code) & (shared >= (min_shared if whole else 1)))
         if whole and len(keep) > n:
-            similarity = shared[keep] / (code % base + others[keep] % base - shared[keep])
+            similarity = shared[keep] / (code % _CODE_BASE + others[keep] % _CODE_BASE - shared[keep])
             contenders = np.flatnonzero(similarity >= np.partition(similarity, -n)[-n])
             keep = keep[contenders[np.argsort(-similarity[contenders], kind="stable")[:n]]]
         found.append(np.column_stack([np.full(len(keep), code), others[keep], shared[keep]]))

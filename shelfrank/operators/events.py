@@ -63,8 +63,11 @@ def decode_events(messages: DataFrame, payload: str = "payload", time_type: str
     UTF-8 gives four nulls. Reading the time as a 32-bit ``int`` also nulls times in milliseconds;
     ``bigint`` keeps them, along with dates after January 2038.
     """
+    text = f"string({payload})"
+    # from_json keeps the fields before a syntax error in a nested object, so those are checked first.
+    is_sound = f"locate('{{', {text}, 2) = 0 OR json_object_keys({text}) IS NOT NULL"
     schema = WIRE_SCHEMA.format(time_type=time_type)
-    event = F.expr(f"from_json(try_validate_utf8(string({payload})), '{schema}')")
+    event = F.expr(f"from_json(if({is_sound}, try_validate_utf8({text}), NULL), '{schema}')")
     return messages.select("*", _fields_of(event)).withColumnRenamed("time", "event_time")
 
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+import random
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -27,6 +28,7 @@ DECODED = {
     b'{"user_id":"u","product_id":"p","score":5,"time":1': NOTHING,
     b'{"user_id":"u","score":4.5,"product_id":"': NOTHING,
     b'{"user_id":"\xff","score":5}': NOTHING,
+    b'{"user_id":"u","product_id":{"sku":oops}}': NOTHING,
     b'[{"user_id":"u"}]': NOTHING,
     **dict.fromkeys([None, b"", b" ", b"{}", b"[]", b"null", b"7", b"oops"], NOTHING),
 }
@@ -52,6 +54,24 @@ def test_decoding_nulls_only_what_is_wrong(spark):
     assert {row[0]: row[1:] for row in decoded.collect()} == DECODED
 
 
+def test_random_mistyped_and_cut_off_payloads_decode_like_the_json_module(spark):
+    rng, expected = random.Random(0), {}
+    values = [None, "", "5", 'a"\\\n\N{GRAPES}', 0, -3, 2**31 - 1, 2**31, 10**30, 4.5, True, [], [1], {"score": 1}]
+    for _ in range(3000):
+        names = rng.sample(["user_id", "product_id", "score", "time", "Score", "extra"], rng.randrange(7))
+        message = {name: rng.choice(values) for name in names}
+        payload = json.dumps(message, separators=(",", ":"), ensure_ascii=rng.random() < 0.5).encode()
+        ids = [message.get(name) for name in ("user_id", "product_id")]
+        numbers = [message.get(name) for name in ("score", "time")]
+        expected[payload] = (
+            *(x if x is None or isinstance(x, str) else json.dumps(x, separators=(",", ":")) for x in ids),
+            *(x if type(x) is int and x < 2**31 else None for x in numbers),
+        )
+        expected[payload[: rng.randrange(len(payload))]] = NOTHING
+    decoded = events.decode_events(table(spark, "payload binary", [(payload,) for payload in expected]))
+    assert {row[0]: row[1:] for row in decoded.collect()} == expected
+
+
 def test_numbers_are_cut_toward_zero_and_must_fit(spark):
     times = [(str(text), "p", "5", text) for text in [*WHOLE_PARTS, *NOT_PUBLISHABLE]]
     others = [("u", "p", "2147483648", "1"), ("", "p", "5", "1"), ("u", None, "5", "1")]

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from shelfrank.model import recommend
-from shelfrank.model.matching import best_matches
+from shelfrank.model.matching import Block
 from shelfrank.model.segments import taste_segments
 from shelfrank.plans import scoring
 from shelfrank.plans.inputs import saved_model
@@ -45,10 +45,22 @@ def test_matching_across_tiles_breaks_ties_by_id_and_honours_exclusions():
     excluded = [[c for q, c in exclude if q == query] + ["unknown"] for query in queries]
     asking = pa.table({"query": list(queries), "vector": list(queries.values()), "excluded": excluded})
     offered = pa.table({"candidate": list(candidates), "vector": list(candidates.values())})
-    found = best_matches(pa.concat_tables([asking[:11], asking[11:]]), offered, 7, None)
+    found = Block.of(offered).best_matches(pa.concat_tables([asking[:11], asking[11:]]), 7)
     assert_same_rows(zip(*found.to_pydict().values()), best_by_brute_force(queries, candidates, 7, exclude))
 
 
+@pytest.mark.parametrize("k, decimals", [(1, None), (5, 0), (200, None)])
+def test_skipping_short_vectors_loses_no_match_whatever_the_signs(k, decimals):
+    rng = np.random.default_rng(0)
+    queries = {f"u{i}": vector for i, vector in enumerate(rng.integers(-2, 3, (60, 3)) / 4)}
+    candidates = {f"p{i}": vector for i, vector in enumerate(rng.integers(-1, 9, (1500, 3)) / 2)}
+    asking = pa.table({"query": list(queries), "vector": list(queries.values())})
+    offered = pa.table({"candidate": list(candidates), "vector": list(candidates.values())})
+    found = Block.of(offered, copies=k).best_matches(asking, k, decimals)
+    expected = best_by_brute_force(queries, candidates, k, decimals=12 if decimals is None else decimals)
+    assert_same_rows(zip(*found.to_pydict().values()), expected)
+
+
 def test_recommendations_skip_excluded_products_however_many(spark, at_any_size):
     users, products = random_vectors("u", 25, seed=3), random_vectors("p", 30, seed=4)
     exclude = {("u1", p) for p in products} | {("u2", p) for p in list(products)[2:]} | {("u0", "p0"), ("x", "y")}
