@@ -8,9 +8,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfrank.jobs import publishing, refresh, training
+from shelfrank.jobs import experiments, maintenance, publishing, refresh, training
 from shelfrank.model.als import AlsParams
+from shelfrank.model.evaluate import rmse
 from shelfrank.operators import events, lists, lookups, splits
+from shelfrank.operators.reviews import clean_reviews, dated_ratings
 from shelfrank.plans.catalog import all_queries
 from shelfrank.sources import event_log, models, store
 from shelfrank.sources.review_csv import read_reviews_csv
@@ -18,9 +20,23 @@ from shelfrank.sources.tables import SCHEMAS
 from shelfrank.sources.topics import Topic, open_topic, stream_parquet
 from shelfrank.streaming import aggregates, conversions, ingest, live_model, sessions
 from shelfrank.streaming.runner import StreamRun
+from shelfrank.workspace import materialize
 
 NOT_FOUND, BAD_INPUT = 1, 2
 
+_FLAG_HELP = {
+    "--csv": "the review export, a CSV file or a folder of them",
+    "--log": "the folder of the event log",
+    "--metrics": "the JSON file for the run's figures",
+    "--model": "the folder of the saved model",
+    "--out": "where the output goes",
+    "--ratings": "the folder of the table of current ratings",
+    "--requests": "the folder of the lookup requests",
+    "--store": "the folder of the recommendation store",
+    "--tables": "the folder of the Parquet tables",
+    "--user": "the exact user id",
+}
+
 # Streaming jobs that need nothing but the topic and an output path, and those that need a model too.
 _PLAIN_STREAMS = {
     "deduplicate": ingest.ingest_unique_events,
@@ -40,7 +56,8 @@ _MODEL_STREAMS = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"shelfrank {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"shelfrank {args.command}")
+    spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
     try:
         return args.run(spark, args) or 0
     except (FileNotFoundError, ValueError) as error:
@@ -75,6 +92,47 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     _print(*_records(refresh.summarize_refresh(spark, outputs)))
 
 
+def _tune(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Try several ranks and regularisations, and save the model that validates best."""
+    _print({"trials": _records(experiments.tune_model(_ratings(spark, args), args.model, args.ranks, args.reg_params))})
+
+
+def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train a new model, and let it replace the saved one only if it validates better."""
+    _print(*_records(experiments.promote_if_better(_ratings(spark, args), args.model, _params(args))))
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the reviews and the event log into the table of current ratings, and fit a model to it."""
+    maintenance.merge_ratings(dated_ratings(_ratings(spark, args)), "review", args.ratings)
+    logged = events.valid_events(event_log.read_event_log(spark, args.log))
+    held_out = training.retrain(maintenance.merge_ratings(logged, "event", args.ratings), args.model, _params(args))
+    _print({"errors": _records(rmse(held_out, "split"))})
+
+
+def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the store from a saved model, or with --log only the lists of the users in that log."""
+    model = models.load_model(spark, args.model)
+    if args.log:
+        logged = events.valid_events(event_log.read_event_log(spark, args.log))
+        maintenance.refresh_active_users(logged, model, args.store, args.top_n)
+    else:
+        training.rebuild_store(model, args.store, args.top_n)
+
+
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the reviews that training drops to a table, and print how many there are per reason."""
+    rejected = maintenance.quarantine_reviews(read_reviews_csv(spark, args.csv), args.out)
+    _print(dict(rejected.groupBy("reason").count().collect()))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish only those reviews of a CSV that the event log still lacks."""
+    reviews, logged = read_reviews_csv(spark, args.csv), event_log.read_event_log(spark, args.log)
+    unlogged = publishing.backfill(reviews, logged, _topic(args))
+    _print(*_records(unlogged.selectExpr("coalesce(sum(missing), 0) AS published")))
+
+
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> int:
     """Print one user's stored recommendations; the exit status is 1 if there are none."""
     read = store.read_recommendation_object if args.store.endswith(".json") else store.read_recommendations
@@ -133,6 +191,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shelfrank", description="Review analytics and recommendations on Spark.")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page while the command runs")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(run: Callable, *required: str) -> argparse.ArgumentParser:
@@ -140,7 +199,7 @@ def _parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for flag in required:
-            options.add_argument(flag, required=True)
+            options.add_argument(flag, required=True, help=_FLAG_HELP[flag])
         return options
 
     options = command(_train, "--csv", "--model", "--store", "--metrics")
@@ -158,6 +217,19 @@ def _parser() -> argparse.ArgumentParser:
     _add_training_options(options, refresh.REFRESH_PARAMS)
     options.add_argument("--publish-limit", type=int, help="publish only this many reviews")
 
+    options = command(_tune, "--csv", "--model")
+    options.add_argument("--ranks", type=int, nargs="+", default=experiments.TUNED_RANKS)
+    options.add_argument("--reg-params", type=float, nargs="+", default=experiments.TUNED_REG_PARAMS)
+
+    _add_fit_options(command(_promote, "--csv", "--model"), AlsParams())
+    _add_fit_options(command(_retrain, "--csv", "--log", "--ratings", "--model"), AlsParams())
+
+    options = command(_recommend, "--model", "--store")
+    options.add_argument("--log", help=_FLAG_HELP["--log"])
+    options.add_argument("--top-n", type=int, default=lists.LIST_LENGTH, help="products per user")
+
+    command(_quarantine, "--csv", "--out")
+    _add_topic_options(command(_backfill, "--csv", "--log"))
     command(_lookup, "--store", "--user")
     command(_recent_events, "--log").add_argument("--limit", type=int, default=events.RECENT_EVENTS)
     command(_export, "--store", "--out").add_argument("--max-users", type=int, default=lists.EXPORTED_USERS)
@@ -180,11 +252,15 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_training_options(options: argparse.ArgumentParser, defaults: AlsParams) -> None:
     options.add_argument("--limit", type=int, default=0, help="train on only this many ratings; 0 means all")
-    options.add_argument("--rank", type=int, default=defaults.rank)
-    options.add_argument("--max-iter", type=int, default=defaults.max_iter)
-    options.add_argument("--reg-param", type=float, default=defaults.reg_param)
-    options.add_argument("--seed", type=int, default=defaults.seed)
-    options.add_argument("--top-n", type=int, default=lists.LIST_LENGTH)
+    options.add_argument("--top-n", type=int, default=lists.LIST_LENGTH, help="products per user")
+    _add_fit_options(options, defaults)
+
+
+def _add_fit_options(options: argparse.ArgumentParser, defaults: AlsParams) -> None:
+    options.add_argument("--rank", type=int, default=defaults.rank, help="the length of the vectors")
+    options.add_argument("--max-iter", type=int, default=defaults.max_iter, help="iterations of the fit")
+    options.add_argument("--reg-param", type=float, default=defaults.reg_param, help="the penalty on long vectors")
+    options.add_argument("--seed", type=int, default=defaults.seed, help="decides the starting vectors")
 
 
 def _add_topic_options(options: argparse.ArgumentParser, required: bool = True) -> None:
@@ -200,6 +276,10 @@ def _add_stream_options(options: argparse.ArgumentParser) -> None:
     pace.add_argument("--interval", help="the time between batches, such as '5 minutes'")
 
 
+def _ratings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return materialize(clean_reviews(read_reviews_csv(spark, args.csv)).drop("review_id"))
+
+
 def _params(args: argparse.Namespace) -> AlsParams:
     return AlsParams(args.rank, args.max_iter, args.reg_param, args.seed)
 

@@ -11,7 +11,7 @@ from shelfrank.model.evaluate import rmse
 from shelfrank.model.factors import FactorModel, drop_cold_start, score_pairs
 from shelfrank.model.recommend import recommend_top_n
 from shelfrank.operators.lists import LIST_LENGTH, to_product_lists
-from shelfrank.operators.reviews import clean_reviews, dataset_stats, limit_reviews
+from shelfrank.operators.reviews import clean_reviews, limit_reviews
 from shelfrank.operators.splits import HELD_OUT, TRAIN, split_ratings
 from shelfrank.sources.models import save_model, write_metrics
 from shelfrank.sources.store import write_recommendations
@@ -66,7 +66,7 @@ def train_recommender(
         lambda: rebuild_store(model, paths.store, top_n) if paths.store else None,
         lambda: save_model(model, paths.model),
         lambda: holdout_errors(data, model),
-        lambda: dataset_stats(data.ratings).first().asDict(),
+        lambda: data.stats().first().asDict(),
     )
     settings = {name: getattr(params, name) for name in ("rank", "max_iter", "reg_param")}
     status = {"model_path": save.path, "model_saved": save.saved, "model_save_error": save.error}

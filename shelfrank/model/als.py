@@ -66,40 +66,47 @@ IMPLICIT_PARAMS = AlsParams(implicit=True, alpha=10.0)
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings with integer indices and their dictionaries, prepared once for any number of fits."""
+    """Ratings with integer indices and their dictionaries, prepared once for any number of fits.
+
+    ``busiest`` is the highest number of ratings that any one user or product has.
+    """
 
     ratings: DataFrame
     users: DataFrame
     products: DataFrame
+    busiest: int
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "TrainingSet":
         """Index all of ``ratings``. An id that a fit does not see has a label but gets no vector."""
         users, products = build_id_indexes(ratings)
-        return cls(materialize(encode_ids(ratings, users, products)), users, products)
+        indexed, totals = materialize_with(
+            encode_ids(ratings, users, products),
+            busiest="greatest(count_if(user_index = 0), count_if(product_index = 0))",
+        )
+        return cls(indexed, users, products, totals["busiest"])
+
+    def stats(self) -> DataFrame:
+        """``rows, distinct_users, distinct_products``, from the dictionaries alone."""
+        users = self.users.selectExpr("coalesce(sum(ratings), 0) AS rows", "count(*) AS distinct_users")
+        return users.withColumn("distinct_products", self.products.selectExpr("count(*)").scalar())
 
     def fit(self, params: AlsParams = AlsParams(), where: str = TRAIN) -> FactorModel:
         """Fit a model to the ratings that meet the SQL condition ``where``."""
-        factors = fit_als(self.ratings.where(where), params)
+        factors = fit_als(self.ratings.where(where), self.busiest, params)
         return FactorModel.labelled(params.rank, self.users, self.products, *factors)
 
 
-def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> list[DataFrame]:
+def fit_als(train: DataFrame, busiest: int, params: AlsParams = AlsParams()) -> list[DataFrame]:
     """User factors and product factors for rows of ``user_index, product_index, score``.
 
-    MLlib keeps all ratings of an id in the memory of one task. It does the fit as long as the
-    busiest id fits one of its blocks; beyond that, :func:`alternate` minimises the same loss.
+    MLlib keeps all ratings of an id in the memory of one task. It does the fit as long as those of
+    the ``busiest`` id fit one of its blocks; beyond that, :func:`alternate` minimises the same loss.
     """
     spark = train.sparkSession
     score = "1F AS score" if params.implicit else "score"
     train = train.selectExpr("user_index", "product_index", score)
-    size, busiest = (
-        train.selectExpr("stack(2, 'user', user_index, 'product', product_index) AS (side, idx)")
-        .groupBy("side", "idx")
-        .count()
-        .selectExpr("sum(count) DIV 2", "max(count)")
-        .first()
-    )
+    size = train.count()
     if not size:
         raise ValueError("there are no ratings to train on")
     largest_block = _TASKS_PER_BLOCK * ROWS_PER_TASK.get(spark)

@@ -50,11 +50,11 @@ def co_rated_neighbors(
     sizes = coded.groupBy("user_id").agg(F.expr("count(*) AS basket")).where("basket > 1")
     entries = materialize(join_lookup(coded, sizes, "user_id"))
 
+    # A product's work is to go through its raters' baskets; the longest is usually only searched.
     work = F.expr(f"sum(basket) - if({min_shared} > 1, max(basket), 0) AS work")
-    loads, totals = materialize_with(entries.groupBy("code").agg(work), work="coalesce(sum(work), 0)")
-    largest_block = _ENTRIES_PER_ROW * ROWS_PER_TASK.get(spark)
-    blocks = task_count(spark, totals["work"], _SMALLEST_BLOCK, largest_block)
-    sliced = loads.selectExpr("code", f"ceil(work / {largest_block}) AS slices").where("slices > 1")
+    loads, totals = materialize_with(entries.groupBy("code").agg(work), work="greatest(sum(work), 1)")
+    blocks = task_count(spark, totals["work"], _SMALLEST_BLOCK, _ENTRIES_PER_ROW * ROWS_PER_TASK.get(spark))
+    sliced = loads.selectExpr("code", f"ceil(work / {totals['work']} * {blocks}) AS slices").where("slices > 1")
     anchors, baskets = _deal_out(join_lookup(entries, sliced, "code", "left").fillna(1, ["slices"]), blocks)
 
     def count(rated: pd.DataFrame, pieces: pd.DataFrame) -> pd.DataFrame:

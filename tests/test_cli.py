@@ -67,6 +67,30 @@ def test_a_second_refresh_continues_the_topic_and_the_log(run):
     ]
 
 
+def test_tune_promote_and_recommend(run):
+    trials = run("tune --csv @reviews.csv --model @model --ranks 2 --reg-params 0.01 5")["trials"]
+    assert [trial["reg_param"] for trial in trials if trial["chosen"]] == [0.01]
+    assert not run("promote --csv @reviews.csv --model @model --rank 2 --max-iter 2 --reg-param 5")["promoted"]
+    run("recommend --model @model --store @store --top-n 2")
+    assert len(run("lookup --store @store --user u7")["recommendations"]) == 2
+
+
+def test_logged_events_reach_the_model_the_store_and_the_backfill(run):
+    run("publish --csv @reviews.csv --topic @topic --limit 5")
+    run("ingest --topic @topic --log @log --checkpoint @checkpoint --once")
+    errors = run("retrain --csv @reviews.csv --log @log --ratings @ratings --model @model --rank 2 --max-iter 2")
+    assert {split["split"] for split in errors["errors"]} == {"validation", "test"}
+    run("recommend --model @model --store @store --log @log")
+    assert run("lookup --store @store --user u0")["found"]
+    run("lookup --store @store --user u1", cli.NOT_FOUND)
+    assert run("backfill --csv @reviews.csv --log @log --topic @topic") == {"published": len(RATED) - 5}
+
+
+def test_quarantine_counts_its_reasons(run, tmp_path):
+    (tmp_path / "dirty.csv").write_text("UserId,ProductId,Score,Time\nu,p,5,1\nu,p,9,1\n,p,5,1\n,,,\n")
+    assert run("quarantine --csv @dirty.csv --out @rejected") == {"missing_user": 2, "score_out_of_range": 1}
+
+
 def test_conversions_of_published_reviews(spark, run, tmp_path):
     user, product, _ = RATED[0]
     write_recommendations(table(spark, STORE, [(user, ["other", product])]), f"{tmp_path}/store")
