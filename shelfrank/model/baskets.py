@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.model.arrays import to_lists, to_matrix
 from shelfrank.model.least_squares import added_moments, minimize_non_negative, unpack_moments
+from shelfrank.sizing import parallelism
 
 
 def to_baskets(ratings: DataFrame) -> DataFrame:
@@ -25,7 +26,9 @@ def to_baskets(ratings: DataFrame) -> DataFrame:
         F.expr("sum(score) AS total"),
         F.expr("sum(double(score) * score) AS squares"),
     )
-    return pairs.groupBy("user").agg(
+    # Baskets cost far more to solve than to store, so their partitions must not be coalesced.
+    by_user = pairs.repartition(parallelism(ratings.sparkSession), "user").groupBy("user")
+    return by_user.agg(
         F.expr("sum(n) AS ratings"), F.expr("collect_list(struct(product, n, total, squares)) AS entries")
     )
 

@@ -13,11 +13,14 @@ from shelfrank.sources.tables import SCHEMAS, empty_table
 
 EVENTS_BY_DAY_SCHEMA = "user_id string, product_id string, score int, event_time int, event_day date"
 
+# Listing recent events reads the newest files whole, so no file may grow with its batch.
+LINES_PER_FILE = 500_000
+
 
 def write_event_log(events: DataFrame, path: str) -> DataStreamWriter:
     """A sink that appends a stream of events as JSON lines, with null fields omitted."""
     writer = to_wire_fields(events).writeStream.format("json").outputMode("append")
-    return writer.options(path=path, ignoreNullFields=True)
+    return writer.options(path=path, ignoreNullFields=True, maxRecordsPerFile=LINES_PER_FILE)
 
 
 def read_event_log(spark: SparkSession, path: str) -> DataFrame:

@@ -45,7 +45,7 @@ def track_model_error(messages: DataFrame, model: FactorModel, path: str, run: S
 
     def add(events: DataFrame, tag: str) -> None:
         table = _error_table(events.sparkSession, path)
-        arrived = (
+        arrived = materialize(
             score_pairs(events, model)
             .groupBy(F.expr("date(sent_at) AS sent_day"))
             .agg(*(F.expr(f"{total} AS {name}") for name, total in _ERROR_TOTALS.items()))

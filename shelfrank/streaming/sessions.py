@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfrank.operators.events import decode_events, valid_events
 from shelfrank.sources.versions import VersionedTable
 from shelfrank.streaming.runner import StreamRun
+from shelfrank.workspace import materialize
 
 SESSION_GAP_SECONDS = 1_800
 
@@ -35,7 +36,7 @@ def track_sessions(
 
     def merge(events: DataFrame, tag: str) -> None:
         table = _session_table(events.sparkSession, path)
-        arrived = event_spans(events, gap)
+        arrived = materialize(event_spans(events, gap))
         stored = table.read().join(arrived, "user_id", "left_semi")
         table.upsert(merge_spans(arrived.unionByName(stored), gap), tag)
 

@@ -23,6 +23,8 @@ def spark() -> SparkSession:
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", _SHORT_LIVED_JVM)
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
