@@ -9,8 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs import experiments, maintenance, publishing, refresh, training
-from shelfrank.model.als import AlsParams
 from shelfrank.model.evaluate import rmse
+from shelfrank.model.params import AlsParams
 from shelfrank.operators import events, lists, lookups, splits
 from shelfrank.operators.reviews import clean_reviews, dated_ratings
 from shelfrank.plans.catalog import all_queries

@@ -6,7 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.model.als import IMPLICIT_PARAMS, AlsParams, TrainingSet
+from shelfrank.model.als import TrainingSet
+from shelfrank.model.params import IMPLICIT_PARAMS, AlsParams
 from shelfrank.model.recommend import recommend_top_n
 from shelfrank.operators.co_rating import co_rated_neighbors, recommend_from_neighbors
 from shelfrank.operators.lists import LIST_LENGTH

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.functions.times import utc_day
-from shelfrank.model.als import AlsParams, TrainingSet, alternate
+from shelfrank.model.als import TrainingSet
+from shelfrank.model.alternating import alternate
 from shelfrank.model.evaluate import rmse, root_mean_squared_error
 from shelfrank.model.factors import FactorModel, drop_cold_start, score_pairs
+from shelfrank.model.params import AlsParams
 from shelfrank.operators.indexing import stack_sides
 from shelfrank.operators.splits import TRAIN, split_ratings
 from shelfrank.sources import models

@@ -2,13 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from shelfrank.operators.events import (
-    encode_events,
-    limit_events,
-    missing_copies,
-    to_events,
-    unlogged_events,
-)
+from shelfrank.operators.events import encode_events, limit_events, missing_copies, to_events, unlogged_events
 from shelfrank.sources.topics import Topic
 from shelfrank.workspace import materialize
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs.publishing import publish_reviews
 from shelfrank.jobs.training import TrainingPaths, train_recommender
-from shelfrank.model.als import AlsParams
+from shelfrank.model.params import AlsParams
 from shelfrank.operators.lists import LIST_LENGTH
 from shelfrank.sources.event_log import read_event_log
 from shelfrank.sources.models import read_metrics

@@ -5,10 +5,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from shelfrank.model.als import AlsParams, TrainingSet
+from shelfrank.model.als import TrainingSet
 from shelfrank.model.baseline import fit_baseline
 from shelfrank.model.evaluate import rmse
 from shelfrank.model.factors import FactorModel, drop_cold_start, score_pairs
+from shelfrank.model.params import AlsParams
 from shelfrank.model.recommend import recommend_top_n
 from shelfrank.operators.lists import LIST_LENGTH, to_product_lists
 from shelfrank.operators.reviews import clean_reviews, limit_reviews

@@ -1,28 +1,21 @@
-"""Fitting non-negative factors by alternating least squares.
-
-The loss is the squared error over the ratings plus, for every user and product, ``reg_param`` times
-its number of ratings times its vector's squared length.
-"""
+"""Fitting a factor model from scratch by alternating least squares (ALS)."""
 
 import math
 from collections import deque
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.model.baskets import sweep, to_baskets
-from shelfrank.model.factors import RANK, FactorModel
-from shelfrank.model.least_squares import moments, rating_equations, solve_vectors, unpack_moments
+from shelfrank.model.alternating import alternate
+from shelfrank.model.factors import FactorModel
 from shelfrank.model.mllib import factor_tables
+from shelfrank.model.params import AlsParams
 from shelfrank.operators.indexing import build_id_indexes, encode_ids
-from shelfrank.operators.skew import SkewedRows, join_lookup
-from shelfrank.operators.splits import SEED, TRAIN
-from shelfrank.sizing import ROWS_PER_TASK, task_count, vectors_fit_broadcast
+from shelfrank.operators.splits import TRAIN
+from shelfrank.sizing import ROWS_PER_TASK, task_count
 from shelfrank.workspace import concurrently, materialize, materialize_with, shared_folder
 
 # Blocks exchange vectors pairwise in every iteration, which outweighs the work of smaller ones.
@@ -31,38 +24,6 @@ _SMALLEST_BLOCK = 40_000
 # MLlib packs a rating into a few bytes, so its blocks may hold several tasks' worth of rows.
 _TASKS_PER_BLOCK = 5
 
-# One iteration: from product vectors to the users' new vectors and then the products' own.
-_Step = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
-
-
-@dataclass(frozen=True)
-class AlsParams:
-    """Settings of a fit.
-
-    With ``implicit``, scores are ignored: each row counts as interest, with confidence
-    ``1 + alpha``, and every other pair as disinterest, with confidence 1. Those vectors may hold
-    negative numbers: the disinterest would otherwise pin whole dimensions at zero.
-    """
-
-    rank: int = RANK
-    max_iter: int = 10
-    reg_param: float = 0.1
-    seed: int = SEED
-    implicit: bool = False
-    alpha: float = 1.0
-
-    def __post_init__(self) -> None:
-        if min(self.rank, self.max_iter, self.alpha) <= 0 or self.reg_param < 0:
-            raise ValueError("rank, max_iter and alpha must be positive, and reg_param not negative")
-
-    @property
-    def solvable_reg_param(self) -> float:
-        """A trace of regularisation keeps ids with fewer ratings than the rank solvable."""
-        return self.reg_param or 1e-6
-
-
-IMPLICIT_PARAMS = AlsParams(implicit=True, alpha=10.0)
-
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -144,86 +105,3 @@ def _seeded_products(train: DataFrame, params: AlsParams) -> DataFrame:
     hashes = (F.xxhash64(F.lit(params.seed), "product_index", F.lit(i)) for i in range(params.rank))
     features = F.array(*(F.shiftrightunsigned(bits, 32) * scale for bits in hashes))
     return train.select("product_index").distinct().withColumn("features", features)
-
-
-@dataclass(frozen=True)
-class Iteration:
-    """Both sides' vectors after one iteration, with the loss and error over the fitted ratings."""
-
-    users: DataFrame
-    products: DataFrame
-    loss: float
-    rmse: float
-
-
-def alternate(
-    ratings: DataFrame, products: DataFrame, params: AlsParams, key: str = "index"
-) -> Iterator[Iteration]:
-    """Starting from given product vectors, solve for all users, then all products, and repeat.
-
-    Rows are matched on ``user_<key>`` and ``product_<key>``. No task ever holds all ratings of an
-    id. Ratings of products without a starting vector take no part; if that leaves none, there are
-    no iterations.
-    """
-    user, product = f"user_{key}", f"product_{key}"
-    products = products.selectExpr(f"{product} AS product", "features")
-    rated = ratings.selectExpr(f"{user} AS user", f"{product} AS product", "score")
-    broadcast = not params.implicit and vectors_fit_broadcast(products, "product", "features")
-    prepare = _step_over_baskets if broadcast else _step_by_joins
-    step, size = prepare(join_lookup(rated, products, "product", "left_semi"), params)
-    for _ in range(params.max_iter if size else 0):
-        users, products = step(products)
-        solved, sums = materialize_with(
-            products, squared_error="sum(squared_error)", loss=f"sum(loss + {params.reg_param}D * partner_length)"
-        )
-        products = solved.select("product", "features")
-        rmse = math.sqrt(sums["squared_error"] / size)
-        yield Iteration(users.toDF(user, "features"), products.toDF(product, "features"), sums["loss"], rmse)
-
-
-def _step_over_baskets(ratings: DataFrame, params: AlsParams) -> tuple[_Step, int]:
-    """A step that broadcasts the products, and the number of ratings."""
-    baskets, totals = materialize_with(to_baskets(ratings), ratings="coalesce(sum(ratings), 0)")
-
-    def step(products: DataFrame) -> tuple[DataFrame, DataFrame]:
-        users, equations = sweep(baskets, products, params.rank, params.solvable_reg_param)
-        return users, solve_vectors(equations, params.rank)
-
-    return step, totals["ratings"]
-
-
-def _step_by_joins(ratings: DataFrame, params: AlsParams) -> tuple[_Step, int]:
-    """A step of a join and a partial aggregation per side, and the number of ratings."""
-    if params.implicit:
-        ratings = ratings.withColumn("score", F.lit((1 + params.alpha) / params.alpha))
-    # With a user's ratings side by side, their moments are complete before they are shuffled.
-    ratings, totals = materialize_with(ratings.hint("rebalance", "user"), ratings="count(*)")
-    by_user, by_product = SkewedRows(ratings, "user"), SkewedRows(ratings, "product")
-
-    def step(products: DataFrame) -> tuple[DataFrame, DataFrame]:
-        users = materialize(_solve_side(by_product, products, "user", params).select("user", "features"))
-        return users, _solve_side(by_user, users, "product", params)
-
-    return step, totals["ratings"]
-
-
-def _solve_side(ratings: SkewedRows, partners: DataFrame, key: str, params: AlsParams) -> DataFrame:
-    disinterest = 0.0
-    if params.implicit:
-        packed = np.array(partners.agg(moments(params.rank, target="0")).first())
-        disinterest = unpack_moments(packed, params.rank)[0] / params.alpha
-    equations = rating_equations(ratings.join(partners), key, params.rank, params.solvable_reg_param)
-    return solve_vectors(equations, params.rank, disinterest, not params.implicit)
-
-
-def fold_in(ratings: DataFrame, model: FactorModel, side: str, reg_param: float = AlsParams.reg_param) -> DataFrame:
-    """Vectors for the ids of one side that the model does not know, from their known partners.
-
-    Returns ``<side>_id, ratings, features, loss``. The other side's vectors stay as they are.
-    """
-    known = {"user_id": model.users(), "product_id": model.products()}
-    own = f"{side}_id"
-    (partner,) = known.keys() - {own}
-    observed = join_lookup(join_lookup(ratings, known[own].select(own), own, "left_anti"), known[partner], partner)
-    solved = solve_vectors(rating_equations(observed, own, model.rank, reg_param), model.rank)
-    return solved.select(own, "ratings", "features", "loss")

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.indexing import SIDES, stack_sides
@@ -48,25 +48,30 @@ def fit_baseline(ratings: DataFrame, iterations: int = 10, damping: float = 10.0
         mean="coalesce(sum(total) / sum(n), 0)",
         pairs="count(*)",
     )
-
-    def offset(over: str = "") -> str:
-        return f"sum(total - n * ({totals['mean']!r}D + shift)) {over} / (sum(n) {over} + {damping}D) AS shift"
-
-    def offsets(shifted: DataFrame, key: str) -> DataFrame:
-        return shifted.groupBy(key).agg(F.expr("sum(n) AS ratings"), F.expr(offset()))
-
-    products, catalogue = materialize_with(offsets(pairs.withColumn("shift", F.lit(0)), "product_id"), size="count(*)")
+    pairs = pairs.selectExpr("user_id", "product_id", "n", f"total - n * {totals['mean']!r}D AS excess")
     by_user, by_product = SkewedRows(pairs, "user_id"), SkewedRows(pairs, "product_id")
+    products, catalogue = materialize_with(
+        _offsets(pairs.withColumn("shift", F.lit(0)), "product_id", damping), size="count(*)"
+    )
     if catalogue["size"] <= hot_key_rows(spark):
         # No user has more pairs than there are products, so the pairs can stay partitioned by user.
         tasks = task_count(spark, totals["pairs"], _SMALLEST_TASK, ROWS_PER_TASK.get(spark))
+        user_shift = _shift(damping, "OVER (PARTITION BY user_id)")
         with cached(pairs.repartition(tasks, "user_id").sortWithinPartitions("user_id")) as in_place:
             for _ in range(iterations - 1):
-                shifted = in_place.join(F.broadcast(products), "product_id")
-                shifted = shifted.selectExpr(*pairs.columns, offset("OVER (PARTITION BY user_id)"))
-                products = materialize(offsets(shifted, "product_id"))
+                shifted = in_place.join(F.broadcast(products), "product_id").withColumn("shift", user_shift)
+                products = materialize(_offsets(shifted, "product_id", damping))
     else:
         for _ in range(iterations - 1):
-            users = offsets(by_product.join(products), "user_id")
-            products = materialize(offsets(by_user.join(users), "product_id"))
-    return Baseline(totals["mean"], offsets(by_product.join(products), "user_id"), products)
+            users = _offsets(by_product.join(products), "user_id", damping)
+            products = materialize(_offsets(by_user.join(users), "product_id", damping))
+    return Baseline(totals["mean"], _offsets(by_product.join(products), "user_id", damping), products)
+
+
+def _offsets(shifted: DataFrame, key: str, damping: float) -> DataFrame:
+    return shifted.groupBy(key).agg(F.expr("sum(n) AS ratings"), _shift(damping).alias("shift"))
+
+
+def _shift(damping: float, over: str = "") -> Column:
+    """Aggregate: the damped mean of the pairs' ``excess`` that the other side's ``shift`` leaves."""
+    return F.expr(f"sum(excess - n * shift) {over} / (sum(n) {over} + {damping}D)")

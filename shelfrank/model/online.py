@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.vectors import mean_vector
 from shelfrank.model.factors import FactorModel
-from shelfrank.model.least_squares import moments, solve_vectors
+from shelfrank.model.least_squares import moments, rating_equations, solve_vectors
+from shelfrank.model.params import AlsParams
 from shelfrank.operators.indexing import SIDES, stack_sides
 from shelfrank.operators.skew import join_lookup
 from shelfrank.workspace import materialize
@@ -18,6 +19,19 @@ LEARNED_SCHEMA = "side string, id string, events bigint, features array<float>"
 INERTIA = 6.0
 
 
+def fold_in(ratings: DataFrame, model: FactorModel, side: str, reg_param: float = AlsParams.reg_param) -> DataFrame:
+    """Vectors for the ids of one side that the model does not know, from their known partners.
+
+    Returns ``<side>_id, ratings, features, loss``. The other side's vectors stay as they are.
+    """
+    known = {"user_id": model.users(), "product_id": model.products()}
+    own = f"{side}_id"
+    (partner,) = known.keys() - {own}
+    observed = join_lookup(join_lookup(ratings, known[own].select(own), own, "left_anti"), known[partner], partner)
+    solved = solve_vectors(rating_equations(observed, own, model.rank, reg_param), model.rank)
+    return solved.select(own, "ratings", "features", "loss")
+
+
 @dataclass(frozen=True)
 class OnlineLearner:
     """Moves vectors toward new ratings while holding them near where they were.

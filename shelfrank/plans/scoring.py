@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs.training import rebuild_store
 from shelfrank.model import evaluate, recommend
-from shelfrank.model.als import fold_in
 from shelfrank.model.factors import drop_cold_start, score_pairs
+from shelfrank.model.online import fold_in
 from shelfrank.model.segments import taste_segments
 from shelfrank.operators.indexing import stack_sides
 from shelfrank.plans.inputs import MODEL_CTE, RATINGS_CTE, SCORED_CTE, ratings, saved_model, topic_events

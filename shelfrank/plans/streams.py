@@ -6,14 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.jobs.publishing import publish_reviews
 from shelfrank.model.online import current_vectors
 from shelfrank.operators.events import EVENT_FIELDS
-from shelfrank.plans.inputs import (
-    EVENTS_CTE,
-    MODEL_CTE,
-    PUBLISHABLE_CTE,
-    raw_reviews,
-    saved_model,
-    served_store,
-)
+from shelfrank.plans.inputs import EVENTS_CTE, MODEL_CTE, PUBLISHABLE_CTE, raw_reviews, saved_model, served_store
 from shelfrank.sizing import input_bytes, task_count
 from shelfrank.sources.event_log import read_event_log
 from shelfrank.sources.tables import SCHEMAS, read_table, table_path

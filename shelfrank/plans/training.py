@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfrank.jobs import comparison, experiments, refresh, training
-from shelfrank.model.als import IMPLICIT_PARAMS, TrainingSet
+from shelfrank.model.als import TrainingSet
 from shelfrank.model.baseline import fit_baseline
+from shelfrank.model.params import IMPLICIT_PARAMS
 from shelfrank.model.recommend import recommend_top_n
 from shelfrank.operators.indexing import count_ratings, stack_sides
 from shelfrank.operators.reviews import dated_ratings, rated_pairs

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfrank.model.als import AlsParams
 from shelfrank.model.factors import FactorModel, score_pairs
 from shelfrank.model.least_squares import rating_equations, solve_vectors
 from shelfrank.model.online import INERTIA, LEARNED_SCHEMA, OnlineLearner
+from shelfrank.model.params import AlsParams
 from shelfrank.model.recommend import recommend_top_n
 from shelfrank.operators.events import decode_events, valid_events
 from shelfrank.operators.lists import LIST_LENGTH

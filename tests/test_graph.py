@@ -8,7 +8,7 @@ import pytest
 
 from shelfrank.operators import co_rating, graph, overlap
 from shelfrank.operators.reviews import rated_pairs
-from shelfrank.plans import graph as queries
+from shelfrank.plans import graph, queries
 from shelfrank.plans.inputs import ratings
 from tests.helpers import PAIRS, assert_same_rows, rows_of, table
 

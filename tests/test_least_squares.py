@@ -10,9 +10,9 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
 from shelfrank.jobs.experiments import refit_from
-from shelfrank.model.als import AlsParams
 from shelfrank.model.evaluate import rmse
 from shelfrank.model.least_squares import minimize_non_negative
+from shelfrank.model.params import AlsParams
 from shelfrank.plans import scoring, training
 from shelfrank.plans.inputs import ratings, saved_model, topic_events
 from shelfrank.sources.versions import read_replaced_table

@@ -4,7 +4,7 @@ import pytest
 
 from shelfrank.functions.times import SECONDS_PER_DAY
 from shelfrank.jobs.comparison import compare_recommenders
-from shelfrank.model.als import AlsParams
+from shelfrank.model.params import AlsParams
 from shelfrank.operators import monitoring
 from shelfrank.operators.reviews import clean_reviews, dated_ratings
 from tests.helpers import RATINGS, assert_same_rows, reviews_of, table

@@ -9,7 +9,7 @@ from pyspark.ml.feature import StringIndexer
 from shelfrank.jobs.maintenance import extend_dictionaries, label_table, quarantine_reviews
 from shelfrank.operators import indexing, reviews
 from shelfrank.operators.splits import split_ratings
-from shelfrank.plans import reviews as queries
+from shelfrank.plans import queries, reviews
 from shelfrank.plans.inputs import ratings, raw_reviews, saved_model
 from shelfrank.sources.versions import read_replaced_table
 from shelfrank.streaming.runner import session_settings

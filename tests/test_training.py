@@ -14,9 +14,10 @@ from shelfrank.jobs import experiments
 from shelfrank.jobs.refresh import run_refresh
 from shelfrank.jobs.training import TrainingPaths, holdout_errors, train_recommender
 from shelfrank.model import als
-from shelfrank.model.als import AlsParams, TrainingSet
+from shelfrank.model.als import TrainingSet
 from shelfrank.model.evaluate import rmse
 from shelfrank.model.factors import FactorModel, drop_cold_start, score_pairs
+from shelfrank.model.params import AlsParams
 from shelfrank.operators.lists import ranked_recommendations
 from shelfrank.operators.reviews import dated_ratings
 from shelfrank.operators.splits import split_ratings
