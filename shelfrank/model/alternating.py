@@ -12,7 +12,7 @@ from shelfrank.model.baskets import sweep, to_baskets
 from shelfrank.model.least_squares import moments, rating_equations, solve_vectors, unpack_moments
 from shelfrank.model.params import AlsParams
 from shelfrank.operators.skew import SkewedRows, join_lookup
-from shelfrank.sizing import vectors_fit_broadcast
+from shelfrank.sizing import fits_broadcast, vectors_fit_broadcast
 from shelfrank.workspace import materialize, materialize_with
 
 # One iteration: from product vectors to the users' new vectors and then the products' own.

@@ -23,8 +23,6 @@ def spark() -> SparkSession:
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", _SHORT_LIVED_JVM)
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -50,15 +48,15 @@ def empty_dir(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def tiny_limits() -> dict[str, str]:
+    """Every size limit, lowered so that small tables take the paths meant for huge ones."""
+    return {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK.key: "30", BROADCAST_VECTOR_BYTES.key: "0"}
+
+
 @pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
-    """Lower every size limit, so that small tables take the paths meant for huge ones."""
-    limits = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        ROWS_PER_TASK.key: "30",
-        BROADCAST_VECTOR_BYTES.key: "0",
-    }
-    with session_settings(spark, limits):
+def as_if_large(spark, tiny_limits) -> Iterator[None]:
+    with session_settings(spark, tiny_limits):
         yield
 
 

@@ -276,3 +276,13 @@ def test_a_batch_leaves_no_intermediate_tables_behind(spark, replay):
     replay.run.for_each_batch(replay.topic.stream(spark), apply)
     assert written and not any(files.exists(spark, path) for path in written)
     assert lasting.count() == 3
+
+
+def test_state_lives_in_rocksdb_when_the_checkpoint_is_on_a_shared_file_system(spark, replay, monkeypatch):
+    monkeypatch.setattr(files, "is_local", lambda spark, path: False)
+    for score in (5, 2):
+        publish_events(table(spark, EVENTS, [("u", "p", score, 1)]), replay.topic)
+        replay.drain(aggregates.track_daily_ratings)
+    days = aggregates.daily_ratings_table(spark, replay.output).read()
+    assert rows_of(days.drop("event_day")) == [("p", 2, 3.5, 1)]
+    assert list(Path(replay.run.checkpoint).rglob("*.changelog"))
