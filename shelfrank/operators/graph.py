@@ -98,18 +98,16 @@ def component_roots(links: DataFrame) -> DataFrame:
     and each node merges into the first node that it reached, in an order drawn anew. The graph thus
     shrinks by a steady factor per pass however long its chains are (Boegeholz et al., 2020).
     """
-    merges = []
+    merges, node_type = [], dict(links.dtypes)["a"]
     for seed in itertools.count():
         between = links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
         links, totals = materialize_with(between.distinct(), links="count(*)")
         if not totals["links"]:
             break
         tasks = _tasks(links, totals["links"])
-        reached = (
-            links.repartition(tasks, "a", "b")
-            .selectExpr("*", f"xxhash64({seed}, a) AS a_draw", f"xxhash64({seed}, b) AS b_draw")
-            .mapInPandas(_first_reached, "node string, root string, draw long")
-        )
+        dealt = links.repartition(tasks, "a", "b") if tasks > 1 else links.coalesce(1)
+        drawn = dealt.selectExpr("*", f"xxhash64({seed}, a) AS a_draw", f"xxhash64({seed}, b) AS b_draw")
+        reached = drawn.mapInPandas(_first_reached, f"node {node_type}, root {node_type}, draw long")
         first = reached.groupBy("node").agg(F.expr("min(struct(draw, root)).root AS root"))
         merges.append(materialize(first))
         if tasks == 1:

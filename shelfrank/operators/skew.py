@@ -5,7 +5,7 @@ from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.sizing import ROWS_PER_TASK, fits_broadcast, hot_key_rows, input_bytes, parallelism
@@ -45,6 +45,10 @@ class SkewedRows:
         copies = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return F.expr(self._key_hash).isin(list(self._hot_keys)) if self._hot_keys else F.lit(False)
+
     def _salts(self) -> str:
         """SQL for a row's number of salts. Rounding up to powers of four keeps the cases few."""
         most = 4 * parallelism(self._rows.sparkSession)

@@ -1,14 +1,13 @@
 """How a streaming job is started: its checkpoint, its trigger and the size of its state."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfrank.sources import files
-from shelfrank.workspace import short_lived_work
+from shelfrank.workspace import session_settings, short_lived_work
 
 # Without Hadoop's native library, Spark's default way to write a checkpoint starts several shell
 # commands per file. A local file system renames atomically and keeps checksums by itself.
@@ -72,19 +71,3 @@ class StreamRun:
                 apply(batch, f"{query_id}-{batch_id}")
 
         return self.start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(tagged))
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply Spark settings for the duration of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

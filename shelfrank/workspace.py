@@ -4,7 +4,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfrank.sources import files
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.RLock()
@@ -66,10 +67,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like a checkpoint, and also gives later joins a measured size and later
     scans column pruning.
     """
-    spark = rows.sparkSession
-    path = work_folder(spark, "table")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, work_folder(rows.sparkSession, "table"))
 
 
 def materialize_with(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -79,6 +77,22 @@ def materialize_with(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict
     return materialize(rows.observe(observation, *measures)), observation.get
 
 
+def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`materialize` for a job of many steps: only its result stays on disk.
+
+    The tables that ``build`` writes go when it is done. Its shuffle files go after each step, where
+    they would otherwise wait for a garbage collection.
+    """
+    path = work_folder(spark, "table")
+    with short_lived_work(spark), session_settings(spark, {_SHUFFLE_CLEANUP_KEY: "true"}):
+        return _written(build(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a ``with`` block. What an executor loses is recomputed."""
@@ -93,3 +107,19 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int
     with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply Spark settings for the duration of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

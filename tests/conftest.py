@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfrank.sizing import BROADCAST_VECTOR_BYTES, ROWS_PER_TASK
-from shelfrank.streaming.runner import session_settings
+from shelfrank.workspace import session_settings
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 pytest.register_assert_rewrite("tests.helpers")

@@ -13,7 +13,7 @@ from shelfrank.plans.reviews import load_review_files, unusable_review_files
 from shelfrank.sources import review_csv
 from shelfrank.sources.tables import SCHEMAS, read_table
 from shelfrank.sources.versions import read_replaced_table
-from shelfrank.streaming.runner import session_settings
+from shelfrank.workspace import session_settings
 from tests.helpers import assert_same_rows, rows_of, table
 
 FIELDS = list(review_csv.HEADER_NAMES.values())

@@ -12,7 +12,7 @@ from shelfrank.operators.splits import split_ratings
 from shelfrank.plans import reviews as queries
 from shelfrank.plans.inputs import ratings, raw_reviews, saved_model
 from shelfrank.sources.versions import read_replaced_table
-from shelfrank.streaming.runner import session_settings
+from shelfrank.workspace import session_settings
 from tests.helpers import PAIRS, assert_same_rows, plan_of, reviews_of, rows_of, table
 
 KEPT_SCORES = {"1": 1.0, "5": 5.0, "4.9": 4.9, " 4": 4.0, "3e0": 3.0, "+2.": 2.0, "5.00000001": 5.0}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfrank.operators.ordering import first_rows, running_counts, top_per_group
 from shelfrank.operators.skew import TILE, join_lookup, tile_groups
 from shelfrank.sizing import byte_setting, fits_broadcast, task_count
-from shelfrank.streaming.runner import session_settings
+from shelfrank.workspace import session_settings
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
 

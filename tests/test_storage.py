@@ -15,7 +15,7 @@ from shelfrank.model.factors import score_pairs
 from shelfrank.operators.lookups import recommendations_for_user
 from shelfrank.plans.inputs import ratings, saved_model, served_store, topic_events
 from shelfrank.sources import models, store, versions
-from shelfrank.streaming.runner import session_settings
+from shelfrank.workspace import session_settings
 from tests.helpers import STORE, assert_same_rows, model_of, plan_of, rows_of, table
 
 SCHEMA = "name string, amount int"
