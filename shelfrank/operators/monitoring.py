@@ -35,11 +35,14 @@ def rating_concentration(ratings: DataFrame) -> DataFrame:
     )
 
 
-def review_bursts(dated: DataFrame, days: int = 28, min_raters: int = 3, deviations: float = 4.0) -> DataFrame:
+def review_bursts(
+    dated: DataFrame, days: int = 28, min_days: int = 7, min_raters: int = 3, deviations: float = 4.0
+) -> DataFrame:
     """The days on which a product had far more raters than usual, as in a campaign or an attack.
 
-    ``usual`` is the daily mean of the ``days`` before. A burst exceeds it by that many standard
-    ``deviations`` of a Poisson count. Each account counts once a day, with its mean score.
+    ``usual`` is the daily mean of the ``days`` before, or of those since the product's first rating if
+    it is younger; with under ``min_days`` of history there is no verdict. A burst exceeds the mean by
+    that many standard ``deviations`` of a Poisson count. Each account counts once a day, with its mean score.
     """
     daily = (
         dated.groupBy("product_id", utc_day("event_time").alias("day"), "user_id")
@@ -47,9 +50,15 @@ def review_bursts(dated: DataFrame, days: int = 28, min_raters: int = 3, deviati
         .groupBy("product_id", "day")
         .agg(F.expr("count(*) AS raters"), F.expr("avg(score) AS mean_score"))
     )
-    before = f"PARTITION BY product_id ORDER BY unix_date(day) RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING"
-    compared = daily.withColumn("usual", F.expr(f"coalesce(sum(raters) OVER ({before}), 0) / {days}"))
-    return compared.where(f"raters >= {min_raters} AND raters > usual + {deviations}D * sqrt(usual)")
+    by_day = "PARTITION BY product_id ORDER BY day_no"
+    earlier = f"coalesce(sum(raters) OVER ({by_day} RANGE BETWEEN {days} PRECEDING AND 1 PRECEDING), 0)"
+    return (
+        daily.withColumn("day_no", F.unix_date("day"))
+        .selectExpr("*", f"{earlier} AS earlier", f"least(day_no - min(day_no) OVER ({by_day}), {days}) AS observed")
+        .withColumn("usual", F.try_divide("earlier", "observed"))
+        .where(f"observed >= {min_days} AND raters >= {min_raters} AND raters > usual + {deviations}D * sqrt(usual)")
+        .select(*daily.columns, "usual")
+    )
 
 
 def rating_drift(history: DataFrame, live: DataFrame) -> DataFrame:

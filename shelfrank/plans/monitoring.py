@@ -36,11 +36,12 @@ daily AS (
     FROM (SELECT product_id, day, avg(score) AS score FROM dated GROUP BY product_id, day, user_id) GROUP BY ALL
 ),
 compared AS (
-    SELECT *, (
-        SELECT coalesce(sum(earlier.raters), 0) / 28 FROM daily earlier
+    SELECT daily.*, (
+        SELECT coalesce(sum(earlier.raters), 0) FROM daily earlier
         WHERE earlier.product_id = daily.product_id AND daily.day - earlier.day BETWEEN 1 AND 28
-    ) AS usual
-    FROM daily WHERE raters >= 3
+    ) / least(day - first_day, 28) AS usual
+    FROM daily JOIN (SELECT product_id, min(day) AS first_day FROM daily GROUP BY ALL) USING (product_id)
+    WHERE raters >= 3 AND day - first_day >= 7
 )
 FROM compared WHERE raters > usual + 4 * sqrt(usual)
 """

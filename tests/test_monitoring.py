@@ -26,6 +26,14 @@ def test_a_crowd_is_a_burst_but_steady_sales_and_one_noisy_account_are_not(spark
     assert_same_rows(bursts.selectExpr("unix_date(day)", "raters", "mean_score", "usual"), [(40, 8, 2.0, 57 / 28)])
 
 
+def test_a_busy_product_has_no_burst_in_its_first_weeks_unless_there_is_a_spike(spark):
+    days = {"steady": range(60), "launched_later": range(30, 60), "spiked": range(60)}
+    rows = [(f"u{i}", name, 5, day * SECONDS_PER_DAY) for name in days for day in days[name] for i in range(100)]
+    spike = [(f"fan{i}", "spiked", 5, 10 * SECONDS_PER_DAY) for i in range(41)]
+    bursts = monitoring.review_bursts(table(spark, DATED, rows + spike))
+    assert_same_rows(bursts.selectExpr("product_id", "unix_date(day)", "raters", "usual"), [("spiked", 10, 141, 100.0)])
+
+
 def test_drift_needs_both_periods_and_some_spread(spark):
     history = [("u", "worse", 5), ("u", "worse", 4), ("u", "flat", 3), ("u", "flat", 3), ("u", "gone", 1)]
     live = [("u", "worse", 1), ("u", "worse", 2), ("u", "flat", 3), ("u", "flat", 3), ("u", "new", 1)]
@@ -49,4 +57,15 @@ def test_personal_methods_find_the_last_product_of_each_circle_and_popularity_on
     assert len(report) == 4 and {row.users for row in report.values()} == {160}
     assert report["popular"][2:] == (0.75, 0.75, 4)
     assert report["implicit_factors"][2:] == report["neighbors"][2:] == (1.0, 1.0, 8)
-    assert report["explicit_factors"].hit_rate == pytest.approx(report["explicit_factors"].mean_reciprocal_rank)
+
+
+def test_explicit_factors_rank_by_stars_and_a_second_place_counts_half(spark):
+    def history(user: str, *products: str) -> list[tuple]:
+        stars = {"great": "5", "poor": "1"}
+        return [(user, product, stars.get(product, "3"), str(time)) for time, product in enumerate(products)]
+
+    rows = [row for i in range(30) for row in history(f"critic{i}", "a", ("great", "fair", "poor")[i % 3])]
+    rows += [row for last in ("great", "fair", "poor") for row in history(f"buys_{last}", "a", "b", last)]
+    dated = dated_ratings(clean_reviews(reviews_of(spark, rows)))
+    compared = compare_recommenders(dated, 2, AlsParams(1, 3), AlsParams(1, 1, implicit=True))
+    assert compared.where("method = 'explicit_factors'").first()[1:] == pytest.approx((3, 2 / 3, (1 + 1 / 2) / 3, 2))
