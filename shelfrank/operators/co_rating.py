@@ -1,137 +1,117 @@
 """Products that are rated by the same users, and recommendations that follow from them.
 
-Counting shared raters is a product of two sparse matrices. As a self-join it would make a row of
-every two products of every user, which a single bulk account turns into billions. Here products
-are dealt out to blocks instead. A block receives the baskets of its products' raters, counts one
-product's partners at a time, and sends on only the best few. Every user counts, whatever their size.
+Counting shared raters makes a row of every two products of a user, which a bulk account would turn
+into billions. The largest accounts are therefore not expanded: each product gets a mask of those that
+rated it, and two products share the bits that both masks have. Every user counts, whatever their size.
 """
 
-from collections import defaultdict
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.lists import LIST_LENGTH
 from shelfrank.operators.ordering import number_rows, top_per_group
 from shelfrank.operators.skew import join_lookup
-from shelfrank.sizing import ROWS_PER_TASK, task_count
-from shelfrank.workspace import materialize, materialize_with
+from shelfrank.sizing import parallelism
+from shelfrank.workspace import materialize
 
 MIN_SHARED_USERS = 2
 
-# A product's code sorts like its id, and leaves its number of raters when divided by this base.
-_CODE_BASE = 1 << 32
+# This many accounts get a bit, which bounds the different masks. Others are expanded, piece by piece.
+BULK_ACCOUNTS = 10
 
 # A basket travels in pieces of about this many products, so that no row grows with an account.
 _PIECE_LENGTH = 1_000
 
-# Work is measured in basket entries visited. They are packed, so many cost as much as one row.
-_ENTRIES_PER_ROW = 10
-_SMALLEST_BLOCK = 500_000
+_SHARED_BITS = "bigint(bit_count(mask & other_mask))"
 
 
 def co_rated_neighbors(
-    pairs: DataFrame, n: int = LIST_LENGTH, min_shared: int = MIN_SHARED_USERS
+    pairs: DataFrame, n: int = LIST_LENGTH, min_shared: int = MIN_SHARED_USERS, bulk_accounts: int = BULK_ACCOUNTS
 ) -> DataFrame:
     """For each product, the ``n`` others whose raters overlap most with its own, ties by id.
 
     ``pairs`` holds each ``user_id, product_id`` once and is read several times. Returns
     ``product_id, rank, other_id, shared_users, similarity``, where the similarity is the number of
-    shared raters over the raters of either.
+    shared raters over the raters of either. ``bulk_accounts`` affects the cost and never the result.
     """
-    spark = pairs.sparkSession
-    reach = pairs.groupBy("product_id").agg(F.expr("count(*) AS raters")).where(f"raters >= {min_shared}")
-    products = number_rows(reach, ["product_id"], "position").selectExpr(
-        "product_id", f"position * {_CODE_BASE} + raters AS code"
-    )
-    coded = join_lookup(pairs, products, "product_id").select("user_id", "code")
-    sizes = coded.groupBy("user_id").agg(F.expr("count(*) AS basket")).where("basket > 1")
-    entries = materialize(join_lookup(coded, sizes, "user_id"))
-
-    # A product's work is to go through its raters' baskets; the longest is usually only searched.
-    work = F.expr(f"sum(basket) - if({min_shared} > 1, max(basket), 0) AS work")
-    loads, totals = materialize_with(entries.groupBy("code").agg(work), work="greatest(sum(work), 1)")
-    blocks = task_count(spark, totals["work"], _SMALLEST_BLOCK, _ENTRIES_PER_ROW * ROWS_PER_TASK.get(spark))
-    sliced = loads.selectExpr("code", f"ceil(work / {totals['work']} * {blocks}) AS slices").where("slices > 1")
-    anchors, baskets = _deal_out(join_lookup(entries, sliced, "code", "left").fillna(1, ["slices"]), blocks)
-
-    def count(rated: pd.DataFrame, pieces: pd.DataFrame) -> pd.DataFrame:
-        return _count_partners(rated, pieces, n, min_shared)
-
-    counted = (
-        anchors.repartition(blocks, "block")
-        .groupBy("block")
-        .cogroup(baskets.repartition(blocks, "block").groupBy("block"))
-        .applyInPandas(count, "code long, other long, shared long")
-    )
-    similarity = f"shared_users / (code % {_CODE_BASE} + other % {_CODE_BASE} - shared_users)"
-    scored = (
-        counted.groupBy("code", "other")
-        .agg(F.expr("sum(shared) AS shared_users"))
-        .where(f"shared_users >= {min_shared}")
-        .withColumn("similarity", F.expr(similarity))
+    if not 0 <= bulk_accounts < 63 or min_shared < 1:
+        raise ValueError("bulk_accounts must be from 0 to 62, and min_shared at least 1")
+    baskets = materialize(pairs.groupBy("user_id").agg(F.expr("count(*) AS basket")).where("basket > 1"))
+    largest = [row.user_id for row in baskets.orderBy(F.desc("basket"), "user_id").take(bulk_accounts)]
+    seated = pairs.withColumn("seat", F.array_position(F.lit(largest).cast("array<string>"), F.col("user_id")))
+    reach = seated.groupBy("product_id").agg(
+        F.expr("count(*) AS raters"), F.expr("bit_or(shiftleft(1L, int(seat))) >> 1 AS mask")
     )
-    best = top_per_group(scored, "code", "similarity DESC, other", n).join(products, "code")
+    products = number_rows(reach.where(f"raters >= {min_shared}"), ["product_id"], "code")
+
+    entries = join_lookup(join_lookup(seated.where("seat = 0"), products, "product_id"), baskets, "user_id")
+    counted = _best(_counted_pairs(entries), n, min_shared)
+    contenders = counted.unionByName(_best(_bulk_pairs(products, n, bulk_accounts), n, min_shared))
+    # A pair that both ways turn up has its full count from the first.
+    full_count = F.max("shared_users").alias("shared_users")
+    merged = contenders.groupBy("code", "raters", "other", "other_raters").agg(full_count)
+    named = _best(merged, n, min_shared).join(products.select("code", "product_id"), "code")
     others = products.selectExpr("code AS other", "product_id AS other_id")
-    return join_lookup(best, others, "other").select(
-        "product_id", "rank", "other_id", "shared_users", "similarity"
+    return join_lookup(named, others, "other").select("product_id", "rank", "other_id", "shared_users", "similarity")
+
+
+def _best(candidates: DataFrame, n: int, min_shared: int) -> DataFrame:
+    scored = candidates.where(f"shared_users >= {min_shared} AND code <> other").selectExpr(
+        "code",
+        "raters",
+        "other",
+        "other_raters",
+        "shared_users",
+        "shared_users / (raters + other_raters - shared_users) AS similarity",
     )
+    return top_per_group(scored, "code", "similarity DESC, other", n)
 
 
-def _deal_out(entries: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
-    """Per block, who rated its products, and one copy of each of those users' baskets.
+def _counted_pairs(entries: DataFrame) -> DataFrame:
+    """The pairs that share an ordinary rater, both ways round, with all their shared raters.
 
-    The raters of a product with too much work for one block are divided into ``slices``.
+    Each two pieces of a basket meet under a key of their own, so a long basket is spread over the tasks.
     """
-    entries = entries.selectExpr(
-        "user_id",
-        "code",
-        "slices = 1 AS whole",
-        f"pmod(xxhash64(code, pmod(xxhash64(user_id), slices)), {blocks}) AS block",
-        f"ceil(basket / {_PIECE_LENGTH}) AS pieces",
+    pieces = materialize(
+        entries.withColumn("pieces", F.expr(f"ceil(basket / {_PIECE_LENGTH})"))
+        .groupBy("user_id", "pieces", F.expr("code % pieces AS piece"))
+        .agg(F.expr("collect_list(struct(code, raters, mask)) AS products"))
     )
-    pieces = entries.groupBy("user_id", F.expr("pmod(xxhash64(code), pieces) AS piece")).agg(
-        F.expr("sort_array(collect_list(code)) AS codes")
+    each_piece, tile = "explode(sequence(0, pieces - 1))", ["user_id", "row", "column"]
+    left = pieces.selectExpr("user_id", "piece AS row", f"{each_piece} AS column", "products")
+    right = pieces.selectExpr("user_id", f"{each_piece} AS row", "piece AS column", "products AS partners")
+    own, other = "code, raters, mask", "other, other_raters, other_mask"
+    return (
+        # Expanding costs far more than the pieces' bytes suggest, so their partitions must not be coalesced.
+        left.repartition(parallelism(entries.sparkSession), *tile)
+        .join(right.hint("shuffle_hash"), tile)
+        .selectExpr("partners", "inline(products)")
+        .selectExpr(*own.split(", "), f"inline(partners) AS ({other})")
+        .where("code < other")
+        .groupBy(*own.split(", "), *other.split(", "))
+        .count()
+        .selectExpr(
+            f"count + {_SHARED_BITS} AS shared_users", f"stack(2, {own}, {other}, {other}, {own}) AS ({own}, {other})"
+        )
     )
-    wanted = (
-        entries.select("user_id", "block", "pieces")
-        .distinct()
-        .selectExpr("user_id", "block", "explode(sequence(0, pieces - 1)) AS piece")
+
+
+def _bulk_pairs(products: DataFrame, n: int, bits: int) -> DataFrame:
+    """For each product, the partners that would be best if only bulk accounts were shared.
+
+    Among partners that share equally many, those with the fewest raters are the most similar. So only
+    the first few of each mask matter, and masks meet each other in place of products.
+    """
+    masked = products.where("mask <> 0").select("code", "raters", "mask")
+    each_bit = f"explode(filter(sequence(0, {bits}), i -> getbit(mask, i) = 1)) AS bit"
+    leaders = top_per_group(masked, "mask", "raters, code", n + 1).selectExpr(
+        "code AS other", "raters AS other_raters", "mask AS other_mask", each_bit
     )
-    baskets = wanted.join(pieces, ["user_id", "piece"]).selectExpr("block AS block", "user_id AS owner", "codes")
-    return entries.select("block", "user_id", "code", "whole"), baskets
-
-
-def _count_partners(anchors: pd.DataFrame, pieces: pd.DataFrame, n: int, min_shared: int) -> pd.DataFrame:
-    """The best partners of a block's whole products, and all partial counts of its sliced ones."""
-    parts = defaultdict(list)
-    for owner, codes in zip(pieces["owner"], pieces["codes"]):
-        parts[owner].append(codes)
-    baskets = {u: p[0] if len(p) == 1 else np.sort(np.concatenate(p)) for u, p in parts.items()}
-    raters = defaultdict(list)
-    for user, code, whole in zip(anchors["user_id"], anchors["code"], anchors["whole"]):
-        raters[code, whole].append(baskets[user])
-
-    found = [np.empty((0, 3), dtype=np.int64)]
-    for (code, whole), rated in raters.items():
-        # A partner with two shared raters is in some basket besides the longest, which therefore
-        # only has to be searched. One huge account then costs next to nothing.
-        rated.sort(key=len)
-        longest = rated.pop() if whole and min_shared > 1 else None
-        if not rated:
-            continue
-        others, shared = np.unique(np.concatenate(rated), return_counts=True)
-        if longest is not None:
-            shared += longest.take(np.searchsorted(longest, others), mode="clip") == others
-        keep = np.flatnonzero((others != code) & (shared >= (min_shared if whole else 1)))
-        if whole and len(keep) > n:
-            similarity = shared[keep] / (code % _CODE_BASE + others[keep] % _CODE_BASE - shared[keep])
-            contenders = np.flatnonzero(similarity >= np.partition(similarity, -n)[-n])
-            keep = keep[contenders[np.argsort(-similarity[contenders], kind="stable")[:n]]]
-        found.append(np.column_stack([np.full(len(keep), code), others[keep], shared[keep]]))
-    return pd.DataFrame(np.concatenate(found), columns=["code", "other", "shared"])
+    met = masked.select("mask").distinct().selectExpr("mask", each_bit).join(leaders, "bit")
+    at_lowest_bit = met.where("mask & other_mask & (shiftleft(1L, bit) - 1) = 0")
+    offers = at_lowest_bit.withColumn("shared_users", F.expr(_SHARED_BITS))
+    best_offers = top_per_group(offers, "mask, shared_users", "other_raters, other", n + 1)
+    return join_lookup(masked, materialize(best_offers), "mask")
 
 
 def recommend_from_neighbors(pairs: DataFrame, neighbors: DataFrame, n: int = LIST_LENGTH) -> DataFrame:

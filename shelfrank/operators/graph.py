@@ -11,37 +11,73 @@ from pyspark.sql import functions as F
 from shelfrank.operators.indexing import SIDES, stack_sides
 from shelfrank.operators.skew import join_lookup
 from shelfrank.sizing import ROWS_PER_TASK, hot_key_rows, task_count
-from shelfrank.workspace import materialize, materialize_with
+from shelfrank.workspace import distill, materialize, materialize_with
 
 CORE_DEGREE = 5
 
+# The pairs are rewritten only to drop at least this share of them, which bounds the total of all rewrites.
+_SHARE_WORTH_REWRITING = 0.1
+
 
 def dense_core(pairs: DataFrame, k: int = CORE_DEGREE) -> DataFrame:
     """The largest subset of distinct pairs in which every user and product has ``k`` partners.
 
-    Returns ``user_id, product_id, user_degree, product_degree``. Each pass removes the pairs with a
-    weak end, until there are none. A chain of removals runs along pairs whose ends are both nearly
-    weak; tasks follow such chains among their own pairs, so a long chain takes few passes.
+    Returns ``user_id, product_id, user_degree, product_degree``. While many pairs have a weak end they
+    are dropped wholesale. The removals that follow from the rest are traced on a table of degrees, and
+    the pairs are rewritten once more at the end.
     """
-    weakest, strongest = (f"{pick}(user_degree, product_degree)" for pick in ("least", "greatest"))
-    fragile = f"{weakest} >= {k} AND {strongest} < {2 * k}"
-    pairs = materialize(pairs.select("user_id", "product_id"))
-    for passes in itertools.count():
-        counted, totals = materialize_with(
-            _with_degrees(pairs), weak=f"count_if({weakest} < {k})", fragile=f"count_if({fragile})"
-        )
+    weak = f"least(user_degree, product_degree) < {k}"
+
+    def build() -> DataFrame:
+        standing = materialize(pairs.select("user_id", "product_id"))
+        while True:
+            counted, totals = materialize_with(_with_degrees(standing), pairs="count(*)", weak=f"count_if({weak})")
+            standing = counted.where(f"NOT ({weak})").select("user_id", "product_id")
+            if totals["weak"] <= _SHARE_WORTH_REWRITING * totals["pairs"]:
+                return _after_cascade(counted, k) if totals["weak"] else counted
+
+    return distill(pairs.sparkSession, build)
+
+
+def _after_cascade(counted: DataFrame, k: int) -> DataFrame:
+    """Each step takes the links of the nodes that have just fallen off their partners' degrees."""
+    ends = counted.withColumns({side: F.concat(F.lit(side[0]), f"{side}_id") for side in SIDES})
+    links = ends.selectExpr(
+        "stack(2, user, product, user_degree, product, user, product_degree) AS (node, partner, degree)"
+    )
+    degrees, links = links.select("node", "degree").distinct(), links.drop("degree")
+    while True:
+        degrees, totals = materialize_with(degrees, weak=f"count_if(degree < {k})")
         if not totals["weak"]:
-            return counted
-        pairs = counted.where(f"{weakest} >= {k}").select("user_id", "product_id")
-        # The first passes remove the bulk of the pairs; by the third, only chains can be left.
-        if passes >= 2 and totals["fragile"]:
-            at_risk = counted.where(f"{weakest} < {k} OR {fragile}")
-            tasks = _tasks(pairs, totals["weak"] + totals["fragile"])
-            survivors = at_risk.repartition(tasks, "user_id", "product_id").mapInPandas(
-                lambda batches: _peel(batches, k), pairs.schema
-            )
-            sturdy = counted.where(f"{weakest} >= {k} AND NOT ({fragile})")
-            pairs = sturdy.select("user_id", "product_id").union(materialize(survivors))
+            break
+        fallen = materialize(_falling(links, degrees, k))
+        losses = join_lookup(links, fallen, "node", "left_semi").groupBy(F.expr("partner AS node")).count()
+        standing = degrees.join(fallen, "node", "left_anti").join(losses, "node", "left")
+        degrees = standing.selectExpr("node", "degree - coalesce(count, 0) AS degree")
+    core = ends.drop("user_degree", "product_degree")
+    for side in SIDES:
+        core = join_lookup(core, degrees.toDF(side, f"{side}_degree"), side)
+    return core.select(*counted.columns)
+
+
+def _falling(links: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
+    """The weak nodes and those that are sure to follow them, so that a long chain takes one step.
+
+    Chains run along nearly weak nodes. If their links fit a task, it peels them. Otherwise whole
+    components go: a node with no partner to spare falls with any of its partners.
+    """
+    weak = degrees.where(f"degree < {k}").select("node")
+    fragile = degrees.where(f"degree < {2 * k}")
+    among = join_lookup(links.where("node < partner"), fragile, "node")
+    among, totals = materialize_with(
+        join_lookup(among, fragile.toDF("partner", "partner_degree"), "partner"), links="count(*)"
+    )
+    if totals["links"] <= hot_key_rows(links.sparkSession):
+        return weak.union(among.coalesce(1).mapInPandas(lambda batches: _peel(batches, k), "node string"))
+    critical = among.where(f"greatest(degree, partner_degree) <= {k}")
+    roots = component_roots(critical.selectExpr("node AS a", "partner AS b"))
+    doomed = roots.join(weak, "node").select("root").distinct()
+    return weak.union(join_lookup(roots, doomed, "root", "left_semi").select("node"))
 
 
 def _with_degrees(pairs: DataFrame) -> DataFrame:
@@ -53,16 +89,15 @@ def _with_degrees(pairs: DataFrame) -> DataFrame:
 
 
 def _peel(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    """Remove what a task can prove weak: whole degrees less its own removals are upper bounds."""
-    for pairs in _as_one(batches):
-        ends = [pd.factorize(pairs[f"{side}_id"])[0] for side in SIDES]
-        degrees = [pairs[f"{side}_degree"].to_numpy(copy=True) for side in SIDES]
-        alive = np.ones(len(pairs), dtype=bool)
-        while (falling := alive & (np.minimum(*degrees) < k)).any():
-            alive &= ~falling
-            for end, degree in zip(ends, degrees):
-                degree -= np.bincount(end[falling], minlength=len(end))[end]
-        yield pairs.loc[alive, ["user_id", "product_id"]]
+    """The nodes that a task can prove weak: whole degrees less its own removals are upper bounds."""
+    for links in _as_one(batches):
+        codes, nodes = pd.factorize(pd.concat([links["node"], links["partner"]]))
+        ends, degrees = codes.reshape(2, -1), np.zeros(len(nodes), np.int64)
+        degrees[codes] = pd.concat([links["degree"], links["partner_degree"]])
+        while (falling := (degrees[ends] < k).any(axis=0)).any():
+            np.subtract.at(degrees, ends[:, falling].ravel(), 1)
+            ends = ends[:, ~falling]
+        yield pd.DataFrame({"node": nodes[degrees < k]})
 
 
 def rating_components(ratings: DataFrame) -> DataFrame:

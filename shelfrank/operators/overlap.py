@@ -13,31 +13,32 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.skew import TILE, join_lookup, tile_groups
 from shelfrank.sizing import ROWS_PER_TASK, parallelism
-from shelfrank.workspace import materialize, materialize_with
+from shelfrank.workspace import materialize
 
-# Each product in a key makes chance meetings at least this many times rarer, but takes more orders.
-# Keys therefore grow with the number of baskets.
-_KEY_SELECTIVITY = 64
-_SHORTEST_KEY = 2
+KEY_LENGTH = 3
 
 # A basket is kept in pieces of about this many products, so that no row grows with an account.
 _PIECE_LENGTH = 1_000
 
 
 def overlapping_accounts(
-    pairs: DataFrame, min_similarity: float = 0.5, min_products: int = 5, miss_rate: float = 0.02
+    pairs: DataFrame,
+    min_similarity: float = 0.5,
+    min_products: int = 5,
+    miss_rate: float = 0.02,
+    key_length: int = KEY_LENGTH,
 ) -> DataFrame:
     """``user_a, user_b, shared_products, similarity`` for accounts that overlap enough.
 
     ``pairs`` holds each ``user_id, product_id`` once. The similarity is the number of shared
     products over the products of either. A pair right at ``min_similarity`` is missed with a chance
-    of at most ``miss_rate``, closer pairs far more rarely, and equal baskets never.
+    of at most ``miss_rate``, closer pairs far more rarely, and equal baskets never. Each product
+    added to ``key_length`` makes chance meetings far rarer and takes about twice as many orders.
     """
     if not 0 < min_similarity < 1 or not 0 < miss_rate < 1:
         raise ValueError("min_similarity and miss_rate must lie between 0 and 1")
     accounts = materialize(_accounts(pairs, min_products))
-    pieces, totals = materialize_with(_basket_pieces(pairs, accounts), pieces="greatest(count(*), 1)")
-    key_length = max(_SHORTEST_KEY, math.ceil(math.log(totals["pieces"], _KEY_SELECTIVITY)))
+    pieces = materialize(_basket_pieces(pairs, accounts))
     keys = materialize(_bucket_keys(pieces, key_length, min_similarity, min_products, miss_rate))
     candidates = (
         _pair_up(

@@ -3,6 +3,7 @@
 import itertools
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 
@@ -36,8 +37,8 @@ def pairs_with_bulk_accounts() -> list[tuple]:
     return [(user, product) for user, basket in baskets.items() for product in basket]
 
 
-@pytest.mark.parametrize("min_shared", [1, 2])
-def test_co_rating_is_exact_with_bulk_accounts_and_a_bestseller(spark, at_any_size, monkeypatch, min_shared):
+@pytest.mark.parametrize("min_shared, bulk", [(1, 10), (2, 3), (2, 0)])
+def test_co_rating_is_exact_with_bulk_accounts_and_a_bestseller(spark, at_any_size, monkeypatch, min_shared, bulk):
     monkeypatch.setattr(co_rating, "_PIECE_LENGTH", 7)
     pairs = pairs_with_bulk_accounts()
     measured = [row for row in overlaps(grouped((p, u) for u, p in pairs)) if row[2] >= min_shared]
@@ -46,7 +47,15 @@ def test_co_rating_is_exact_with_bulk_accounts_and_a_bestseller(spark, at_any_si
         for product, rows in itertools.groupby(measured, key=lambda row: row[0])
         for rank, row in enumerate(sorted(rows, key=lambda row: (-row[3], row[1]))[:3], 1)
     ]
-    assert_same_rows(co_rating.co_rated_neighbors(table(spark, PAIRS, pairs), 3, min_shared), expected)
+    assert_same_rows(co_rating.co_rated_neighbors(table(spark, PAIRS, pairs), 3, min_shared, bulk), expected)
+
+
+def test_bulk_accounts_are_never_expanded_into_pairs(spark):
+    pairs = spark.range(600_000).selectExpr("string(id % 3) AS user_id", "string(1000000 + id div 3) AS product_id")
+    listed = co_rating.co_rated_neighbors(pairs, 2).groupBy("rank", "other_id", "shared_users", "similarity").count()
+    first, second, third = "1000000", "1000001", "1000002"
+    expected = [(1, first, 199_999), (1, second, 1), (2, second, 199_998), (2, third, 2)]
+    assert_same_rows(listed, [(rank, other, 3, 1.0, products) for rank, other, products in expected])
 
 
 def check_overlaps(found, pairs) -> None:
@@ -106,11 +115,25 @@ def chain(length: int, name: str = "") -> list[tuple]:
     return [(f"{name}{ids[i]}", f"{name}{ids[i + step]}") for i in range(length) for step in (0, 1)]
 
 
-def test_a_long_chain_of_removals_is_followed_to_its_end(spark):
+def test_a_long_chain_of_removals_falls_in_one_step_without_rewrites(spark, at_any_size):
     tail = chain(400)
     block = [(user, product) for user in "abc" for product in ("x", tail[-1][1])]
-    core = graph.dense_core(table(spark, PAIRS, tail + block), k=2)
+    with (
+        patch.object(graph, "_with_degrees", wraps=graph._with_degrees) as rewrites,
+        patch.object(graph, "_falling", wraps=graph._falling) as steps,
+    ):
+        core = graph.dense_core(table(spark, PAIRS, tail + block), k=2)
     assert_same_rows(core, [(user, product, 2, 3) for user, product in block])
+    assert (rewrites.call_count, steps.call_count) == (1, 1)
+
+
+def test_a_node_with_a_partner_to_spare_falls_only_after_losing_two(spark, at_any_size):
+    def ring(name: str) -> list[tuple]:
+        return [(f"{name}{i}", f"{name}{(i + step) % 30}") for i in range(30) for step in (0, 1)]
+
+    tree = [(f"t{i}", f"t{parent}") for i in range(2, 16) for parent in (i, i // 2)]
+    pairs = ring("a") + ring("b") + tree + [("a0", "t1"), ("bridge", "a5"), ("bridge", "b5"), ("bridge", "leaf")]
+    assert_same_rows(graph.dense_core(table(spark, PAIRS, pairs), k=2), core_by_peeling(pairs, 2))
 
 
 def test_chains_that_are_spread_over_tasks_fall_too(spark, as_if_large):
