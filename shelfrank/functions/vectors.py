@@ -36,3 +36,10 @@ def divided(vector: str, divisor: str, rank: int) -> Column:
 def mean_vector(vector: str, rank: int) -> Column:
     """Aggregate: the mean of a group's vectors."""
     return F.expr(f"array({', '.join(f'avg({vector}[{i}])' for i in range(rank))})")
+
+
+def squared_distances(vector: str, points: Sequence[Sequence[float]], rank: int) -> Column:
+    """From a vector to each of a few points. The points are data, so new ones need no new compiled code."""
+    listed = ", ".join(f"array({', '.join(f'{float(x)!r}D' for x in point)})" for point in points)
+    squares = _sum_of([f"pow({vector}[{i}] - point[{i}], 2)" for i in range(rank)])
+    return F.expr(f"transform(array({listed}), point -> {squares})")

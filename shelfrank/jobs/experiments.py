@@ -2,7 +2,7 @@
 
 import itertools
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from shelfrank.functions.times import utc_day
 from shelfrank.model.als import TrainingSet
-from shelfrank.model.alternating import alternate
+from shelfrank.model.alternating import alternation
 from shelfrank.model.evaluate import rmse, root_mean_squared_error
-from shelfrank.model.factors import FactorModel, drop_cold_start, score_pairs
+from shelfrank.model.factors import FactorModel, drop_cold_start, score_indexed, score_pairs
 from shelfrank.model.params import AlsParams
 from shelfrank.operators.indexing import stack_sides
+from shelfrank.operators.skew import join_lookup
 from shelfrank.operators.splits import TRAIN, split_ratings
 from shelfrank.sources import models
 from shelfrank.sources.tables import small_table
@@ -59,7 +60,7 @@ def tune_model(
     def trial(rank: int, reg_param: float) -> tuple[FactorModel, dict]:
         model = data.fit(replace(params, rank=rank, reg_param=reg_param))
         report = {"rank": rank, "reg_param": reg_param, "validation_scored": 0, "chosen": False}
-        for row in rmse(score_pairs(data.ratings.where("split <> 'test'"), model), "split").collect():
+        for row in rmse(score_indexed(data.ratings.where("split <> 'test'"), model), "split").collect():
             report |= {f"{row.split}_rmse": row.rmse, f"{row.split}_scored": row.scored}
         return model, report
 
@@ -70,7 +71,7 @@ def tune_model(
     grid = itertools.product(ranks, reg_params)
     trials = concurrently(spark, *(partial(trial, *setting) for setting in grid), at_once=6)
     model, winner = min(trials, key=preference)
-    on_test = rmse(score_pairs(data.ratings.where("split = 'test'"), model)).first()
+    on_test = rmse(score_indexed(data.ratings.where("split = 'test'"), model)).first()
     winner |= {"chosen": True, "test_rmse": on_test.rmse}
     models.save_model(model, model_path).require_saved()
     return small_table(spark, [report for _, report in trials], TUNING_SCHEMA)
@@ -90,7 +91,7 @@ def backtest(dated: DataFrame, params: AlsParams = AlsParams()) -> DataFrame:
         train_ratings = sum(count for _, count, _ in years[:position])
         train_mean = sum(total for _, _, total in years[:position]) / train_ratings
         model = data.fit(params, f"year < {year}")
-        errors = drop_cold_start(score_pairs(data.ratings.where(f"year = {year}"), model)).agg(
+        errors = score_indexed(data.ratings.where(f"year = {year}"), model).agg(
             F.expr("count(*) AS scored"),
             root_mean_squared_error(f"{train_mean}D").alias("baseline_rmse"),
             root_mean_squared_error().alias("rmse"),
@@ -107,14 +108,19 @@ def refit_from(
 ) -> DataFrame:
     """Refit from existing product vectors, write all vectors with their ids, and report progress.
 
-    Returns the loss and the error after each iteration.
+    Returns the loss and the error after each iteration. Ratings of products without a vector take no
+    part; if that leaves none, there are no iterations.
     """
     spark = ratings.sparkSession
-    steps = list(alternate(ratings, products, params, key="id"))
-    if steps:
-        vectors = stack_sides(steps[-1].users, steps[-1].products, "features")
+    start = products.selectExpr("product_id AS product", "features")
+    rated = join_lookup(ratings.select(*_RATING).toDF("user", "product", "score"), start, "product", "left_semi")
+    fit, progress = alternation(rated, start, params), []
+    if fit.size:
+        for number in range(1, params.max_iter + 1):
+            users = fit.users().toDF("user_id", "features")
+            progress.append({"round_no": number, **asdict(fit.advance())})
+        vectors = stack_sides(users, fit.products().toDF("product_id", "features"), "features")
         VersionedTable(spark, vectors_path, VECTORS_SCHEMA).replace(vectors)
-    progress = [{"round_no": n, "loss": s.loss, "rmse": s.rmse} for n, s in enumerate(steps, 1)]
     return small_table(spark, progress, CONVERGENCE_SCHEMA)
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.model.factors import FactorModel
-from shelfrank.model.recommend import recommend_top_n
+from shelfrank.model.recommend import recommend_lists
 from shelfrank.operators.indexing import extend_labels, stack_sides
 from shelfrank.operators.latest import PAIR, latest_ratings, newer_than
-from shelfrank.operators.lists import LIST_LENGTH, to_product_lists
+from shelfrank.operators.lists import LIST_LENGTH
 from shelfrank.operators.profiles import monthly_sketches
 from shelfrank.operators.reviews import rejected_reviews
 from shelfrank.sources.review_csv import parse_review_files, unusable_review_files
@@ -82,7 +82,7 @@ def refresh_active_users(
     spark = events.sparkSession
     before = read_recommendations(spark, store_path).selectExpr("user_id", "true AS stored")
     active = model.users().join(events.select("user_id").distinct(), "user_id", "left_semi")
-    lists = to_product_lists(recommend_top_n(active, model.products(), n))
+    lists = recommend_lists(active, model.products(), n)
     actions = (
         upsert_recommendations(lists, store_path)
         .join(before, "user_id", "left")

@@ -15,7 +15,6 @@ from shelfrank.sources.store import read_recommendations
 from shelfrank.sources.topics import FolderTopic, Topic
 from shelfrank.streaming.ingest import ingest_events
 from shelfrank.streaming.runner import StreamRun
-from shelfrank.workspace import materialize
 
 REFRESH_PARAMS = AlsParams(max_iter=8)
 
@@ -53,11 +52,12 @@ def run_refresh(
 
     A missing CSV stops the run before anything is written, and a failed stage stops the later ones.
     """
-    reviews = materialize(read_reviews_csv(spark, csv_path))
+    reviews = read_reviews_csv(spark, csv_path)
     outputs = RefreshOutputs.under(out_dir, topic)
     publish_reviews(reviews, outputs.topic, publish_limit)
     train_recommender(reviews, outputs.training, params, top_n, train_limit)
-    ingest_events(outputs.topic.stream(spark), outputs.log, StreamRun(outputs.checkpoint, once=True))
+    run = StreamRun(outputs.checkpoint, once=True)
+    ingest_events(outputs.topic.stream(run.session(spark)), outputs.log, run)
     return outputs
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from shelfrank.model.als import TrainingSet
 from shelfrank.model.baseline import fit_baseline
 from shelfrank.model.evaluate import rmse
-from shelfrank.model.factors import FactorModel, drop_cold_start, score_pairs
+from shelfrank.model.factors import FactorModel, score_indexed, score_pairs
 from shelfrank.model.params import AlsParams
-from shelfrank.model.recommend import recommend_top_n
-from shelfrank.operators.lists import LIST_LENGTH, to_product_lists
+from shelfrank.model.recommend import recommend_lists
+from shelfrank.operators.lists import LIST_LENGTH
 from shelfrank.operators.reviews import clean_reviews, limit_reviews
 from shelfrank.operators.splits import HELD_OUT, TRAIN, split_ratings
 from shelfrank.sources.models import save_model, write_metrics
@@ -59,7 +59,7 @@ def train_recommender(
         raise ValueError(f"top_n must be at least 1, but is {top_n}")
     spark = reviews.sparkSession
     ratings = split_ratings(limit_reviews(clean_reviews(reviews), limit), method=split_method)
-    data = TrainingSet.of(materialize(ratings.select("user_id", "product_id", "score", "split")))
+    data = TrainingSet.of(ratings.select("user_id", "product_id", "score", "split"))
     model = data.fit(params)
 
     recommendations, save, errors, counts = concurrently(
@@ -78,14 +78,15 @@ def train_recommender(
 
 def rebuild_store(model: FactorModel, store_path: str, top_n: int = LIST_LENGTH) -> DataFrame:
     """Overwrite the store with every known user's best products; returns them with predictions."""
-    ranked = materialize(recommend_top_n(model.users(), model.products(), top_n))
-    write_recommendations(to_product_lists(ranked), store_path)
-    return ranked
+    lists = materialize(recommend_lists(model.users(), model.products(), top_n))
+    write_recommendations(lists, store_path)
+    entries = lists.selectExpr("user_id", "predictions", "posexplode(recommendations) AS (place, product_id)")
+    return entries.selectExpr("user_id", "place + 1 AS rank", "product_id", "predictions[place] AS prediction")
 
 
 def predict_holdout(data: TrainingSet, model: FactorModel) -> DataFrame:
     """The validation and test ratings that the model can score, with their ``prediction``."""
-    return drop_cold_start(score_pairs(data.ratings.where(HELD_OUT), model))
+    return score_indexed(data.ratings.where(HELD_OUT), model)
 
 
 def predict_all_holdout(data: TrainingSet, params: AlsParams = AlsParams()) -> DataFrame:
@@ -113,7 +114,7 @@ def holdout_errors(data: TrainingSet, model: FactorModel) -> dict[str, Any]:
 
 def retrain(ratings: DataFrame, model_path: str, params: AlsParams = AlsParams()) -> DataFrame:
     """Fit on ratings that are already clean, overwrite the model, and predict the held-out ones."""
-    data = TrainingSet.of(materialize(split_ratings(ratings.select("user_id", "product_id", "score"))))
+    data = TrainingSet.of(split_ratings(ratings.select("user_id", "product_id", "score")))
     model = data.fit(params)
     save_model(model, model_path).require_saved()
     return predict_holdout(data, model)

@@ -1,51 +1,35 @@
 """Fitting a factor model from scratch by alternating least squares (ALS)."""
 
 import math
-from collections import deque
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.model.alternating import alternate
+from shelfrank.model.alternating import alternation
 from shelfrank.model.factors import FactorModel
-from shelfrank.model.mllib import factor_tables
+from shelfrank.model.least_squares import rating_equations, solve_side
 from shelfrank.model.params import AlsParams
 from shelfrank.operators.indexing import build_id_indexes, encode_ids
 from shelfrank.operators.splits import TRAIN
-from shelfrank.sizing import ROWS_PER_TASK, task_count
-from shelfrank.workspace import concurrently, materialize, materialize_with, shared_folder
-
-# Blocks exchange vectors pairwise in every iteration, which outweighs the work of smaller ones.
-_SMALLEST_BLOCK = 40_000
-
-# MLlib packs a rating into a few bytes, so its blocks may hold several tasks' worth of rows.
-_TASKS_PER_BLOCK = 5
+from shelfrank.workspace import cached, concurrently, materialize, materialize_with
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Ratings with integer indices and their dictionaries, prepared once for any number of fits.
-
-    ``busiest`` is the highest number of ratings that any one user or product has.
-    """
+    """Ratings with integer indices and their dictionaries, prepared once for any number of fits."""
 
     ratings: DataFrame
     users: DataFrame
     products: DataFrame
-    busiest: int
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "TrainingSet":
-        """Index all of ``ratings``. An id that a fit does not see has a label but gets no vector."""
-        users, products = build_id_indexes(ratings)
-        indexed, totals = materialize_with(
-            encode_ids(ratings, users, products),
-            busiest="greatest(count_if(user_index = 0), count_if(product_index = 0))",
-        )
-        return cls(indexed, users, products, totals["busiest"])
+        """Index all of ``ratings`` in one scan. An id that a fit does not see has a label but no vector."""
+        with cached(ratings):
+            users, products = build_id_indexes(ratings)
+            return cls(materialize(encode_ids(ratings, users, products)), users, products)
 
     def stats(self) -> DataFrame:
         """``rows, distinct_users, distinct_products``, from the dictionaries alone."""
@@ -54,54 +38,35 @@ class TrainingSet:
 
     def fit(self, params: AlsParams = AlsParams(), where: str = TRAIN) -> FactorModel:
         """Fit a model to the ratings that meet the SQL condition ``where``."""
-        factors = fit_als(self.ratings.where(where), self.busiest, params)
+        factors = fit_als(self.ratings.where(where), params)
         return FactorModel.labelled(params.rank, self.users, self.products, *factors)
 
 
-def fit_als(train: DataFrame, busiest: int, params: AlsParams = AlsParams()) -> list[DataFrame]:
+def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> list[DataFrame]:
     """User factors and product factors for rows of ``user_index, product_index, score``.
 
-    MLlib keeps all ratings of an id in the memory of one task. It does the fit as long as those of
-    the ``busiest`` id fit one of its blocks; beyond that, :func:`alternate` minimises the same loss.
+    Each iteration solves for all products and then for all users. The start depends on the seed and
+    the user alone, so the model is the same at any size and on any cluster, up to rounding.
     """
-    spark = train.sparkSession
-    score = "1F AS score" if params.implicit else "score"
-    train = train.selectExpr("user_index", "product_index", score)
-    size = train.count()
-    if not size:
+    score = f"{(1 + params.alpha) / params.alpha}D AS score" if params.implicit else "score"
+    rated = train.selectExpr("user_index AS user", "product_index AS product", score)
+    seeded = _seeded_vector(params)
+    observed = rated.withColumn("features", seeded)
+    equations = rating_equations(observed, "product", params.rank, params.solvable_reg_param)
+    first = solve_side(equations, rated.select("user").distinct().withColumn("features", seeded), params)
+    first, totals = materialize_with(first.select("product", "features"), products="count(*)")
+    if not totals["products"]:
         raise ValueError("there are no ratings to train on")
-    largest_block = _TASKS_PER_BLOCK * ROWS_PER_TASK.get(spark)
-    if busiest <= largest_block:
-        factors = _fit_blocks(train, params, task_count(spark, size, _SMALLEST_BLOCK, largest_block))
-    else:
-        (last,) = deque(alternate(train, _seeded_products(train, params), params), maxlen=1)
-        factors = last.users, last.products
-    return concurrently(spark, *(partial(materialize, side) for side in factors))
-
 
-def _fit_blocks(train: DataFrame, params: AlsParams, blocks: int) -> tuple[DataFrame, DataFrame]:
-    # MLlib cuts its lineage only if the context has a checkpoint folder.
-    shared_folder(train.sparkSession)
-    fitted = ALS(
-        rank=params.rank,
-        maxIter=params.max_iter,
-        regParam=params.reg_param,
-        seed=params.seed,
-        implicitPrefs=params.implicit,
-        alpha=params.alpha,
-        nonnegative=not params.implicit,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        userCol="user_index",
-        itemCol="product_index",
-        ratingCol="score",
-    ).fit(train)
-    return factor_tables(fitted)
+    fit = alternation(rated, first, params)
+    for _ in range(params.max_iter - 1):
+        fit.advance()
+    factors = fit.users().toDF("user_index", "features"), fit.products().toDF("product_index", "features")
+    return concurrently(train.sparkSession, *(partial(materialize, side) for side in factors))
 
 
-def _seeded_products(train: DataFrame, params: AlsParams) -> DataFrame:
-    """Starting vectors of about unit length that depend on the seed and the product alone."""
+def _seeded_vector(params: AlsParams) -> Column:
+    """A starting vector of about unit length for each ``user``."""
     scale = math.sqrt(3 / params.rank) / 2**32
-    hashes = (F.xxhash64(F.lit(params.seed), "product_index", F.lit(i)) for i in range(params.rank))
-    features = F.array(*(F.shiftrightunsigned(bits, 32) * scale for bits in hashes))
-    return train.select("product_index").distinct().withColumn("features", features)
+    draws = (f"pmod(xxhash64({params.seed}, bigint(user), {i}), {2**32}) * {scale}D" for i in range(params.rank))
+    return F.expr(f"array({', '.join(draws)})")

@@ -1,94 +1,57 @@
-"""Alternating least squares on DataFrames, for what MLlib cannot do: warm starts and very busy ids."""
+"""The iterations of alternating least squares. No task ever holds all ratings of a busy product.
 
-import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+There are two plans for the same arithmetic: one broadcasts a small catalogue, the other joins.
+"""
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shelfrank.model.baskets import sweep, to_baskets
-from shelfrank.model.least_squares import moments, rating_equations, solve_vectors, unpack_moments
+from shelfrank.model.baskets import BasketAlternation
+from shelfrank.model.least_squares import Progress, rating_equations, solve_side
 from shelfrank.model.params import AlsParams
-from shelfrank.operators.skew import SkewedRows, join_lookup
+from shelfrank.operators.skew import SkewedRows
 from shelfrank.sizing import fits_broadcast, vectors_fit_broadcast
 from shelfrank.workspace import materialize, materialize_with
 
-# One iteration: from product vectors to the users' new vectors and then the products' own.
-_Step = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
+class JoinAlternation:
+    """An iteration is a join and a partial aggregation per side."""
 
-@dataclass(frozen=True)
-class Iteration:
-    """Both sides' vectors after one iteration, with the loss and error over the fitted ratings."""
+    def __init__(self, ratings: DataFrame, products: DataFrame, params: AlsParams):
+        # With a user's ratings side by side, their moments are complete before they are shuffled.
+        ratings, totals = materialize_with(ratings.hint("rebalance", "user"), ratings="count(*)")
+        self.size = totals["ratings"]
+        self._by_partner = {"user": SkewedRows(ratings, "product"), "product": SkewedRows(ratings, "user")}
+        self._params, self._products, self._users = params, products, None
 
-    users: DataFrame
-    products: DataFrame
-    loss: float
-    rmse: float
+    def products(self) -> DataFrame:
+        return self._products
 
+    def users(self) -> DataFrame:
+        if self._users is None:
+            self._users = materialize(self._solve("user", self._products).select("user", "features"))
+        return self._users
 
-def alternate(
-    ratings: DataFrame, products: DataFrame, params: AlsParams, key: str = "index"
-) -> Iterator[Iteration]:
-    """Starting from given product vectors, solve for all users, then all products, and repeat.
-
-    Rows are matched on ``user_<key>`` and ``product_<key>``. No task ever holds all ratings of an
-    id. Ratings of products without a starting vector take no part; if that leaves none, there are
-    no iterations.
-    """
-    user, product = f"user_{key}", f"product_{key}"
-    products = products.selectExpr(f"{product} AS product", "features")
-    rated = ratings.selectExpr(f"{user} AS user", f"{product} AS product", "score")
-    broadcast = not params.implicit and vectors_fit_broadcast(products, "product", "features")
-    prepare = _step_over_baskets if broadcast else _step_by_joins
-    step, size = prepare(join_lookup(rated, products, "product", "left_semi"), params)
-    for _ in range(params.max_iter if size else 0):
-        users, products = step(products)
+    def advance(self) -> Progress:
         solved, sums = materialize_with(
-            products, squared_error="sum(squared_error)", loss=f"sum(loss + {params.reg_param}D * partner_length)"
+            self._solve("product", self.users()), **{name: f"sum({name})" for name in Progress.SUMS}
         )
-        products = solved.select("product", "features")
-        rmse = math.sqrt(sums["squared_error"] / size)
-        yield Iteration(users.toDF(user, "features"), products.toDF(product, "features"), sums["loss"], rmse)
-
-
-def _step_over_baskets(ratings: DataFrame, params: AlsParams) -> tuple[_Step, int]:
-    """A step that broadcasts the products, and the number of ratings."""
-    baskets, totals = materialize_with(to_baskets(ratings), ratings="coalesce(sum(ratings), 0)")
-
-    def step(products: DataFrame) -> tuple[DataFrame, DataFrame]:
-        users, equations = sweep(baskets, products, params.rank, params.solvable_reg_param)
-        return users, solve_vectors(equations, params.rank)
+        self._products, self._users = solved.select("product", "features"), None
+        return Progress.of(sums, self.size, self._params)
 
-    return step, totals["ratings"]
+    def _solve(self, key: str, partners: DataFrame) -> DataFrame:
+        observed = self._by_partner[key].join(partners)
+        if not fits_broadcast(self._products):
+            # Tasks have too few ratings per id to gain by summing: the moments outweigh the ratings.
+            observed = observed.hint("rebalance", key)
+        equations = rating_equations(observed, key, self._params.rank, self._params.solvable_reg_param)
+        return solve_side(equations, partners, self._params)
 
 
-def _step_by_joins(ratings: DataFrame, params: AlsParams) -> tuple[_Step, int]:
-    """A step of a join and a partial aggregation per side, and the number of ratings."""
-    if params.implicit:
-        ratings = ratings.withColumn("score", F.lit((1 + params.alpha) / params.alpha))
-    # With a user's ratings side by side, their moments are complete before they are shuffled.
-    ratings, totals = materialize_with(ratings.hint("rebalance", "user"), ratings="count(*)")
-    by_user, by_product = SkewedRows(ratings, "user"), SkewedRows(ratings, "product")
+def alternation(ratings: DataFrame, products: DataFrame, params: AlsParams) -> BasketAlternation | JoinAlternation:
+    """A fit of ``user, product, score`` that starts from ``product, features`` for every rated product.
 
-    def step(products: DataFrame) -> tuple[DataFrame, DataFrame]:
-        scattered = not fits_broadcast(products)
-        users = materialize(_solve_side(by_product, products, "user", params, scattered).select("user", "features"))
-        return users, _solve_side(by_user, users, "product", params, scattered)
-
-    return step, totals["ratings"]
-
-
-def _solve_side(ratings: SkewedRows, partners: DataFrame, key: str, params: AlsParams, scattered: bool) -> DataFrame:
-    observed = ratings.join(partners)
-    if scattered:
-        # Tasks have too few ratings per id to gain by summing: the moments outweigh the ratings.
-        observed = observed.hint("rebalance", key)
-    disinterest = 0.0
-    if params.implicit:
-        packed = np.array(partners.agg(moments(params.rank, target="0")).first())
-        disinterest = unpack_moments(packed, params.rank)[0] / params.alpha
-    equations = rating_equations(observed, key, params.rank, params.solvable_reg_param)
-    return solve_vectors(equations, params.rank, disinterest, not params.implicit)
+    Its ``products()`` are the current vectors, ``users()`` the best ones given those, and ``advance()``
+    replaces the products by the best ones given these users. ``size`` is the number of ratings.
+    """
+    plan = BasketAlternation if vectors_fit_broadcast(products, "product", "features") else JoinAlternation
+    return plan(ratings, products, params)

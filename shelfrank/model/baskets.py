@@ -15,11 +15,62 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.model.arrays import to_lists, to_matrix
-from shelfrank.model.least_squares import added_moments, minimize_non_negative, unpack_moments
+from shelfrank.model.least_squares import (
+    Progress,
+    added_moments,
+    minimize,
+    minimize_non_negative,
+    solve_side,
+    unpack_moments,
+)
+from shelfrank.model.params import AlsParams
 from shelfrank.sizing import parallelism
+from shelfrank.workspace import materialize_with
 
 
-def to_baskets(ratings: DataFrame) -> DataFrame:
+class BasketAlternation:
+    """An iteration is one query: it takes the broadcast catalogue and returns the next one."""
+
+    def __init__(self, ratings: DataFrame, products: DataFrame, params: AlsParams):
+        self._baskets, totals = materialize_with(_to_baskets(ratings), ratings="coalesce(sum(ratings), 0)")
+        self.size = totals["ratings"]
+        self._spark, self._params, self._key_type = ratings.sparkSession, params, dict(products.dtypes)["product"]
+        self._catalogue = self._spark.sparkContext.broadcast(products.toArrow().combine_chunks())
+
+    def products(self) -> DataFrame:
+        return self._spark.createDataFrame(self._catalogue.value).coalesce(1)
+
+    def users(self) -> DataFrame:
+        catalogue, params = self._catalogue, self._params
+
+        def user_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                users = _Entries.of(batch, catalogue.value).fit_users(params)
+                yield pa.record_batch({"user": batch["user"], "features": to_lists(users)})
+
+        return self._baskets.mapInArrow(user_vectors, f"user {self._key_type}, features array<float>")
+
+    def advance(self) -> Progress:
+        catalogue, params = self._catalogue, self._params
+
+        def product_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                entries = _Entries.of(batch, catalogue.value)
+                yield entries.product_moments(entries.fit_users(params).astype(np.float64))
+
+        equations = (
+            self._baskets.select("entries")
+            .mapInArrow(product_moments, f"product {self._key_type}, ratings bigint, moments array<double>")
+            .groupBy("product")
+            .agg(F.expr(f"sum(ratings) * {params.solvable_reg_param}D AS ridge"), added_moments(params.rank))
+        )
+        solved = solve_side(equations, self.users(), params).toArrow()
+        self._catalogue = self._spark.sparkContext.broadcast(solved.select(["product", "features"]).combine_chunks())
+        catalogue.unpersist()
+        return Progress.of({name: pc.sum(solved[name]).as_py() for name in Progress.SUMS}, self.size, params)
+
+
+def _to_baskets(ratings: DataFrame) -> DataFrame:
     """From rows of ``user, product, score`` to ``user, ratings, entries``."""
     pairs = ratings.groupBy("user", "product").agg(
         F.expr("count(*) AS n"),
@@ -33,30 +84,6 @@ def to_baskets(ratings: DataFrame) -> DataFrame:
     )
 
 
-def sweep(baskets: DataFrame, products: DataFrame, rank: int, reg_param: float) -> tuple[DataFrame, DataFrame]:
-    """The best ``user, features`` given ``products``, and the equations that those set the products."""
-    catalogue = baskets.sparkSession.sparkContext.broadcast(products.toArrow().combine_chunks())
-
-    def user_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            users = _Entries.of(batch, catalogue.value).fit_users(reg_param)
-            yield pa.record_batch({"user": batch["user"], "features": to_lists(users.astype(np.float32))})
-
-    def product_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            entries = _Entries.of(batch, catalogue.value)
-            yield entries.product_moments(entries.fit_users(reg_param))
-
-    key_type = dict(products.dtypes)["product"]
-    equations = (
-        baskets.select("entries")
-        .mapInArrow(product_moments, f"product {key_type}, ratings bigint, moments array<double>")
-        .groupBy("product")
-        .agg(F.expr(f"sum(ratings) * {reg_param}D AS ridge"), added_moments(rank))
-    )
-    return baskets.mapInArrow(user_vectors, f"user {key_type}, features array<float>"), equations
-
-
 @dataclass(frozen=True)
 class _Entries:
     """The entries of a batch of baskets: each one's ``owner`` row and ``place`` in the catalogue."""
@@ -74,12 +101,14 @@ class _Entries:
         columns = pc.list_parent_indices(baskets["entries"]), pc.index_in(product, catalogue["product"]), *sums
         return cls(catalogue, *(column.to_numpy() for column in columns))
 
-    def fit_users(self, reg_param: float) -> np.ndarray:
+    def fit_users(self, params: AlsParams) -> np.ndarray:
         products = to_matrix(self.catalogue["features"])
-        rank = products.shape[1]
-        gram, pull, _ = unpack_moments(self._moments(self.owner, products.T.take(self.place, axis=1)), rank)
-        ridge = reg_param * np.bincount(self.owner, self.n)
-        return minimize_non_negative(gram + ridge[:, None, None] * np.eye(rank), pull)
+        gram, pull, _ = unpack_moments(self._moments(self.owner, products.T.take(self.place, axis=1)), params.rank)
+        ridge = params.solvable_reg_param * np.bincount(self.owner, self.n)
+        systems = gram + ridge[:, None, None] * np.eye(params.rank)
+        if params.implicit:
+            return minimize(systems + products.T @ products / params.alpha, pull).astype(np.float32)
+        return minimize_non_negative(systems, pull).astype(np.float32)
 
     def product_moments(self, users: np.ndarray) -> pa.RecordBatch:
         rated, group = np.unique(self.place, return_inverse=True)

@@ -42,11 +42,11 @@ class Cells:
     members: DataFrame
 
     @classmethod
-    def of(cls, candidates: DataFrame, smallest: int) -> "Cells":
-        """Group ``candidate, vector`` rows into cells of ``smallest`` rows or more on average."""
+    def of(cls, candidates: DataFrame, smallest: int, count: int | None = None) -> "Cells":
+        """Group ``candidate, vector`` rows into ``count`` cells, or cells of ``smallest`` rows or more on average."""
         candidates, totals = materialize_with(candidates, rows="count(*)")
         rows = max(totals["rows"], 1)
-        count = min(math.ceil(rows / smallest), math.isqrt(rows), _MAX_CELLS)
+        count = min(count or min(math.ceil(rows / smallest), math.isqrt(rows)), _MAX_CELLS)
         drawn = (
             candidates.selectExpr("vector", "xxhash64(candidate) >>> 32 AS draw")
             .where(f"draw < {2**32 * (2 * count + 50) / rows}D")
@@ -81,15 +81,15 @@ def search_near_cells(
 
 
 def search_all_cells(
-    queries: DataFrame, cells: Cells, k: int, exclude: DataFrame | None, decimals: int | None
+    queries: DataFrame, cells: Cells, k: int, exclude: DataFrame | None, decimals: int | None, tolerance: float
 ) -> DataFrame:
-    """Each query's exact best matches.
+    """Each query's best matches: exact, or within the share ``tolerance`` of the true scores.
 
     A first search of two cells shows what score a match has to reach. The second search skips every
     cell whose radius and longest member prove that nothing in it reaches that score.
     """
     first = search_near_cells(queries, cells, k, 2, exclude, decimals)
-    needed = first.where(f"rank = {k}").selectExpr("query", "score AS needed")
+    needed = first.where(f"rank = {k}").selectExpr("query", f"greatest(score, score / {1 - tolerance}D) AS needed")
     demanding = queries.join(needed, "query", "left").fillna(-math.inf, ["needed"])
 
     pivots = cells.pivots

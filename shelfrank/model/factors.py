@@ -55,6 +55,14 @@ def score_pairs(pairs: DataFrame, model: FactorModel) -> DataFrame:
     return scored.withColumn("prediction", prediction).drop("user_vector", "product_vector")
 
 
+def score_indexed(indexed: DataFrame, model: FactorModel) -> DataFrame:
+    """Add ``prediction`` to rows that carry the model's own indices; those without both vectors drop out."""
+    for side, factors in (("product", model.product_factors), ("user", model.user_factors)):
+        indexed = join_lookup(indexed, factors.withColumnRenamed("features", f"{side}_vector"), f"{side}_index")
+    prediction = dot("user_vector", "product_vector", model.rank)
+    return indexed.withColumn("prediction", prediction).drop("user_vector", "product_vector")
+
+
 def drop_cold_start(scored: DataFrame) -> DataFrame:
     """Keep the scored rows whose user and product are both known."""
     return scored.where("user_index IS NOT NULL AND product_index IS NOT NULL")

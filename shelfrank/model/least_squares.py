@@ -5,7 +5,9 @@ adds those up with an ordinary partial aggregation, so an id may have any number
 same aggregation works on a stream. Only the small system of each id is solved in NumPy.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.model.arrays import to_lists, to_matrix
+from shelfrank.model.params import AlsParams
 
 _INPUTS = ("moments", "ridge", "prior")
 _OUTPUTS = "features array<float>, squared_error double, loss double, partner_length double"
@@ -22,6 +25,21 @@ _OUTPUTS = "features array<float>, squared_error double, loss double, partner_le
 _BLOCK_SWAPS = 8
 
 
+@dataclass(frozen=True)
+class Progress:
+    """The loss and the error over the fitted ratings after an iteration."""
+
+    loss: float
+    rmse: float
+
+    # The columns of the solved products that are added up for this.
+    SUMS = ("loss", "partner_length", "squared_error")
+
+    @classmethod
+    def of(cls, sums: Mapping[str, float], ratings: int, params: AlsParams) -> "Progress":
+        return cls(sums["loss"] + params.reg_param * sums["partner_length"], math.sqrt(sums["squared_error"] / ratings))
+
+
 def moments(rank: int, vector: str = "features", target: str = "score") -> Column:
     """Aggregate: the sums of all pairwise products among the vector's numbers and the target."""
     terms = [f"double(get({vector}, {i}))" for i in range(rank)] + [f"double({target})"]
@@ -90,6 +108,14 @@ def solve_vectors(
     return equations.mapInArrow(solve, schema)
 
 
+def solve_side(equations: DataFrame, partners: DataFrame, params: AlsParams) -> DataFrame:
+    """:func:`solve_vectors` for one side of a fit. An implicit fit also counts all ``partners`` as disinterest."""
+    if not params.implicit:
+        return solve_vectors(equations, params.rank)
+    packed = np.array(partners.agg(moments(params.rank, target="0")).first(), float)
+    return solve_vectors(equations, params.rank, unpack_moments(packed, params.rank)[0] / params.alpha, False)
+
+
 def minimize(systems: np.ndarray, pulls: np.ndarray) -> np.ndarray:
     """For each positive definite ``A`` and its ``b``, the ``x`` that minimises ``xAx - 2bx``."""
     return np.linalg.solve(systems, pulls[:, :, None])[:, :, 0]

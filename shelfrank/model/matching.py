@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from shelfrank.model.arrays import to_matrix
 
 MATCH_SCHEMA = "query string, rank int, candidate string, score double"
+LIST_SCHEMA = "query string, candidates array<string>, scores array<double>"
 
 _ARROW_SCHEMA = pa.schema({"query": pa.string(), "rank": pa.int32(), "candidate": pa.string(), "score": pa.float64()})
 
@@ -40,22 +41,42 @@ class Block:
         tiles = list(_tiles(to_matrix(by_id["vector"]), copies or len(by_id))) if len(by_id) else []
         return cls(by_id["candidate"].combine_chunks(), tiles)
 
-    def best_matches(self, queries: pa.Table, k: int, decimals: int | None = None) -> pa.Table:
+    def best_matches(self, queries: pa.Table, k: int, decimals: int | None = None, tolerance: float = 0.0) -> pa.Table:
         """For each query, the ``k`` candidates of highest dot product that it has not ``excluded``.
 
+        Ties go to the first id. A score may fall short of the true one at its rank by the share ``tolerance``.
+        """
+        best, scores = self._search(queries, k, decimals, tolerance)
+        rows, places = np.nonzero(scores > -np.inf)
+        columns = [queries["query"].take(rows), places + 1, self.ids.take(best[rows, places]), scores[rows, places]]
+        return pa.table(columns, schema=_ARROW_SCHEMA)
+
+    def best_lists(self, queries: pa.Table, k: int) -> pa.Table:
+        """The exact matches as one row per query, best first."""
+        best, scores = self._search(queries, k, None, 0.0)
+        found = scores > -np.inf
+        offsets = np.append(0, np.cumsum(found.sum(axis=1))).astype(np.int32)
+        lists = (pa.ListArray.from_arrays(offsets, values) for values in (self.ids.take(best[found]), scores[found]))
+        return pa.table([queries["query"], *lists], names=["query", "candidates", "scores"])
+
+    def _search(
+        self, queries: pa.Table, k: int, decimals: int | None, tolerance: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The best positions and their scores; minus infinity fills up.
+
         No dot product exceeds the product of the two lengths, so a query is done at the first tile
-        whose vectors are too short to reach its list (Teflioudi et al., 2015). Ties go to the first id.
+        whose vectors are too short to reach its list (Teflioudi et al., 2015).
         """
+        best, scores = np.full((len(queries), k), -1), np.full((len(queries), k), -np.inf)
         if not len(queries) or not self.tiles:
-            return _ARROW_SCHEMA.empty_table()
+            return best, scores
         asking = to_matrix(queries["vector"])
         lengths = np.linalg.norm(asking, axis=1)
         slack = _MARGIN * lengths * self.tiles[0].longest + (0 if decimals is None else 10.0**-decimals)
         banned = self._banned(queries)
-        best, scores = np.full((len(asking), k), -1), np.full((len(asking), k), -np.inf)
         for tile in self.tiles:
             needed = scores[:, -1] - slack
-            rows = np.flatnonzero(lengths * tile.longest >= needed)
+            rows = np.flatnonzero((1 - tolerance) * lengths * tile.longest >= needed)
             if not len(rows):
                 break
             if tile is not self.tiles[0]:
@@ -64,9 +85,7 @@ class Block:
             found, found_scores = np.hstack([best[rows], found]), np.hstack([scores[rows], found_scores])
             order = np.lexsort((found, -_rounded(found_scores, decimals)))[:, :k]
             best[rows], scores[rows] = np.take_along_axis(found, order, 1), np.take_along_axis(found_scores, order, 1)
-        rows, places = np.nonzero(scores > -np.inf)
-        columns = [queries["query"].take(rows), places + 1, self.ids.take(best[rows, places]), scores[rows, places]]
-        return pa.table(columns, schema=_ARROW_SCHEMA)
+        return best, scores
 
     def _banned(self, queries: pa.Table) -> np.ndarray:
         """The query's row above the candidate's position for each excluded pair, by row."""

@@ -1,10 +1,13 @@
-"""Taking over from plain MLlib: its saved ALS models, and its recommendations by index."""
+"""Working with plain MLlib: its saved ALS models, and its recommendations by index."""
+
+import json
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame
 
 from shelfrank.model.factors import FactorModel
 from shelfrank.operators.skew import join_lookup
+from shelfrank.sources import files
 
 
 def import_als_model(path: str, users: DataFrame, products: DataFrame) -> FactorModel:
@@ -14,15 +17,26 @@ def import_als_model(path: str, users: DataFrame, products: DataFrame) -> Factor
     same ratings gives the same numbers.
     """
     fitted = ALSModel.load(path)
-    return FactorModel.labelled(fitted.rank, users, products, *factor_tables(fitted))
-
-
-def factor_tables(fitted: ALSModel) -> tuple[DataFrame, DataFrame]:
-    """``user_index, features`` and ``product_index, features``."""
-    return (
-        fitted.userFactors.withColumnRenamed("id", "user_index"),
-        fitted.itemFactors.withColumnRenamed("id", "product_index"),
-    )
+    user_factors = fitted.userFactors.withColumnRenamed("id", "user_index")
+    product_factors = fitted.itemFactors.withColumnRenamed("id", "product_index")
+    return FactorModel.labelled(fitted.rank, users, products, user_factors, product_factors)
+
+
+def export_als_model(model: FactorModel, path: str) -> None:
+    """Write the vectors to a new folder that ``ALSModel.load`` reads; it scores ``user_index, product_index``."""
+    spark = model.user_factors.sparkSession
+    for name, side, factors in (("user", "user", model.user_factors), ("item", "product", model.product_factors)):
+        factors.selectExpr(f"int({side}_index) AS id", "features").write.parquet(f"{path}/{name}Factors")
+    metadata = {
+        "class": "org.apache.spark.ml.recommendation.ALSModel",
+        "timestamp": 0,
+        "sparkVersion": spark.version,
+        "uid": "shelfrank",
+        "paramMap": {"userCol": "user_index", "itemCol": "product_index", "coldStartStrategy": "drop"},
+        "defaultParamMap": {},
+        "rank": model.rank,
+    }
+    files.write_text(spark, f"{path}/metadata/part-00000", json.dumps(metadata))
 
 
 def decode_recommendations(raw: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:

@@ -36,9 +36,9 @@ def fold_in(ratings: DataFrame, model: FactorModel, side: str, reg_param: float
 class OnlineLearner:
     """Moves vectors toward new ratings while holding them near where they were.
 
-    A step minimises the squared error of a batch plus ``inertia`` times the squared distance moved,
-    for the batch's users and then for its products. Unlike a gradient step this cannot overshoot,
-    however many ratings a product has in the batch. A new id starts at the mean vector of its side.
+    A step minimises the squared error of its ratings plus ``inertia`` times the squared distance moved,
+    for their users and then for their products. Unlike a gradient step this cannot overshoot,
+    however many ratings a product has in the step. A new id starts at the mean vector of its side.
     """
 
     rank: int
@@ -57,7 +57,6 @@ class OnlineLearner:
 
     def step(self, ratings: DataFrame, learned: DataFrame) -> DataFrame:
         """New rows of ``learned`` for the ids in ``ratings``, with their total ``events`` so far."""
-        ratings = materialize(ratings)
         priors = materialize(self._priors(ratings, learned))
         before = priors.where("side = 'product'").selectExpr("id", "prior AS features")
         users = materialize(self._move("user", ratings, priors, "product_id", before))

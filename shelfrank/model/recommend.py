@@ -12,13 +12,12 @@ from shelfrank.operators.lists import LIST_LENGTH, listed_products
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.operators.reviews import LIKED_SCORE, rated_pairs
 from shelfrank.operators.skew import join_lookup
-from shelfrank.workspace import materialize_with
 
 # Cosines that agree to this many decimals count as tied.
 COSINE_DECIMALS = 9
 
-# Growing numbers of users whose exact lists show which products are worth scoring for everyone.
-_PANEL_SIZES = (1_000, 4_000, 16_000)
+# The share by which a nearly best prediction may fall short. Real shortfalls are far smaller and rare.
+TOLERANCE = 0.2
 
 
 def recommend_top_n(
@@ -30,28 +29,30 @@ def recommend_top_n(
     """
     if exclude is not None:
         exclude = exclude.selectExpr("user_id AS query", "product_id AS candidate")
-    matches = search.top_matches(_as("query", users, "user"), _as("candidate", products, "product"), n, exclude)
+    matches = product_searcher(products).matches(_as("query", users, "user"), n, exclude)
     return matches.toDF("user_id", "rank", "product_id", "prediction")
 
 
+def recommend_lists(users: DataFrame, products: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """``user_id, recommendations, predictions`` for every user; the lists are empty if there is no product."""
+    lists = product_searcher(products).lists(_as("query", users, "user"), n)
+    return lists.toDF("user_id", "recommendations", "predictions")
+
+
 def recommend_nearly_top_n(
-    users: DataFrame, products: DataFrame, n: int = LIST_LENGTH, miss_rate: float = 0.03
+    users: DataFrame, products: DataFrame, n: int = LIST_LENGTH, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """Like :func:`recommend_top_n`, but scoring only the products that win for a panel of users.
+    """Like :func:`recommend_top_n`, but each user's search stops early.
 
-    Few products ever reach a list. The share of the panel's places that go to a product seen just
-    once estimates how many places other users lose (Good, 1953). The panel grows until that is
-    within ``miss_rate``; if tastes are too varied for that, all products are scored.
+    It stops once no remaining product could beat the user's list by more than the share ``tolerance``.
+    Every product can still be listed, and the predictions are exact.
     """
-    for size in _PANEL_SIZES:
-        panel = users.orderBy(F.xxhash64("user_id")).limit(size)
-        winners, totals = materialize_with(
-            recommend_top_n(panel, products, n).groupBy("product_id").count(),
-            unseen="coalesce(count_if(count = 1) / sum(count), 0)",
-        )
-        if totals["unseen"] <= miss_rate:
-            return recommend_top_n(users, products.join(winners, "product_id", "left_semi"), n)
-    return recommend_top_n(users, products, n)
+    matches = product_searcher(products).matches(_as("query", users, "user"), n, tolerance=tolerance)
+    return matches.toDF("user_id", "rank", "product_id", "prediction")
+
+
+def product_searcher(products: DataFrame) -> search.Searcher:
+    return search.Searcher(_as("candidate", products, "product"))
 
 
 def best_audience(products: DataFrame, users: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
@@ -63,19 +64,20 @@ def best_audience(products: DataFrame, users: DataFrame, n: int = LIST_LENGTH) -
 def closest_products(products: DataFrame, rank: int, n: int = LIST_LENGTH) -> DataFrame:
     """``product_id, rank, similar_id, similarity``: the ``n`` other products of highest cosine."""
     units = directions(products, "product", rank)
-    matches = search.top_matches(
-        _as("query", units, "product"), _as("candidate", units, "product"), n + 1, decimals=COSINE_DECIMALS
-    )
+    matches = product_searcher(units).matches(_as("query", units, "product"), n + 1, decimals=COSINE_DECIMALS)
     return _others(matches, n).toDF("product_id", "rank", "similar_id", "similarity")
 
 
 def taste_neighbors(
-    users: DataFrame, rank: int, n: int = LIST_LENGTH, probes: int = search.PROBES
+    users: DataFrame, rank: int, n: int = LIST_LENGTH, probes: int = search.PROBES, cell_count: int | None = None
 ) -> DataFrame:
-    """``user_id, rank, neighbor_id, similarity``: ``n`` other users of nearly the highest cosine."""
+    """``user_id, rank, neighbor_id, similarity``: ``n`` other users of nearly the highest cosine.
+
+    A user is compared with those in ``probes`` of ``cell_count`` cells; see ``approximate_top_matches``.
+    """
     units = directions(users, "user", rank)
     matches = search.approximate_top_matches(
-        _as("query", units, "user"), _as("candidate", units, "user"), n + 1, probes
+        _as("query", units, "user"), _as("candidate", units, "user"), n + 1, probes, cell_count
     )
     return _others(matches, n).toDF("user_id", "rank", "neighbor_id", "similarity")
 

@@ -5,7 +5,8 @@ Results are ``query, rank, candidate, score``. Scores that do not win never beco
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -13,10 +14,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.model.cells import Cells, merge_matches, search_all_cells, search_near_cells
-from shelfrank.model.matching import MATCH_SCHEMA, Block
+from shelfrank.model.matching import LIST_SCHEMA, MATCH_SCHEMA, Block
 from shelfrank.operators.ordering import top_per_group
 from shelfrank.operators.skew import join_lookup
-from shelfrank.sizing import ROWS_PER_TASK, input_bytes, parallelism, vectors_fit_broadcast
+from shelfrank.sizing import ROWS_PER_TASK, byte_setting, input_bytes, parallelism, vectors_fit_broadcast
 from shelfrank.workspace import materialize
 
 # Stored bytes of vectors times the vectors they are scored against: about 0.1 s of work.
@@ -30,40 +31,68 @@ _APPROXIMATE_CELL_ROWS = 400
 PROBES = 6
 
 
-def top_matches(
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    exclude: DataFrame | None = None,
-    decimals: int | None = None,
-) -> DataFrame:
-    """Each query's exact ``k`` best candidates, ties by id, except the pairs in ``exclude``.
+class Searcher:
+    """Candidates prepared for any number of searches.
 
-    With ``decimals``, scores are compared after rounding. Candidates that pass the size check are
-    broadcast, and the queries stream past them. Otherwise the search goes through cells.
+    If they pass the size check they are broadcast, once, and the queries stream past them. Otherwise
+    each search goes through cells. Queries may have an array ``excluded`` of candidates to pass over.
     """
-    _check_length(k)
-    offered = _broadcast_if_small(candidates, "candidate")
-    if offered is None:
-        return _top_matches_by_cells(queries, candidates, k, exclude, decimals)
-    tasks = _scan_tasks(queries, len(offered.value))
-    useful_copies = k if exclude is None else None
-    if exclude is not None:
-        # Restricted to the candidates, no list is longer than the table that was just checked.
-        relevant = join_lookup(exclude, candidates.select("candidate"), "candidate", "left_semi")
-        excluded = relevant.groupBy("query").agg(F.expr("collect_set(candidate) AS excluded"))
-        queries = queries.join(excluded, "query", "left")
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = Block.of(offered.value, useful_copies)
-        for batch in batches:
-            yield from block.best_matches(pa.table(batch), k, decimals).to_batches()
 
-    return queries.repartition(tasks, "query").mapInArrow(match, MATCH_SCHEMA)
+    def __init__(self, candidates: DataFrame):
+        self._candidates = candidates
+        self._offered = _broadcast_if_small(candidates, "candidate")
+
+    def matches(
+        self,
+        queries: DataFrame,
+        k: int,
+        exclude: DataFrame | None = None,
+        decimals: int | None = None,
+        tolerance: float = 0.0,
+    ) -> DataFrame:
+        """Each query's ``k`` best candidates, ties by id; pairs in ``exclude`` take the place of ``excluded``.
+
+        With ``decimals``, scores are compared after rounding. The search is exact unless ``tolerance``
+        lets a positive score fall short of the true one at its rank by that share.
+        """
+        _check_length(k)
+        if not 0 <= tolerance < 1:
+            raise ValueError(f"the tolerance must be at least 0 and below 1, not {tolerance}")
+        if self._offered is None:
+            if exclude is None and "excluded" in queries.columns:
+                exclude = queries.selectExpr("query", "explode(excluded) AS candidate")
+            return _top_matches_by_cells(queries.drop("excluded"), self._candidates, k, exclude, decimals, tolerance)
+        if exclude is not None:
+            # Restricted to the candidates, no list is longer than the table that was checked.
+            relevant = join_lookup(exclude, self._candidates.select("candidate"), "candidate", "left_semi")
+            excluded = relevant.groupBy("query").agg(F.expr("collect_set(candidate) AS excluded"))
+            queries = queries.drop("excluded").join(excluded, "query", "left")
+        return self._scan(queries, k, partial(Block.best_matches, decimals=decimals, tolerance=tolerance), MATCH_SCHEMA)
+
+    def lists(self, queries: DataFrame, k: int) -> DataFrame:
+        """``query, candidates, scores``: the exact matches as one row per query, even if there are none."""
+        _check_length(k)
+        if self._offered is not None:
+            return self._scan(queries, k, Block.best_lists, LIST_SCHEMA)
+        best = F.expr("sort_array(collect_list(struct(rank, candidate, score))) AS best")
+        found = queries.join(self.matches(queries, k).groupBy("query").agg(best), "query", "left")
+        return found.selectExpr(
+            "query", "coalesce(best.candidate, array()) AS candidates", "coalesce(best.score, array()) AS scores"
+        )
+
+    def _scan(self, queries: DataFrame, k: int, answer: Callable[..., pa.Table], schema: str) -> DataFrame:
+        offered, useful_copies = self._offered, None if "excluded" in queries.columns else k
+
+        def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block = Block.of(offered.value, useful_copies)
+            for batch in batches:
+                yield from answer(block, pa.table(batch), k).to_batches()
+
+        return _spread(queries, "query", len(offered.value)).mapInArrow(match, schema)
 
 
 def top_matches_for_few(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """Like :func:`top_matches`, where the queries are the smaller side.
+    """Like :meth:`Searcher.matches`, where the queries are the smaller side.
 
     Queries that pass the size check are broadcast; each task finds their best matches among its own
     candidates, and those are merged.
@@ -71,35 +100,37 @@ def top_matches_for_few(queries: DataFrame, candidates: DataFrame, k: int) -> Da
     _check_length(k)
     asking = _broadcast_if_small(queries, "query")
     if asking is None:
-        return top_matches(queries, candidates, k)
+        return Searcher(candidates).matches(queries, k)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for scanned in _regroup(batches, _SCANNED_ROWS):
             yield from Block.of(scanned, k).best_matches(asking.value, k).to_batches()
 
-    spread = candidates.repartition(_scan_tasks(candidates, len(asking.value)), "candidate")
+    spread = _spread(candidates, "candidate", len(asking.value))
     return merge_matches(spread.mapInArrow(match, MATCH_SCHEMA), k, None)
 
 
 def approximate_top_matches(
-    queries: DataFrame, candidates: DataFrame, k: int, probes: int = PROBES
+    queries: DataFrame, candidates: DataFrame, k: int, probes: int = PROBES, cell_count: int | None = None
 ) -> DataFrame:
     """Nearly the ``k`` best candidates of each query, from the ``probes`` most promising cells.
 
-    Scores are exact. Every cell holds at least its pivot, so ``k`` probes always fill the list.
+    Scores are exact. Every cell holds at least its pivot, so ``k`` probes always fill the list. More
+    cells make the search cheaper and miss more; by default a cell has 400 candidates, or the square
+    root of their number if that is more.
     """
     _check_length(k)
-    cells = Cells.of(_without_surplus_copies(candidates, k), _APPROXIMATE_CELL_ROWS)
+    cells = Cells.of(_without_surplus_copies(candidates, k), _APPROXIMATE_CELL_ROWS, cell_count)
     return search_near_cells(queries, cells, k, max(probes, k))
 
 
 def _top_matches_by_cells(
-    queries: DataFrame, candidates: DataFrame, k: int, exclude: DataFrame | None, decimals: int | None
+    queries: DataFrame, candidates: DataFrame, k: int, exclude: DataFrame | None, decimals: int | None, tolerance: float
 ) -> DataFrame:
     if exclude is None:
         candidates = _without_surplus_copies(candidates, k)
     cell_rows = math.ceil(ROWS_PER_TASK.get(queries.sparkSession) / _EXACT_CELLS_PER_TASK)
-    return search_all_cells(materialize(queries), Cells.of(candidates, cell_rows), k, exclude, decimals)
+    return search_all_cells(materialize(queries), Cells.of(candidates, cell_rows), k, exclude, decimals, tolerance)
 
 
 def _without_surplus_copies(candidates: DataFrame, k: int) -> DataFrame:
@@ -114,10 +145,12 @@ def _broadcast_if_small(vectors: DataFrame, id_column: str) -> Broadcast | None:
     return vectors.sparkSession.sparkContext.broadcast(vectors.toArrow().combine_chunks())
 
 
-def _scan_tasks(scanned: DataFrame, block_rows: int) -> int:
-    """Scoring costs far more than reading, so even a small input is worth several tasks."""
-    wanted = 1 + input_bytes(scanned) * block_rows // _WORK_PER_TASK
-    return min(wanted, parallelism(scanned.sparkSession))
+def _spread(scanned: DataFrame, key: str, block_rows: int) -> DataFrame:
+    """Scoring costs far more than reading, so an input with too few splits for its work is dealt out."""
+    spark, size = scanned.sparkSession, input_bytes(scanned)
+    tasks = min(1 + size * block_rows // _WORK_PER_TASK, parallelism(spark))
+    splits = max(1, math.ceil(size / byte_setting(spark, "spark.sql.files.maxPartitionBytes")))
+    return scanned if splits >= tasks else scanned.repartition(tasks, key)
 
 
 def _regroup(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

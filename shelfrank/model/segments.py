@@ -1,87 +1,74 @@
-"""Taste segments: k-means over user vectors."""
+"""Taste segments: k-means over all user vectors, in built-in expressions."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.functions.vectors import mean_vector
-from shelfrank.model.arrays import to_lists, to_matrix
+from shelfrank.functions.vectors import mean_vector, squared_distances
 from shelfrank.operators.splits import SEED
 from shelfrank.workspace import materialize_with
 
 SEGMENTS = 8
 
-_SEEDING_USERS = 10_000
-_MAX_PASSES = 100
+# Each starting centre is the best of this many drawn users.
+_TRIALS = 8
 
 Centres = list[list[float]]
 
 
 def taste_segments(
-    users: DataFrame, rank: int, segments: int = SEGMENTS, seed: int = SEED, unsettled: float = 0.02
+    users: DataFrame,
+    rank: int,
+    segments: int = SEGMENTS,
+    seed: int = SEED,
+    unsettled: float = 0.01,
+    max_passes: int = 100,
 ) -> DataFrame:
     """``user_id, segment, distance``, where the distance is to the mean of the user's segment.
 
-    MLlib finds starting centres on a sample, where its many iterations are cheap. Passes over all
-    users then refine them until at most the share ``unsettled`` has a nearer centre than its own.
-    A segment that ends up empty starts again at the user who is served worst.
+    Passes over all users move the centres until at most the share ``unsettled`` has a nearer centre
+    than its own; it is an error if ``max_passes`` do not get there. A segment that ends up empty starts
+    again. All draws are hashes of the seed and the user, so the partitioning does not matter.
     """
     users, totals = materialize_with(users.select("user_id", "features"), users="count(*)")
     if not totals["users"]:
         return users.selectExpr("user_id", "0 AS segment", "0D AS distance")
 
-    centres = _starting_centres(users, segments, seed)
-    for _ in range(_MAX_PASSES):
-        assigned, means = _assign(users, centres, rank)
-        spare = _worst_served(users, means) if len(means) < segments else []
-        placed, found = materialize_with(
-            assigned.withColumn("distances", _squared_distances(means)).selectExpr(
-                "user_id",
-                "segment",
-                "sqrt(distances[segment]) AS distance",
-                "array_min(distances) < distances[segment] AS misplaced",
-            ),
-            misplaced="count_if(misplaced)",
-        )
-        if not spare and found["misplaced"] <= unsettled * totals["users"]:
+    before, centres = None, _filled_up(users, [], segments, rank, seed)
+    for _ in range(max_passes):
+        placed = users.withColumn("segment", _nearest(centres, rank))
+        moved = F.count_if(F.col("segment") != (_nearest(before, rank) if before else -1))
+        groups = sorted(placed.groupBy("segment").agg(mean_vector("features", rank), moved).collect())
+        if before and sum(group[2] for group in groups) <= unsettled * totals["users"]:
+            distance = F.sqrt(squared_distances("features", centres, rank)[F.col("segment")]).alias("distance")
+            return users.withColumn("segment", _nearest(before, rank)).select("user_id", "segment", distance)
+        means = [group[1] for group in groups]
+        if len(means) == len(centres):
+            before, centres = centres, means
+        else:
+            before, centres = None, _filled_up(users, means, segments, rank, seed)
+    raise RuntimeError(f"the segments have not settled after {max_passes} passes")
+
+
+def _filled_up(users: DataFrame, centres: Centres, segments: int, rank: int, seed: int) -> Centres:
+    """Add centres by greedy k-means++ until there are enough or every user sits on one.
+
+    Users are drawn in proportion to their squared distance from the centres so far, by a race of
+    exponential clocks, and the one that leaves the least distance over all users is taken.
+    """
+    while len(centres) < segments:
+        gap = F.array_min(squared_distances("features", centres, rank)) if centres else F.lit(1e300)
+        apart = users.withColumn("gap", gap)
+        clock = f"-ln(((xxhash64({seed}, {len(centres)}, user_id) >>> 11) + 1) / {2.0**53}D)"
+        racing = apart.orderBy(F.expr(f"try_divide({clock}, gap)").asc_nulls_last(), "user_id")
+        drawn = [row.features for row in racing.take(_TRIALS) if row.gap > 0]
+        if not drawn:
             break
-        centres = means + spare
-    return placed.drop("misplaced")
-
-
-def _starting_centres(users: DataFrame, segments: int, seed: int) -> Centres:
-    sample = users.orderBy(F.xxhash64(F.lit(seed), "user_id")).limit(_SEEDING_USERS)
-    vectors = sample.select(array_to_vector(F.col("features")).alias("features"))
-    return [centre.tolist() for centre in KMeans(k=segments, seed=seed, tol=0.01).fit(vectors).clusterCenters()]
-
-
-def _assign(users: DataFrame, centres: Centres, rank: int) -> tuple[DataFrame, Centres]:
-    """Give users the ``segment`` of their nearest centre, numbering only those in use; their means."""
-    near = users.withColumn("centre", _nearest(centres))
-    used = sorted(near.groupBy("centre").agg(mean_vector("features", rank)).collect())
-    segment = F.array_position(F.lit([centre for centre, _ in used]), F.col("centre")).cast("int") - 1
-    return near.withColumn("segment", segment), [mean for _, mean in used]
-
-
-def _worst_served(users: DataFrame, centres: Centres) -> Centres:
-    """The vector farthest from all centres, unless every vector sits on one."""
-    gaps = users.withColumn("gap", F.array_min(_squared_distances(centres)))
-    return [row.features for row in gaps.where("gap > 1e-18").orderBy(F.desc("gap"), "user_id").take(1)]
-
-
-def _nearest(centres: Centres) -> Column:
-    distances = _squared_distances(centres)
-    return F.array_position(distances, F.array_min(distances))
-
-
-def _squared_distances(centres: Centres) -> Column:
-    """From ``features`` to each centre. Spelled out in SQL, this would be compiled anew in each pass."""
+        tried = apart.withColumn("to_drawn", squared_distances("features", drawn, rank))
+        left = tried.selectExpr(*(f"float(sum(least(gap, to_drawn[{i}])))" for i in range(len(drawn)))).first()
+        centres = [*centres, drawn[left.index(min(left))]]
+    return centres
 
-    @F.arrow_udf("array<double>")
-    def measure(features: pa.Array) -> pa.Array:
-        return to_lists(np.square(to_matrix(features)[:, None, :] - np.array(centres)).sum(axis=2))
 
-    return measure("features")
+def _nearest(centres: Centres, rank: int) -> Column:
+    numbered = F.transform(squared_distances("features", centres, rank), lambda gap, i: F.struct(gap, i.alias("i")))
+    return F.array_min(numbered)["i"]

@@ -99,7 +99,7 @@ TOP_PRODUCTS_PER_USER_SQL = f"WITH {MODEL_CTE} FROM best"
 
 
 def approx_top_products_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly every user's five best products, scoring only a short list of likely winners."""
+    """Nearly every user's five best products, stopping each search once little can be gained."""
     model = saved_model(spark, data_dir)
     return recommend.recommend_nearly_top_n(model.users(), model.products())
 

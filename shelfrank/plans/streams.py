@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfrank.functions.times import SECONDS_PER_DAY
 from shelfrank.jobs.publishing import publish_reviews
 from shelfrank.model.online import current_vectors
 from shelfrank.operators.events import EVENT_FIELDS
@@ -30,7 +31,7 @@ def _backlog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, Stream
     partitions = task_count(spark, input_bytes(topic.read(spark)), *_STATE_PARTITION_BYTES)
     folder = work_folder(spark, "stream")
     run = StreamRun(f"{folder}/checkpoint", once=True, state_partitions=partitions)
-    return topic.stream(spark), f"{folder}/output", run
+    return topic.stream(run.session(spark)), f"{folder}/output", run
 
 
 def _copies(log: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in (messages.where(is_early), None, messages.where(~is_early)):
         if delivery is not None:
             topic.append(delivery)
-        ingest.ingest_events(topic.stream(spark), log, run)
+        ingest.ingest_events(topic.stream(run.session(spark)), log, run)
     return _copies(read_event_log(spark, log))
 
 
@@ -70,9 +71,10 @@ def republish_and_ingest(spark: SparkSession, data_dir: str, runs: int = 2) -> D
     """Publish all reviews and drain the topic, run after run, into one log; the lines per event."""
     folder = work_folder(spark, "republish")
     topic, log = FolderTopic(f"{folder}/topic"), f"{folder}/event_log"
+    run = StreamRun(f"{folder}/checkpoint", once=True)
     for _ in range(runs):
         publish_reviews(raw_reviews(spark, data_dir), topic)
-        ingest.ingest_events(topic.stream(spark), log, StreamRun(f"{folder}/checkpoint", once=True))
+        ingest.ingest_events(topic.stream(run.session(spark)), log, run)
     return _copies(read_event_log(spark, log))
 
 
@@ -191,7 +193,9 @@ QUALIFY row_number() OVER (PARTITION BY user_id, product_id ORDER BY event_time
 def stream_lookup_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recommended products that users reviewed within an hour of looking up their list."""
     messages, folder, run = _backlog(spark, data_dir)
-    requests = stream_parquet(spark, table_path(data_dir, "lookup_requests"), SCHEMAS["lookup_requests"])
+    requests = stream_parquet(
+        messages.sparkSession, table_path(data_dir, "lookup_requests"), SCHEMAS["lookup_requests"]
+    )
     conversions.track_conversions(messages, requests, served_store(spark, data_dir), folder, run)
     return conversions.conversions_table(spark, folder).read()
 
@@ -230,8 +234,8 @@ def stream_live_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def stream_online_factor_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the saved model go on learning from the stream; every id's vector and events afterwards."""
+    """Let the saved model learn from the stream, a step a week; every id's vector and events afterwards."""
     messages, path, run = _backlog(spark, data_dir)
     model = saved_model(spark, data_dir)
-    live_model.learn_online(messages, model, path, run)
-    return current_vectors(model, live_model.learned_vectors(spark, path).read())
+    live_model.learn_online(messages, model, path, run, step_seconds=7 * SECONDS_PER_DAY)
+    return current_vectors(model, live_model.read_learned_vectors(spark, path))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfrank.operators.lists import EXPORTED_USERS, to_recommendation_map
 from shelfrank.sources import files
 from shelfrank.sources.tables import SCHEMAS, empty_table
-from shelfrank.sources.versions import VersionedTable, finished_versions, version_folders
+from shelfrank.sources.versions import VersionedTable, live_versions, version_folders
 
 STORE_SCHEMA = SCHEMAS["stored_recommendations"]
 
@@ -15,7 +15,7 @@ def _store(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def _is_plain_table(spark: SparkSession, path: str) -> bool:
-    return files.exists(spark, path) and not version_folders(spark, path)
+    return files.exists(spark, path) and not live_versions(spark, path) and not version_folders(spark, path)
 
 
 def write_recommendations(lists: DataFrame, path: str) -> None:
@@ -26,7 +26,7 @@ def write_recommendations(lists: DataFrame, path: str) -> None:
 def upsert_recommendations(lists: DataFrame, path: str) -> DataFrame:
     """Replace or add these users' lists, leave the others alone, and return what was written."""
     spark = lists.sparkSession
-    if not finished_versions(spark, path) and not read_recommendations(spark, path).isEmpty():
+    if not live_versions(spark, path) and not read_recommendations(spark, path).isEmpty():
         raise ValueError(f"{path} is a plain table; copy it with write_recommendations first")
     return _store(spark, path).upsert(lists)
 

@@ -4,12 +4,15 @@ Spark's overwrite mode deletes first and writes afterwards, so a job that fails
 nothing to serve. Here every write goes to a new numbered folder, which counts once it holds a
 ``_SUCCESS`` marker. Readers see the old content or the new, never a mixture. An output has one
 writer at a time. Superseded folders are kept for rollback until their owner expires them.
+A small pointer file names the folders that matter, so neither reading nor writing lists the others.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +29,14 @@ FULL, CHANGE = "full", "change"
 CHANGES_BEFORE_COMPACTION = 32
 SHARE_BEFORE_COMPACTION = 0.2
 
+_POINTER = "_RECENT"
+
+# A clustered table is written in pages of this many rows, the least that a read of one value costs.
+_PAGE_ROWS = 1024
+
+# A read of more values than this asks for their whole range.
+_MOST_LISTED_VALUES = 4096
+
 _FOLDER_NAME = re.compile(r"/version=(\d+)-(full|change)-?([^/]*)$")
 
 
@@ -57,7 +68,27 @@ def finished_versions(spark: SparkSession, path: str) -> list[Version]:
 
 def live_versions(spark: SparkSession, path: str) -> list[Version]:
     """The latest full version and the changes after it."""
-    versions = finished_versions(spark, path)
+    versions, _ = _recent_versions(spark, path)
+    return _since_last_full(versions)
+
+
+def _recent_versions(spark: SparkSession, path: str) -> tuple[list[Version], int]:
+    """Finished versions, the live ones among them, and the highest number that has been given out.
+
+    The pointer is written before the folder that it announces. If it is missing or is caught in
+    the middle of being written, the folders are listed instead.
+    """
+    try:
+        names = json.loads(files.read_text(spark, f"{path}/{_POINTER}"))
+    except (Py4JJavaError, ValueError):
+        folders = version_folders(spark, path)
+        return finished_versions(spark, path), Version.at(folders[-1]).number if folders else 0
+    (root,) = files.matching(spark, path)
+    *finished, announced = (Version.at(f"{root}/{name}") for name in names)
+    return finished + [announced] * files.exists(spark, f"{announced.folder}/{MARKER}"), announced.number
+
+
+def _since_last_full(versions: list[Version]) -> list[Version]:
     start = max((i for i, version in enumerate(versions) if version.kind == FULL), default=0)
     return versions[start:]
 
@@ -69,10 +100,12 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def next_folder(spark: SparkSession, path: str, kind: str = FULL, tag: str = "") -> str:
-    """The name for a new version. Numbers of unfinished attempts are not used again."""
-    folders = version_folders(spark, path)
-    number = Version.at(folders[-1]).number + 1 if folders else 1
-    return f"{path}/version={number:010d}-{kind}" + (f"-{tag}" if tag else "")
+    """Announce a new version and return its folder. Numbers of unfinished attempts are not used again."""
+    finished, last_number = _recent_versions(spark, path)
+    name = f"version={last_number + 1:010d}-{kind}" + (f"-{tag}" if tag else "")
+    live = [version.folder.rpartition("/")[2] for version in _since_last_full(finished)]
+    files.write_text(spark, f"{path}/{_POINTER}", json.dumps([*live, name]))
+    return f"{path}/{name}"
 
 
 @dataclass(frozen=True)
@@ -80,13 +113,15 @@ class VersionedTable:
     """A Parquet table with atomic replacement and with upserts that write only the changed rows.
 
     An upsert replaces all rows that have one of its ``key`` values; in a table without a key it
-    appends. A ``tag`` names a write so that repeating it can be recognised.
+    appends. A ``tag`` names a write so that repeating it can be recognised. Files are sorted by the
+    integer column ``clustered_by``, which must be part of any key, so :meth:`read_near` can skip pages.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str] = ()
+    clustered_by: str | None = None
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as written."""
@@ -108,7 +143,9 @@ class VersionedTable:
         """Fold the pending changes into a new full version."""
         live = live_versions(self.spark, self.path)
         if len(live) > 1:
-            self.replace(self.read().hint("rebalance"), live[-1].tag)
+            rows, column = self.read(), self.clustered_by
+            dealt = rows.repartitionByRange(column, F.xxhash64(*rows.columns)) if column else rows.hint("rebalance")
+            self.replace(dealt, live[-1].tag)
 
     def read(self) -> DataFrame:
         """The current rows, none if the table is missing. Later writes do not affect the result."""
@@ -123,6 +160,14 @@ class VersionedTable:
         newest = changes.withColumn("age", age).where("age = 1").drop("age")
         return newest.unionByName(untouched).drop("version")
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """At least those current rows that agree with one of ``rows`` in ``clustered_by``."""
+        column = self.clustered_by
+        values = [row[0] for row in rows.select(column).distinct().take(_MOST_LISTED_VALUES + 1)]
+        if len(values) > _MOST_LISTED_VALUES:
+            return self.read().where(F.col(column).between(*rows.agg(F.min(column), F.max(column)).first()))
+        return self.read().where(f"{column} IN ({', '.join(map(str, values))})" if values else "false")
+
     def _worth_compacting(self, live: list[Version]) -> bool:
         if len(live) <= CHANGES_BEFORE_COMPACTION:
             return False
@@ -130,8 +175,11 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         folder = next_folder(self.spark, self.path, kind, tag)
-        writer = rows.to(empty_table(self.spark, self.schema).schema).write
-        writer.options(**WRITE_MARKER).parquet(folder)
+        rows, options = rows.to(empty_table(self.spark, self.schema).schema), dict(WRITE_MARKER)
+        if self.clustered_by:
+            rows = rows.sortWithinPartitions(self.clustered_by)
+            options["parquet.page.row.count.limit"] = str(_PAGE_ROWS)
+        rows.write.options(**options).parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def _scan(self, versions: list[Version]) -> DataFrame:

@@ -17,8 +17,8 @@ from shelfrank.workspace import cached, concurrently, materialize
 
 CONVERSION_SECONDS = 3_600
 
-_REQUEST_SCHEMA = "user_id string, second bigint, requested_at timestamp_ntz, request_id bigint"
-_EVENT_SCHEMA = "user_id string, second bigint, msg_offset bigint, product_id string, rank int"
+_REQUEST_SCHEMA = "user_id string, period bigint, second bigint, requested_at timestamp_ntz, request_id bigint"
+_EVENT_SCHEMA = "user_id string, period bigint, second bigint, msg_offset bigint, product_id string, rank int"
 
 
 def conversions_table(spark: SparkSession, folder: str) -> VersionedTable:
@@ -39,6 +39,7 @@ def track_conversions(
 
     Requests of stored users and events on listed products are remembered under ``folder``. A batch
     matches its own events, and again those earlier ones that its requests could have led to.
+    It reads only the periods that it touches.
     """
     events = valid_events(decode_events(messages)).selectExpr(
         "user_id", "bigint(event_time) AS second", "msg_offset", "product_id"
@@ -49,13 +50,14 @@ def track_conversions(
 
     def match(batch: DataFrame, tag: str) -> None:
         spark = batch.sparkSession
-        request_table = VersionedTable(spark, f"{folder}/requests", _REQUEST_SCHEMA)
-        event_table = VersionedTable(spark, f"{folder}/listed_events", _EVENT_SCHEMA)
+        request_table = VersionedTable(spark, f"{folder}/requests", _REQUEST_SCHEMA, clustered_by="period")
+        event_table = VersionedTable(spark, f"{folder}/listed_events", _EVENT_SCHEMA, clustered_by="period")
         with cached(batch):
             relevant = materialize(
                 join_lookup(batch, store, "user_id")
                 .withColumn("rank", F.expr("int(array_position(recommendations, product_id))"))
                 .where("request_id IS NOT NULL OR rank > 0")
+                .withColumn("period", F.expr(f"floor(second / {within})"))
                 .drop("recommendations")
             )
         new_requests, new_events = concurrently(
@@ -64,8 +66,8 @@ def track_conversions(
             lambda: event_table.upsert(relevant.where("rank > 0"), tag),
         )
         stirred = _cells(new_events, within, 0).union(_cells(new_requests, within, 0, 1))
-        to_match = _in_cells(event_table.read(), stirred, within)
-        nearby = _in_cells(request_table.read(), _cells(to_match, within, -1, 0), within)
+        to_match = materialize(_in_cells(event_table, stirred))
+        nearby = _in_cells(request_table, _cells(to_match, within, -1, 0))
         conversions_table(spark, folder).upsert(latest_request_before(to_match, nearby, within), tag)
 
     return run.for_each_batch(both, match)
@@ -102,6 +104,5 @@ def _cells(rows: DataFrame, within: int, *shifts: int) -> DataFrame:
     return rows.selectExpr("user_id", f"explode({_periods(within, *shifts)}) AS period")
 
 
-def _in_cells(rows: DataFrame, cells: DataFrame, within: int) -> DataFrame:
-    located = rows.withColumn("period", F.expr(f"floor(second / {within})"))
-    return join_lookup(located, cells.distinct(), ["user_id", "period"], "left_semi").drop("period")
+def _in_cells(table: VersionedTable, cells: DataFrame) -> DataFrame:
+    return join_lookup(table.read_near(cells), cells.distinct(), ["user_id", "period"], "left_semi").drop("period")

@@ -19,14 +19,14 @@ def ingest_events(messages: DataFrame, log_path: str, run: StreamRun) -> Streami
 
     Nothing is dropped, checked or deduplicated; a message that cannot be read is logged as ``{}``.
     """
-    return run.start(messages.sparkSession, write_event_log(decode_events(messages), log_path))
+    return run.start(write_event_log(decode_events(messages), log_path))
 
 
 def ingest_unique_events(messages: DataFrame, log_path: str, run: StreamRun) -> StreamingQuery:
     """Append each valid event to the log the first time it is seen, however late a repeat comes."""
     events = valid_events(decode_events(messages)).select(*EVENT_FIELDS)
     first_seen = events.mapInArrow(_distinct_per_batch, events.schema).dropDuplicates()
-    return run.start(messages.sparkSession, write_event_log(first_seen, log_path))
+    return run.start(write_event_log(first_seen, log_path))
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

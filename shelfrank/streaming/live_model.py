@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.functions.times import SECONDS_PER_DAY, epoch_second
 from shelfrank.model.factors import FactorModel, score_pairs
 from shelfrank.model.least_squares import rating_equations, solve_vectors
 from shelfrank.model.online import INERTIA, LEARNED_SCHEMA, OnlineLearner
 from shelfrank.model.params import AlsParams
-from shelfrank.model.recommend import recommend_top_n
+from shelfrank.model.recommend import product_searcher
 from shelfrank.operators.events import decode_events, valid_events
+from shelfrank.operators.indexing import stack_sides
 from shelfrank.operators.lists import LIST_LENGTH
+from shelfrank.operators.ordering import top_per_group
 from shelfrank.operators.skew import join_stream_lookup
 from shelfrank.sources.versions import VersionedTable
 from shelfrank.streaming.runner import StreamRun
@@ -82,37 +85,65 @@ def serve_live_recommendations(
     they have rated. It does not grow with their events, and no batch rereads earlier ones.
     """
     products = model.products()
+    searcher = product_searcher(products)
     observed = join_stream_lookup(valid_events(decode_events(messages)), products, "product_id")
     seen = F.expr("collect_set(product_id) AS seen")
     equations = rating_equations(observed, "user_id", model.rank, reg_param, seen)
 
     def refresh(changed: DataFrame, _: str) -> None:
-        users = materialize(solve_vectors(changed, model.rank).select("user_id", "features", "seen"))
-        rated = users.selectExpr("user_id", "explode(seen) AS product_id")
-        ranked = recommend_top_n(users, products, n, exclude=rated)
+        solved = solve_vectors(changed, model.rank)
+        users = materialize(solved.selectExpr("user_id AS query", "features AS vector", "seen AS excluded"))
+        ranked = users.select("query").join(searcher.matches(users, n), "query", "left")
         # A user who has rated everything gets a blank row, which retires their old list.
-        live_store(changed.sparkSession, path).upsert(users.select("user_id").join(ranked, "user_id", "left"))
+        live_store(changed.sparkSession, path).upsert(ranked.toDF("user_id", "rank", "product_id", "prediction"))
 
     return run.for_each_batch(equations, refresh)
 
 
-def learned_vectors(spark: SparkSession, path: str) -> VersionedTable:
+def _step_ratings(spark: SparkSession, folder: str) -> VersionedTable:
+    schema = "step bigint, user_id string, product_id string, score int"
+    return VersionedTable(spark, f"{folder}/ratings", schema, clustered_by="step")
+
+
+def _step_vectors(spark: SparkSession, folder: str) -> VersionedTable:
+    """Each id's vector after every step that moved it."""
+    schema = f"id_hash int, step bigint, {LEARNED_SCHEMA}"
+    return VersionedTable(spark, f"{folder}/vectors", schema, ["id_hash", "side", "id", "step"], "id_hash")
+
+
+def _latest(vectors: DataFrame) -> DataFrame:
+    return top_per_group(vectors, "side, id", "step DESC", 1).select("side", "id", "events", "features")
+
+
+def read_learned_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The vectors that have moved away from the saved model, and those of ids that it lacks."""
-    return VersionedTable(spark, path, LEARNED_SCHEMA, key=["side", "id"])
+    return _latest(_step_vectors(spark, folder).read())
 
 
 def learn_online(
-    messages: DataFrame, model: FactorModel, path: str, run: StreamRun, inertia: float = INERTIA
+    messages: DataFrame,
+    model: FactorModel,
+    folder: str,
+    run: StreamRun,
+    inertia: float = INERTIA,
+    step_seconds: int = SECONDS_PER_DAY,
 ) -> StreamingQuery:
-    """Let each batch move the vectors of its users and products; see :class:`OnlineLearner`.
+    """Take one step of :class:`OnlineLearner` for each period of ``step_seconds`` in which events were sent.
 
-    Both sides change in one write, and a batch that is delivered again is not learned twice.
+    A batch takes the step of its earliest event again, and those after it, so what is learned does not
+    depend on how the messages were cut into batches, ordered or delivered twice.
     """
     learner = OnlineLearner.starting_from(model, inertia)
 
     def learn(events: DataFrame, tag: str) -> None:
-        table = learned_vectors(events.sparkSession, path)
-        table.upsert(learner.step(events, table.read()), tag)
-
-    events = valid_events(decode_events(messages)).select("user_id", "product_id", "score")
+        ratings, vectors = _step_ratings(events.sparkSession, folder), _step_vectors(events.sparkSession, folder)
+        (earliest,) = ratings.upsert(events, tag).agg(F.min("step")).first()
+        for (step,) in sorted(ratings.read().where(F.col("step") >= earliest).select("step").distinct().collect()):
+            own = ratings.read().where(f"step = {step}").drop("step")
+            history = vectors.read_near(stack_sides(own, own).withColumn("id_hash", F.hash("id")))
+            moved = learner.step(own, _latest(history.where(f"step < {step}")))
+            vectors.upsert(moved.withColumns({"id_hash": F.hash("id"), "step": F.lit(step)}))
+
+    step = F.floor(epoch_second("sent_at") / step_seconds).alias("step")
+    events = valid_events(decode_events(messages)).select(step, "user_id", "product_id", "score")
     return run.for_each_batch(events, learn)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shelfrank.sources import files
-from shelfrank.workspace import session_settings, short_lived_work
+from shelfrank.workspace import short_lived_work
 
 # Without Hadoop's native library, Spark's default way to write a checkpoint starts several shell
 # commands per file. A local file system renames atomically and keeps checksums by itself.
@@ -41,20 +41,25 @@ class StreamRun:
     state_partitions: int | None = None
     interval: str | None = None
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start the job. A run with ``once`` has finished when this returns; others keep going."""
-        local = files.is_local(spark, self.checkpoint)
-        defaults = _LOCAL_CHECKPOINT_SETTINGS if local else _SHARED_CHECKPOINT_SETTINGS
-        settings = {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+    def session(self, spark: SparkSession) -> SparkSession:
+        """A session for this job alone, with the settings of ``spark`` and its own. Open the stream in it."""
+        defaults = _LOCAL_CHECKPOINT_SETTINGS if files.is_local(spark, self.checkpoint) else _SHARED_CHECKPOINT_SETTINGS
+        settings = defaults | spark.conf.getAll
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        own = spark.newSession()
+        for key, value in settings.items() - own.conf.getAll.items():
+            if key in defaults or key.startswith("spark.shelfrank.") or own.conf.isModifiable(key):
+                own.conf.set(key, value)
+        return own
+
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start the job. A run with ``once`` has finished when this returns; others keep going."""
         if self.once:
             writer = writer.trigger(availableNow=True)
         elif self.interval:
             writer = writer.trigger(processingTime=self.interval)
-        # A stream copies the session's settings as it starts, so they can be put back right away.
-        with session_settings(spark, settings):
-            query = writer.option("checkpointLocation", self.checkpoint).start()
+        query = writer.option("checkpointLocation", self.checkpoint).start()
         if self.once:
             query.awaitTermination()
         return query
@@ -70,4 +75,4 @@ class StreamRun:
             with short_lived_work(batch.sparkSession):
                 apply(batch, f"{query_id}-{batch_id}")
 
-        return self.start(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(tagged))
+        return self.start(stream.writeStream.outputMode("update").foreachBatch(tagged))

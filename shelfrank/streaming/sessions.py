@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfrank.functions.times import SECONDS_PER_DAY
 from shelfrank.operators.events import decode_events, valid_events
 from shelfrank.sources.versions import VersionedTable
 from shelfrank.streaming.runner import StreamRun
@@ -11,16 +12,24 @@ from shelfrank.workspace import materialize
 
 SESSION_GAP_SECONDS = 1_800
 
-_SPAN_SCHEMA = "user_id string, first_time bigint, last_time bigint, events bigint, score_sum bigint"
+_SPAN_SCHEMA = "day int, user_id string, first_time bigint, last_time bigint, events bigint, score_sum bigint"
+_USER_DAY = ["user_id", "day"]
 
 
-def _session_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, _SPAN_SCHEMA, key=["user_id"])
+def _span_table(spark: SparkSession, path: str) -> VersionedTable:
+    """Sessions, cut at each UTC midnight."""
+    return VersionedTable(spark, path, _SPAN_SCHEMA, _USER_DAY, clustered_by="day")
 
 
-def read_sessions(spark: SparkSession, path: str) -> DataFrame:
-    """``user_id, first_time, last_time, events, mean_score``, open sessions included."""
-    sessions = _session_table(spark, path).read()
+def read_sessions(spark: SparkSession, path: str, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """``user_id, first_time, last_time, events, mean_score``, open sessions included.
+
+    ``gap`` is the one that they were tracked with. Only the spans next to a midnight have to be joined.
+    """
+    spans = _span_table(spark, path).read()
+    midnight = f"day * {SECONDS_PER_DAY}L"
+    at_edge = F.expr(f"first_time - {midnight} < {gap} OR last_time + {gap} - {midnight} >= {SECONDS_PER_DAY}")
+    sessions = merge_spans(spans.where(at_edge), gap, ["user_id"]).unionByName(spans.where(~at_edge).drop("day"))
     return sessions.selectExpr("* EXCEPT (score_sum)", "score_sum / events AS mean_score")
 
 
@@ -30,45 +39,46 @@ def track_sessions(
     """Keep every user's sessions; a silence of more than ``gap`` seconds starts a new one.
 
     Spark's session windows need a watermark to emit anything but the complete result. Instead, each
-    batch is merged with the stored sessions of its own users, so that an event of any age can still
-    extend a session or bridge two.
+    batch is merged with the stored spans of its own users and days, so that an event of any age can
+    still extend a session or bridge two, at a cost that does not grow with the history.
     """
 
     def merge(events: DataFrame, tag: str) -> None:
-        table = _session_table(events.sparkSession, path)
+        table = _span_table(events.sparkSession, path)
         arrived = materialize(event_spans(events, gap))
-        stored = table.read().join(arrived, "user_id", "left_semi")
-        table.upsert(merge_spans(arrived.unionByName(stored), gap), tag)
+        stored = table.read_near(arrived).join(arrived, _USER_DAY, "left_semi")
+        table.upsert(merge_spans(arrived.unionByName(stored), gap, _USER_DAY), tag)
 
     return run.for_each_batch(valid_events(decode_events(messages)).drop("payload"), merge)
 
 
 def event_spans(events: DataFrame, gap: int) -> DataFrame:
-    """Sum up events per user and slot of ``gap`` seconds; those always belong to one session.
+    """Sum up events per user, day and slot of ``gap`` seconds; those always belong to one session.
 
     However many events an account sends, it has no more spans than the calendar has slots.
     """
     spans = events.selectExpr(
         "user_id",
+        f"int(floor(event_time / {SECONDS_PER_DAY})) AS day",
         f"floor(event_time / {gap}) AS part",
         "bigint(event_time) AS first_time",
         "bigint(event_time) AS last_time",
         "1L AS events",
         "score AS score_sum",
     )
-    return _combine_parts(spans)
+    return _combine_parts(spans, _USER_DAY)
 
 
-def merge_spans(spans: DataFrame, gap: int) -> DataFrame:
-    """Join a user's spans that overlap or lie at most ``gap`` seconds apart."""
-    in_order = "PARTITION BY user_id ORDER BY first_time"
+def merge_spans(spans: DataFrame, gap: int, within: list[str]) -> DataFrame:
+    """Join the spans of a group that overlap or lie at most ``gap`` seconds apart."""
+    in_order = f"PARTITION BY {', '.join(within)} ORDER BY first_time"
     reached = f"max(last_time) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     starts = spans.withColumn("is_start", F.expr(f"first_time - {reached} > {gap}"))
-    return _combine_parts(starts.withColumn("part", F.expr(f"count_if(is_start) OVER ({in_order})")))
+    return _combine_parts(starts.withColumn("part", F.expr(f"count_if(is_start) OVER ({in_order})")), within)
 
 
-def _combine_parts(spans: DataFrame) -> DataFrame:
-    combined = spans.groupBy("user_id", "part").agg(
+def _combine_parts(spans: DataFrame, within: list[str]) -> DataFrame:
+    combined = spans.groupBy(*within, "part").agg(
         F.expr("min(first_time) AS first_time"),
         F.expr("max(last_time) AS last_time"),
         F.expr("sum(events) AS events"),

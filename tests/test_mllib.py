@@ -1,13 +1,13 @@
 """A model that was trained with plain MLlib gives the same recommendations here."""
 
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.recommendation import ALS
+from pyspark.ml.recommendation import ALS, ALSModel
 
-from shelfrank.model.mllib import decode_recommendations, import_als_model
+from shelfrank.model.mllib import decode_recommendations, export_als_model, import_als_model
 from shelfrank.model.recommend import recommend_top_n
 from shelfrank.operators.indexing import build_id_indexes
 from shelfrank.sources.tables import SCHEMAS
-from tests.helpers import RATINGS, assert_same_rows, planted_ratings, rows_of, table
+from tests.helpers import RATINGS, assert_same_rows, model_of, planted_ratings, rows_of, table
 
 
 def test_imported_model_recommends_what_mllib_does(spark, tmp_path):
@@ -23,6 +23,12 @@ def test_imported_model_recommends_what_mllib_does(spark, tmp_path):
     assert_same_rows(recommend_top_n(model.users(), model.products()), theirs, tolerance=1e-5)
 
 
+def test_mllib_loads_an_exported_model(spark, tmp_path):
+    export_als_model(model_of(spark, {"u": [1, 2], "unfitted": None}, {"p": [3, 4]}), str(tmp_path / "als"))
+    pairs = table(spark, "user_index int, product_index int", [(0, 0), (1, 0)])
+    assert rows_of(ALSModel.load(str(tmp_path / "als")).transform(pairs)) == [(0, 0, 11.0)]
+
+
 def test_decoding_keeps_ranks_and_skips_indices_without_a_label(spark, at_any_size):
     lists = [(0, [(2, 5.0), (9, 4.0), (1, 3.0)]), (1, []), (2, None), (9, [(1, 1.0)])]
     raw = table(spark, "user int, recommendations array<struct<item int, rating float>>", lists)

@@ -77,6 +77,29 @@ def test_a_large_catalogue_is_not_broadcast(spark, as_if_large):
     assert_same_rows(ranked, best_by_brute_force(users, products, 5))
 
 
+def test_lists_come_straight_from_the_search_task(spark, request):
+    users, products = random_vectors("u", 25, seed=3), random_vectors("p", 30, seed=4)
+    best = best_by_brute_force(users, products, 2)
+    expected = [(a[0], [a[2], b[2]], a[3], b[3]) for a, b in zip(best[0::2], best[1::2])]
+
+    def lists():
+        found = recommend.recommend_lists(vectors_of(spark, "user", users), vectors_of(spark, "product", products), 2)
+        return found.selectExpr("user_id", "recommendations", "predictions[0]", "predictions[1]")
+
+    assert "Exchange" not in plan_of(lists())
+    assert_same_rows(lists(), expected)
+    request.getfixturevalue("as_if_large")
+    assert_same_rows(lists(), expected)
+
+
+def test_a_tolerance_skips_work_and_bounds_every_shortfall():
+    queries, candidates = random_vectors("u", 200, seed=1, rank=10), random_vectors("p", 3000, seed=2, rank=10)
+    asking = pa.table({"query": list(queries), "vector": list(queries.values())})
+    block = Block.of(pa.table({"candidate": list(candidates), "vector": list(candidates.values())}), copies=1)
+    exact, rough = (block.best_matches(asking, 5, tolerance=tolerance)["score"].to_numpy() for tolerance in (0, 0.3))
+    assert (rough < exact).any() and (0.7 * exact <= rough).all() and (rough <= exact).all()
+
+
 def test_a_list_needs_a_place(spark):
     with pytest.raises(ValueError):
         recommend.recommend_top_n(vectors_of(spark, "user", {}), vectors_of(spark, "product", {}), 0)
@@ -148,6 +171,13 @@ def test_segments_are_tight_and_repeatable(spark, shop_dir):
     assert_same_rows(first, second)
 
 
+def test_segments_do_not_depend_on_the_partitioning_and_must_settle(spark):
+    users = vectors_of(spark, "user", random_vectors("u", 600, seed=9))
+    assert_same_rows(taste_segments(users.coalesce(1), 4, 3), taste_segments(users.repartition(7), 4, 3))
+    with pytest.raises(RuntimeError, match="not settled"):
+        taste_segments(users, 4, 3, unsettled=0, max_passes=2)
+
+
 @pytest.mark.parametrize("loners", [0, 2, 7])
 def test_rare_vectors_get_segments_of_their_own(spark, loners):
     users = {f"copy{i}": np.zeros(2) for i in range(30_000)}

@@ -52,6 +52,19 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, keyed):
     assert rows_of(keyed.read()) == [("a", 1), ("b", 2)]
 
 
+def test_old_versions_are_listed_only_if_the_pointer_is_damaged(spark, keyed, monkeypatch):
+    keyed.replace(table(spark, SCHEMA, [("a", 1)]))
+    with monkeypatch.context() as patch:
+        patch.delattr(versions, "version_folders")
+        patch.delattr(versions, "finished_versions")
+        keyed.upsert(table(spark, SCHEMA, [("b", 2)]))
+        assert rows_of(keyed.read()) == [("a", 1), ("b", 2)]
+    # Deliberately corrupted, as by a writer that died halfway.
+    Path(keyed.path, "_RECENT").write_text('["version=00')
+    keyed.upsert(table(spark, SCHEMA, [("a", 3)]))
+    assert rows_of(keyed.read()) == [("a", 3), ("b", 2)]
+
+
 def test_a_tagged_write_is_applied_once_even_across_compaction(spark, keyed, monkeypatch):
     monkeypatch.setattr(versions, "CHANGES_BEFORE_COMPACTION", 2)
     log = replace(keyed, key=())
@@ -111,6 +124,13 @@ def test_refreshing_the_store_again_leaves_the_same_lists(spark, odd_dir, tmp_pa
     assert_same_rows(second, first.replace("inserted", "updated", "action"))
 
 
+def test_without_a_known_product_an_active_user_gets_an_empty_list(spark, tmp_path, model, at_any_size):
+    store.write_recommendations(table(spark, STORE, [("u", ["old"]), ("idle", ["old"])]), str(tmp_path))
+    bare = replace(model, product_factors=model.product_factors.where("product_index < 0"))
+    after = refresh_active_users(table(spark, "user_id string", [("u",)]), bare, str(tmp_path))
+    assert rows_of(after) == [("idle", ["old"], "kept"), ("u", [], "updated")]
+
+
 def test_reloaded_model_predicts_exactly_like_the_original(spark, odd_dir, tmp_path, model):
     original, rated = saved_model(spark, odd_dir), ratings(spark, odd_dir)
     for version in (model, original):

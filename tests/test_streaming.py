@@ -4,6 +4,7 @@ import json
 import random
 from collections import Counter, defaultdict
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from shelfrank.functions.times import SECONDS_PER_DAY
 from shelfrank.jobs.publishing import publish_events
 from shelfrank.model.online import INERTIA, current_vectors
 from shelfrank.operators.events import decode_events, valid_events
@@ -20,7 +22,7 @@ from shelfrank.sources import files
 from shelfrank.sources.event_log import read_event_log
 from shelfrank.sources.tables import SCHEMAS, read_table
 from shelfrank.sources.topics import MESSAGE_SCHEMA, FolderTopic, stream_parquet
-from shelfrank.sources.versions import VersionedTable
+from shelfrank.sources.versions import VersionedTable, live_versions
 from shelfrank.streaming import aggregates, conversions, ingest, live_model, sessions
 from shelfrank.streaming.runner import StreamRun
 from shelfrank.workspace import concurrently, materialize
@@ -38,6 +40,8 @@ from tests.helpers import (
 
 EVENTS = "user_id string, product_id string, score int, event_time int"
 
+learn_weekly = partial(live_model.learn_online, step_seconds=7 * SECONDS_PER_DAY)
+
 
 class Replay:
     """A topic that is filled delivery by delivery, and a job that is restarted to drain it."""
@@ -49,7 +53,7 @@ class Replay:
         self.run = StreamRun(str(folder / "checkpoint"), once=True, state_partitions=2)
 
     def drain(self, job: Callable, *inputs) -> None:
-        job(self.topic.stream(self.spark), *inputs, self.output, self.run)
+        job(self.topic.stream(self.run.session(self.spark)), *inputs, self.output, self.run)
 
     def forget_last_commit(self) -> None:
         """Leave the checkpoint as if the job had died after writing its last batch's output."""
@@ -224,7 +228,7 @@ def test_an_online_step_is_the_damped_optimum_and_is_learned_once(spark, replay,
     known = fit_by_descent([[2, 1]] * 2, [5, 4], INERTIA, prior=np.array([1, 0]))
     newcomer = fit_by_descent([[2, 1]], [1], INERTIA, prior=np.array([1, 1]))
     product = fit_by_descent([known, known, newcomer], [5, 4, 1], INERTIA, prior=np.array([2, 1]))
-    vectors = current_vectors(model, live_model.learned_vectors(spark, replay.output).read())
+    vectors = current_vectors(model, live_model.read_learned_vectors(spark, replay.output))
     assert_same_rows(
         [(row.id, row.events, *row.features) for row in vectors.collect()],
         [("u", 2, *known), ("new", 1, *newcomer), ("p", 3, *product), ("idle", 0, 1.0, 2.0)],
@@ -237,7 +241,7 @@ def test_online_learning_predicts_later_events_better_and_more_of_them(spark, sh
     cuts = messages.approxQuantile("msg_offset", [0.0, 0.4, 0.8], 0.0)
     for start, end in zip(cuts, cuts[1:]):
         replay.topic.append(messages.where(f"msg_offset >= {start} AND msg_offset < {end}"))
-        replay.drain(live_model.learn_online, model)
+        replay.drain(learn_weekly, model)
     events = topic_events(spark, shop_dir).collect()
     seen = {(event.user_id, event.product_id) for event in events if event.msg_offset < cuts[-1]}
 
@@ -250,12 +254,49 @@ def test_online_learning_predicts_later_events_better_and_more_of_them(spark, sh
             and vectors.keys() >= {("user", e.user_id), ("product", e.product_id)}
         }
 
-    learned = live_model.learned_vectors(spark, replay.output).read()
+    learned = live_model.read_learned_vectors(spark, replay.output)
     before, after = errors(learned.limit(0)), errors(learned)
     assert len(after) > len(before)
     assert root_mean_square(after[offset] for offset in before) < root_mean_square(before.values())
 
 
+def test_online_learning_is_the_same_in_one_batch_and_in_three_shuffled_ones(spark, odd_dir, replay, tmp_path):
+    model, at_once = saved_model(spark, odd_dir), Replay(spark, tmp_path / "at_once")
+    at_once.topic.append(read_table(spark, odd_dir, "topic_messages"))
+    at_once.drain(live_model.learn_online, model)
+    replay.in_pieces(odd_dir, live_model.learn_online, model)
+    learned = (live_model.read_learned_vectors(spark, each.output).collect() for each in (at_once, replay))
+    assert topic_events(spark, odd_dir).selectExpr("count(DISTINCT date(sent_at))").first()[0] > 1
+    assert_same_rows(*([(*row[:3], *row.features) for row in rows] for rows in learned), tolerance=1e-5)
+
+
+def test_a_batch_of_one_event_writes_one_day_of_a_busy_accounts_sessions(spark, replay):
+    history = table(spark, EVENTS, [("u", "p", 5, hour * 3600) for hour in range(24_000)])
+    for events in (history, table(spark, EVENTS, [("u", "p", 2, 500 * SECONDS_PER_DAY - 1800)])):
+        publish_events(events, replay.topic)
+        replay.drain(sessions.track_sessions)
+    assert spark.read.parquet(live_versions(spark, replay.output)[-1].folder).count() == 24
+    tracked = sessions.read_sessions(spark, replay.output)
+    assert rows_of(tracked.groupBy("events", "mean_score").count()) == [(1, 5.0, 23_998), (3, 4.0, 1)]
+
+
+def test_reading_one_day_scans_as_few_rows_after_ten_times_the_history(spark, tmp_path):
+    for rows in (20_000, 200_000):
+        stored = VersionedTable(spark, str(tmp_path / str(rows)), "day int, id bigint", clustered_by="day")
+        stored.upsert(spark.range(rows, numPartitions=1).selectExpr(f"int(id % {rows // 100}) AS day", "id"))
+        near = stored.read_near(table(spark, "day int", [(150,)]))
+        assert len(near.collect()) == 100
+        scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert 100 <= scan.metrics().apply("numOutputRows").value() <= 2048
+
+
+def test_a_stream_leaves_the_callers_session_alone(spark, replay, as_if_large):
+    before = spark.conf.getAll
+    own = replay.run.session(spark)
+    assert own.conf.get("spark.sql.shuffle.partitions") == "2" and own.conf.get("spark.shelfrank.rowsPerTask") == "30"
+    assert spark.conf.getAll == before
+
+
 def test_online_updates_give_every_id_a_sound_vector(spark, odd_dir):
     rows = streams.stream_online_factor_updates(spark, odd_dir).collect()
     events = topic_events(spark, odd_dir).collect()

@@ -1,19 +1,21 @@
 """Fitting and the jobs around it, judged by held-out accuracy and by their written outputs."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
+from decimal import Decimal
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.recommendation import ALS
+from pyspark.sql import functions as F
 
 from shelfrank.jobs import experiments
 from shelfrank.jobs.refresh import run_refresh
-from shelfrank.jobs.training import TrainingPaths, holdout_errors, train_recommender
-from shelfrank.model import als
+from shelfrank.jobs.training import TrainingPaths, holdout_errors, predict_holdout, train_recommender
 from shelfrank.model.als import TrainingSet
 from shelfrank.model.evaluate import rmse
 from shelfrank.model.factors import FactorModel, drop_cold_start, score_pairs
@@ -23,7 +25,7 @@ from shelfrank.operators.reviews import dated_ratings
 from shelfrank.operators.splits import split_ratings
 from shelfrank.plans import training
 from shelfrank.plans.events import merge_latest_ratings
-from shelfrank.plans.inputs import ratings, raw_reviews
+from shelfrank.plans.inputs import ratings, raw_reviews, saved_model
 from shelfrank.sources.models import load_model, save_model
 from shelfrank.sources.store import read_recommendations
 from tests.helpers import (
@@ -34,6 +36,7 @@ from tests.helpers import (
     by_id,
     fit_by_descent,
     model_of,
+    plan_of,
     planted_ratings,
     reviews_of,
     root_mean_square,
@@ -181,8 +184,31 @@ def test_scores_and_error_agree_with_mllib(planted):
     assert rmse(ours).first().rmse == pytest.approx(RegressionEvaluator(labelCol="score").evaluate(theirs), rel=1e-5)
 
 
-def test_a_product_too_busy_for_a_block_is_fitted_without_mllib(spark, as_if_large, monkeypatch):
-    monkeypatch.delattr(als, "ALS")
+@pytest.mark.parametrize("params", [AlsParams(max_iter=3), AlsParams(max_iter=3, implicit=True, alpha=10)])
+def test_a_fit_gives_the_same_vectors_at_any_size(spark, shop_dir, request, params):
+    data = TrainingSet.of(split_ratings(ratings(spark, shop_dir)))
+    small = data.fit(params)
+    request.getfixturevalue("as_if_large")
+    large = data.fit(params)
+    for side in ("user_factors", "product_factors"):
+        first, second = ([(row[0], *row[1]) for row in getattr(model, side).collect()] for model in (small, large))
+        assert_same_rows(first, second, tolerance=1e-4)
+
+
+def test_a_fit_evaluates_its_input_once_and_holdout_scoring_takes_two_joins(spark, planted):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def tally(_):
+        evaluated.add(1)
+        return True
+
+    data = TrainingSet.of(split_ratings(planted.where(tally("score"))))
+    assert plan_of(predict_holdout(data, data.fit(QUICK))).count("Join") == 2
+    assert evaluated.value == planted.count()
+
+
+def test_very_busy_products_are_fitted_well(spark, as_if_large):
     rated = table(spark, RATINGS, planted_ratings(users=500, products=12))
     data = TrainingSet.of(split_ratings(rated))
     errors = holdout_errors(data, data.fit(AlsParams(rank=2, max_iter=3, reg_param=0.01)))
@@ -254,9 +280,16 @@ def test_retraining_learns_from_the_event_log_too(spark, shop_dir):
     assert root_mean_square(row.score - row.prediction for row in predicted) <= 0.9 * baseline
 
 
-def test_promotion_compares_on_the_ratings_that_both_models_know(spark, shop_dir):
+def test_promotion_compares_on_the_ratings_that_both_models_know(spark, shop_dir, holdout):
+    saved = saved_model(spark, shop_dir)
+    users, products = by_id(saved.users(), "user_id"), by_id(saved.products(), "product_id")
+    both = [r for r in holdout.scorable if r.split == "validation" and r.user_id in users and r.product_id in products]
+    baseline = root_mean_square(r.score - holdout.mean for r in both)
+    saved_error = root_mean_square(r.score - users[r.user_id] @ products[r.product_id] for r in both)
+
     (decision,) = training.promote_better_model(spark, shop_dir).collect()
-    assert decision.compared > 0 and decision.new_rmse <= 0.9 * decision.baseline_rmse
+    assert decision[:3] == pytest.approx((len(both), baseline, saved_error))
+    assert decision.new_rmse <= 0.9 * baseline
     assert decision.promoted == (decision.new_rmse < decision.saved_rmse)
 
 
@@ -273,7 +306,13 @@ def test_only_a_better_model_becomes_the_current_one(spark, planted, tmp_path):
 
 def test_refresh_totals_agree_with_the_reviews(spark, shop_dir, holdout):
     (totals,) = training.end_to_end_refresh(spark, shop_dir).collect()
-    assert totals.logged == totals.published > 0
+    is_number = re.compile(r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*").fullmatch
+    scores = [
+        int(Decimal(row.score))
+        for row in raw_reviews(spark, shop_dir).collect()
+        if row.user_id and row.product_id and is_number(row.score or "") and is_number(row.review_time or "")
+    ]
+    assert totals[:3] == (len(scores), len(scores), sum(scores))
     assert totals[3:6] == (len(holdout.rows), len(holdout.users), 5 * len(holdout.users))
     assert all(totals[f"{split}_rmse"] <= 0.9 * holdout.baseline(split) for split in ("validation", "test"))
 
