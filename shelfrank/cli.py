@@ -70,6 +70,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     paths = training.TrainingPaths(args.model, args.metrics, args.store)
     reviews = read_reviews_csv(spark, args.csv)
     run = training.train_recommender(reviews, paths, _params(args), args.top_n, args.limit, args.split)
+    _write_json_if_asked(spark, args, args.store)
     _print(run.metrics)
 
 
@@ -80,7 +81,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append every message of the topic to a JSON-lines event log."""
-    ingest.ingest_events(_topic(args).stream(spark), args.log, _stream_run(args)).awaitTermination()
+    messages, run = _messages(spark, args)
+    ingest.ingest_events(messages, args.log, run).awaitTermination()
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,6 +91,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     outputs = refresh.run_refresh(
         spark, args.csv, args.out, topic, _params(args), args.top_n, args.publish_limit, args.limit
     )
+    _write_json_if_asked(spark, args, outputs.training.store)
     _print(*_records(refresh.summarize_refresh(spark, outputs)))
 
 
@@ -122,7 +125,7 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the reviews that training drops to a table, and print how many there are per reason."""
-    rejected = maintenance.quarantine_reviews(read_reviews_csv(spark, args.csv), args.out)
+    rejected = maintenance.quarantine_reviews(read_reviews_csv(spark, args.csv, all_columns=True), args.out)
     _print(dict(rejected.groupBy("reason").count().collect()))
 
 
@@ -159,7 +162,7 @@ def _compact_log(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table up to date from the topic."""
-    messages, run = _topic(args).stream(spark), _stream_run(args)
+    messages, run = _messages(spark, args)
     if args.job in _PLAIN_STREAMS:
         query = _PLAIN_STREAMS[args.job](messages, args.out, run)
     elif args.model:
@@ -171,13 +174,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _conversions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Match a growing Parquet table of lookup requests with the reviews that follow them."""
-    conversions.track_conversions(
-        _topic(args).stream(spark),
-        stream_parquet(spark, args.requests, SCHEMAS["lookup_requests"]),
-        store.read_recommendations(spark, args.store),
-        args.out,
-        _stream_run(args),
-    ).awaitTermination()
+    messages, run = _messages(spark, args)
+    requests = stream_parquet(messages.sparkSession, args.requests, SCHEMAS["lookup_requests"])
+    served = store.read_recommendations(spark, args.store)
+    conversions.track_conversions(messages, requests, served, args.out, run).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -253,6 +253,8 @@ def _parser() -> argparse.ArgumentParser:
 def _add_training_options(options: argparse.ArgumentParser, defaults: AlsParams) -> None:
     options.add_argument("--limit", type=int, default=0, help="train on only this many ratings; 0 means all")
     options.add_argument("--top-n", type=int, default=lists.LIST_LENGTH, help="products per user")
+    options.add_argument("--json", help="also write the first users' lists to this file, as one JSON object")
+    options.add_argument("--max-users", type=int, default=lists.EXPORTED_USERS, help="users in that file")
     _add_fit_options(options, defaults)
 
 
@@ -288,8 +290,14 @@ def _topic(args: argparse.Namespace) -> Topic:
     return open_topic(args.topic, dict(option.split("=", 1) for option in args.topic_option))
 
 
-def _stream_run(args: argparse.Namespace) -> StreamRun:
-    return StreamRun(args.checkpoint, args.once, interval=args.interval)
+def _messages(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, StreamRun]:
+    run = StreamRun(args.checkpoint, args.once, interval=args.interval)
+    return _topic(args).stream(run.session(spark)), run
+
+
+def _write_json_if_asked(spark: SparkSession, args: argparse.Namespace, store_path: str) -> None:
+    if args.json:
+        store.write_recommendation_object(store.read_recommendations(spark, store_path), args.json, args.max_users)
 
 
 def _records(rows: DataFrame) -> list[dict]:

@@ -1,72 +1,146 @@
-"""Finding the records of a huge CSV file with many tasks, although fields hold line breaks.
+"""Finding the records of CSV files of any size with many tasks, although fields hold line breaks.
 
-Spark gives such a file to one task, since a split cannot tell whether it begins inside quotes. But
-that follows from counting: a line with an odd number of quotes *toggles* between outside and inside.
-A running count of those lines, within each split and then across the splits, places every line.
+Spark gives such a file to one task, since a split cannot tell whether it begins inside quotes. Here a
+first scan works out how each split would end for either beginning. Chaining those answers, a few bytes
+per split, gives every split its true beginning, and a second scan joins the lines into records.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.operators.skew import join_lookup
-from shelfrank.workspace import materialize
+from shelfrank.workspace import materialize_with, session_settings
 
-# Where a row of a file scan stands, in file order.
-POSITION = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id() AS number)"
+# A quote opens a field only at its start; anywhere else outside quotes it is an ordinary character.
+_UNQUOTED = '(?:[^,"][^,]*)?'
+_REST_OF_QUOTED = f'(?:[^"]|"")*"{_UNQUOTED}'
+_FIELD = f'(?:"{_REST_OF_QUOTED}|{_UNQUOTED})'
 
-_TOGGLES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_SPLIT = ["file_path", "file_block_start"]
+# Lines that end a record, if they begin outside quotes and if they begin inside.
+_CLOSING_LINES = (f"^{_FIELD}(?:,{_FIELD})*$", f"^{_REST_OF_QUOTED}(?:,{_FIELD})*$")
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
-def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
-    """Whether any line ends inside quotes. If none does, every line is a record."""
-    return not spark.read.text(path).where(f"{_TOGGLES} = 1").isEmpty()
+# A hash of the file's path, and the split's first byte.
+_Split = tuple[int, int]
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame | None:
-    """``position, is_header, record``: the text of each record, without its final line break.
+def read_records(spark: SparkSession, path: str, parse: Column) -> DataFrame:
+    """``file_name, number, parsed``, where ``parse`` is an expression over the text ``record``.
 
-    Returns None if a quote stands in the middle of a field, because counting cannot be trusted then.
+    Each record may end in LF or CRLF, and quoted bytes are left alone. Records are numbered from 0 in
+    their file; blank lines are none.
     """
-    lines = _placed_lines(spark, path)
-    closed = """concat(repeat('"', before % 2), value, repeat('"', (before + toggles) % 2))"""
-    if not lines.where(rf"{closed} NOT RLIKE r'^{_FIELD}(?:,{_FIELD})*+\r?\z'").isEmpty():
-        return None
-    is_whole = F.expr("before % 2 = 0 AND toggles = 0")
-    stitched = (
-        lines.where(~is_whole)
-        .groupBy("file_path", F.expr("before DIV 2"))
-        .agg(
-            F.expr("min(position) AS position"),
-            F.expr("max(is_header) AS is_header"),
-            F.expr(r"array_join(sort_array(collect_list(struct(position.number, value))).value, '\n') AS value"),
+    # Both scans have to cut the files alike, even if executors come or go in between.
+    least_splits = spark.conf.get(_LEAST_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
+    with session_settings(spark, {_LEAST_SPLITS: least_splits}):
+        lines = spark.read.text(path, lineSep="\n").selectExpr(
+            "xxhash64(_metadata.file_path) AS file",
+            "_metadata.file_block_start AS start",
+            "_metadata.file_name",
+            "binary(value) AS line",
+        )
+        beginnings = spark.sparkContext.broadcast(_beginnings(lines))
+        found = lines.mapInArrow(
+            lambda batches: _join_lines(batches, beginnings.value),
+            "file long, start long, file_name string, number long, is_piece boolean, text binary",
         )
-    )
-    columns = "position", "is_header", r"trim(TRAILING '\r' FROM value) AS record"
-    return lines.where(is_whole).selectExpr(*columns).union(stitched.selectExpr(*columns)).where("record <> ''")
+        found, totals = materialize_with(
+            _with_record(found).select(
+                "file_name",
+                "number",
+                F.when(~F.col("is_piece"), parse).alias("parsed"),
+                F.expr("if(is_piece, struct(file, start, monotonically_increasing_id(), text), NULL) AS piece"),
+            ),
+            pieces="count(piece)",
+        )
+    whole = found.where("piece IS NULL").drop("piece")
+    if not totals["pieces"]:
+        return whole
+    in_order = "transform(sort_array(collect_list(piece)), each -> string(each.text))"
+    pieces = found.where("piece IS NOT NULL").groupBy("piece.file", "file_name", "number")
+    stitched = pieces.agg(F.expr(rf"array_join({in_order}, '\n') AS text"))
+    return whole.union(_with_record(stitched).select("file_name", "number", parse))
 
 
-def _placed_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with the number of toggling lines ``before`` it in its file.
+def _with_record(texts: DataFrame) -> DataFrame:
+    """Add ``record``: ``text`` without the carriage return of a CRLF ending."""
+    size = "octet_length(text) - int(endswith(binary(text), x'0D'))"
+    return texts.withColumn("record", F.expr(f"string(substr(binary(text), 1, {size}))"))
 
-    The lines are written once, since a second scan might cut the file into other splits.
-    """
-    in_split = f"OVER (PARTITION BY {', '.join(_SPLIT)} ORDER BY position.number ROWS UNBOUNDED PRECEDING)"
-    filled = r"value NOT IN ('', '\r')"
-    lines = materialize(
-        spark.read.text(path, lineSep="\n")
-        .selectExpr("value", f"{_TOGGLES} AS toggles", f"{POSITION} AS position")
-        .selectExpr("*", *(f"position.{name}" for name in _SPLIT))
-        .selectExpr(
-            "*",
-            f"sum(toggles) {in_split} - toggles AS before",
-            f"file_block_start = 0 AND count_if({filled}) {in_split} = 1 AS is_header",
+
+def _beginnings(lines: DataFrame) -> dict[_Split, tuple[bool, int]]:
+    """For each split, whether it begins inside quotes and how many records of its file start before it."""
+    outcomes = lines.mapInArrow(_outcomes, "file long, start long, inside array<boolean>, records array<long>")
+    beginnings, reached = {}, {}
+    for file, start, ends_inside, records in sorted(outcomes.collect()):
+        inside, before = beginnings[file, start] = reached.get(file, (False, 0))
+        reached[file] = ends_inside[inside], before + records[inside]
+    return beginnings
+
+
+def _outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    outcomes: dict[_Split, dict] = {}
+    for (file, start), run in _runs(batches):
+        blank = {"file": file, "start": start, "inside": [False, True], "records": [0, 0]}
+        outcome = outcomes.setdefault((file, start), blank)
+        for case, inside in enumerate(outcome["inside"]):
+            states, starts = run.follow(inside)
+            outcome["inside"][case] = bool(states[-1])
+            outcome["records"][case] += int(starts.sum())
+    if outcomes:
+        yield pa.RecordBatch.from_pylist(list(outcomes.values()))
+
+
+def _join_lines(
+    batches: Iterator[pa.RecordBatch], beginnings: dict[_Split, tuple[bool, int]]
+) -> Iterator[pa.RecordBatch]:
+    """The records of each run. One that goes on beyond the run is a piece, to be stitched later."""
+    reached = {}
+    for split, run in _runs(batches):
+        inside, before = reached.get(split) or beginnings[split]
+        states, starts = run.follow(inside)
+        reached[split] = states[-1], before + starts.sum()
+        bounds = np.union1d(np.flatnonzero(~states), [0, len(starts)])
+        firsts, lines = bounds[:-1], pa.ListArray.from_arrays(bounds.astype(np.int32), run.rows["line"])
+        records = {name: run.rows[name].take(firsts) for name in ("file", "start", "file_name")} | {
+            "number": before + np.cumsum(starts)[firsts] - 1,
+            "is_piece": states[firsts] | states[bounds[1:]],
+            "text": pc.binary_join(lines, b"\n"),
+        }
+        yield pa.record_batch(records).filter(starts[firsts] | states[firsts])
+
+
+class _Run:
+    """Consecutive lines of one split."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.rows = rows
+        self._blank, *self._closes = (
+            pc.match_substring_regex(rows["line"], pattern).to_numpy(zero_copy_only=False)
+            for pattern in (r"^\r?$", *_CLOSING_LINES)
         )
-    )
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(F.expr("sum(toggles) AS n"))
-        .selectExpr(*_SPLIT, "sum(n) OVER (PARTITION BY file_path ORDER BY file_block_start) - n AS earlier")
-    )
-    return join_lookup(lines, materialize(splits), _SPLIT).withColumn("before", F.expr("earlier + before"))
+
+    def follow(self, inside: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each line, and then the run's end, is inside quotes; and which lines start a record.
+
+        A line either fixes the state whatever it was, or flips it, or keeps it.
+        """
+        from_outside, from_inside = self._closes
+        flips = np.append(False, np.logical_xor.accumulate(from_inside & ~from_outside))
+        fixing = np.append(True, from_outside == from_inside)
+        last_fixed = np.maximum.accumulate(np.arange(len(fixing)) * fixing)
+        states = (np.append(inside, ~from_outside) ^ flips)[last_fixed] ^ flips
+        return states, ~states[:-1] & ~self._blank
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Split, _Run]]:
+    for batch in filter(len, batches):
+        file, start = batch["file"].to_numpy(), batch["start"].to_numpy()
+        cuts = np.flatnonzero((file[1:] != file[:-1]) | (start[1:] != start[:-1])) + 1
+        for first, stop in zip([0, *cuts], [*cuts, len(batch)]):
+            yield (int(file[first]), int(start[first])), _Run(batch[first:stop])

@@ -1,14 +1,10 @@
 """Review exports in CSV: a header, quoted line breaks, doubled quotes and ordinary backslashes."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfrank.sizing import byte_setting, input_bytes, parallelism
-from shelfrank.sources import csv_records, files
-
-log = logging.getLogger(__name__)
+from shelfrank.sources import files
+from shelfrank.sources.csv_records import read_records
 
 # The export's header names and the columns they become.
 HEADER_NAMES = {
@@ -18,68 +14,47 @@ HEADER_NAMES = {
     "Time": "review_time",
 }
 
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = f'"{_INSIDE_QUOTES}"?+'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# Splitting a file at every line takes twice the work of reading it in one piece, and stitching
-# records together from lines about sixteen times. Either pays once the file fills that many tasks.
-_SHARES_WORTH_SPLITTING, _SHARES_WORTH_STITCHING = 2, 16
-_UNSPLITTABLE_NAME = r"\.(deflate|gz|lz4|snappy|zst)$"
 
-
-def select_review_columns(export: DataFrame, *extra: str) -> DataFrame:
-    """Pick the four review columns by header name, wherever they stand."""
-    lacking = [name for name in HEADER_NAMES if name not in export.columns]
+def select_review_columns(header: list[str], all_columns: bool = False) -> dict[str, int]:
+    """The place of each review column in a header, wherever it stands, and maybe of the others."""
+    lacking = [name for name in HEADER_NAMES if name not in header]
     if lacking:
         raise ValueError(f"the review export lacks the columns {', '.join(lacking)}")
-    return export.selectExpr(*extra, *(f"{old} AS {new}" for old, new in HEADER_NAMES.items()))
+    places = {column: header.index(name) for name, column in HEADER_NAMES.items()}
+    for place, name in enumerate(header):
+        if all_columns and name not in HEADER_NAMES:
+            places[f"{name}_{place}" if name.lower() in ("review_id", *places) else name] = place
+    return places
 
 
-def read_reviews_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of files with one layout, as text columns.
+def read_reviews_csv(spark: SparkSession, path: str, all_columns: bool = False) -> DataFrame:
+    """Read a CSV file, or a folder of files with one layout, as the four review columns or as all.
 
-    Nothing is inferred, so ids keep their leading zeros, and only an empty field is null.
-    ``review_id`` sorts the records in file order. A file that would hold up the job is read by many
-    tasks, unless its compression or stray quotes rule that out. Finding its records takes extra
-    passes, which ``multi_line=False`` saves for exports that are known to have no quoted line breaks.
+    Nothing is inferred, so ids keep their leading zeros, and only an empty field is null. ``review_id``
+    is the file's name and the record's number in it, so it sorts in file order and survives a move.
+    Files of every size take the same way, and many tasks share one unless its compression rules that out.
     """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"no review export at {path}")
-    export = spark.read.csv(path, header=True, multiLine=multi_line, escape='"', enforceSchema=False)
-    reviews = select_review_columns(export, f"{csv_records.POSITION} AS review_id")
-    shares = _largest_file_in_shares(export, path) if multi_line else 0
-    if shares > _SHARES_WORTH_SPLITTING and not csv_records.has_quoted_line_breaks(spark, path):
-        return read_reviews_csv(spark, path, multi_line=False)
-    if shares <= _SHARES_WORTH_STITCHING:
-        return reviews
-    records = csv_records.read_records(spark, path)
-    if records is None:
-        log.warning("%s has stray quotes, so each of its files is read by a single task", path)
-        return reviews
-    return _parse_records(records, export.columns)
-
-
-def _largest_file_in_shares(export: DataFrame, path: str) -> float:
-    """The largest file that could be split, as a multiple of one task's fair share of the export."""
-    total, spark = input_bytes(export), export.sparkSession
-    share = max(byte_setting(spark, "spark.sql.files.maxPartitionBytes"), total / parallelism(spark))
-    if total <= share:
-        return 0
-    splittable = spark.read.load(path, format="binaryFile").where(~F.col("path").rlike(_UNSPLITTABLE_NAME))
-    return splittable.selectExpr("coalesce(max(length), 0)").first()[0] / share
-
-
-def _parse_records(records: DataFrame, header: list[str]) -> DataFrame:
-    schema = ", ".join(f"field_{i} string" for i in range(len(header)))
-    fields = {name: F.col(f"field_{header.index(name)}") for name in HEADER_NAMES}
-    conforms = F.array(*fields.values()) == F.lit(list(fields))
+    header = spark.read.csv(path, header=True, multiLine=True, escape='"', lineSep="\n").columns
+    places = select_review_columns([name.removesuffix("\r") for name in header], all_columns)
+    picked = ", ".join(f"get(fields, {place})" for place in places.values())
+    raw = f"transform(array({_fields('record')}), fields -> array({picked}, string(size(fields))))[0]"
+    records = read_records(spark, path, F.expr(f"transform({raw}, field -> {_unquoted('field')})"))
+
+    conforms = (F.slice("parsed", 1, len(HEADER_NAMES)) == F.lit(list(HEADER_NAMES))) & (
+        F.element_at("parsed", -1) == str(len(header))
+    )
     mismatch = F.raise_error("a CSV header does not conform to that of the other files")
-    return (
-        records.select("*", F.inline(F.array(F.from_csv("record", schema, {"escape": '"'}))))
-        .where(F.when(~records.is_header, True).when(conforms, False).otherwise(mismatch))
-        .select(records.position.alias("review_id"), *(fields[old].alias(new) for old, new in HEADER_NAMES.items()))
+    return records.where(F.when(records.number > 0, True).when(conforms, False).otherwise(mismatch)).select(
+        F.struct("file_name", "number").alias("review_id"),
+        *(F.nullif(records.parsed[i], F.lit("")).alias(name) for i, name in enumerate(places)),
     )
 
 
@@ -145,5 +120,8 @@ def _fields(record: str) -> str:
 
 
 def _unquoted(field: str) -> str:
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+    """Text after the closing quote is kept as it stands. Most quoted fields need no regular expression."""
+    inside = f"""replace(regexp_extract({field}, r'^"({_INSIDE_QUOTES})'), '""', '"')"""
+    return f"""CASE WHEN NOT startswith({field}, '"') THEN {field}
+        WHEN locate('"', {field}, 2) = length({field}) THEN substr({field}, 2, length({field}) - 2)
+        ELSE concat({inside}, regexp_replace({field}, r'^{_QUOTED}', '')) END"""

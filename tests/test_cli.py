@@ -10,6 +10,7 @@ from shelfrank import cli
 from shelfrank.sources.event_log import read_events_by_day
 from shelfrank.sources.store import write_recommendations
 from shelfrank.sources.tables import SCHEMAS
+from shelfrank.sources.versions import read_replaced_table
 from shelfrank.streaming import aggregates, conversions, live_model
 from tests.helpers import STORE, planted_ratings, rows_of, table
 
@@ -86,9 +87,20 @@ def test_logged_events_reach_the_model_the_store_and_the_backfill(run):
     assert run("backfill --csv @reviews.csv --log @log --topic @topic") == {"published": len(RATED) - 5}
 
 
-def test_quarantine_counts_its_reasons(run, tmp_path):
-    (tmp_path / "dirty.csv").write_text("UserId,ProductId,Score,Time\nu,p,5,1\nu,p,9,1\n,p,5,1\n,,,\n")
+def test_quarantine_counts_its_reasons_and_keeps_every_column(spark, run, tmp_path):
+    (tmp_path / "dirty.csv").write_text("UserId,ProductId,Score,Time,Text\nu,p,5,1,ok\nu,p,9,1,wow\n,p,5,1\n,,,\n")
     assert run("quarantine --csv @dirty.csv --out @rejected") == {"missing_user": 2, "score_out_of_range": 1}
+    held_back = read_replaced_table(spark, f"{tmp_path}/rejected").where("score = '9'")
+    assert rows_of(held_back.select("review_id.*", "Text")) == [("dirty.csv", 2, "wow")]
+
+
+@pytest.mark.parametrize(
+    "job, store", [("train --model @m --store @s --metrics @m.json", "s"), ("refresh --out @o", "o/recommendations")]
+)
+def test_a_training_run_writes_the_json_object_on_request(run, tmp_path, job, store):
+    run(f"{job} --csv @reviews.csv --json @lists.json --max-users 2 {QUICK}")
+    served = {user: run(f"lookup --store @{store} --user {user}")["recommendations"] for user in ("u0", "u1")}
+    assert json.loads((tmp_path / "lists.json").read_text()) == served
 
 
 def test_conversions_of_published_reviews(spark, run, tmp_path):

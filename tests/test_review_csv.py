@@ -8,6 +8,7 @@ import pytest
 
 from shelfrank.jobs.maintenance import load_exports
 from shelfrank.operators.reviews import limit_reviews
+from shelfrank.operators.splits import split_ratings
 from shelfrank.plans.inputs import exported_csv, raw_reviews
 from shelfrank.plans.reviews import load_review_files, unusable_review_files
 from shelfrank.sources import review_csv
@@ -43,11 +44,10 @@ def test_columns_are_picked_by_name_and_stay_text(spark, tmp_path):
     assert rows_of(read.select(*FIELDS)) == [("007", "NA", "5", "1"), (None, None, "4", "2")]
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_limit_follows_file_order_across_files(spark, tmp_path, multi_line):
+def test_limit_follows_file_order_across_files(spark, tmp_path, any_splits):
     (tmp_path / "1.csv").write_text(HEADER + "z,p,5,1\ny,p,5,1\n")
     (tmp_path / "2.csv").write_text(HEADER + "x,p,5,1\n" + "a,p,5,1\n" * 50)
-    first = limit_reviews(review_csv.read_reviews_csv(spark, str(tmp_path), multi_line), 3)
+    first = limit_reviews(review_csv.read_reviews_csv(spark, str(tmp_path)), 3)
     assert [row.user_id for row in first.collect()] == ["z", "y", "x"]
 
 
@@ -108,6 +108,44 @@ def tiny_splits(spark):
         yield
 
 
+@pytest.fixture(params=["whole", "cut"])
+def any_splits(spark, request):
+    """Read each file in one task, and then cut it every 7 bytes."""
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "7"} if request.param == "cut" else {}):
+        yield
+
+
+def read_in_order(spark, path) -> list[tuple]:
+    return [row[1:] for row in sorted(review_csv.read_reviews_csv(spark, str(path)).collect(), key=lambda row: row[0])]
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        "UserId,ProductId,Score,Time\r\nu,p,5,1\nv,p,4,2\n",
+        "Time,ProductId,Score,UserId\n1,p,5,u\r\n2,p,4,v\r\n",
+        'UserId,ProductId,Score,"Time"\r\n"a\r\nb",p,5,1\r\n\r\nc,p,5,"1\r"\r\nshort\r\n',
+        HEADER + 'a"b,"c"d"e,5,1\n"x\n\n""\ny",12" pizza,5,1\nu,p,5,"never\nclosed',
+    ],
+    ids=["mixed_endings", "crlf_rows", "quoted_returns", "stray_quotes"],
+)
+def test_rows_equal_those_of_the_csv_module_however_the_file_is_cut(spark, tmp_path, any_splits, text):
+    (tmp_path / "reviews.csv").write_bytes(text.encode())
+    assert read_in_order(spark, tmp_path) == [row[1:] for row in parse_with_python([("", text)])]
+
+
+def test_a_random_split_survives_moving_the_file_and_cutting_it_otherwise(spark, tmp_path, request):
+    def splits(folder) -> list[tuple]:
+        folder.mkdir()
+        (folder / "reviews.csv").write_text(HEADER + "".join(f"u{i},p,5,1\n" for i in range(200)))
+        read = review_csv.read_reviews_csv(spark, str(folder))
+        return rows_of(split_ratings(read, method="random").select("user_id", "split"))
+
+    before = splits(tmp_path / "here")
+    request.getfixturevalue("tiny_splits")
+    assert splits(tmp_path / "there") == before
+
+
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 @pytest.mark.parametrize("breaks", [[], ["\n", "a\r\nb", '"\n\n"', "\nu,p,5,1\n" * 150]], ids=["flat", "multi_line"])
 def test_a_large_file_is_read_by_many_tasks_in_file_order(spark, tmp_path, tiny_splits, ending, breaks):
@@ -117,16 +155,15 @@ def test_a_large_file_is_read_by_many_tasks_in_file_order(spark, tmp_path, tiny_
     csv.writer(text, lineterminator=ending).writerows([["Text", "Time", "UserId", "Score", "ProductId"], *records])
     (tmp_path / "reviews.csv").write_bytes(text.getvalue().encode())
 
-    read = sorted(review_csv.read_reviews_csv(spark, str(tmp_path)).collect(), key=lambda row: row.review_id)
-    assert [row[1:] for row in read] == [row[1:] for row in parse_with_python([("", text.getvalue())])]
-    assert len({row.review_id.file_block_start for row in read}) > 5
+    assert read_in_order(spark, tmp_path) == [row[1:] for row in parse_with_python([("", text.getvalue())])]
+    assert len(review_csv.read_reviews_csv(spark, str(tmp_path)).inputFiles()) > 5
 
 
-def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, tiny_splits, caplog):
+def test_a_stray_quote_does_not_swallow_the_records_after_it(spark, tmp_path, tiny_splits):
     (tmp_path / "reviews.csv").write_text(HEADER + 'u,12" pizza,5,1\n' + "v,p,4,2\n" * 600 + '"w\nx",p,3,3\n')
     read = review_csv.read_reviews_csv(spark, str(tmp_path))
     assert rows_of(read.groupBy("user_id").count()) == [("u", 1), ("v", 600), ("w\nx", 1)]
-    assert "stray quotes" in caplog.text
+    assert len(read.inputFiles()) > 5
 
 
 def test_mixed_layouts_are_refused_in_large_files_too(spark, tmp_path, tiny_splits):
