@@ -50,7 +50,7 @@ COLUMNS = {
 
 
 def write_empty_tables(folder: Path) -> str:
-    return _write(folder, {})
+    return write_tables(folder, {})
 
 
 def write_odd_tables(folder: Path, seed: int = 0) -> str:
@@ -73,10 +73,10 @@ def write_odd_tables(folder: Path, seed: int = 0) -> str:
         tables[f"{side}_factors"].append((-1, [9.0] * 10))
     for rows in tables.values():
         rng.shuffle(rows)
-    return _write(folder, tables)
+    return write_tables(folder, tables)
 
 
-def _write(folder: Path, tables: dict[str, list[tuple]]) -> str:
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, columns in COLUMNS.items():
         records = [dict(zip(columns, row)) for row in tables.get(name, [])]
         pq.write_table(pa.Table.from_pylist(records, pa.schema(columns)), folder / f"{name}.parquet")
