@@ -10,13 +10,12 @@ from html import unescape
 
 # HTML elements by the part that they play in extraction.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_ARTICLE_TAGS = frozenset("article main".split())
 _BOILERPLATE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
-_BLOCK_TAGS = _HEADINGS | _ARTICLE_TAGS | frozenset(
-    "address aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
-    " form header hr html legend li menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
+_BLOCK_TAGS = _HEADINGS | frozenset(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
+    " form header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th")}
@@ -25,7 +24,8 @@ _CLOSED_BY_SIBLING = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td
 _BOILERPLATE_WORDS = frozenset(
     "ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies copyright dialog footer header masthead menu modal nav navbar navigation newsletter"
-    " notice pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    " notice pagination popup promo related replies reply share sidebar social sponsor sponsored"
+    " subscribe widget".split()
 )
 # A class that starts with one of these describes its element, as in has-sidebar, and does not name it.
 _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
@@ -42,6 +42,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 class Region(Enum):
     PAGE = auto()
+    MAIN = auto()
     ARTICLE = auto()
     BOILERPLATE = auto()
     # Boilerplate that gives way to an article inside it, such as a form around a whole page.
@@ -50,11 +51,12 @@ class Region(Enum):
     ARTICLE_HEADER = auto()
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Element:
     """``start`` and ``end`` are positions in the page; ``box`` is the nearest block element around it."""
 
     tag: str
+    attributes: str
     region: Region
     box: "Element | None"
     start: int
@@ -63,14 +65,24 @@ class Element:
     def holds(self, other: "Element") -> bool:
         return self.start <= other.start < self.end
 
+    def is_twin_of(self, other: "Element") -> bool:
+        return (self.tag, self.attributes, self.box) == (other.tag, other.attributes, other.box)
+
 
 @dataclass(frozen=True, slots=True)
 class Block:
     text: str
     link_density: float
     region: Region
-    is_heading: bool
-    container: Element
+    element: Element
+
+    @property
+    def is_heading(self) -> bool:
+        return self.element.tag in _HEADINGS
+
+    @property
+    def container(self) -> Element:
+        return self.element.box or self.element
 
 
 def split_blocks(html: str) -> list[Block]:
@@ -94,13 +106,13 @@ class _Page:
 
     def __init__(self):
         self.blocks: list[Block] = []
-        self._stack = [Element("html", Region.PAGE, None, 0)]
+        self._stack = [Element("html", "", Region.PAGE, None, 0)]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
 
     def add_text(self, text: str) -> None:
-        if self._stack[-1].region in (Region.PAGE, Region.ARTICLE):
+        if self._stack[-1].region in (Region.PAGE, Region.MAIN, Region.ARTICLE):
             self._pieces.append(unescape(text))
             if self._open["a"]:
                 self._link_chars += len(" ".join(self._pieces[-1].split()))
@@ -115,7 +127,7 @@ class _Page:
             self.add_text(" ")
         if tag not in _VOID_TAGS and (tag == "a" or not attributes.endswith("/")):
             region = _region_within(self._stack[-1].region, tag, attributes)
-            self._stack.append(Element(tag, region, self._box(), position))
+            self._stack.append(Element(tag, attributes, region, self._box(), position))
             self._open[tag] += 1
 
     def close(self, tag: str, position: int) -> None:
@@ -132,9 +144,7 @@ class _Page:
     def end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             box = self._box()
-            self.blocks.append(
-                Block(text, self._link_chars / len(text), box.region, box.tag in _HEADINGS, box.box or box)
-            )
+            self.blocks.append(Block(text, self._link_chars / len(text), box.region, box))
         self._pieces, self._link_chars = [], 0
 
     def _box(self) -> Element:
@@ -153,20 +163,22 @@ def _region_within(outer: Region, tag: str, attributes: str) -> Region:
         return Region.ARTICLE if tag in _HEADINGS else Region.ARTICLE_HEADER
     if marks and tag != "main":
         return Region.WRAPPER if marks == {"form"} else Region.BOILERPLATE
-    if tag in _ARTICLE_TAGS or "articlebody" in names or (outer is Region.ARTICLE_HEADER and tag in _HEADINGS):
+    if tag == "article" or "articlebody" in names or (outer is Region.ARTICLE_HEADER and tag in _HEADINGS):
         return Region.ARTICLE
-    return outer
+    return Region.MAIN if (tag == "main" or "rolemain" in names) and outer is not Region.ARTICLE else outer
 
 
 @lru_cache(maxsize=1024)
 def _names(attributes: str) -> frozenset[str]:
-    """The words that name an element, with ``hidden`` and ``articlebody`` for what amounts to those."""
+    """The words that name an element, with ``hidden``, ``rolemain`` and ``articlebody`` where they apply."""
     names = set()
     for name, quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), quoted.strip("\"'").lower()
         if name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             names.add("hidden")
-        elif (name, value) in (("role", "main"), ("role", "article"), ("itemprop", "articlebody")):
+        elif (name, value) == ("role", "main"):
+            names.add("rolemain")
+        elif (name, value) in (("role", "article"), ("itemprop", "articlebody")):
             names.add("articlebody")
         elif name in ("class", "id", "role"):
             for words in (re.findall("[a-z]+", token) for token in value.split()):

@@ -5,6 +5,7 @@ region of the page that it lies in. In the second, the blocks left open inherit
 decided neighbours.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -36,9 +37,8 @@ class BlockRules:
     many_stop_words: float = 0.2
     stop_words: frozenset[str] = STOP_WORDS
 
-    def label(self, block: Block) -> Label:
-        """The first pass. Within an article, a lack of stop words leaves a block open, as for a table."""
-        inside = block.region is Region.ARTICLE
+    def label(self, block: Block, inside: bool) -> Label:
+        """The first pass. ``inside`` an article, a lack of stop words leaves a block open, as for a table."""
         if block.link_density > (self.max_link_density_in_article if inside else self.max_link_density):
             return Label.BAD
         if not inside and block.text.startswith(("©", "Copyright ")):
@@ -72,23 +72,46 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page. If it marks an article that has any, the rest of the page is left out."""
     blocks = split_blocks(html)
-    for region, beyond in ((Region.ARTICLE, Label.GOOD), (Region.PAGE, Label.BAD)):
+    for region in (Region.ARTICLE, Region.MAIN, Region.PAGE):
         candidates = [block for block in blocks if block.region is region]
-        kept = _inherit(candidates, [rules.label(block) for block in candidates], beyond)
+        labels = [rules.label(block, inside=region is not Region.PAGE) for block in candidates]
+        if region is not Region.ARTICLE:
+            labels = _around_story(candidates, labels, rules)
+        kept = _inherit(candidates, labels, beyond=Label.BAD if region is Region.PAGE else Label.GOOD)
         if text := " ".join(block.text for block in kept):
             return text
     return ""
 
 
+def _around_story(blocks: list[Block], labels: list[Label], rules: BlockRules) -> list[Label]:
+    """Where no article is marked, take the container with the most prose, and its twins, for one.
+
+    Notices and comments read like prose too, but lie before its title or after its end.
+    """
+    prose = Counter()
+    for block, label in zip(blocks, labels):
+        if label in (Label.GOOD, Label.NEARLY_GOOD):
+            prose[block.container] += len(block.text)
+    if not prose:
+        return labels
+    story = max(prose, key=prose.get)
+    within = [story.holds(block.element) or story.is_twin_of(block.container) for block in blocks]
+    first, stop = within.index(True), len(blocks) - within[::-1].index(True)
+    if not any(block.element.tag == "h1" for block in blocks[first:stop]):
+        titles = (i for i in range(first) if blocks[i].element.tag == "h1" or (blocks[i].is_heading and i == first - 1))
+        first = next(titles, first)
+    revised = [Label.BAD] * len(blocks)
+    for i in range(first, stop):
+        label = rules.label(blocks[i], inside=True) if within[i] and story.tag not in ("html", "body") else labels[i]
+        revised[i] = Label.GOOD if label is Label.NEARLY_GOOD and blocks[i].container is story else label
+    return revised
+
+
 Neighbour = tuple[Block | None, Label]
 
 
 def _inherit(blocks: list[Block], labels: list[Label], beyond: Label) -> Iterator[Block]:
     """The second pass: yield the good blocks. ``beyond`` labels what lies past either end."""
-    if Label.GOOD not in labels and Label.NEARLY_GOOD in labels:
-        # A brief page has no long block; its longest piece of prose stands in.
-        prose = (i for i, label in enumerate(labels) if label is Label.NEARLY_GOOD)
-        labels[max(prose, key=lambda i: len(blocks[i].text))] = Label.GOOD
     judged = list(zip(blocks, labels))
     before = _nearest_decided(judged, beyond)
     after = reversed(_nearest_decided(reversed(judged), beyond))
@@ -108,10 +131,10 @@ def _nearest_decided(judged: Iterable[Neighbour], beyond: Label) -> list[Neighbo
 
 def _follows_good(block: Block, earlier: Neighbour, later: Neighbour) -> bool:
     """Neighbours that agree decide. Otherwise a heading goes with what follows it, and any other
-    block with the good neighbour if it lies in that neighbour's container or in the article."""
+    block with the good neighbour if it lies in that neighbour's container or in a marked region."""
     good = [neighbour for neighbour, label in (earlier, later) if label is Label.GOOD]
     if len(good) != 1:
         return bool(good)
     if block.is_heading and later[1] is Label.GOOD:
         return True
-    return block.region is Region.ARTICLE or good[0].container.holds(block.container)
+    return block.region is not Region.PAGE or good[0].container.holds(block.container)

@@ -21,7 +21,8 @@ KEYWORDS = "shoes boots sandals slippers sneakers loafers clogs moccasins brogue
     "html, text",
     [
         ("<article><h1>Tom &amp;\n Jerry</h1><p>a<b>b</b>c<br>d &#x1F600;&lt;p&gt;", "Tom & Jerry abc d 😀<p>"),
-        ('<title>T</title><main><script>x="</p>"</script><p title="a>b">1 < 2<!-- <p>no --><style>p{}</style>', "1 < 2"),
+        ('<main><script>x="</p>"</script><p title="a>b">1 < 2<!-- <p>no -->', "1 < 2"),
+        ("<main><title>T</title>text<style>p{}</style>", "text"),
         (f"<article><p><b>Open<br><p>{KEYWORDS}</p><p>End.</article><footer>{OTHER}", f"Open {KEYWORDS} End."),
         (f"<article><header><h1>Title</h1><p>By someone</header><p>{FIRST}</article>", f"Title {FIRST}"),
         (f"<form><div class=has-sidebar><article>{FIRST}</article></div>{OTHER}</form>", FIRST),
@@ -55,6 +56,14 @@ def test_without_any_marks_the_block_rules_and_neighbours_decide():
     assert main_text(page) == f"Title {FIRST} One Two {SECOND} The end."
 
 
+@pytest.mark.parametrize("wrapper", ["div", "main"])
+def test_unmarked_notices_and_comments_go_and_a_story_in_several_sections_stays(wrapper):
+    story = f"<h1>Title</h1><section><p>{FIRST}<p>{KEYWORDS}<p>{FIRST}</section><section><p>{SECOND}</section>"
+    comments = f"<div class=c7><h3>Replies</h3><div><p>Kim</p><p>{OTHER}</p></div></div>"
+    page = f"<{wrapper}><div class=n2><p>{OTHER}</p></div><div>{story}</div>{comments}</{wrapper}>"
+    assert main_text(page) == f"Title {FIRST} {KEYWORDS} {FIRST} {SECOND}"
+
+
 @given(st.lists(st.sampled_from([*"<>/\"'=& x", "<p>", "</p>", "<a", "</html>", "<li>", "<!--", "<article>", "<svg"])))
 def test_any_soup_gives_trimmed_text(pieces):
     text = main_text("".join(pieces))
