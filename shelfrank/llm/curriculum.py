@@ -12,8 +12,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfrank.llm.documents import document_key
+from shelfrank.llm.documents import DOCUMENT_KEY, document_key
 from shelfrank.llm.expressions import let, word_count
+from shelfrank.operators.ordering import top_per_group
 from shelfrank.sizing import hot_key_rows
 from shelfrank.sources.tables import small_table
 from shelfrank.workspace import materialize, materialize_with
@@ -98,11 +99,15 @@ def planned_copies(plan: DataFrame) -> DataFrame:
 
 
 def training_stream(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents that ``plan`` takes, with ``epoch`` and ``position``, range-sorted for training."""
-    keyed = docs.select(*document_key(), "source", F.struct("*").alias("doc"))
-    # Rows that agree in id, text and source are the same to the plan, which has a row for each.
-    keyed = keyed.dropDuplicates(["doc_order", "text_hash", "source"])
-    copies = _join_on_source(keyed, planned_copies(plan), "inner", "doc_order", "text_hash")
+    """The documents that ``plan`` takes, with ``epoch`` and ``position``, range-sorted for training.
+
+    Rows that agree in id, text and source each get their turns, with the other columns of the first.
+    """
+    key = [*DOCUMENT_KEY, "source_hash"]
+    source_hash = F.xxhash64("source").alias("source_hash")
+    keyed = docs.select(*document_key(), source_hash, F.struct("*").alias("doc"))
+    once = top_per_group(keyed.withColumn("rest", F.to_json(keyed.doc.dropFields("text"))), ", ".join(key), "rest", 1)
+    copies = once.join(planned_copies(plan).select("*", source_hash), key)
     own = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in ("epoch", "position")]
     return copies.orderBy(*TRAINING_ORDER).select(*own, "epoch", "position")
 
