@@ -6,7 +6,6 @@ Each stage is written as Parquet to the folder in ``spark.checkpoint.dir`` and r
 """
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,11 +56,14 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the table ``documents``; the last one's rows come in training order."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    *cleaning, (_, mixing) = STAGES
-    for _, stage in cleaning:
-        docs = distill(spark, partial(stage, spark, docs, sf_dir))
-    return mixing(spark, docs, sf_dir)
+
+    def after(count: int) -> DataFrame:
+        # Nested like this, a stage's input is removed as soon as its output is written.
+        docs = distill(spark, lambda: after(count - 1)) if count > 1 else read_corpus_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return stage(spark, docs, sf_dir)
+
+    return after(len(STAGES))
 
 
 def main() -> None:
