@@ -1,6 +1,6 @@
 """Tying findings back to the rows of a document table, whose ids may be null or repeated."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,9 +39,9 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 
 def with_findings(
-    docs: DataFrame, findings: DataFrame, columns: Callable[[Column], Mapping[str, Column]], how: str = "left"
+    docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column], how: str = "left"
 ) -> DataFrame:
-    """Add ``columns(finding)`` to each document; with ``how="inner"``, only those with a finding stay.
+    """Add the fields of the struct ``fields(finding)``; with ``how="inner"``, only documents with one stay.
 
     ``findings`` has one row at most per ``DOCUMENT_KEY``; ``finding`` is that row as a struct, or
     null. Copies of a text have different keys, so they are spread over the tasks of the join.
@@ -50,7 +50,7 @@ def with_findings(
     finding = F.col(name)
     same_key = [part == finding[key] for part, key in zip(_key_parts(), DOCUMENT_KEY)]
     joined = docs.join(findings.select(F.struct("*").alias(name)), same_key, how)
-    return joined.withColumns(dict(columns(finding))).drop(name)
+    return with_fields(joined, fields(finding)).drop(name)
 
 
 def one_row_per_document(docs: DataFrame, wanted: DataFrame) -> DataFrame:

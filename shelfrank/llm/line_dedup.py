@@ -13,15 +13,15 @@ from shelfrank.workspace import distill, materialize
 
 THRESHOLD = 0.8
 
-# Words are counted in this many hash buckets, which bounds the table of rarities that tasks receive.
+# Words are counted by this many bits of their hash, which bounds the table of rarities that tasks receive.
 # The order of tokens decides how fast the join is, never what it finds.
-RARITY_BUCKETS = 1 << 20
+RARITY_BITS = 20
 
 _PLACE = (*DOCUMENT_KEY, "line_no")
-_WORD_HASHES = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
+_WORDS = "array_except(split(line, ' '), array(''))"
 
 
-def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, rarity_buckets: int = RARITY_BUCKETS) -> DataFrame:
+def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, rarity_bits: int = RARITY_BITS) -> DataFrame:
     """Remove from ``text`` every line that matches an earlier one; add their numbers as ``removed_lines``.
 
     Lines are compared as sets of lower-cased words, by Jaccard similarity. Earlier means by ``doc_id``
@@ -29,44 +29,45 @@ def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, rarity_buckets: i
     a word stay, and so do null texts. Null ids come last, and texts that share an id are ordered by
     hash. Rows equal in id and text are one document: each gets that document's result.
     """
-
-    def cleaned(finding: Column) -> dict[str, Column]:
-        lines = F.split("text", "\n")
-        return {"text": let(lines, lambda each: _kept_text(each, finding)), "removed_lines": _removed(lines, finding)}
-
-    return with_findings(docs, _kept_lines(docs, threshold, rarity_buckets), cleaned)
+    return with_findings(docs, _kept_lines(docs, threshold, rarity_bits), _cleaned)
 
 
 def drop_repeated_lines(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Like :func:`dedup_lines`, but without the extra column and without documents left with no word."""
+    kept = _kept_lines(docs, threshold, RARITY_BITS)
+    return with_findings(docs, kept, lambda finding: F.struct(_cleaned(finding)["text"].alias("text")), "inner")
 
-    def cleaned(finding: Column) -> dict[str, Column]:
-        return {"text": let(F.split("text", "\n"), lambda lines: _kept_text(lines, finding))}
 
-    return with_findings(docs, _kept_lines(docs, threshold, RARITY_BUCKETS), cleaned, "inner")
+def _cleaned(finding: Column) -> Column:
+    """A struct of ``text, removed_lines``."""
+    no_lines = F.array().cast("array<int>")
 
+    def split_up(lines: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
+        unlisted = F.array_except(numbers, F.coalesce(finding["kept"], no_lines))
 
-def _removed(lines: Column, finding: Column) -> Column:
-    worded = F.array_compact(F.transform(lines, lambda line, i: F.when(line.rlike(WORD), i)))
-    no_lines = F.array().cast("array<int>")
-    return F.array_except(F.coalesce(worded, no_lines), F.coalesce(finding["kept"], no_lines))
+        def without(removed: Column) -> Column:
+            staying = F.transform(F.array_except(numbers, removed), lambda i: F.get(lines, i))
+            return F.struct(F.array_join(staying, "\n").alias("text"), removed.alias("removed_lines"))
 
+        return let(F.coalesce(F.filter(unlisted, lambda i: F.get(lines, i).rlike(WORD)), no_lines), without)
 
-def _kept_text(lines: Column, finding: Column) -> Column:
-    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), _removed(lines, finding))
-    return F.array_join(F.transform(staying, lambda i: F.get(lines, i)), "\n")
+    return let(F.split("text", "\n"), split_up)
 
 
-def _kept_lines(docs: DataFrame, threshold: float, rarity_buckets: int) -> DataFrame:
+def _kept_lines(docs: DataFrame, threshold: float, rarity_bits: int) -> DataFrame:
     """The document key and ``kept``, the numbers of the lines with words that match no earlier line."""
     join = JaccardJoin(Fraction(threshold).limit_denominator(10_000))
     keyed = docs.select(*document_key(), "text")
 
     def build() -> DataFrame:
-        firsts = number_rows(_first_occurrences(keyed, join, rarity_buckets), _PLACE, "id")
-        places = firsts.select("id", *_PLACE)
-        matched = join.later_matches(firsts, lambda ids: _word_sets(keyed, places.join(ids, "id", "left_semi")))
-        kept = places.join(materialize(matched), "id", "left_anti")
+        summaries = distill(docs.sparkSession, lambda: _summaries(keyed, join, rarity_bits))
+        places = summaries.selectExpr(*_PLACE, "id AS line_hash")
+        live = materialize(join.screen(summaries)).withColumnRenamed("id", "line_hash")
+        doubtful = number_rows(places.join(live, "line_hash", "left_semi"), _PLACE, "id")
+        live = materialize(live.join(doubtful.select("line_hash", "id"), "line_hash").drop("line_hash"))
+        matched = materialize(join.later_matches(live, materialize(_word_sets(keyed, doubtful))))
+        kept = places.join(doubtful.join(matched, "id", "left_semi"), list(_PLACE), "left_anti")
         return kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))
 
     return distill(docs.sparkSession, build)
@@ -77,30 +78,25 @@ def _normalised(text: str) -> Column:
     return F.regexp_replace(F.lower(F.expr(text)), r"[\x09\x0B-\x0D]", " ")
 
 
-def _first_occurrences(keyed: DataFrame, join: JaccardJoin, rarity_buckets: int) -> DataFrame:
-    """The place and the join's summary of each different line; exact repeats need no join."""
+def _first_occurrences(keyed: DataFrame) -> DataFrame:
+    """The place, the hash and the hashed ``words`` of each different line; exact repeats need no join."""
     lines = keyed.select(*DOCUMENT_KEY, F.posexplode(F.split(_normalised("text"), "\n")).alias("line_no", "line"))
-    lines = lines.where("ltrim(line) <> ''")
-    ranked = f"coalesce(get(rarities, int(pmod(word, {rarity_buckets}))), 0) | word >>> 32"
-    summaries = (
-        lines.withColumn("rarities", _rarities(lines, rarity_buckets).scalar())
-        .selectExpr(
-            *_PLACE,
-            "xxhash64(line) AS line_hash",
-            f"sort_array(transform({_WORD_HASHES}, word -> {ranked})) AS tokens",
-        )
-        .selectExpr(*_PLACE, "line_hash", *join.summary("tokens"))
-    )
-    return top_per_group(summaries, "line_hash, bits0, bits1", ", ".join(_PLACE), 1).drop("line_hash", "rank")
+    lines = lines.where("ltrim(line) <> ''").withColumn("line_hash", F.xxhash64("line"))
+    firsts = top_per_group(lines, "line_hash, line", ", ".join(_PLACE), 1)
+    return firsts.selectExpr(*_PLACE, "line_hash", f"transform({_WORDS}, word -> hash(word)) AS words")
 
 
-def _rarities(lines: DataFrame, buckets: int) -> DataFrame:
-    """One array with a grade for each bucket that rises with its count, shifted above 32 bits of hash."""
-    words = lines.selectExpr("explode(split(line, ' ')) AS word")
-    every_bucket = lines.sparkSession.range(buckets)
-    counts = words.selectExpr(f"pmod(xxhash64(word), {buckets}) AS id").union(every_bucket).groupBy("id").count()
-    graded = "sort_array(collect_list(id << 8 | int(4 * log2(count))))"
-    return materialize(counts.selectExpr(f"transform({graded}, entry -> (entry & 255) << 32) AS rarities"))
+def _summaries(keyed: DataFrame, join: JaccardJoin, bits: int) -> DataFrame:
+    """Each line's place and summary. A word ranks by how many lines have its bucket, then by its hash."""
+    firsts = materialize(_first_occurrences(keyed))
+    bucket = f"word >>> {32 - bits}"
+    buckets = firsts.selectExpr("explode_outer(words) AS word").selectExpr(f"coalesce({bucket}, 0) AS id")
+    counts = buckets.groupBy("id").count().union(firsts.sparkSession.range(1 << bits).selectExpr("id", "1"))
+    grades = counts.groupBy("id").agg(F.expr("id << 8 | int(4 * log2(sum(count))) AS entry"))
+    rarities = materialize(grades.selectExpr("transform(sort_array(collect_list(entry)), x -> (x & 255) << 32) AS all"))
+    ranked = f"transform(words, word -> coalesce(get(rarities, {bucket}) + word, 0))"
+    graded = firsts.withColumn("rarities", rarities.scalar())
+    return graded.selectExpr(*_PLACE, "line_hash AS id", *join.summary("words", ranked))
 
 
 def _word_sets(keyed: DataFrame, places: DataFrame) -> DataFrame:
@@ -108,9 +104,9 @@ def _word_sets(keyed: DataFrame, places: DataFrame) -> DataFrame:
     wanted = materialize(places.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(id, line_no)) AS wanted")))
     return (
         keyed.join(wanted, list(DOCUMENT_KEY))
+        .dropDuplicates(list(DOCUMENT_KEY))
         .select(F.split("text", "\n").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))
         .select("id", _normalised("lines[line_no]").alias("line"))
-        .dropDuplicates(["id"])
-        .selectExpr("id", f"{_WORD_HASHES} AS tokens")
+        .selectExpr("id", f"transform({_WORDS}, word -> xxhash64(word)) AS tokens")
     )

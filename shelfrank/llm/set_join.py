@@ -5,7 +5,6 @@ Sandes et al. (2020), then verifies on whole sets. One earlier match settles a s
 copies is compared with its first few members and never expanded into all its pairs.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -24,9 +23,14 @@ _EXTRA_PREFIX = 2
 _LEADERS = 4
 _FIRST_TRIES = 2
 
-_POSTING = ("id", "size", "rest", "bits0", "bits1")
-_DISTANCE = "bit_count(bits0 ^ other_bits0) + bit_count(bits1 ^ other_bits1)"
-_SLACK = f"if(least(size, other_size) > {_BITMAP_BITS}, {_EXTRA_PREFIX}, 0)"
+_POSTING = ("id", "size", "place", "bits", "upper_bits")
+
+# SQL over a posting ``own`` and a posting ``other``. The distance is a lower bound on the tokens that
+# their sets do not share, from 128 bits if both have them and else from 64.
+_UPPER = "coalesce(own.upper_bits ^ other.upper_bits, 0)"
+_DISTANCE = f"bit_count(own.bits ^ other.bits ^ {_UPPER}) + bit_count({_UPPER})"
+_SMALLER, _BOTH = "least(own.size, other.size)", "(own.size + other.size)"
+_SLACK = f"if({_SMALLER} > {_BITMAP_BITS}, {_EXTRA_PREFIX}, 0)"
 
 
 @dataclass(frozen=True)
@@ -39,60 +43,63 @@ class JaccardJoin:
         if not 0 < self.threshold <= 1:
             raise ValueError("the threshold must be above 0 and at most 1")
 
-    def summary(self, tokens: str) -> list[str]:
-        """SQL for ``size, prefix, bits0, bits1`` of an array of hashed tokens, sorted rarest first."""
+    def summary(self, hashes: str, ranked: str) -> list[str]:
+        """SQL for ``size, prefix, bits, upper_bits`` of a set.
+
+        ``hashes`` has a 32-bit hash of each token, and ``ranked`` a number for each that rises with its
+        frequency. Tokens that collide in either only add candidates.
+        """
         part, whole = self.threshold.as_integer_ratio()
-        size = f"bigint(size({tokens}))"
+        size = f"bigint(size({hashes}))"
         spare = f"{size} * {whole - part} div {whole} + if({size} > {_BITMAP_BITS}, {_EXTRA_PREFIX}, 0)"
-        flips = (f"shiftleft({half} >> 6 & 1, int(token & 63))" for half in ("token", "~token"))
+        flipped = "bits ^ shiftleft(1L, token)"
+        upper_bits = f"aggregate({hashes}, 0L, (bits, token) -> if(token < 0, {flipped}, bits))"
         return [
             f"{size} AS size",
-            f"slice({tokens}, 1, int({spare}) + 1) AS prefix",
-            *(f"aggregate({tokens}, 0L, (bits, token) -> bits ^ {flip}) AS bits{i}" for i, flip in enumerate(flips)),
+            f"slice(sort_array({ranked}), 1, int({spare}) + 1) AS prefix",
+            f"aggregate({hashes}, 0L, (bits, token) -> {flipped}) AS bits",
+            f"if({size} > {_BITMAP_BITS // 2}, {upper_bits}, NULL) AS upper_bits",
         ]
 
-    def later_matches(self, summaries: DataFrame, whole_sets: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The ``id`` of every set that matches one with a lower id.
+    def screen(self, summaries: DataFrame) -> DataFrame:
+        """The prefix postings that pass the filters with any other set; a semi-join lists no pairs.
 
-        ``summaries`` has a unique ``id`` and the columns of :meth:`summary`. ``whole_sets`` is called
-        once, with the ids that the filters leave in doubt, and returns ``id, tokens`` for them.
+        ``summaries`` has an ``id`` and the columns of :meth:`summary`. The postings of a hot token would
+        meet in one task, so they go on unscreened.
         """
-        live = materialize(self._screen(summaries))
-        sets = materialize(whole_sets(materialize(live.select("id").distinct())))
+        postings = summaries.selectExpr("id", "size", "bits", "upper_bits", "posexplode(prefix) AS (place, token)")
+        is_hot = SkewedRows(postings, "token").is_hot()
+        cold = postings.where(~is_hot)
+        # No column is renamed or moved, so both sides are one plan and share their shuffle.
+        partnered = F.expr(f"own.token = other.token AND {self._filters()} AND own.id <> other.id")
+        return cold.alias("own").join(cold.alias("other"), partnered, "left_semi").union(postings.where(is_hot))
+
+    def later_matches(self, live: DataFrame, sets: DataFrame) -> DataFrame:
+        """The ``id``, at least once, of every set that matches one with a lower id.
 
+        ``live`` are the screened postings and ``sets`` has ``id, tokens`` for each of their ids.
+        """
         leaders = top_per_group(live, "token", "id", _LEADERS)
-        closest = self._candidates(join_lookup(live, _as_other(leaders), "token"))
+        closest = self._candidates(join_lookup(_packed(live, "own"), _packed(leaders, "other"), "token"))
         settled = materialize(self._verified(top_per_group(closest, "id", "distance, other_id", _FIRST_TRIES), sets))
 
         unsettled = live.join(settled, "id", "left_anti")
-        remaining = self._candidates(join_lookup(_as_other(live), unsettled, "token"))
+        remaining = self._candidates(join_lookup(_packed(live, "other"), _packed(unsettled, "own"), "token"))
         return settled.union(self._verified(remaining, sets))
 
-    def _screen(self, summaries: DataFrame) -> DataFrame:
-        """The prefix postings that pass the filters with any other; a semi-join lists no pairs.
-
-        The postings of a hot token would meet in one task, so they go on unscreened.
-        """
-        postings = summaries.selectExpr("*", "posexplode(prefix) AS (place, token)")
-        postings = postings.withColumn("rest", F.expr("size - place")).select("token", *_POSTING)
-        is_hot = SkewedRows(postings, "token").is_hot()
-        cold = postings.where(~is_hot)
-        others = _as_other(cold).withColumnRenamed("token", "other_token")
-        partnered = F.expr(f"token = other_token AND {self._filters()} AND id <> other_id")
-        return cold.join(others, partnered, "left_semi").union(postings.where(is_hot))
-
     def _filters(self) -> str:
         """What two matching sets satisfy at the first tokens that they share."""
         part, whole = self.threshold.as_integer_ratio()
-        bitmap = f"{whole + part}L * ({_DISTANCE}) <= {whole - part} * (size + other_size)"
-        length = f"{whole} * least(size, other_size) >= {part} * greatest(size, other_size)"
-        positional = f"{whole + part} * (least(rest, other_rest) + {_SLACK}) >= {part} * (size + other_size)"
+        bitmap = f"{whole + part}L * ({_DISTANCE}) <= {whole - part} * {_BOTH}"
+        length = f"{whole + part} * {_SMALLER} >= {part} * {_BOTH}"
+        rest = "least(own.size - own.place, other.size - other.place)"
+        positional = f"{whole + part} * ({rest} + {_SLACK}) >= {part} * {_BOTH}"
         return f"{bitmap} AND {length} AND {positional}"
 
     def _candidates(self, meetings: DataFrame) -> DataFrame:
         return (
-            meetings.where(f"{self._filters()} AND other_id < id")
-            .groupBy("id", "other_id")
+            meetings.where(f"{self._filters()} AND other.id < own.id")
+            .groupBy(F.expr("own.id AS id"), F.expr("other.id AS other_id"))
             .agg(F.expr(f"count(*) > min({_SLACK}) AS shares_enough"), F.expr(f"min({_DISTANCE}) AS distance"))
             .where("shares_enough")
         )
@@ -103,8 +110,8 @@ class JaccardJoin:
         both = join_lookup(materialize(pairs.select("id", "other_id")), others, "other_id").join(sets, "id")
         shared = "size(array_intersect(tokens, other_tokens))"
         matches = f"{whole + part}L * {shared} >= {part}L * (size(tokens) + size(other_tokens))"
-        return both.where(matches).select("id").distinct()
+        return both.where(matches).select("id")
 
 
-def _as_other(postings: DataFrame) -> DataFrame:
-    return postings.selectExpr("token", *(f"{name} AS other_{name}" for name in _POSTING))
+def _packed(postings: DataFrame, name: str) -> DataFrame:
+    return postings.select("token", F.struct(*_POSTING).alias(name))

@@ -38,14 +38,14 @@ def tangled_corpus():
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_equals_comparing_all_pairs(spark, threshold):
     rows = tangled_corpus()
-    cleaned = dedup_lines(docs_of(spark, rows), threshold, rarity_buckets=4096)
+    cleaned = dedup_lines(docs_of(spark, rows), threshold, rarity_bits=12)
     assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), by_all_pairs(rows, threshold))
     assert_native(cleaned)
 
 
 def test_hot_tokens_and_a_useless_order_change_nothing(spark, as_if_large):
     rows = tangled_corpus()
-    cleaned = dedup_lines(docs_of(spark, rows), rarity_buckets=1)
+    cleaned = dedup_lines(docs_of(spark, rows), rarity_bits=1)
     assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), by_all_pairs(rows, 0.8))
 
 
@@ -55,7 +55,7 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(docs_of(spark, [*rows, rows[0]]), "finding", "kept", "text_hash", "removed_lines")
     first = (1, "a b c d\n\na b c f", [2], "mine")
     assert_same_rows(
-        dedup_lines(docs, rarity_buckets=64).select("doc_id", "text", "removed_lines", "finding"),
+        dedup_lines(docs, rarity_bits=6).select("doc_id", "text", "removed_lines", "finding"),
         [first, first, *((i, text, [], "mine") for i, text in rows[1:4]), (5, "", [0], "mine"), (None, "", [0], "mine")],
     )
     remaining = drop_repeated_lines(docs)
@@ -64,4 +64,4 @@ def test_odd_rows(spark):
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert dedup_lines(docs_of(spark, []), rarity_buckets=64).collect() == []
+    assert dedup_lines(docs_of(spark, []), rarity_bits=6).collect() == []
