@@ -36,7 +36,7 @@ _TELLING_FORMATS = {
     ),
     "ssn": ("###-##-####",),
     "iban": ("DE%% #### #### #### #### ##", "GB%%^^^^##############", "FR%% #### #### #### #### #### ###"),
-    "secret": ("sk-#*******************************", "ghp_****#*******************************", "AKIA^^^#^^^^#^^^^^^^"),
+    "secret": ("sk-#" + "*" * 31, "ghp_****#" + "*" * 31, "AKIA^^^#^^^^#^^^^^^^"),
 }
 
 # Formats that are personal data only after a word that announces their kind.

@@ -69,6 +69,33 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "text", "bigint(size(removed_lines)) AS n_removed", "removed_lines")
 
 
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, (generate_subscripts(parts, 1) - 1)::INTEGER AS line_no
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
+),
+tokens AS (
+    SELECT doc_id, line_no, place, len(words) AS size, unnest(words) AS word
+    FROM (
+        SELECT *, row_number() OVER (ORDER BY doc_id, line_no) AS place,
+               list_distinct(regexp_extract_all(lower(line), '[^\x20\x09-\x0D]+')) AS words
+        FROM lines
+    )
+),
+matched AS (
+    SELECT DISTINCT a.doc_id, a.line_no, true AS removed
+    FROM tokens a JOIN tokens b ON a.word = b.word AND b.place < a.place
+    WHERE 5 * least(a.size, b.size) >= 4 * greatest(a.size, b.size)
+    GROUP BY a.doc_id, a.line_no, a.size, b.place, b.size HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*))
+)
+SELECT doc_id,
+       if(text IS NULL, NULL,
+          coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (removed IS NULL), '')) AS text,
+       count(removed) AS n_removed, coalesce(list(line_no ORDER BY line_no) FILTER (removed), []) AS removed_lines
+FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN matched USING (doc_id, line_no) GROUP BY doc_id, documents.text
+"""
+
+
 def sharpening_schedule(docs: DataFrame) -> Schedule:
     """Give the sources, by code point and null last, the ``SHARPENING_WEIGHTS`` in turn."""
     sources = [row.source for row in docs.select("source").distinct().take(MAX_SOURCES + 1)]
@@ -137,6 +164,31 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
 
 
+NEAR_DUPLICATES_SQL = r"""
+WITH RECURSIVE sets AS (
+    SELECT doc_id, list_distinct(
+        [words[i:i + 2] FOR i IN generate_series(1, greatest(len(words) - 2, sign(len(words))))]) AS own
+    FROM (
+        SELECT doc_id, regexp_extract_all(
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+') AS words
+        FROM documents
+    )
+),
+shingles AS (SELECT doc_id, len(own) AS size, unnest(own) AS shingle FROM sets),
+links AS MATERIALIZED (
+    SELECT a.doc_id, b.doc_id AS other_id FROM shingles a JOIN shingles b USING (shingle)
+    GROUP BY a.doc_id, a.size, b.doc_id, b.size HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))
+),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT other_id, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, any_value(len(own)) AS n_shingles, min(origin) AS component_id, doc_id = min(origin) AS kept
+FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics and whether the quality rules keep it."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

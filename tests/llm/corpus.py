@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfrank.llm.tables import SCHEMAS
 from tests.helpers import plan_of, table
 
+SYLLABLES = ["ka", "lo", "mi", "ner", "su", "tal", "vé", "ron", "pi", "du"]
 ODD_TEXTS = [None, "", " \t\n\r\x0b\x0c", "one", "Two\twords", "é😀 ß x\x00y É", "a\n\na\n \na\r\n"]
 
 
@@ -27,7 +28,7 @@ def prose(rng: random.Random, words: int) -> str:
     def word() -> str:
         if rng.random() < 0.35:
             return rng.choice(["the", "of", "and", "to", "in", "is"])
-        return "".join(rng.choices(["ka", "lo", "mi", "ner", "su", "tal", "vé", "ron", "pi", "du"], k=rng.randint(2, 4)))
+        return "".join(rng.choices(SYLLABLES, k=rng.randint(2, 4)))
 
     return " ".join(word() for _ in range(words)) + "."
 

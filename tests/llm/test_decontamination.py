@@ -41,7 +41,9 @@ def test_equals_aligning_every_window_with_every_text(monkeypatch, rule, hits_at
 
     items = [*(letters(size) for size in (3, 9, 25, 64, 65, 150)), "ab" * 40]
     texts = [
-        letters(rng.choice([0, 90])) + misspelt(rng, item[rng.choice([0, 0, 30]) :], edits) + letters(rng.choice([0, 50]))
+        letters(rng.choice([0, 90]))
+        + misspelt(rng, item[rng.choice([0, 0, 30]) :], edits)
+        + letters(rng.choice([0, 50]))
         for item in items
         for edits in range(0, 24, 2)
     ]

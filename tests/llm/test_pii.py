@@ -79,7 +79,8 @@ def test_held_out_examples_are_found(spark, model):
 
 
 def test_odd_rows_in_one_native_projection(spark, model, tmp_path):
-    long = {"1" * 300_000: 0, "a" * 300_000 + " @": 0, "x@y" + ".z" * 100_000: 1, "mail a@b.cd or 10.0.0.1 " * 10_000: 20_000}
+    long = {"1" * 300_000: 0, "a" * 300_000 + " @": 0, "x@y" + ".z" * 100_000: 1}
+    long["mail a@b.cd or 10.0.0.1 " * 10_000] = 20_000
     rows = [*enumerate([*ODD_TEXTS, *long]), (None, None), (0, None)]
     with_clashing_columns(docs_of(spark, rows), "spans", "base", "span", "pii").write.parquet(f"{tmp_path}/docs")
     found = find_pii(spark.read.parquet(f"{tmp_path}/docs"), model)
