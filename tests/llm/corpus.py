@@ -57,3 +57,9 @@ def with_clashing_columns(docs: DataFrame, *names: str) -> DataFrame:
 
 def assert_native(rows: DataFrame) -> None:
     assert not re.search("Python|Pandas|Arrow|ExistingRDD", plan_of(rows))
+
+
+def write_corpus(spark: SparkSession, folder, **rows: list[tuple]) -> str:
+    for name, content in rows.items():
+        table(spark, SCHEMAS[name], content).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)

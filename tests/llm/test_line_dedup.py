@@ -56,7 +56,7 @@ def test_odd_rows(spark):
     first = (1, "a b c d\n\na b c f", [2], "mine")
     assert_same_rows(
         dedup_lines(docs, rarity_bits=6).select("doc_id", "text", "removed_lines", "finding"),
-        [first, first, *((i, text, [], "mine") for i, text in rows[1:4]), (5, "", [0], "mine"), (None, "", [0], "mine")],
+        [first, first, *((i, text, [], "mine") for i, text in rows[1:4]), *((i, "", [0], "mine") for i in (5, None))],
     )
     remaining = drop_repeated_lines(docs)
     assert remaining.columns == docs.columns
