@@ -17,24 +17,32 @@ from pyspark.sql import functions as F
 from shelfrank.model.arrays import to_lists, to_matrix
 from shelfrank.model.least_squares import (
     Progress,
-    added_moments,
+    added_equations,
     minimize,
     minimize_non_negative,
     solve_side,
     unpack_moments,
 )
 from shelfrank.model.params import AlsParams
-from shelfrank.sizing import parallelism
+from shelfrank.sizing import ROWS_PER_TASK, parallelism, task_count
 from shelfrank.workspace import materialize_with
 
+# A task sends on its sums once it has them for this many products.
+_PENDING_PRODUCTS = 100_000
+
+# Fewer ratings than this are not worth starting a task for in every iteration.
+_LEAST_TASK_RATINGS = 25_000
+
 
 class BasketAlternation:
     """An iteration is one query: it takes the broadcast catalogue and returns the next one."""
 
     def __init__(self, ratings: DataFrame, products: DataFrame, params: AlsParams):
-        self._baskets, totals = materialize_with(_to_baskets(ratings), ratings="coalesce(sum(ratings), 0)")
+        baskets, totals = materialize_with(_to_baskets(ratings), ratings="coalesce(sum(ratings), 0)")
         self.size = totals["ratings"]
         self._spark, self._params, self._key_type = ratings.sparkSession, params, dict(products.dtypes)["product"]
+        tasks = task_count(self._spark, self.size, _LEAST_TASK_RATINGS, ROWS_PER_TASK.get(self._spark))
+        self._baskets = baskets.coalesce(tasks)
         self._catalogue = self._spark.sparkContext.broadcast(products.toArrow().combine_chunks())
 
     def products(self) -> DataFrame:
@@ -56,15 +64,13 @@ class BasketAlternation:
         def product_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 entries = _Entries.of(batch, catalogue.value)
-                yield entries.product_moments(entries.fit_users(params).astype(np.float64))
+                yield entries.product_moments(entries.fit_users(params).astype(np.float64), params.solvable_reg_param)
 
-        equations = (
-            self._baskets.select("entries")
-            .mapInArrow(product_moments, f"product {self._key_type}, ratings bigint, moments array<double>")
-            .groupBy("product")
-            .agg(F.expr(f"sum(ratings) * {params.solvable_reg_param}D AS ridge"), added_moments(params.rank))
+        parts = self._baskets.select("entries").mapInArrow(
+            lambda batches: added_equations(product_moments(batches), _PENDING_PRODUCTS),
+            f"product {self._key_type}, ridge double, moments array<double>",
         )
-        solved = solve_side(equations, self.users(), params).toArrow()
+        solved = solve_side(parts.repartition("product"), self.users(), params, in_parts=True).toArrow()
         self._catalogue = self._spark.sparkContext.broadcast(solved.select(["product", "features"]).combine_chunks())
         catalogue.unpersist()
         return Progress.of({name: pc.sum(solved[name]).as_py() for name in Progress.SUMS}, self.size, params)
@@ -110,12 +116,12 @@ class _Entries:
             return minimize(systems + products.T @ products / params.alpha, pull).astype(np.float32)
         return minimize_non_negative(systems, pull).astype(np.float32)
 
-    def product_moments(self, users: np.ndarray) -> pa.RecordBatch:
+    def product_moments(self, users: np.ndarray, reg_param: float) -> pa.RecordBatch:
         rated, group = np.unique(self.place, return_inverse=True)
         return pa.record_batch(
             {
                 "product": self.catalogue["product"].take(rated).combine_chunks(),
-                "ratings": np.bincount(group, self.n).astype(np.int64),
+                "ridge": reg_param * np.bincount(group, self.n),
                 "moments": to_lists(self._moments(group, users.T.take(self.owner, axis=1))),
             }
         )

@@ -47,10 +47,21 @@ def moments(rank: int, vector: str = "features", target: str = "score") -> Colum
     return F.expr(f"array({', '.join(sums)}) AS moments")
 
 
-def added_moments(rank: int) -> Column:
-    """Aggregate: the sum of partial ``moments``."""
-    sums = (f"sum(get(moments, {i}))" for i in range((rank + 1) * (rank + 2) // 2))
-    return F.expr(f"array({', '.join(sums)}) AS moments")
+def added_equations(batches: Iterator[pa.RecordBatch], most_rows: float = math.inf) -> Iterator[pa.RecordBatch]:
+    """Add up batches of a key, ``ridge`` and ``moments`` by key, handing in sums that pass ``most_rows``."""
+    total = None
+    for batch in filter(len, batches):
+        rows = batch if total is None else pa.concat_batches([total, batch])
+        keys = rows.column(0).dictionary_encode()
+        order, starts = np.argsort(keys.indices, kind="stable"), np.append(0, np.bincount(keys.indices).cumsum()[:-1])
+        parts = rows["ridge"].to_numpy(), to_matrix(rows["moments"])
+        ridge, sums = (np.add.reduceat(part[order], starts) for part in parts)
+        total = pa.record_batch([keys.dictionary, ridge, to_lists(sums)], schema=batch.schema)
+        if len(total) > most_rows:
+            yield total
+            total = None
+    if total is not None:
+        yield total
 
 
 def unpack_moments(packed: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -72,7 +83,11 @@ def rating_equations(observed: DataFrame, key: str, rank: int, reg_param: float,
 
 
 def solve_vectors(
-    equations: DataFrame, rank: int, shared_gram: np.ndarray | float = 0.0, non_negative: bool = True
+    equations: DataFrame,
+    rank: int,
+    shared_gram: np.ndarray | float = 0.0,
+    non_negative: bool = True,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Give each row the non-negative vector of least ``squared_error`` plus penalty.
 
@@ -80,13 +95,14 @@ def solve_vectors(
     ``prior``, or from zero if there is none. ``shared_gram`` is added to every row's system.
     Those columns and ``moments`` are replaced by ``features``, ``squared_error``, ``loss`` (error
     plus penalty) and ``partner_length`` (the summed squared lengths of the partners' vectors).
+    With ``in_parts``, the rows of a key lie in one partition and are added up first.
     """
     carried = [field for field in equations.schema if field.name not in _INPUTS]
     names = [field.name for field in carried]
     schema = ", ".join([*(f"{f.name} {f.dataType.simpleString()}" for f in carried), _OUTPUTS])
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in added_equations(batches) if in_parts else filter(len, batches):
             gram, pull, target_squares = unpack_moments(to_matrix(batch["moments"]), rank)
             ridge = batch["ridge"].to_numpy()
             prior = to_matrix(batch["prior"]) if "prior" in batch.column_names else 0.0
@@ -108,12 +124,12 @@ def solve_vectors(
     return equations.mapInArrow(solve, schema)
 
 
-def solve_side(equations: DataFrame, partners: DataFrame, params: AlsParams) -> DataFrame:
+def solve_side(equations: DataFrame, partners: DataFrame, params: AlsParams, in_parts: bool = False) -> DataFrame:
     """:func:`solve_vectors` for one side of a fit. An implicit fit also counts all ``partners`` as disinterest."""
     if not params.implicit:
-        return solve_vectors(equations, params.rank)
+        return solve_vectors(equations, params.rank, in_parts=in_parts)
     packed = np.array(partners.agg(moments(params.rank, target="0")).first(), float)
-    return solve_vectors(equations, params.rank, unpack_moments(packed, params.rank)[0] / params.alpha, False)
+    return solve_vectors(equations, params.rank, unpack_moments(packed, params.rank)[0] / params.alpha, False, in_parts)
 
 
 def minimize(systems: np.ndarray, pulls: np.ndarray) -> np.ndarray:
