@@ -18,6 +18,7 @@ from shelfrank.sources import files
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_PLAIN_PARQUET = {"parquet.enable.dictionary": "false", "compression": "none"}
 
 _run_folders: dict[tuple[str, str], str] = {}
 _lock = threading.RLock()
@@ -61,13 +62,13 @@ def _run_folder(spark: SparkSession) -> str:
     return _run_folders[key]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, plain: bool = False) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a scan of it.
 
     This cuts the lineage like a checkpoint, and also gives later joins a measured size and later
-    scans column pruning.
+    scans column pruning. ``plain`` skips dictionaries and compression, which gain nothing on hashes.
     """
-    return _written(rows, work_folder(rows.sparkSession, "table"))
+    return _written(rows, work_folder(rows.sparkSession, "table"), plain)
 
 
 def materialize_with(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -77,7 +78,7 @@ def materialize_with(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict
     return materialize(rows.observe(observation, *measures)), observation.get
 
 
-def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+def distill(spark: SparkSession, build: Callable[[], DataFrame], plain: bool = False) -> DataFrame:
     """Like :func:`materialize` for a job of many steps: only its result stays on disk.
 
     The tables that ``build`` writes go when it is done. Its shuffle files go after each step, where
@@ -85,11 +86,12 @@ def distill(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """
     path = work_folder(spark, "table")
     with short_lived_work(spark), session_settings(spark, {_SHUFFLE_CLEANUP_KEY: "true"}):
-        return _written(build(), path)
+        return _written(build(), path, plain)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+def _written(rows: DataFrame, path: str, plain: bool) -> DataFrame:
+    writer = rows.write.options(**_PLAIN_PARQUET) if plain else rows.write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
