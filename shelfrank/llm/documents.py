@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfrank.llm.expressions import or_empty
+from shelfrank.workspace import materialize
 
 # What tells documents apart and orders them: the id, null last, and then a hash of the text.
 DOCUMENT_KEY = ("doc_order", "text_hash")
 
 _AFTER_ALL_IDS = (1 << 63) - 1
 
+# The 64-bit slots of the bitmap of wanted ids that tasks receive: 2 MiB at every size.
+_BITMAP_SLOTS = 1 << 18
+
 
 def document_key() -> list[Column]:
     """The ``DOCUMENT_KEY`` columns of a row that has ``doc_id`` and ``text``."""
@@ -53,6 +57,20 @@ def with_findings(
     return with_fields(joined, fields(finding)).drop(name)
 
 
+def likely_among(keyed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose ``doc_order`` is in ``wanted``, and some others, without a shuffle.
+
+    Before a join, this keeps unwanted texts out of its shuffle. The bitmap fills up as tens of millions
+    of ids are wanted; more rows pass then, and the join still sorts them out.
+    """
+    slot = F.pmod(F.xxhash64("doc_order"), F.lit(_BITMAP_SLOTS)).cast("int")
+    mark = F.expr("shiftleft(1L, hash(doc_order))")
+    unmarked = keyed.sparkSession.range(_BITMAP_SLOTS).selectExpr("int(id) AS slot", "0L AS marks")
+    slots = unmarked.union(wanted.select(slot, mark)).groupBy("slot").agg(F.expr("bit_or(marks) AS marks"))
+    bitmap = materialize(slots.selectExpr("sort_array(collect_list(struct(slot, marks))).marks AS bitmap"))
+    return keyed.where(F.get(bitmap.scalar(), slot).bitwiseAND(mark) != 0)
+
+
 def one_row_per_document(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``DOCUMENT_KEY`` in ``wanted``; the join and the choice share a shuffle.
 

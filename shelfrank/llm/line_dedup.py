@@ -5,11 +5,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.documents import DOCUMENT_KEY, document_key, with_findings
+from shelfrank.llm.documents import DOCUMENT_KEY, document_key, likely_among, with_findings
 from shelfrank.llm.expressions import WORD, let
 from shelfrank.llm.set_join import JaccardJoin
 from shelfrank.operators.ordering import number_rows, top_per_group
-from shelfrank.workspace import distill, materialize
+from shelfrank.workspace import distill, materialize, session_settings
 
 THRESHOLD = 0.8
 
@@ -17,8 +17,12 @@ THRESHOLD = 0.8
 # The order of tokens decides how fast the join is, never what it finds.
 RARITY_BITS = 20
 
+# Spark counts this many bits' worth of keys in a compiled hash map, and any further ones in a slower map.
+_FAST_MAP_BITS = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
+
 _PLACE = (*DOCUMENT_KEY, "line_no")
-_WORDS = "array_except(split(line, ' '), array(''))"
+_OTHER_BLANKS = "\t\v\f\r"
+_TOKENS = "array_remove(array_distinct(transform(split(line, ' '), word -> xxhash64(word))), xxhash64(''))"
 
 
 def dedup_lines(docs: DataFrame, threshold: float = THRESHOLD, rarity_bits: int = RARITY_BITS) -> DataFrame:
@@ -48,7 +52,8 @@ def _cleaned(finding: Column) -> Column:
 
         def without(removed: Column) -> Column:
             staying = F.transform(F.array_except(numbers, removed), lambda i: F.get(lines, i))
-            return F.struct(F.array_join(staying, "\n").alias("text"), removed.alias("removed_lines"))
+            text = F.when(F.array_size(removed) > 0, F.array_join(staying, "\n")).otherwise(F.col("text"))
+            return F.struct(text.alias("text"), removed.alias("removed_lines"))
 
         return let(F.coalesce(F.filter(unlisted, lambda i: F.get(lines, i).rlike(WORD)), no_lines), without)
 
@@ -61,52 +66,75 @@ def _kept_lines(docs: DataFrame, threshold: float, rarity_bits: int) -> DataFram
     keyed = docs.select(*document_key(), "text")
 
     def build() -> DataFrame:
-        summaries = distill(docs.sparkSession, lambda: _summaries(keyed, join, rarity_bits))
+        summaries = distill(docs.sparkSession, lambda: _summaries(keyed, join, rarity_bits), plain=True)
         places = summaries.selectExpr(*_PLACE, "id AS line_hash")
         live = materialize(join.screen(summaries)).withColumnRenamed("id", "line_hash")
         doubtful = number_rows(places.join(live, "line_hash", "left_semi"), _PLACE, "id")
         live = materialize(live.join(doubtful.select("line_hash", "id"), "line_hash").drop("line_hash"))
-        matched = materialize(join.later_matches(live, materialize(_word_sets(keyed, doubtful))))
-        kept = places.join(doubtful.join(matched, "id", "left_semi"), list(_PLACE), "left_anti")
-        return kept.groupBy(*DOCUMENT_KEY).agg(F.collect_list("line_no").alias("kept"))
+        matched = materialize(join.later_matches(live, materialize(_word_sets(keyed, doubtful), plain=True)))
+        gone = doubtful.join(matched, "id", "left_semi").selectExpr(*DOCUMENT_KEY, "line_no AS gone")
+        verdicts = places.select(*_PLACE).unionByName(gone, allowMissingColumns=True).repartition(*DOCUMENT_KEY)
+        kept = F.array_except(F.collect_list("line_no"), F.collect_list("gone"))
+        return verdicts.groupBy(*DOCUMENT_KEY).agg(kept.alias("kept")).where("size(kept) > 0")
 
     return distill(docs.sparkSession, build)
 
 
 def _normalised(text: str) -> Column:
     """Lower case, with spaces for all white space but line breaks; splitting at one character is fast."""
-    return F.regexp_replace(F.lower(F.expr(text)), r"[\x09\x0B-\x0D]", " ")
+    raw = F.expr(text)
+    has_any = F.greatest(*(raw.contains(blank) for blank in _OTHER_BLANKS))
+    return F.lower(F.when(has_any, F.regexp_replace(raw, f"[{_OTHER_BLANKS}]", " ")).otherwise(raw))
 
 
-def _first_occurrences(keyed: DataFrame) -> DataFrame:
-    """The place, the hash and the hashed ``words`` of each different line; exact repeats need no join."""
+def _hashed_lines(keyed: DataFrame) -> DataFrame:
+    """The place, the hash and the different ``words``, as 32-bit hashes, of each line that has any."""
     lines = keyed.select(*DOCUMENT_KEY, F.posexplode(F.split(_normalised("text"), "\n")).alias("line_no", "line"))
-    lines = lines.where("ltrim(line) <> ''").withColumn("line_hash", F.xxhash64("line"))
-    firsts = top_per_group(lines, "line_hash, line", ", ".join(_PLACE), 1)
-    return firsts.selectExpr(*_PLACE, "line_hash", f"transform({_WORDS}, word -> hash(word)) AS words")
+    # As a generator's output the set is built by compiled code; under a lambda it would be interpreted.
+    sets = lines.selectExpr(*_PLACE, "xxhash64(line) AS line_hash", f"explode_outer(array({_TOKENS})) AS tokens")
+    narrowed = "transform(tokens, token -> int(shiftright(token, 32))) AS words"
+    return sets.where("size(tokens) > 0").selectExpr(*_PLACE, "line_hash", narrowed)
 
 
 def _summaries(keyed: DataFrame, join: JaccardJoin, bits: int) -> DataFrame:
-    """Each line's place and summary. A word ranks by how many lines have its bucket, then by its hash."""
-    firsts = materialize(_first_occurrences(keyed))
-    bucket = f"word >>> {32 - bits}"
-    buckets = firsts.selectExpr("explode_outer(words) AS word").selectExpr(f"coalesce({bucket}, 0) AS id")
-    counts = buckets.groupBy("id").count().union(firsts.sparkSession.range(1 << bits).selectExpr("id", "1"))
-    grades = counts.groupBy("id").agg(F.expr("id << 8 | int(4 * log2(sum(count))) AS entry"))
-    rarities = materialize(grades.selectExpr("transform(sort_array(collect_list(entry)), x -> (x & 255) << 32) AS all"))
-    ranked = f"transform(words, word -> coalesce(get(rarities, {bucket}) + word, 0))"
-    graded = firsts.withColumn("rarities", rarities.scalar())
-    return graded.selectExpr(*_PLACE, "line_hash AS id", *join.summary("words", ranked))
+    """The first place and the summary of each different line; exact repeats need no join.
+
+    A word ranks by how many lines have its bucket, then by its hash. Lines are told apart by their hash
+    and the bitmap of their words, so no text is shuffled.
+    """
+    lines = materialize(_hashed_lines(keyed), plain=True)
+    ranked = f"transform(words, word -> coalesce(get(masks, {_bucket(bits)}) ^ word, 0))"
+    graded = lines.withColumn("masks", _rank_masks(lines, bits).scalar())
+    summaries = graded.selectExpr(*_PLACE, "line_hash AS id", *join.summary("words", ranked))
+    return top_per_group(summaries, "id, size, bits", ", ".join(_PLACE), 1).drop("rank")
+
+
+def _bucket(bits: int) -> str:
+    return f"shiftrightunsigned(word, {32 - bits})"
+
+
+def _rank_masks(lines: DataFrame, bits: int) -> DataFrame:
+    """One array with a mask for each bucket, which turns a word's leading bits into the bucket's rank."""
+    spark, buckets = lines.sparkSession, 1 << bits
+    used = lines.selectExpr("explode_outer(words) AS word").selectExpr(f"coalesce({_bucket(bits)}, 0) AS bucket")
+    counts = used.union(spark.range(buckets).selectExpr("int(id)")).groupBy("bucket").count()
+    ordered = counts.selectExpr(f"sort_array(collect_list(count * {buckets} + bucket)) AS by_count")
+    by_bucket = f"sort_array(transform(by_count, (entry, rank) -> coalesce(entry % {buckets} * {buckets} + rank, 0)))"
+    signed_rank = f"int(entry % {buckets}) - {buckets // 2}"
+    masks = f"transform({by_bucket}, (entry, bucket) -> shiftleft(({signed_rank}) ^ bucket, {32 - bits})) AS masks"
+    with session_settings(spark, {_FAST_MAP_BITS: str(max(bits, int(spark.conf.get(_FAST_MAP_BITS))))}):
+        return materialize(ordered.selectExpr(masks), plain=True)
 
 
 def _word_sets(keyed: DataFrame, places: DataFrame) -> DataFrame:
     """``id, tokens`` of the lines at these places."""
     wanted = materialize(places.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(id, line_no)) AS wanted")))
     return (
-        keyed.join(wanted, list(DOCUMENT_KEY))
+        likely_among(keyed, wanted)
+        .join(wanted, list(DOCUMENT_KEY))
         .dropDuplicates(list(DOCUMENT_KEY))
         .select(F.split("text", "\n").alias("lines"), "wanted")
         .select("lines", F.inline("wanted"))
         .select("id", _normalised("lines[line_no]").alias("line"))
-        .selectExpr("id", f"transform({_WORDS}, word -> xxhash64(word)) AS tokens")
+        .selectExpr("id", f"{_TOKENS} AS tokens")
     )

@@ -27,9 +27,9 @@ _POSTING = ("id", "size", "place", "bits", "upper_bits")
 
 # SQL over a posting ``own`` and a posting ``other``. The distance is a lower bound on the tokens that
 # their sets do not share, from 128 bits if both have them and else from 64.
-_UPPER = "coalesce(own.upper_bits ^ other.upper_bits, 0)"
-_DISTANCE = f"bit_count(own.bits ^ other.bits ^ {_UPPER}) + bit_count({_UPPER})"
 _SMALLER, _BOTH = "least(own.size, other.size)", "(own.size + other.size)"
+_UPPER = f"if({_SMALLER} > {_BITMAP_BITS // 2}, own.upper_bits ^ other.upper_bits, 0)"
+_DISTANCE = f"bit_count(own.bits ^ other.bits ^ {_UPPER}) + bit_count({_UPPER})"
 _SLACK = f"if({_SMALLER} > {_BITMAP_BITS}, {_EXTRA_PREFIX}, 0)"
 
 
@@ -58,7 +58,7 @@ class JaccardJoin:
             f"{size} AS size",
             f"slice(sort_array({ranked}), 1, int({spare}) + 1) AS prefix",
             f"aggregate({hashes}, 0L, (bits, token) -> {flipped}) AS bits",
-            f"if({size} > {_BITMAP_BITS // 2}, {upper_bits}, NULL) AS upper_bits",
+            f"if({size} > {_BITMAP_BITS // 2}, {upper_bits}, 0) AS upper_bits",
         ]
 
     def screen(self, summaries: DataFrame) -> DataFrame:
@@ -67,7 +67,9 @@ class JaccardJoin:
         ``summaries`` has an ``id`` and the columns of :meth:`summary`. The postings of a hot token would
         meet in one task, so they go on unscreened.
         """
-        postings = summaries.selectExpr("id", "size", "bits", "upper_bits", "posexplode(prefix) AS (place, token)")
+        # Declared as never null, the columns need no check in the join's innermost loop.
+        present = (f"coalesce({name}, 0) AS {name}" for name in _POSTING if name != "place")
+        postings = summaries.selectExpr(*present, "posexplode(prefix) AS (place, token)")
         is_hot = SkewedRows(postings, "token").is_hot()
         cold = postings.where(~is_hot)
         # No column is renamed or moved, so both sides are one plan and share their shuffle.
@@ -90,11 +92,13 @@ class JaccardJoin:
     def _filters(self) -> str:
         """What two matching sets satisfy at the first tokens that they share."""
         part, whole = self.threshold.as_integer_ratio()
+        # Nearly every pair fails this first test, which has no branch for the processor to guess.
+        glance = f"{whole + part}L * bit_count(own.bits ^ other.bits) <= {whole - part} * {_BOTH}"
         bitmap = f"{whole + part}L * ({_DISTANCE}) <= {whole - part} * {_BOTH}"
         length = f"{whole + part} * {_SMALLER} >= {part} * {_BOTH}"
         rest = "least(own.size - own.place, other.size - other.place)"
         positional = f"{whole + part} * ({rest} + {_SLACK}) >= {part} * {_BOTH}"
-        return f"{bitmap} AND {length} AND {positional}"
+        return f"{glance} AND {bitmap} AND {length} AND {positional}"
 
     def _candidates(self, meetings: DataFrame) -> DataFrame:
         return (

@@ -3,6 +3,7 @@ from fractions import Fraction
 
 import pytest
 
+from shelfrank.llm.documents import likely_among
 from shelfrank.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import assert_native, docs_of, prose, with_changes, with_clashing_columns, words_of
@@ -63,5 +64,20 @@ def test_odd_rows(spark):
     assert sorted(row.doc_id for row in remaining.collect()) == [1, 1, 4]
 
 
+def test_all_ascii_white_space_parts_words_and_no_other_does(spark):
+    blanks = [" ", "\t", "\v", "\f", "\r", "  ", "\N{NO-BREAK SPACE}"]
+    rows = [(i, blank.join(["Één", "two", "THREE"]) + f"\n{blank}") for i, blank in enumerate(blanks)]
+    cleaned = dedup_lines(docs_of(spark, rows), rarity_bits=6)
+    assert_same_rows(cleaned.select("doc_id", "removed_lines"), [(i, [0] if 0 < i < 6 else []) for i in range(7)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(docs_of(spark, []), rarity_bits=6).collect() == []
+
+
+def test_the_id_bitmap_passes_every_wanted_row_and_few_others(spark):
+    keyed = spark.range(-10_000, 10_000).selectExpr("id * 1000000007 AS doc_order")
+    wanted = keyed.where("doc_order % 10 = 0")
+    passed = likely_among(keyed, wanted)
+    assert wanted.subtract(passed).isEmpty()
+    assert passed.count() < 1.01 * wanted.count()
