@@ -2,6 +2,7 @@
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from shelfrank.llm.documents import DOCUMENT_KEY, document_key, likely_among, wi
 from shelfrank.llm.expressions import WORD, let
 from shelfrank.llm.set_join import JaccardJoin
 from shelfrank.operators.ordering import number_rows, top_per_group
-from shelfrank.workspace import distill, materialize, session_settings
+from shelfrank.workspace import cached, distill, materialize, session_settings
 
 THRESHOLD = 0.8
 
@@ -66,7 +67,7 @@ def _kept_lines(docs: DataFrame, threshold: float, rarity_bits: int) -> DataFram
     keyed = docs.select(*document_key(), "text")
 
     def build() -> DataFrame:
-        summaries = distill(docs.sparkSession, lambda: _summaries(keyed, join, rarity_bits), plain=True)
+        summaries = _summaries(keyed, join, rarity_bits)
         places = summaries.selectExpr(*_PLACE, "id AS line_hash")
         live = materialize(join.screen(summaries)).withColumnRenamed("id", "line_hash")
         doubtful = number_rows(places.join(live, "line_hash", "left_semi"), _PLACE, "id")
@@ -102,11 +103,13 @@ def _summaries(keyed: DataFrame, join: JaccardJoin, bits: int) -> DataFrame:
     A word ranks by how many lines have its bucket, then by its hash. Lines are told apart by their hash
     and the bitmap of their words, so no text is shuffled.
     """
-    lines = materialize(_hashed_lines(keyed), plain=True)
     ranked = f"transform(words, word -> coalesce(get(masks, {_bucket(bits)}) ^ word, 0))"
-    graded = lines.withColumn("masks", _rank_masks(lines, bits).scalar())
-    summaries = graded.selectExpr(*_PLACE, "line_hash AS id", *join.summary("words", ranked))
-    return top_per_group(summaries, "id, size, bits", ", ".join(_PLACE), 1).drop("rank")
+    # A cache copies arrays whole, where Parquet would encode and decode every word. It is as large as
+    # the corpus, so it stays off the heap.
+    with cached(_hashed_lines(keyed), StorageLevel.DISK_ONLY) as lines:
+        graded = lines.withColumn("masks", _rank_masks(lines, bits).scalar())
+        summaries = graded.selectExpr(*_PLACE, "line_hash AS id", *join.summary("words", ranked))
+        return materialize(top_per_group(summaries, "id, size, bits", ", ".join(_PLACE), 1).drop("rank"), plain=True)
 
 
 def _bucket(bits: int) -> str:
