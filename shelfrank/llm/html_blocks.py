@@ -39,6 +39,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# Python refuses to convert thousands of digits. Eight that follow the zeros are past the last code point already.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 
 class Region(Enum):
     PAGE = auto()
@@ -113,7 +116,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if self._stack[-1].region in (Region.PAGE, Region.MAIN, Region.ARTICLE):
-            self._pieces.append(unescape(text))
+            self._pieces.append(_decoded(text))
             if self._open["a"]:
                 self._link_chars += len(" ".join(self._pieces[-1].split()))
 
@@ -152,6 +155,11 @@ class _Page:
         return innermost if innermost.tag in _BLOCK_TAGS else innermost.box
 
 
+def _decoded(text: str) -> str:
+    """Decode character references; a number that is no code point gives the replacement character."""
+    return unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _region_within(outer: Region, tag: str, attributes: str) -> Region:
     if tag in ("html", "body") or (outer is Region.BOILERPLATE and tag != "main"):
         return outer

@@ -34,6 +34,14 @@ def test_markup(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "digit, end, character",
+    [("9", ";", "\N{REPLACEMENT CHARACTER}"), ("0", ";", "\N{REPLACEMENT CHARACTER}"), ("0", "65;", "A")],
+)
+def test_a_character_reference_may_have_any_number_of_digits(digit, end, character):
+    assert main_text(f"<article>a&#{digit * 10_000}{end}b") == f"a{character}b"
+
+
 @pytest.mark.parametrize(
     "boilerplate",
     [
