@@ -84,17 +84,18 @@ def _kept_lines(docs: DataFrame, threshold: float, rarity_bits: int) -> DataFram
 def _normalised(text: str) -> Column:
     """Lower case, with spaces for all white space but line breaks; splitting at one character is fast."""
     raw = F.expr(text)
-    has_any = F.greatest(*(raw.contains(blank) for blank in _OTHER_BLANKS))
+    # Spark searches bytes faster than it searches a string.
+    has_any = F.greatest(*(F.contains(raw.cast("binary"), F.lit(blank.encode())) for blank in _OTHER_BLANKS))
     return F.lower(F.when(has_any, F.regexp_replace(raw, f"[{_OTHER_BLANKS}]", " ")).otherwise(raw))
 
 
 def _hashed_lines(keyed: DataFrame) -> DataFrame:
-    """The place, the hash and the different ``words``, as 32-bit hashes, of each line that has any."""
+    """Each line's place and hash, its different ``words`` as 32-bit hashes, and their number ``n_words``."""
     lines = keyed.select(*DOCUMENT_KEY, F.posexplode(F.split(_normalised("text"), "\n")).alias("line_no", "line"))
-    # As a generator's output the set is built by compiled code; under a lambda it would be interpreted.
-    sets = lines.selectExpr(*_PLACE, "xxhash64(line) AS line_hash", f"explode_outer(array({_TOKENS})) AS tokens")
+    sets = lines.selectExpr(*_PLACE, "xxhash64(line) AS line_hash", f"{_TOKENS} AS tokens")
     narrowed = "transform(tokens, token -> int(shiftright(token, 32))) AS words"
-    return sets.where("size(tokens) > 0").selectExpr(*_PLACE, "line_hash", narrowed)
+    # Used twice, the set keeps a compiled projection of its own; inside ``transform`` it would be interpreted.
+    return sets.selectExpr(*_PLACE, "line_hash", narrowed, "size(tokens) AS n_words")
 
 
 def _summaries(keyed: DataFrame, join: JaccardJoin, bits: int) -> DataFrame:
@@ -106,7 +107,8 @@ def _summaries(keyed: DataFrame, join: JaccardJoin, bits: int) -> DataFrame:
     ranked = f"transform(words, word -> coalesce(get(masks, {_bucket(bits)}) ^ word, 0))"
     # A cache copies arrays whole, where Parquet would encode and decode every word. It is as large as
     # the corpus, so it stays off the heap.
-    with cached(_hashed_lines(keyed), StorageLevel.DISK_ONLY) as lines:
+    with cached(_hashed_lines(keyed), StorageLevel.DISK_ONLY) as all_lines:
+        lines = all_lines.where("n_words > 0")
         graded = lines.withColumn("masks", _rank_masks(lines, bits).scalar())
         summaries = graded.selectExpr(*_PLACE, "line_hash AS id", *join.summary("words", ranked))
         return materialize(top_per_group(summaries, "id, size, bits", ", ".join(_PLACE), 1).drop("rank"), plain=True)
@@ -132,12 +134,16 @@ def _rank_masks(lines: DataFrame, bits: int) -> DataFrame:
 def _word_sets(keyed: DataFrame, places: DataFrame) -> DataFrame:
     """``id, tokens`` of the lines at these places."""
     wanted = materialize(places.groupBy(*DOCUMENT_KEY).agg(F.expr("collect_list(struct(id, line_no)) AS wanted")))
+
+    def picked(lines: Column) -> Column:
+        # Picking comes before exploding, or each wanted line's row would hold a copy of the whole text.
+        return F.transform("wanted", lambda place: place.withField("line", F.get(lines, place["line_no"])))
+
     return (
         likely_among(keyed, wanted)
         .join(wanted, list(DOCUMENT_KEY))
         .dropDuplicates(list(DOCUMENT_KEY))
-        .select(F.split("text", "\n").alias("lines"), "wanted")
-        .select("lines", F.inline("wanted"))
-        .select("id", _normalised("lines[line_no]").alias("line"))
+        .select(F.inline(let(F.split("text", "\n"), picked)))
+        .select("id", _normalised("line").alias("line"))
         .selectExpr("id", f"{_TOKENS} AS tokens")
     )

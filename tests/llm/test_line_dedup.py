@@ -71,6 +71,14 @@ def test_all_ascii_white_space_parts_words_and_no_other_does(spark):
     assert_same_rows(cleaned.select("doc_id", "removed_lines"), [(i, [0] if 0 < i < 6 else []) for i in range(7)])
 
 
+def test_one_text_may_hold_thousands_of_near_copies(spark):
+    lines = [" ".join(f"w{line}x{i}" for i in range(10)) for line in range(5_000)]
+    text = "\n".join([*lines, *(f"{line} more" for line in lines)])
+    (cleaned,) = dedup_lines(docs_of(spark, [(1, text)]), rarity_bits=6).collect()
+    assert cleaned.text.split("\n") == lines
+    assert cleaned.removed_lines == list(range(5_000, 10_000))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(docs_of(spark, []), rarity_bits=6).collect() == []
 
