@@ -1,6 +1,8 @@
 """Labelled samples, logistic regression and calibration, for the classifiers of this package."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -72,6 +74,92 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1.0) -
     return Linear(weights[:-1], float(weights[-1]))
 
 
+def fit_sparse_logistic(
+    numbers: np.ndarray, ones: tuple[np.ndarray, np.ndarray], width: int, labels: np.ndarray, ridge: float = 1.0
+) -> Linear:
+    """Like :func:`fit_logistic` on ``numbers`` and ``width`` more columns, 1 at the ``rows, columns`` of ``ones``.
+
+    The penalty applies to standardised columns, and the result to the columns as given. Neither the design
+    nor the curvature is built as a matrix, so time and memory follow the number of ones.
+    """
+    (rows, columns), (count, dense) = ones, numbers.shape
+    row_sums, column_sums = _summing(rows, columns, count), _summing(columns, rows, width)
+    shares = column_sums(np.ones(count)) / count
+    centre = np.append(numbers.mean(axis=0), shares)
+    spread = np.append(numbers.std(axis=0), np.sqrt(shares * (1 - shares))) + 0.05
+    penalty = np.append(np.full(len(centre), ridge), 1e-2)
+
+    def unscaled(weights: np.ndarray) -> Linear:
+        return Linear(weights[:-1] / spread, float(weights[-1] - weights[:-1] @ (centre / spread)))
+
+    def by_row(weights: np.ndarray) -> np.ndarray:
+        raw = unscaled(weights)
+        return numbers @ raw.weights[:dense] + row_sums(raw.weights[dense:]) + raw.bias
+
+    def by_column(values: np.ndarray) -> np.ndarray:
+        sums = np.append(values @ numbers, column_sums(values))
+        return np.append((sums - centre * values.sum()) / spread, values.sum())
+
+    def curvature(variances: np.ndarray, direction: np.ndarray) -> np.ndarray:
+        return by_column(variances * by_row(direction)) + penalty * direction
+
+    def diagonal(variances: np.ndarray) -> np.ndarray:
+        of_ones = column_sums(variances) * (1 - 2 * shares) + shares**2 * variances.sum()
+        squares = np.append(variances @ (numbers - centre[:dense]) ** 2, of_ones)
+        return np.append(squares / spread**2, variances.sum()) + penalty
+
+    def loss(weights: np.ndarray) -> float:
+        logits = by_row(weights)
+        return np.logaddexp(0, logits).sum() - labels @ logits + penalty @ weights**2 / 2
+
+    weights = np.zeros(len(penalty))
+    for _ in range(50):
+        p, before = sigmoid(by_row(weights)), loss(weights)
+        gradient, variances = by_column(p - labels) + penalty * weights, p * (1 - p)
+        step = _conjugate_gradients(partial(curvature, variances), diagonal(variances), gradient)
+        while loss(weights - step) > before and np.abs(step).max() > 1e-9:
+            step /= 2
+        weights -= step
+        if np.abs(step).max() < 1e-4:
+            break
+    return unscaled(weights)
+
+
+def _summing(groups: np.ndarray, members: np.ndarray, count: int) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that adds up, for each of ``count`` groups, the values of the members paired with it."""
+    members = members[np.argsort(groups.astype(np.min_scalar_type(count)), kind="stable")]
+    sizes = np.bincount(groups, minlength=count)
+    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        totals = np.zeros(count)
+        totals[sizes > 0] = np.add.reduceat(values.take(members), starts)
+        return totals
+
+    return sums
+
+
+def _conjugate_gradients(
+    times: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, wanted: np.ndarray
+) -> np.ndarray:
+    """Solve ``times(x) = wanted``, where ``times`` multiplies by a positive definite matrix with that ``diagonal``.
+
+    The smaller ``wanted``, the more precisely: a Newton step needs precision only near the optimum.
+    """
+    solution, rest, direction = np.zeros(len(wanted)), wanted, wanted / diagonal
+    error = rest @ direction
+    tolerated = min(1e-2, np.sqrt(error)) * error
+    for _ in range(10 * len(wanted)):
+        if error <= tolerated:
+            break
+        image = times(direction)
+        length = error / (direction @ image)
+        solution, rest = solution + length * direction, rest - length * image
+        error, before = rest @ (rest / diagonal), error
+        direction = rest / diagonal + error / before * direction
+    return solution
+
+
 def calibrate(scores: np.ndarray, labels: np.ndarray) -> Linear:
     """Platt scaling: turn columns of scores into log odds that held-out ``labels`` bear out."""
     positives, negatives = labels.sum(), len(labels) - labels.sum()

@@ -1,7 +1,7 @@
 """The two views of a document that co-training uses, and the classifier that reads one of them."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfrank.llm.learning import Linear, calibrate, fit_logistic
+from shelfrank.llm.learning import Linear, calibrate, fit_sparse_logistic
 from shelfrank.llm.text_statistics import text_counts
 from shelfrank.llm.texts import Texts, Units, as_matrix, offsets_of, run_bounds
 from shelfrank.workspace import materialize
@@ -38,7 +38,6 @@ _RATIOS = {
 }
 
 _BUCKETS = 1 << 16
-_MOST_TOKENS = 64
 # Chance alone takes hardly one of the buckets past this value of the G statistic.
 _LEAST_EVIDENCE = 20.0
 _FOLDS = 4
@@ -97,22 +96,22 @@ class View:
         matrix = np.frombuffer(b"".join(numbers), "<f4").reshape(-1, len(_RATIOS[name]))
         return cls(Units(np.frombuffer(b"".join(tokens), "<u2"), counts), matrix.astype(float))
 
-    def features(self, buckets: np.ndarray) -> np.ndarray:
-        """The numbers, then a 0/1 column for each of the sorted ``buckets``."""
-        present = np.zeros((len(self.numbers), len(buckets)))
-        hits = np.flatnonzero(np.isin(np.arange(_BUCKETS), buckets).take(self.tokens.keys))
-        rows = np.searchsorted(np.cumsum(self.tokens.counts), hits, side="right")
-        present[rows, np.searchsorted(buckets, self.tokens.keys[hits])] = 1
-        return np.column_stack((self.numbers, present))
+    def occurrences(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The row and the bucket of each token whose bucket is marked in ``wanted``."""
+        hits = np.flatnonzero(wanted.take(self.tokens.keys))
+        return np.searchsorted(np.cumsum(self.tokens.counts), hits, side="right"), self.tokens.keys[hits]
 
 
 @dataclass(frozen=True)
 class ViewClassifier:
-    buckets: np.ndarray
+    """``linear`` reads a document's numbers, and each of its buckets adds its entry of ``bucket_weights``."""
+
+    bucket_weights: np.ndarray
     linear: Linear
 
     def logits(self, view: View) -> np.ndarray:
-        return self.linear.logits(view.features(self.buckets))
+        rows, buckets = view.occurrences(self.bucket_weights != 0)
+        return self.linear.logits(view.numbers) + np.bincount(rows, self.bucket_weights[buckets], len(view.numbers))
 
 
 def fit_view(view: View, labels: np.ndarray, trusted: int) -> tuple[ViewClassifier, np.ndarray]:
@@ -127,26 +126,28 @@ def fit_view(view: View, labels: np.ndarray, trusted: int) -> tuple[ViewClassifi
     scaling = calibrate(held_out[:trusted], labels[:trusted])
     raw = _fit(view, labels, np.ones(len(labels), bool))
     linear = Linear(raw.linear.weights * scaling.weights[0], raw.linear.bias * scaling.weights[0] + scaling.bias)
-    return replace(raw, linear=linear), scaling.logits(held_out[:trusted])
+    return ViewClassifier(raw.bucket_weights * scaling.weights[0], linear), scaling.logits(held_out[:trusted])
 
 
 def _fit(view: View, labels: np.ndarray, rows: np.ndarray) -> ViewClassifier:
-    """Logistic regression on the standardised numbers and the most telling tokens of the marked rows."""
+    """Logistic regression on the numbers and all telling tokens of the marked rows."""
+    bucket_weights, dense = np.zeros(_BUCKETS), view.numbers.shape[1]
     if not rows.any():
-        return ViewClassifier(np.empty(0, int), Linear(np.zeros(view.numbers.shape[1]), 0.0))
-    buckets = _telling_buckets(view.tokens, labels, rows)
-    features = view.features(buckets)[rows]
-    centre, spread = features.mean(axis=0), features.std(axis=0) + 0.05
-    fitted = fit_logistic((features - centre) / spread, labels[rows])
-    return ViewClassifier(buckets, Linear(fitted.weights / spread, fitted.bias - fitted.weights @ (centre / spread)))
+        return ViewClassifier(bucket_weights, Linear(np.zeros(dense), 0.0))
+    telling = _telling_buckets(view.tokens, labels, rows)
+    owners, buckets = view.occurrences(telling)
+    marked = rows[owners]
+    ones = (np.cumsum(rows) - 1)[owners[marked]], (np.cumsum(telling) - 1)[buckets[marked]]
+    fitted = fit_sparse_logistic(view.numbers[rows], ones, telling.sum(), labels[rows])
+    bucket_weights[telling] = fitted.weights[dense:]
+    return ViewClassifier(bucket_weights, Linear(fitted.weights[:dense], fitted.bias))
 
 
 def _telling_buckets(tokens: Units, labels: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The buckets whose share of a class's tokens departs most from their share of all tokens."""
+    """Mark each bucket whose share of a class's tokens departs beyond chance from its share of all tokens."""
     classes = (np.repeat(rows & (labels == label), tokens.counts) for label in (0, 1))
     observed = np.stack([np.bincount(tokens.keys[members], minlength=_BUCKETS) for members in classes])
     expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / max(observed.sum(), 1)
     ratios = np.divide(observed, expected, out=np.ones_like(expected), where=observed > 0)
     evidence = 2 * (observed * np.log(ratios)).sum(axis=0)
-    telling = np.flatnonzero(evidence >= _LEAST_EVIDENCE)
-    return np.sort(telling[np.argsort(-evidence[telling], kind="stable")[:_MOST_TOKENS]])
+    return evidence >= _LEAST_EVIDENCE
