@@ -24,7 +24,7 @@ def find_contamination(
 ) -> DataFrame:
     """Add ``contaminated`` and ``matches``, an array of ``item_id, start, end, edits, coverage``.
 
-    A document matches an item if it holds one of the item's windows within the edit budget: by default
+    A document matches an item if it holds one of the item's windows within the edit budget: by default any
     64 characters with up to 6 edits, once case, punctuation and spacing are set aside. Texts are searched
     whole and never shuffled. A benchmark of over ``shard_chars`` is searched for in several passes.
 

@@ -22,13 +22,19 @@ _SLOT_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _HITS_AT_ONCE = 1 << 19
 _ALIGNMENTS_AT_ONCE = 1 << 14
 
+_NO_ALIGNMENTS = np.empty((3, 0), np.int64)
+_MERGED = {"start": "min", "end": "max", "edits": "min"}
+
 
 @dataclass(frozen=True)
 class MatchRule:
-    """Items are cut into windows that start every ``stride`` characters; a shorter item is one window."""
+    """A window slides over each item; a shorter item is one window.
+
+    With a ``stride`` above 1, a partial quote can be missed because of where in the item it begins.
+    """
 
     window: int = 64
-    stride: int = 16
+    stride: int = 1
     error_rate: float = 0.1
     q: int = 8
 
@@ -103,24 +109,32 @@ class PassageIndex:
         within their edits. ``edits`` is the best window's, and ``coverage`` the share of windows found.
         """
         chars, origins, offsets = fold(texts, self._max_edits + 1)
-        found = [np.empty((3, 0), np.int64)]
-        for windows, diagonals in self._candidates(chars):
-            for first in range(0, len(windows), _ALIGNMENTS_AT_ONCE):
-                some = slice(first, first + _ALIGNMENTS_AT_ONCE)
-                found.append(self._align(chars, windows[some], diagonals[some]))
-        windows, ends, edits = np.concatenate(found, axis=1)
+        found = [self._locate(self._verify(chars, *some), origins, offsets) for some in self._candidates(chars)]
+        matches = (
+            pd.concat(found or [self._locate(_NO_ALIGNMENTS, origins, offsets)])
+            .groupby(["text", "item"], as_index=False)
+            .agg(_MERGED | {"window": "nunique"})
+        )
+        return matches.assign(coverage=matches["window"] / self._windows[matches["item"]]).drop(columns="window")
+
+    def _verify(self, chars: np.ndarray, windows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        found = [_NO_ALIGNMENTS]
+        for first in range(0, len(windows), _ALIGNMENTS_AT_ONCE):
+            some = slice(first, first + _ALIGNMENTS_AT_ONCE)
+            found.append(self._align(chars, windows[some], diagonals[some]))
+        return np.concatenate(found, axis=1)
+
+    def _locate(self, alignments: np.ndarray, origins: np.ndarray, offsets: np.ndarray) -> pd.DataFrame:
+        """``text, item, window, start, end, edits``, once for a window however often a text repeats it."""
+        windows, ends, edits = alignments
         items = self._window_items[windows]
         widths = self._widths[items]
         start, middle, last = (origins.take(ends - back, mode="clip") for back in (widths, (widths + 1) // 2, 1))
         text = np.searchsorted(offsets, middle, side="right") - 1
         text_end = offsets[text + 1] - self._max_edits - 1
         spans = {"start": np.maximum(start - offsets[text], 0), "end": np.minimum(last + 1, text_end) - offsets[text]}
-        matches = (
-            pd.DataFrame({"text": text, "item": items, "window": windows, "edits": edits, **spans})
-            .groupby(["text", "item"], as_index=False)
-            .agg({"start": "min", "end": "max", "edits": "min", "window": "nunique"})
-        )
-        return matches.assign(coverage=matches["window"] / self._windows[matches["item"]]).drop(columns="window")
+        located = pd.DataFrame({"text": text, "item": items, "window": windows, "edits": edits, **spans})
+        return located.groupby(["text", "item", "window"], as_index=False).agg(_MERGED)
 
     def _slots(self, chars: np.ndarray) -> np.ndarray:
         """A hash slot for the q-gram at each position. Collisions only add to the counts."""
@@ -153,25 +167,44 @@ class PassageIndex:
         hits = np.flatnonzero(pd.Series(bins, copy=False).isin(np.concatenate((bands, bands + 1))))
         band_of = pd.Index(bands).get_indexer(np.concatenate((bins[hits], bins[hits] - 1)))
         places, band_of = np.tile(places[hits], 2)[band_of >= 0], band_of[band_of >= 0]
-        lowest = np.searchsorted(self._window_ends, places + self._rule.q)
-        holding = np.searchsorted(self._window_starts, places, side="right") - lowest
-        total = len(self._window_items)
-        cells, shared = np.unique(ranges(band_of * total + lowest, np.maximum(holding, 0)), return_counts=True)
-        band_of, windows = np.divmod(cells[shared >= self._needed[self._window_items[cells % total]]], total)
+        band_of, windows = self._windows_with_enough(band_of, places, bands >> item_bit)
         return windows, ((bands[band_of] & ((1 << item_bit) - 1)) << self._bin_bits) - shift
 
+    def _windows_with_enough(
+        self, band_of: np.ndarray, places: np.ndarray, band_items: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each band and window that share the needed number of q-grams, once.
+
+        In a band's order, a window holds n q-grams if it holds one and also the (n - 1)th after it. Such
+        windows are consecutive, so no q-gram has to be counted for each of the windows around it.
+        """
+        band_of, places = np.divmod(np.sort(band_of * len(self._chars) + places), len(self._chars))
+        total = len(self._window_items)
+        lowest = band_of * total + np.searchsorted(self._window_ends, places + self._rule.q)
+        beyond = band_of * total + np.searchsorted(self._window_starts, places, side="right")
+        reach = np.arange(len(places)) + self._needed[band_items[band_of]] - 1
+        firsts = np.maximum(lowest.take(reach, mode="clip"), np.append(0, beyond)[:-1])
+        return np.divmod(ranges(firsts, np.maximum(beyond - firsts, 0) * (reach < len(places))), total)
+
     def _align(self, chars: np.ndarray, windows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Rows ``window, end, edits`` of the windows that occur within their budget near their band."""
         items, starts = self._window_items[windows], self._window_starts[windows]
         widths = self._widths[items]
-        lanes = np.arange((2 << self._bin_bits) + 2 * self._max_edits, dtype=np.int32)[:, None]
+        lanes = (2 << self._bin_bits) + 2 * self._max_edits
         origins = starts + diagonals - self._max_edits
-        places = origins + np.arange(len(lanes) + widths.max())[:, None]
+        places = origins + np.arange(lanes + widths.max())[:, None]
         text = np.where(places >= 0, chars.take(places, mode="clip"), _BARRIER)
-        costs = np.zeros((len(lanes), len(windows)), np.int32)
+        costs = np.zeros((lanes, len(windows)), np.min_scalar_type(self._rule.window + self._max_edits + 1))
+        # These gaps add up to every run of insertions that the budget allows.
+        gaps, narrowest = [1 << bit for bit in range(self._bin_bits)], widths.min()
         for row in range(widths.max()):
-            step = costs + (text[row : row + len(lanes)] != self._chars.take(starts + row, mode="clip"))
+            step = costs + (text[row : row + lanes] != self._chars.take(starts + row, mode="clip")).view(np.uint8)
             np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-            costs = np.where(row < widths, np.minimum.accumulate(step - lanes) + lanes, costs)
+            for gap in gaps:
+                np.minimum(step[gap:], step[:-gap] + gap, out=step[gap:])
+            if row >= narrowest:
+                finished = np.flatnonzero(row >= widths)
+                step[:, finished] = costs[:, finished]
+            costs = step
         edits = costs.min(axis=0)
         return np.stack((windows, origins + widths + costs.argmin(axis=0), edits))[:, edits <= self._budgets[items]]

@@ -60,6 +60,16 @@ def test_equals_aligning_every_window_with_every_text(monkeypatch, rule, hits_at
     assert_same_rows(matches.itertuples(index=False), expected)
 
 
+@pytest.mark.parametrize("edits", [0, 6])
+def test_a_quote_is_found_wherever_in_the_item_it_begins(edits):
+    rng = random.Random(3)
+    item = "".join(rng.choices("bcdefghijklmnopqrstuvw", k=200))
+    quotes = [f"xyz {misspelt(rng, item[start : start + 64], edits)} zyx" for start in range(len(item) - 63)]
+    matches = PassageIndex([item], MatchRule()).search(quotes)
+    assert matches["text"].tolist() == list(range(len(quotes)))
+    assert matches["edits"].max() <= edits
+
+
 def test_a_match_does_not_run_from_one_text_into_the_next():
     item = prose(random.Random(1), 30)[:64]
     assert PassageIndex([item], MatchRule()).search([item[:32], item[32:]]).empty
