@@ -29,13 +29,15 @@ def iban_remainder_sql(value: str) -> str:
 
 
 class Generator(NamedTuple):
-    """``pattern`` is searched only in texts that show the cheaper ``hint``."""
+    """``pattern`` is searched only in texts that show the cheaper ``hint``, as every text with a match must."""
 
     kind: str
     hint: str
     pattern: str
 
 
+_SPELLED_DOMAIN = r"[\w-]{1,63}+(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]{1,63}+){1,4}"
+
 # Quantifiers are possessive or bounded and matches start at the edge of a run, so time stays linear.
 STRICT_GENERATORS = (
     Generator(
@@ -46,12 +48,7 @@ STRICT_GENERATORS = (
     Generator("phone", "digit", r"\+[0-9][ ().0-9-]+[0-9]"),
 )
 LOOSE_GENERATORS = (
-    Generator(
-        "email",
-        "spelled_out",
-        r"(?<![\w.])[\w.]{1,64}+(?: ?[\[(]at[\])] ?| at )[\w-]{1,63}+"
-        r"(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]{1,63}+){1,4}",
-    ),
+    Generator("email", "spelled_out", r"(?<![\w.])[\w.]{1,64}+(?: ?[\[(]at[\])] ?| at )" + _SPELLED_DOMAIN),
     Generator("ip", "digit", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}+(?![\w:])"),
     Generator("card", "digit", r"(?<!\w)\d{4}(?:(?:[ .-]?\d{4}){3}|[ -]?\d{6}[ -]?\d{5}|\d{9})(?!\w)"),
     Generator(
@@ -124,7 +121,7 @@ def propose(text: Column, generators: tuple[Generator, ...]) -> Column:
     hints = {
         "digit": text.rlike("[0-9]"),
         "at_sign": text.contains("@"),
-        "spelled_out": text.contains("[at]") | text.contains("(at)") | text.contains(" dot "),
+        "spelled_out": text.rlike(r"at(?:[\])] ?| )" + _SPELLED_DOMAIN),
     }
     needed = F.struct(*(hint.alias(name) for name, hint in hints.items() if name in {g.hint for g in generators}))
 

@@ -4,8 +4,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfrank.llm.pii import find_pii, fit_pii_model
+from shelfrank.llm.pii_candidates import LOOSE_GENERATORS, propose
 from shelfrank.llm.pii_examples import annotated_examples
 from tests.helpers import assert_same_rows, plan_of, table
 from tests.llm.corpus import ODD_TEXTS, assert_native, docs_of, prose, with_clashing_columns
@@ -72,6 +74,25 @@ def test_format_and_context_decide_what_is_added(spark, model):
     assert dict(found.select("text", "redacted").collect()) == redactions
 
 
+def test_every_spelling_of_an_address_is_proposed(spark):
+    ats = [" at ", "[at]", " [at] ", "(at)", " (at) ", "[at)"]
+    dots = [".", " dot ", "[dot]", " [dot] ", "(dot)", " (dot) ", "(dot]"]
+    texts = [f"jo{at}example{dot}org" for at in ats for dot in dots]
+    rows = table(spark, "text string", [(text,) for text in texts])
+    proposed = rows.select("text", propose(F.col("text"), LOOSE_GENERATORS)["value"])
+    assert dict(proposed.collect()) == {text: [text] for text in texts}
+
+
+def test_a_bracketed_dot_marks_an_address_and_a_site_name_stays(spark, model):
+    redactions = {
+        "jo at example [dot] org": "[EMAIL]",
+        "jo at example(dot)org": "[EMAIL]",
+        "have a look at example.org": "have a look at example.org",
+    }
+    found = find_pii(table(spark, "text string", [(text,) for text in redactions]), model)
+    assert dict(found.select("text", "redacted").collect()) == redactions
+
+
 def test_held_out_examples_are_found(spark, model):
     rows = find_pii(annotated_examples(spark, 10_000), model).collect()[8000:]
     found, wanted = ({(i, *span[:3]) for i, row in enumerate(rows) for span in row[name]} for name in ("pii", "spans"))
