@@ -70,17 +70,43 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The good blocks of one page. If it marks an article that has any, the rest of the page is left out."""
+    """The good blocks of the region that holds a page's story: its articles, its main part or the rest.
+
+    All three are judged, and the one with the most prose is taken, the more closely marked among equals.
+    Comments can outgrow a story, so a more closely marked region goes first if it alone has a title over
+    its prose, and stays beside the longer one if it has a title or half as much prose.
+    """
     blocks = split_blocks(html)
-    for region in (Region.ARTICLE, Region.MAIN, Region.PAGE):
-        candidates = [block for block in blocks if block.region is region]
-        labels = [rules.label(block, inside=region is not Region.PAGE) for block in candidates]
-        if region is not Region.ARTICLE:
-            labels = _around_story(candidates, labels, rules)
-        kept = _inherit(candidates, labels, beyond=Label.BAD if region is Region.PAGE else Label.GOOD)
-        if text := " ".join(block.text for block in kept):
-            return text
-    return ""
+    readings = [_read(blocks, region, rules) for region in (Region.ARTICLE, Region.MAIN, Region.PAGE)]
+    longest = max(readings, key=lambda reading: (reading.prose, bool(reading.blocks)))
+    closer = readings[: readings.index(longest)]
+    taken = [reading for reading in closer if reading.has_title or 2 * reading.prose >= longest.prose]
+    if longest.has_title or not any(reading.has_title and reading.prose for reading in taken):
+        taken.append(longest)
+    kept = {id(block) for reading in taken for block in reading.blocks}
+    return " ".join(block.text for block in blocks if id(block) in kept)
+
+
+@dataclass(frozen=True, eq=False)
+class _Reading:
+    """The good blocks of one region, and the characters of those that read like prose by themselves."""
+
+    blocks: list[Block]
+    prose: int
+
+    @property
+    def has_title(self) -> bool:
+        return any(block.element.tag == "h1" for block in self.blocks)
+
+
+def _read(blocks: list[Block], region: Region, rules: BlockRules) -> _Reading:
+    candidates = [block for block in blocks if block.region is region]
+    labels = [rules.label(block, inside=region is not Region.PAGE) for block in candidates]
+    prose = {id(block) for block, label in zip(candidates, labels) if label in (Label.GOOD, Label.NEARLY_GOOD)}
+    if region is not Region.ARTICLE:
+        labels = _around_story(candidates, labels, rules)
+    kept = list(_inherit(candidates, labels, beyond=Label.BAD if region is Region.PAGE else Label.GOOD))
+    return _Reading(kept, sum(len(block.text) for block in kept if id(block) in prose))
 
 
 def _around_story(blocks: list[Block], labels: list[Label], rules: BlockRules) -> list[Label]:

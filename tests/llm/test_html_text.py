@@ -72,6 +72,20 @@ def test_unmarked_notices_and_comments_go_and_a_story_in_several_sections_stays(
     assert main_text(page) == f"Title {FIRST} {KEYWORDS} {FIRST} {SECOND}"
 
 
+@pytest.mark.parametrize("teaser", ["<p>Next week: boots.", f"<h2>New</h2><p>{OTHER[:250]}"], ids=["line", "prose"])
+@pytest.mark.parametrize("layout", ["{0}<{2}>{1}</{2}>", "<{2}>{1}</{2}>{0}", "<{2}>{1}{0}</{2}>"])
+@pytest.mark.parametrize("wrapper", ["div", "main"])
+def test_a_teaser_marked_as_an_article_does_not_replace_the_story(wrapper, layout, teaser):
+    page = layout.format(f"<article>{teaser}</article>", f"<h1>Title</h1><p>{FIRST}</p><p>{SECOND}</p>", wrapper)
+    assert main_text(MENU + page) == f"Title {FIRST} {SECOND}"
+
+
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_an_article_stays_when_unmarked_comments_outgrow_it(heading):
+    page = f"<article><{heading}>Title</{heading}><p>{FIRST}</article><div><p>{OTHER}<p>{SECOND[:200]}</div>"
+    assert main_text(page).startswith(f"Title {FIRST}")
+
+
 @given(st.lists(st.sampled_from([*"<>/\"'=& x", "<p>", "</p>", "<a", "</html>", "<li>", "<!--", "<article>", "<svg"])))
 def test_any_soup_gives_trimmed_text(pieces):
     text = main_text("".join(pieces))
