@@ -29,6 +29,8 @@ TRAINING_ORDER = ("position", "source", "epoch", "queue_offset")
 
 _LEAST_BUCKET_BITS = 10
 _DEMAND_SCHEMA = "source string, source_size long, target double, rates array<double>, demand array<double>"
+_CURVES = ("rates", "demand")
+_BAD_WEIGHTS = "weights must not be negative, and each source needs one or as many as the others"
 
 
 def share_out(budget: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarray:
@@ -45,13 +47,18 @@ def share_out(budget: float, weights: np.ndarray, caps: np.ndarray) -> np.ndarra
 
 
 def plan_mix(
-    docs: DataFrame, schedule: Schedule, budget: float | None = None, max_epochs: int = MAX_EPOCHS, seed: int = 0
+    docs: DataFrame,
+    schedule: Schedule | DataFrame,
+    budget: float | None = None,
+    max_epochs: int = MAX_EPOCHS,
+    seed: int = 0,
 ) -> DataFrame:
     """One row per row of ``docs``, without its text: how often and where the mix takes it.
 
     The columns are ``doc_id, source, size, source_size, target, queue_offset, positions`` and the
     document key. Sizes, the ``budget`` (all words, by default) and positions count words. Sources
-    share the budget by their mean weight, up to ``max_epochs`` times their size.
+    share the budget by their mean weight, up to ``max_epochs`` times their size. A ``schedule`` given as
+    a table of ``source, weights``, one row per source, is never collected and may have any size.
 
     Documents are taken whole, so a source misses its target by half a document at most. Null is a
     source like any other. A source that is not in ``schedule`` and a text without words are never
@@ -66,18 +73,16 @@ def plan_mix(
     drawn = drawn.withColumn("bucket", F.shiftright("draw", 64 - bits))
     buckets = _bucket_offsets(materialize(drawn.groupBy("source", "bucket").agg(F.sum("size").alias("words"))), bits)
 
-    named = F.broadcast(small_table(spark, [{"source": source} for source in schedule], "source string"))
-    sizes = dict(_join_on_source(sized, named, "left_semi").groupBy("source").sum("size").collect())
-    demands = _demands(schedule, sizes, totals["words"] if budget is None else budget, max_epochs)
-    whole = {
-        curve: F.lit(np.sum([each[curve] for each in demands] or [[0.0, 0.0]], axis=0).tolist())
-        for curve in ("rates", "demand")
-    }
+    demands_of = _demands_of_table if isinstance(schedule, DataFrame) else _demands_of_mapping
+    demands, curves = demands_of(schedule, sized, totals["words"] if budget is None else budget, max_epochs)
+    whole = {curve: F.lit(values) for curve, values in curves.items()}
 
     queue = Window.partitionBy("source", "bucket").orderBy("draw", "doc_order", "text_hash")
     ahead = F.sum("size").over(queue.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    queued = _join_on_source(drawn.withColumn("ahead", ahead), buckets, "inner", "bucket")
-    planned = _join_on_source(queued, F.broadcast(small_table(spark, demands, _DEMAND_SCHEMA)), "left")
+    # Demands reach the documents through their buckets, so no task joins a whole source either.
+    planned = _join_on_source(
+        drawn.withColumn("ahead", ahead), _join_on_source(buckets, demands, "left"), "inner", "bucket"
+    )
     middles = F.expr(
         f"""filter(
             transform(sequence(0, {max_epochs - 1}), epoch -> epoch * source_size + before + ahead + size / 2D),
@@ -132,11 +137,85 @@ def _bucket_offsets(buckets: DataFrame, bits: int) -> DataFrame:
     )
 
 
+def _demands_of_table(
+    schedule: DataFrame, sized: DataFrame, budget: float, max_epochs: int
+) -> tuple[DataFrame, dict[str, list[float]]]:
+    """Each source's target and curves, and the curves of all together. Only totals are collected."""
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("words"))
+    sources, shape = materialize_with(
+        _join_on_source(schedule.select("source", "weights"), sizes, "left").selectExpr(
+            "source", "coalesce(words, 0) AS source_size", "CAST(weights AS array<double>) AS weights"
+        ),
+        knots="greatest(max(size(weights)), 2)",
+        fewest="min(nullif(size(weights), 1))",
+        unusable="count_if(weights IS NULL OR array_min(weights) < 0 OR array_contains(weights, -1D) IS NULL)",
+    )
+    knots = shape["knots"]
+    if shape["unusable"] or shape["fewest"] not in (None, knots):
+        raise ValueError(_BAD_WEIGHTS)
+    integrals = """transform(weights, (_, knot) -> aggregate(
+        transform(slice(weights, 1, knot), (weight, i) -> (weight + weights[i + 1]) / 2), 0D, (sum, x) -> sum + x))"""
+    sources = (
+        sources.withColumn("weights", F.expr(f"if(size(weights) = 1, array_repeat(weights[0], {knots}), weights)"))
+        .withColumn("integrals", F.expr(integrals))
+        .withColumns({"weight": F.element_at("integrals", -1), "cap": max_epochs * F.col("source_size")})
+    )
+    scale = "target / if(target > 0, weight, 1)"
+    demands, sums = materialize_with(
+        sources.withColumn("target", _share_out_table(budget, sources)).selectExpr(
+            "source",
+            "source_size",
+            "target",
+            f"transform(weights, x -> {scale} * x) AS rates",
+            f"transform(integrals, x -> {scale} * x) AS demand",
+        ),
+        **{f"{curve}{knot}": _stable_sum(f"{curve}[{knot}]") for curve in _CURVES for knot in range(knots)},
+    )
+    return demands, {curve: [sums[f"{curve}{knot}"] for knot in range(knots)] for curve in _CURVES}
+
+
+def _share_out_table(budget: float, sources: DataFrame) -> Column:
+    """:func:`share_out` as a column over ``weight, cap``, by one aggregate for each resharing."""
+    weight, cap = F.col("weight"), F.col("cap")
+    is_full, share, full = F.lit(False), F.lit(0.0), -1
+    while True:
+        totals = (
+            sources.withColumn("is_full", is_full)
+            .selectExpr(
+                "count_if(is_full) AS n_full",
+                "coalesce(sum(if(is_full, cap, 0)), 0) AS spent",
+                f"{_stable_sum('if(is_full, 0, weight)')} AS open_weight",
+            )
+            .first()
+        )
+        if totals.n_full <= full or not totals.open_weight:
+            return F.when(is_full, cap).otherwise(share)
+        share = float(budget - totals.spent) * weight / totals.open_weight
+        is_full, full = is_full | (share > cap), totals.n_full
+
+
+def _stable_sum(value: str) -> str:
+    """SQL for a sum to 18 decimals, which unlike one of doubles does not depend on the order of the rows."""
+    return f"coalesce(double(sum(CAST({value} AS decimal(38, 18)))), 0D)"
+
+
+def _demands_of_mapping(
+    schedule: Schedule, sized: DataFrame, budget: float, max_epochs: int
+) -> tuple[DataFrame, dict[str, list[float]]]:
+    """Like :func:`_demands_of_table` for a schedule that the caller holds in memory."""
+    spark = sized.sparkSession
+    named = F.broadcast(small_table(spark, [{"source": source} for source in schedule], "source string"))
+    sizes = dict(_join_on_source(sized, named, "left_semi").groupBy("source").sum("size").collect())
+    demands = _demands(schedule, sizes, budget, max_epochs)
+    curves = {curve: np.sum([each[curve] for each in demands] or [[0.0, 0.0]], axis=0).tolist() for curve in _CURVES}
+    return F.broadcast(small_table(spark, demands, _DEMAND_SCHEMA)), curves
+
+
 def _demands(schedule: Schedule, sizes: Mapping[str | None, int], budget: float, max_epochs: int) -> list[dict]:
     """For each source, its words per interval at each knot and its demand up to each knot."""
     knots = max([2, *map(len, schedule.values())])
     if any(len(weights) not in (1, knots) or min(weights) < 0 for weights in schedule.values()):
-        raise ValueError("weights must not be negative, and each source needs one or as many as the others")
+        raise ValueError(_BAD_WEIGHTS)
     weights = np.array([np.broadcast_to(each, knots) for each in schedule.values()], float).reshape(-1, knots)
     integrals = np.insert(np.cumsum((weights[:, 1:] + weights[:, :-1]) / 2, axis=1), 0, 0, axis=1)
     available = np.array([sizes.get(source, 0) for source in schedule])

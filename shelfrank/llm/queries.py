@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfrank.llm.co_training import classify, co_train
 from shelfrank.llm.context_tree import bits_per_byte, fit_context_tree
-from shelfrank.llm.curriculum import TRAINING_ORDER, Schedule, plan_mix, planned_copies
+from shelfrank.llm.curriculum import TRAINING_ORDER, plan_mix, planned_copies
 from shelfrank.llm.decontamination import find_contamination
 from shelfrank.llm.html_text import extract_main_text
 from shelfrank.llm.language_model import fit_word_unigrams, score_texts
@@ -24,9 +24,6 @@ from shelfrank.workspace import distill, materialize
 # Weights at the start and at the end of training: 1, 2 and 3 on average, and further apart as it goes on.
 SHARPENING_WEIGHTS = ((1.5, 0.5), (2.0, 2.0), (2.5, 3.5))
 
-# A schedule names each source and is sent to every task, so their number has to be bounded.
-MAX_SOURCES = 100_000
-
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log probability under a context tree and under word counts; a seventh is held out."""
@@ -96,13 +93,11 @@ FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN matched USING (doc_id, l
 """
 
 
-def sharpening_schedule(docs: DataFrame) -> Schedule:
-    """Give the sources, by code point and null last, the ``SHARPENING_WEIGHTS`` in turn."""
-    sources = [row.source for row in docs.select("source").distinct().take(MAX_SOURCES + 1)]
-    if len(sources) > MAX_SOURCES:
-        raise ValueError(f"a schedule can name {MAX_SOURCES} sources at most; group them first")
-    sources.sort(key=lambda source: (source is None, source))
-    return {source: SHARPENING_WEIGHTS[i % len(SHARPENING_WEIGHTS)] for i, source in enumerate(sources)}
+def sharpening_schedule(docs: DataFrame) -> DataFrame:
+    """``source, weights``: the sources, by code point and null last, get the ``SHARPENING_WEIGHTS`` in turn."""
+    sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "turn")
+    choices = F.array(*(F.lit(list(weights)) for weights in SHARPENING_WEIGHTS))
+    return sources.select("source", choices[(F.col("turn") % len(SHARPENING_WEIGHTS)).cast("int")].alias("weights"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

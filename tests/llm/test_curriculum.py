@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from shelfrank.llm.curriculum import plan_mix, share_out, training_stream
-from tests.helpers import assert_same_rows, plan_of
+from shelfrank.llm.queries import sharpening_schedule
+from tests.helpers import assert_same_rows, plan_of, table
 from tests.llm.corpus import docs_of, with_clashing_columns
 
 
@@ -43,6 +44,36 @@ def test_the_plan_depends_on_the_seed_and_not_on_the_partitioning(spark, request
     assert_same_rows(plan_mix(docs.repartition(7), schedule), first)
 
 
+def schedule_table(spark, schedule):
+    rows = [(source, [float(weight) for weight in weights]) for source, weights in schedule.items()]
+    return table(spark, "source string, weights array<double>", rows)
+
+
+@pytest.mark.parametrize("budget", [None, 10**6])
+def test_a_schedule_in_a_table_gives_the_same_plan(spark, as_if_large, budget):
+    sources = ["big"] * 40 + ["medium"] * 5 + [None, "unnamed", "unwanted"]
+    docs = docs_of(spark, [(i, "w " * (1 + i % 7), sources[i % len(sources)]) for i in range(480)])
+    schedule = {"big": (1,), "medium": (3, 2, 1), None: (0, 9, 9), "unwanted": (0,), "absent": (4,)}
+    expected = plan_mix(docs, schedule, budget).orderBy("doc_id").collect()
+    found = plan_mix(docs, schedule_table(spark, schedule), budget).orderBy("doc_id").collect()
+    assert [row[:-1] for row in found] == [row[:-1] for row in expected]
+    assert [row.positions for row in found] == [pytest.approx(row.positions) for row in expected]
+
+
+@pytest.mark.parametrize("weights", [(1, 2), (), (-1,)])
+def test_a_table_with_uneven_or_negative_weights_is_refused(spark, weights):
+    with pytest.raises(ValueError, match="as many"):
+        plan_mix(docs_of(spark, []), schedule_table(spark, {"a": weights, "b": (1, 2, 3)}))
+
+
+@pytest.mark.parametrize("count", [0, 100_002])
+def test_every_document_may_have_a_source_of_its_own(spark, count):
+    docs = spark.range(count).selectExpr("id AS doc_id", "'a b c d' AS text", "format_string('s%06d', id) AS source")
+    plan = plan_mix(docs, sharpening_schedule(docs)).selectExpr("doc_id % 3 AS turn", "target")
+    expected = [(turn, 2.0 * (turn + 1), count // 3) for turn in range(3) if count]
+    assert_same_rows(plan.groupBy("turn", "target").count(), expected)
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b", "x"), (1, "a b", "x"), (None, "c", None), (2, None, "x"), (3, " ", "void"), (4, "d", "unnamed")]
     docs = with_clashing_columns(docs_of(spark, [*rows, (5, "w " * 299_994, "big")]), "size", "position", "doc", "draw")
