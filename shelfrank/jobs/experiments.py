@@ -117,7 +117,8 @@ def refit_from(
     fit, progress = alternation(rated, start, params), []
     if fit.size:
         for number in range(1, params.max_iter + 1):
-            users = fit.users().toDF("user_id", "features")
+            if number == params.max_iter:
+                users = fit.users().toDF("user_id", "features")
             progress.append({"round_no": number, **asdict(fit.advance())})
         vectors = stack_sides(users, fit.products().toDF("product_id", "features"), "features")
         VersionedTable(spark, vectors_path, VECTORS_SCHEMA).replace(vectors)

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,13 +44,18 @@ class BasketAlternation:
         self._spark, self._params, self._key_type = ratings.sparkSession, params, dict(products.dtypes)["product"]
         tasks = task_count(self._spark, self.size, _LEAST_TASK_RATINGS, ROWS_PER_TASK.get(self._spark))
         self._baskets = baskets.coalesce(tasks)
-        self._catalogue = self._spark.sparkContext.broadcast(products.toArrow().combine_chunks())
+        self._catalogue = products.toArrow().combine_chunks()
 
     def products(self) -> DataFrame:
-        return self._spark.createDataFrame(self._catalogue.value).coalesce(1)
+        return self._spark.createDataFrame(self._catalogue).coalesce(1)
 
     def users(self) -> DataFrame:
-        catalogue, params = self._catalogue, self._params
+        # These rows may be computed after later iterations, so they get a broadcast that lives as long as they do.
+        # An executor can remember a released broadcast whose file is gone, and then does not fetch it again.
+        return self._users(self._spark.sparkContext.broadcast(self._catalogue))
+
+    def _users(self, catalogue: Broadcast) -> DataFrame:
+        params = self._params
 
         def user_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
@@ -59,7 +65,7 @@ class BasketAlternation:
         return self._baskets.mapInArrow(user_vectors, f"user {self._key_type}, features array<float>")
 
     def advance(self) -> Progress:
-        catalogue, params = self._catalogue, self._params
+        catalogue, params = self._spark.sparkContext.broadcast(self._catalogue), self._params
 
         def product_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
@@ -70,8 +76,8 @@ class BasketAlternation:
             lambda batches: added_equations(product_moments(batches), _PENDING_PRODUCTS),
             f"product {self._key_type}, ridge double, moments array<double>",
         )
-        solved = solve_side(parts.repartition("product"), self.users(), params, in_parts=True).toArrow()
-        self._catalogue = self._spark.sparkContext.broadcast(solved.select(["product", "features"]).combine_chunks())
+        solved = solve_side(parts.repartition("product"), self._users(catalogue), params, in_parts=True).toArrow()
+        self._catalogue = solved.select(["product", "features"]).combine_chunks()
         catalogue.unpersist()
         return Progress.of({name: pc.sum(solved[name]).as_py() for name in Progress.SUMS}, self.size, params)
 

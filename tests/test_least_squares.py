@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
+from pyspark import Broadcast
 
 from shelfrank.jobs.experiments import refit_from
 from shelfrank.model.evaluate import rmse
@@ -16,7 +17,7 @@ from shelfrank.model.params import AlsParams
 from shelfrank.plans import scoring, training
 from shelfrank.plans.inputs import ratings, saved_model, topic_events
 from shelfrank.sources.versions import read_replaced_table
-from tests.helpers import assert_same_rows, by_id, fit_by_descent, rows_of, table
+from tests.helpers import RATINGS, assert_same_rows, by_id, fit_by_descent, rows_of, table
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -89,6 +90,16 @@ def test_refit_follows_plain_alternating_least_squares(spark, odd_dir, tmp_path,
         assert features == pytest.approx((users if side == "user" else products)[id_], abs=1e-4)
 
 
+def test_refit_writes_its_vectors_without_reading_a_released_broadcast(spark, tmp_path, monkeypatch):
+    # A local session keeps a released broadcast readable; the executors of a cluster may not.
+    monkeypatch.setattr(Broadcast, "unpersist", Broadcast.destroy)
+    rated = table(spark, RATINGS, [("u", "p", 5), ("u", "q", 2), ("v", "p", 4)])
+    start = table(spark, "product_id string, features array<float>", [("p", [1.0, 0.5]), ("q", [0.25, 1.0])])
+    assert refit_from(rated, start, str(tmp_path), AlsParams(rank=2, max_iter=2)).count() == 2
+    written = read_replaced_table(spark, str(tmp_path)).select("side", "id")
+    assert_same_rows(written, [("product", "p"), ("product", "q"), ("user", "u"), ("user", "v")])
+
+
 def test_loss_never_rises_over_ten_iterations(spark, shop_dir):
     progress = sorted(training.warm_start_refit(spark, shop_dir).collect())
     assert [row.round_no for row in progress] == list(range(1, 11))
