@@ -2,13 +2,17 @@
 
 Candidates come from locality-sensitive hashing. Under each of many random orders of the products,
 an account's key is made of its first few products. Two accounts get the same key only if they share
-all of those, so a bestseller alone never brings its raters together. Every candidate is then
-measured exactly.
+all of those, so a bestseller alone never brings its raters together.
+
+Chance meetings still grow with the square of the accounts, so they are dismissed where they happen,
+before any pair is shuffled. Each key carries a *mask* of its basket, in which every product flips one
+bit. Two masks differ in no more bits than their baskets differ in products, so this loses no pair.
+The candidates that remain are measured exactly.
 """
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.operators.skew import TILE, join_lookup, tile_groups
@@ -20,6 +24,14 @@ KEY_LENGTH = 3
 # A basket is kept in pieces of about this many products, so that no row grows with an account.
 _PIECE_LENGTH = 1_000
 
+# Each mask's number of 64-bit words, and the smallest basket that has it. A mask tells baskets apart
+# while it has two bits per product. Baskets of several pieces have none and are always measured.
+_MASKS = {"narrow": (4, 1), "wide": (32, 96)}
+_SPELLED_OUT_WORDS = 4
+
+# Baskets that a full tile of a crowded bucket is expected to have in the sample.
+_SAMPLED_PER_TILE = 32
+
 
 def overlapping_accounts(
     pairs: DataFrame,
@@ -39,18 +51,8 @@ def overlapping_accounts(
         raise ValueError("min_similarity and miss_rate must lie between 0 and 1")
     accounts = materialize(_accounts(pairs, min_products))
     pieces = materialize(_basket_pieces(pairs, accounts))
-    keys = materialize(_bucket_keys(pieces, key_length, min_similarity, min_products, miss_rate))
-    candidates = (
-        _pair_up(
-            keys.selectExpr("bucket", "basket AS basket_a", "size AS size_a"),
-            keys.selectExpr("bucket", "basket AS basket_b", "size AS size_b"),
-            "bucket",
-            ("basket_a", "basket_b"),
-        )
-        .where(f"(size_a, basket_a) < (size_b, basket_b) AND size_a / size_b >= {min_similarity}D")
-        .select("basket_a", "size_a", "basket_b", "size_b")
-        .distinct()
-    )
+    keys = _bucket_keys(pieces, key_length, min_similarity, min_products, miss_rate)
+    candidates = materialize(_candidates(_split_crowds(keys), min_similarity))
     close = _measure(candidates, pieces).where(f"similarity >= {min_similarity}D")
     equal = pieces.where("owners > 1").selectExpr("basket", "basket", "size", "1D").distinct()
     return _owner_pairs(materialize(close.union(equal)), accounts)
@@ -84,7 +86,7 @@ def _basket_pieces(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
 def _bucket_keys(
     pieces: DataFrame, key_length: int, min_similarity: float, min_products: int, miss_rate: float
 ) -> DataFrame:
-    """``basket, size, bucket``, with as many orders per basket as its size needs."""
+    """``basket, size, bucket`` and the masks, with as many orders per basket as its size needs."""
     least_shared = math.ceil(2 * min_products * min_similarity / (1 + min_similarity) - 1e-9)
     length = min(key_length, least_shared)
     # Keys agree if the first products of the two baskets' union are all shared ones.
@@ -98,16 +100,69 @@ def _bucket_keys(
     leaders = (
         pieces.repartition(parallelism(pieces.sparkSession), "basket", "piece")
         .selectExpr("basket", "size", "transform(products, p -> xxhash64(p)) AS hashes")
+        .withColumns({name: _mask(*shape) for name, shape in _MASKS.items()})
         .selectExpr("*", f"explode(sequence(1, {orders})) AS seed")
         .withColumn("leaders", F.expr(first("transform(hashes, h -> xxhash64(seed, h))")))
     )
-    in_one_piece = leaders.where(f"size <= {_PIECE_LENGTH}").select("basket", "size", "seed", "leaders")
+    in_one_piece = leaders.where(f"size <= {_PIECE_LENGTH}").drop("hashes")
     merged = (
         leaders.where(f"size > {_PIECE_LENGTH}")
         .groupBy("basket", "size", "seed")
-        .agg(F.expr(first("flatten(collect_list(leaders))")))
+        .agg(F.expr(first("flatten(collect_list(leaders))")).alias("leaders"))
+    )
+    keys = in_one_piece.unionByName(merged, allowMissingColumns=True)
+    return keys.selectExpr("basket", "size", "xxhash64(leaders) AS bucket", *_MASKS)
+
+
+def _mask(words: int, least_size: int) -> Column:
+    """An array of ``words`` numbers in which each of a basket's ``hashes`` has flipped one bit."""
+    flip = f"if(pmod(shiftright(h, 6), {words}) = word, shiftleft(1L, int(h & 63)), 0L)"
+    mask = f"transform(sequence(0, {words - 1}), word -> aggregate(hashes, 0L, (bits, h) -> bits ^ {flip}))"
+    return F.expr(f"if(size >= {least_size}, {mask}, NULL)")
+
+
+def _split_crowds(keys: DataFrame) -> DataFrame:
+    """Deal a crowded bucket into tiles and replace it by one bucket for every two of them.
+
+    Crowds are looked for in a sample of the baskets, which affects the balance only, never the result.
+    """
+    tile_rows = math.isqrt(ROWS_PER_TASK.get(keys.sparkSession))
+    one_in = math.ceil(tile_rows / _SAMPLED_PER_TILE)
+    crowds = (
+        keys.where(f"pmod(hash(basket), {one_in}) = 0")
+        .groupBy("bucket")
+        .agg(F.expr(f"ceil(count(*) * {one_in} / {tile_rows}) AS tiles"))
+        .where("tiles > 1")
+    )
+    tiled = join_lookup(keys, materialize(crowds), "bucket", "left").selectExpr(
+        "*",
+        "pmod(xxhash64(basket), coalesce(tiles, 1)) AS own",
+        "explode(sequence(0, coalesce(tiles, 1) - 1)) AS other",
+    )
+    bucket = F.expr("xxhash64(bucket, least(own, other), greatest(own, other))")
+    return tiled.withColumn("bucket", bucket).select(keys.columns)
+
+
+def _candidates(keys: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of baskets that share a bucket and whose sizes and masks allow ``min_similarity``."""
+    # Both sides are the same plan, so the keys are computed and shuffled once.
+    a, b = (
+        keys.selectExpr("bucket", *(f"{name} AS {name}_{side}" for name in ("basket", "size", *_MASKS)))
+        for side in "ab"
     )
-    return in_one_piece.union(merged).selectExpr("basket", "size", "xxhash64(leaders) AS bucket")
+    in_order = "if(size_a = size_b, basket_a < basket_b, size_a < size_b)"
+    met = a.join(b.hint("merge"), "bucket").where(f"{in_order} AND size_a / size_b >= {min_similarity}D")
+    most_unshared = f"(size_a + size_b) * {(1 - min_similarity) / (1 + min_similarity)}D + 1e-6"
+    for name, (words, _) in _MASKS.items():
+        met = met.where(f"coalesce({_differing_bits(name, words)} <= {most_unshared}, true)")
+    return met.select("basket_a", "size_a", "basket_b", "size_b").distinct()
+
+
+def _differing_bits(mask: str, words: int) -> str:
+    """SQL that compares the sides' masks. Spelled out, a long one makes the join too large to compile."""
+    if words <= _SPELLED_OUT_WORDS:
+        return " + ".join(f"bit_count({mask}_a[{i}] ^ {mask}_b[{i}])" for i in range(words))
+    return f"aggregate(zip_with({mask}_a, {mask}_b, (a, b) -> bit_count(a ^ b)), 0, (total, bits) -> total + bits)"
 
 
 def _measure(candidates: DataFrame, pieces: DataFrame) -> DataFrame:

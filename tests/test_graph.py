@@ -92,6 +92,19 @@ def test_pairs_right_at_the_threshold_are_rarely_missed(spark):
     check_overlaps(overlap.overlapping_accounts(table(spark, PAIRS, pairs)), pairs)
 
 
+@pytest.mark.parametrize("size", [18, 300])
+def test_accounts_that_meet_by_chance_are_dismissed_before_they_are_measured(spark, size):
+    rng = random.Random(size)
+    products = [f"p{i}" for i in range(5 * size)]
+    baskets = {f"u{i}": rng.sample(products, size) for i in range(80)}
+    baskets |= {"a": products[:size], "b": products[size // 3 : size + size // 3]}
+    pairs = [(user, product) for user, basket in baskets.items() for product in basket]
+    with patch.object(overlap, "_measure", wraps=overlap._measure) as measure:
+        found = overlap.overlapping_accounts(table(spark, PAIRS, pairs), miss_rate=1e-3)
+    assert rows_of(found) == [("a", "b", 2 * size // 3, 0.5)]
+    assert measure.call_args.args[0].count() <= 3
+
+
 def core_by_peeling(pairs, k: int) -> list[tuple]:
     while True:
         users, products = Counter(u for u, _ in pairs), Counter(p for _, p in pairs)
