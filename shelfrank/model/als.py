@@ -1,7 +1,7 @@
 """Fitting a factor model from scratch by alternating least squares (ALS)."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from shelfrank.model.least_squares import rating_equations, solve_side
 from shelfrank.model.params import AlsParams
 from shelfrank.operators.indexing import build_id_indexes, encode_ids
 from shelfrank.operators.splits import TRAIN
-from shelfrank.workspace import cached, concurrently, materialize, materialize_with
+from shelfrank.workspace import SharedWork, cached, concurrently, materialize, materialize_with
 
 
 @dataclass(frozen=True)
@@ -23,6 +23,7 @@ class TrainingSet:
     ratings: DataFrame
     users: DataFrame
     products: DataFrame
+    _shared: dict[tuple[str, str], SharedWork] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, ratings: DataFrame) -> "TrainingSet":
@@ -38,33 +39,43 @@ class TrainingSet:
 
     def fit(self, params: AlsParams = AlsParams(), where: str = TRAIN) -> FactorModel:
         """Fit a model to the ratings that meet the SQL condition ``where``."""
-        factors = fit_als(self.ratings.where(where), params)
+        shared = self._shared.setdefault((where, _target(params)), SharedWork())
+        factors = fit_als(self.ratings.where(where), params, shared)
         return FactorModel.labelled(params.rank, self.users, self.products, *factors)
 
 
-def fit_als(train: DataFrame, params: AlsParams = AlsParams()) -> list[DataFrame]:
+def fit_als(train: DataFrame, params: AlsParams = AlsParams(), shared: SharedWork | None = None) -> list[DataFrame]:
     """User factors and product factors for rows of ``user_index, product_index, score``.
 
     Each iteration solves for all products and then for all users. The start depends on the seed and
     the user alone, so the model is the same at any size and on any cluster, up to rounding.
+    Fits of the same rows and target scores may be given one ``shared``, and then prepare them only once.
     """
-    score = f"{(1 + params.alpha) / params.alpha}D AS score" if params.implicit else "score"
-    rated = train.selectExpr("user_index AS user", "product_index AS product", score)
+    shared = shared or SharedWork()
+    rated = train.selectExpr("user_index AS user", "product_index AS product", _target(params))
     seeded = _seeded_vector(params)
     observed = rated.withColumn("features", seeded)
-    equations = rating_equations(observed, "product", params.rank, params.solvable_reg_param)
+    sums = shared.once(
+        ("start", params.rank, params.seed), lambda: materialize(rating_equations(observed, "product", params.rank, 1))
+    )
+    equations = sums.withColumn("ridge", F.col("ridge") * params.solvable_reg_param)
     first = solve_side(equations, rated.select("user").distinct().withColumn("features", seeded), params)
     first, totals = materialize_with(first.select("product", "features"), products="count(*)")
     if not totals["products"]:
         raise ValueError("there are no ratings to train on")
 
-    fit = alternation(rated, first, params)
+    fit = alternation(rated, first, params, shared)
     for _ in range(params.max_iter - 1):
         fit.advance()
     factors = fit.users().toDF("user_index", "features"), fit.products().toDF("product_index", "features")
     return concurrently(train.sparkSession, *(partial(materialize, side) for side in factors))
 
 
+def _target(params: AlsParams) -> str:
+    """SQL for the ``score`` that a fit reproduces."""
+    return f"{(1 + params.alpha) / params.alpha}D AS score" if params.implicit else "score"
+
+
 def _seeded_vector(params: AlsParams) -> Column:
     """A starting vector of about unit length for each ``user``."""
     scale = math.sqrt(3 / params.rank) / 2**32

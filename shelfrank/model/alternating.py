@@ -10,7 +10,7 @@ from shelfrank.model.least_squares import Progress, rating_equations, solve_side
 from shelfrank.model.params import AlsParams
 from shelfrank.operators.skew import SkewedRows
 from shelfrank.sizing import fits_broadcast, vectors_fit_broadcast
-from shelfrank.workspace import materialize, materialize_with
+from shelfrank.workspace import SharedWork, materialize, materialize_with
 
 
 class JoinAlternation:
@@ -47,11 +47,15 @@ class JoinAlternation:
         return solve_side(equations, partners, self._params)
 
 
-def alternation(ratings: DataFrame, products: DataFrame, params: AlsParams) -> BasketAlternation | JoinAlternation:
+def alternation(
+    ratings: DataFrame, products: DataFrame, params: AlsParams, shared: SharedWork | None = None
+) -> BasketAlternation | JoinAlternation:
     """A fit of ``user, product, score`` that starts from ``product, features`` for every rated product.
 
     Its ``products()`` are the current vectors, ``users()`` the best ones given those, and ``advance()``
     replaces the products by the best ones given these users. ``size`` is the number of ratings.
+    Fits that are given the same ``shared`` must have the same ratings.
     """
-    plan = BasketAlternation if vectors_fit_broadcast(products, "product", "features") else JoinAlternation
-    return plan(ratings, products, params)
+    if vectors_fit_broadcast(products, "product", "features"):
+        return BasketAlternation(ratings, products, params, shared or SharedWork())
+    return JoinAlternation(ratings, products, params)

@@ -5,6 +5,7 @@ account's basket is no longer than the checked catalogue. An iteration then scan
 shuffles no rating: a task solves its users and sends on only their sums for each product.
 """
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,17 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfrank.model.arrays import to_lists, to_matrix
-from shelfrank.model.least_squares import (
-    Progress,
-    added_equations,
-    minimize,
-    minimize_non_negative,
-    solve_side,
-    unpack_moments,
-)
+from shelfrank.model.least_squares import Progress, minimize, minimize_non_negative, solve_side, unpack_moments
 from shelfrank.model.params import AlsParams
 from shelfrank.sizing import ROWS_PER_TASK, parallelism, task_count
-from shelfrank.workspace import materialize_with
+from shelfrank.workspace import SharedWork, materialize_with
 
 # A task sends on its sums once it has them for this many products.
 _PENDING_PRODUCTS = 100_000
@@ -38,8 +32,10 @@ _LEAST_TASK_RATINGS = 25_000
 class BasketAlternation:
     """An iteration is one query: it takes the broadcast catalogue and returns the next one."""
 
-    def __init__(self, ratings: DataFrame, products: DataFrame, params: AlsParams):
-        baskets, totals = materialize_with(_to_baskets(ratings), ratings="coalesce(sum(ratings), 0)")
+    def __init__(self, ratings: DataFrame, products: DataFrame, params: AlsParams, shared: SharedWork):
+        baskets, totals = shared.once(
+            "baskets", lambda: materialize_with(_to_baskets(ratings), ratings="coalesce(sum(ratings), 0)")
+        )
         self.size = totals["ratings"]
         self._spark, self._params, self._key_type = ratings.sparkSession, params, dict(products.dtypes)["product"]
         tasks = task_count(self._spark, self.size, _LEAST_TASK_RATINGS, ROWS_PER_TASK.get(self._spark))
@@ -58,22 +54,17 @@ class BasketAlternation:
         params = self._params
 
         def user_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            products = _Catalogue(catalogue.value)
             for batch in filter(len, batches):
-                users = _Entries.of(batch, catalogue.value).fit_users(params)
+                users = _Entries.of(batch, products).fit_users(products, params)
                 yield pa.record_batch({"user": batch["user"], "features": to_lists(users)})
 
         return self._baskets.mapInArrow(user_vectors, f"user {self._key_type}, features array<float>")
 
     def advance(self) -> Progress:
         catalogue, params = self._spark.sparkContext.broadcast(self._catalogue), self._params
-
-        def product_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in filter(len, batches):
-                entries = _Entries.of(batch, catalogue.value)
-                yield entries.product_moments(entries.fit_users(params).astype(np.float64), params.solvable_reg_param)
-
         parts = self._baskets.select("entries").mapInArrow(
-            lambda batches: added_equations(product_moments(batches), _PENDING_PRODUCTS),
+            lambda batches: _product_equations(batches, _Catalogue(catalogue.value), params),
             f"product {self._key_type}, ridge double, moments array<double>",
         )
         solved = solve_side(parts.repartition("product"), self._users(catalogue), params, in_parts=True).toArrow()
@@ -96,47 +87,111 @@ def _to_baskets(ratings: DataFrame) -> DataFrame:
     )
 
 
+class _Catalogue:
+    """The broadcast products, unpacked once for a task. ``vectors`` has a column per product."""
+
+    def __init__(self, products: pa.Table):
+        self.ids = products["product"].combine_chunks()
+        self.vectors = np.ascontiguousarray(to_matrix(products["features"]).T)
+        self.gram = self.vectors @ self.vectors.T
+
+
 @dataclass(frozen=True)
 class _Entries:
-    """The entries of a batch of baskets: each one's ``owner`` row and ``place`` in the catalogue."""
+    """A batch of baskets of these ``lengths``, entry after entry, each with its ``place`` in the catalogue."""
 
-    catalogue: pa.Table
-    owner: np.ndarray
+    lengths: np.ndarray
     place: np.ndarray
     n: np.ndarray
     total: np.ndarray
     squares: np.ndarray
 
     @classmethod
-    def of(cls, baskets: pa.RecordBatch, catalogue: pa.Table) -> "_Entries":
-        product, *sums = pc.list_flatten(baskets["entries"]).flatten()
-        columns = pc.list_parent_indices(baskets["entries"]), pc.index_in(product, catalogue["product"]), *sums
-        return cls(catalogue, *(column.to_numpy() for column in columns))
-
-    def fit_users(self, params: AlsParams) -> np.ndarray:
-        products = to_matrix(self.catalogue["features"])
-        gram, pull, _ = unpack_moments(self._moments(self.owner, products.T.take(self.place, axis=1)), params.rank)
-        ridge = params.solvable_reg_param * np.bincount(self.owner, self.n)
+    def of(cls, baskets: pa.RecordBatch, catalogue: _Catalogue) -> "_Entries":
+        product, *sums = map(pc.list_flatten(baskets["entries"]).field, ("product", "n", "total", "squares"))
+        indices = pc.list_value_length(baskets["entries"]), pc.index_in(product, catalogue.ids)
+        return cls(
+            *(column.to_numpy().astype(np.intp) for column in indices),
+            *(column.to_numpy().astype(np.float64) for column in sums),
+        )
+
+    def fit_users(self, catalogue: _Catalogue, params: AlsParams) -> np.ndarray:
+        """The best vector of each basket's owner, a row per basket."""
+        users = np.empty((len(self.lengths), params.rank), np.float32)
+        single = (self.lengths == 1) & (not params.implicit)
+        users[single] = self._only(single)._fit_to_one_product(catalogue, params)
+        users[~single] = self._only(~single)._fit_by_equations(catalogue, params)
+        return users
+
+    def terms(self, partners: np.ndarray) -> Iterator[np.ndarray]:
+        """What the entries add to each packed moment; ``partners`` has a column per entry."""
+        for i, coordinate in enumerate(partners):
+            weighted = self.n * coordinate
+            yield from (weighted * other for other in partners[i:])
+            yield self.total * coordinate
+        yield self.squares
+
+    def _only(self, baskets: np.ndarray) -> "_Entries":
+        kept = np.flatnonzero(baskets.repeat(self.lengths))
+        return _Entries(self.lengths[baskets], self.place[kept], self.n[kept], self.total[kept], self.squares[kept])
+
+    def _fit_to_one_product(self, catalogue: _Catalogue, params: AlsParams) -> np.ndarray:
+        """The optimum needs no solver: it is a multiple of those coordinates that lead towards the score."""
+        towards = np.maximum(np.sign(self.total) * catalogue.vectors.take(self.place, axis=1), 0)
+        return (towards * np.abs(self.total) / (self.n * (np.square(towards).sum(0) + params.solvable_reg_param))).T
+
+    def _fit_by_equations(self, catalogue: _Catalogue, params: AlsParams) -> np.ndarray:
+        starts = self.lengths.cumsum() - self.lengths
+        sums = [np.add.reduceat(term, starts) for term in self.terms(catalogue.vectors.take(self.place, axis=1))]
+        gram, pull, _ = unpack_moments(np.array(sums).T, params.rank)
+        ridge = params.solvable_reg_param * np.add.reduceat(self.n, starts)
         systems = gram + ridge[:, None, None] * np.eye(params.rank)
         if params.implicit:
-            return minimize(systems + products.T @ products / params.alpha, pull).astype(np.float32)
-        return minimize_non_negative(systems, pull).astype(np.float32)
+            return minimize(systems + catalogue.gram / params.alpha, pull)
+        return minimize_non_negative(systems, pull)
+
+
+class _ProductSums:
+    """The count and moments of each product met so far. Adding a batch touches only that batch's products."""
+
+    def __init__(self, catalogue: _Catalogue, params: AlsParams):
+        self._ids, self._reg_param = catalogue.ids, params.solvable_reg_param
+        self._slots, self._places = np.full(len(self._ids), -1), np.empty(0, np.intp)
+        self._sums = np.zeros((1 + (params.rank + 1) * (params.rank + 2) // 2, 0))
 
-    def product_moments(self, users: np.ndarray, reg_param: float) -> pa.RecordBatch:
-        rated, group = np.unique(self.place, return_inverse=True)
+    def __len__(self) -> int:
+        return len(self._places)
+
+    def add(self, entries: _Entries, users: np.ndarray) -> None:
+        self._make_room(np.unique(entries.place[self._slots[entries.place] < 0]))
+        slots = self._slots[entries.place]
+        partners = np.ascontiguousarray(users.T, np.float64).repeat(entries.lengths, axis=1)
+        for sums, term in zip(self._sums, itertools.chain([entries.n], entries.terms(partners)), strict=True):
+            np.add.at(sums, slots, term)
+
+    def equations(self) -> pa.RecordBatch:
+        counts, moments = self._sums[0, : len(self)], self._sums[1:, : len(self)]
         return pa.record_batch(
-            {
-                "product": self.catalogue["product"].take(rated).combine_chunks(),
-                "ridge": reg_param * np.bincount(group, self.n),
-                "moments": to_lists(self._moments(group, users.T.take(self.owner, axis=1))),
-            }
+            {"product": self._ids.take(self._places), "ridge": self._reg_param * counts, "moments": to_lists(moments.T)}
         )
 
-    def _moments(self, group: np.ndarray, partners: np.ndarray) -> np.ndarray:
-        """Each group's packed moments; ``partners`` has a row per coordinate and a column per entry."""
-        sums = []
-        for i, coordinate in enumerate(partners):
-            weighted = self.n * coordinate
-            sums += [np.bincount(group, weighted * other) for other in partners[i:]]
-            sums.append(np.bincount(group, self.total * coordinate))
-        return np.column_stack([*sums, np.bincount(group, self.squares)])
+    def _make_room(self, places: np.ndarray) -> None:
+        self._slots[places] = len(self) + np.arange(len(places))
+        self._places = np.append(self._places, places)
+        if len(self) > (room := self._sums.shape[1]):
+            self._sums = np.pad(self._sums, [(0, 0), (0, min(2 * len(self), len(self._ids)) - room)])
+
+
+def _product_equations(
+    baskets: Iterator[pa.RecordBatch], catalogue: _Catalogue, params: AlsParams
+) -> Iterator[pa.RecordBatch]:
+    """Fit the users of a task's baskets, and give their sums as ``product, ridge, moments``."""
+    sums = _ProductSums(catalogue, params)
+    for batch in filter(len, baskets):
+        entries = _Entries.of(batch, catalogue)
+        sums.add(entries, entries.fit_users(catalogue, params))
+        if len(sums) > _PENDING_PRODUCTS:
+            yield sums.equations()
+            sums = _ProductSums(catalogue, params)
+    if len(sums):
+        yield sums.equations()

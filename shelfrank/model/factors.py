@@ -57,8 +57,11 @@ def score_pairs(pairs: DataFrame, model: FactorModel) -> DataFrame:
 
 def score_indexed(indexed: DataFrame, model: FactorModel) -> DataFrame:
     """Add ``prediction`` to rows that carry the model's own indices; those without both vectors drop out."""
-    for side, factors in (("product", model.product_factors), ("user", model.user_factors)):
+    others = [name for name in indexed.columns if name not in ("user_index", "product_index")]
+    # Users come first: theirs is the join that shuffles, and the rows carry no vector yet.
+    for side, factors in (("user", model.user_factors), ("product", model.product_factors)):
         indexed = join_lookup(indexed, factors.withColumnRenamed("features", f"{side}_vector"), f"{side}_index")
+    indexed = indexed.select("user_index", "product_index", *others, "user_vector", "product_vector")
     prediction = dot("user_vector", "product_vector", model.rank)
     return indexed.withColumn("prediction", prediction).drop("user_vector", "product_vector")
 

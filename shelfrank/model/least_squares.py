@@ -47,8 +47,8 @@ def moments(rank: int, vector: str = "features", target: str = "score") -> Colum
     return F.expr(f"array({', '.join(sums)}) AS moments")
 
 
-def added_equations(batches: Iterator[pa.RecordBatch], most_rows: float = math.inf) -> Iterator[pa.RecordBatch]:
-    """Add up batches of a key, ``ridge`` and ``moments`` by key, handing in sums that pass ``most_rows``."""
+def added_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up batches of a key, ``ridge`` and ``moments`` by key."""
     total = None
     for batch in filter(len, batches):
         rows = batch if total is None else pa.concat_batches([total, batch])
@@ -57,9 +57,6 @@ def added_equations(batches: Iterator[pa.RecordBatch], most_rows: float = math.i
         parts = rows["ridge"].to_numpy(), to_matrix(rows["moments"])
         ridge, sums = (np.add.reduceat(part[order], starts) for part in parts)
         total = pa.record_batch([keys.dictionary, ridge, to_lists(sums)], schema=batch.schema)
-        if len(total) > most_rows:
-            yield total
-            total = None
     if total is not None:
         yield total
 

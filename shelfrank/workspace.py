@@ -4,7 +4,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -111,6 +111,20 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int
         return [future.result() for future in futures]
 
 
+class SharedWork:
+    """Results that several jobs need. The first to ask computes one, and the others wait for it."""
+
+    def __init__(self) -> None:
+        self._locks: dict[Hashable, threading.Lock] = {}
+        self._results: dict[Hashable, Any] = {}
+
+    def once(self, name: Hashable, compute: Callable[[], Any]) -> Any:
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._results:
+                self._results[name] = compute()
+        return self._results[name]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply Spark settings for the duration of a ``with`` block."""

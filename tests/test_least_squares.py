@@ -4,6 +4,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,8 +12,10 @@ from hypothesis.extra.numpy import arrays
 from pyspark import Broadcast
 
 from shelfrank.jobs.experiments import refit_from
+from shelfrank.model import baskets
+from shelfrank.model.arrays import to_lists
 from shelfrank.model.evaluate import rmse
-from shelfrank.model.least_squares import minimize_non_negative
+from shelfrank.model.least_squares import added_equations, minimize_non_negative
 from shelfrank.model.params import AlsParams
 from shelfrank.plans import scoring, training
 from shelfrank.plans.inputs import ratings, saved_model, topic_events
@@ -43,6 +46,35 @@ def solve_side(observed: list[tuple], partners: dict) -> dict:
     return {id_: fit_by_descent(*zip(*rows), ridge=0.1 * len(rows)) for id_, rows in grouped.items()}
 
 
+@pytest.mark.parametrize("pending", [2, 100])
+def test_a_task_adds_up_the_equations_of_its_optimal_users_across_batches(monkeypatch, pending):
+    monkeypatch.setattr(baskets, "_PENDING_PRODUCTS", pending)
+    rng = np.random.default_rng(0)
+    vectors = np.vstack([np.zeros(3), rng.uniform(-0.5, 1, (11, 3))])
+    batches, expected = [], defaultdict(float)
+    for lengths in ([1], [1] * 20, [2, 5], [1, 12, 1, 3]):
+        rated = [
+            {int(product): rng.uniform(-2, 5, rng.integers(1, 3)) for product in rng.permutation(12)[:length]}
+            for length in lengths
+        ]
+        entries = [
+            [{"product": p, "n": len(s), "total": s.sum(), "squares": s @ s} for p, s in basket.items()]
+            for basket in rated
+        ]
+        batches.append(pa.record_batch({"entries": entries}))
+        observed = [(user, p, score) for user, basket in enumerate(rated) for p in basket for score in basket[p]]
+        users = solve_side(observed, vectors)
+        for user, product, score in observed:
+            row = np.append(users[user], score)
+            expected[product] += np.append(0.1, np.outer(row, row)[np.triu_indices(4)])
+
+    catalogue = baskets._Catalogue(pa.table({"product": range(12), "features": to_lists(vectors)}))
+    (summed,) = added_equations(baskets._product_equations(iter(batches), catalogue, AlsParams(rank=3)))
+    assert sorted(summed["product"].to_pylist()) == sorted(expected)
+    for row in summed.to_pylist():
+        assert [row["ridge"], *row["moments"]] == pytest.approx(expected[row["product"]], abs=1e-4)
+
+
 def test_folded_in_users_get_the_optimum(spark, odd_dir, at_any_size):
     model = saved_model(spark, odd_dir)
     users, products = by_id(model.users(), "user_id"), by_id(model.products(), "product_id")

@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from shelfrank.jobs import experiments
 from shelfrank.jobs.refresh import run_refresh
 from shelfrank.jobs.training import TrainingPaths, holdout_errors, predict_holdout, train_recommender
+from shelfrank.model import baskets
 from shelfrank.model.als import TrainingSet
 from shelfrank.model.evaluate import rmse
 from shelfrank.model.factors import FactorModel, drop_cold_start, score_pairs
@@ -257,6 +259,12 @@ def test_tuning_without_validation_ratings_saves_the_simplest_model(spark, tmp_p
     assert load_model(spark, str(tmp_path)).rank == 2
 
 
+def test_tuning_gathers_the_baskets_once_for_all_fits(planted, tmp_path):
+    with patch.object(baskets, "_to_baskets", wraps=baskets._to_baskets) as gather:
+        report = experiments.tune_model(planted, str(tmp_path), (2, 3), (0.1,), AlsParams(max_iter=2))
+    assert report.count() == 2 and gather.call_count == 1
+
+
 def test_backtest_only_looks_back(spark, shop_dir):
     by_year = defaultdict(list)
     for row in dated_ratings(ratings(spark, shop_dir)).collect():
