neighbor_recommendations: sum and rank votes after one shuffle

Symptom: Recommending from neighbours shuffled 400 MB for 60 MB of reviews.
Evidence: On 1,000,000 reviews the votes were shuffled by user and product (111 MB), which merged almost none of them, and then again by user for the ranking (77 MB).
Fix: Partition by user once for both steps, ahead of the join when the neighbours pass the broadcast size check. The same join marks rated products, which saves a scan. Hot users stay spread by product.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 970 -> 707 s, shuffle 5.12 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.96 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 504 -> 143 MB; at 6 GB of input CPU 3679 -> 2083 s, shuffle 27.52 -> 7.91 GB, spill 5.95 -> 0.00 GB, read 6.45 -> 5.76 GB, longest task 82 -> 9 s, peak JVM execution memory of a task 944 -> 436 MB; with hot keys, at 1 GB of input CPU 724 -> 687 s, shuffle 3.45 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.74 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 437 -> 143 MB.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from shelfrank.operators.lists import LIST_LENGTH
 from shelfrank.operators.ordering import number_rows, top_per_group
-from shelfrank.operators.skew import join_lookup
-from shelfrank.sizing import parallelism
+from shelfrank.operators.skew import SkewedRows, join_lookup
+from shelfrank.sizing import fits_broadcast, parallelism
 from shelfrank.workspace import materialize
 
 MIN_SHARED_USERS = 2
@@ -119,14 +119,41 @@ def recommend_from_neighbors(pairs: DataFrame, neighbors: DataFrame, n: int = LI
 
     A candidate's ``strength`` adds up its similarity to each rated product that lists it.
     """
-    suggested = join_lookup(pairs, neighbors.select("product_id", "other_id", "similarity"), "product_id")
-    votes = suggested.selectExpr("user_id", "other_id AS product_id", "similarity", "false AS rated")
+    offers = neighbors.selectExpr("product_id", "other_id", "similarity", "true AS is_vote")
+    # One blank offer for each product lets the same join also say what a user has rated.
+    offers = offers.unionByName(neighbors.select("product_id").distinct(), allowMissingColumns=True)
+    votes = _votes(pairs, offers)
+
+    # One shuffle by user serves both the sums and the ranking. A hot user's votes are spread by product instead.
+    is_hot = SkewedRows(pairs, "user_id").is_hot()
+    if fits_broadcast(offers):
+        by_user = _votes(_partitioned(pairs.where(~is_hot), "user_id"), offers)
+    else:
+        by_user = _partitioned(votes.where(~is_hot), "user_id")
+    return _strongest(by_user, n).union(_strongest(votes.where(is_hot), n))
+
+
+def _votes(pairs: DataFrame, offers: DataFrame) -> DataFrame:
+    """For each pair, a row for each neighbour of the product and one for the ``rated`` product itself."""
+    return join_lookup(pairs, offers, "product_id", "left").selectExpr(
+        "user_id", "if(is_vote, other_id, product_id) AS product_id", "similarity", "is_vote IS NULL AS rated"
+    )
+
+
+def _strongest(votes: DataFrame, n: int) -> DataFrame:
     candidates = (
-        votes.union(pairs.selectExpr("user_id", "product_id", "0D", "true"))
-        .groupBy("user_id", "product_id")
+        votes.groupBy("user_id", "product_id")
         .agg(F.expr("sum(similarity) AS strength"), F.expr("max(rated) AS rated"))
         .where("NOT rated")
     )
     # Rounding keeps the order of summation from deciding between equal strengths.
     best = top_per_group(candidates, "user_id", "rint(strength * 1e9) DESC, product_id", n)
     return best.select("user_id", "rank", "product_id", "strength")
+
+
+def _partitioned(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle by ``key``, so that grouping by it and further columns needs no shuffle of its own.
+
+    A task then holds both the partial and the final aggregate, so it gets half the usual share of the keys.
+    """
+    return rows.repartition(2 * parallelism(rows.sparkSession), key)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 from unittest.mock import patch
 
@@ -11,7 +12,10 @@ from shelfrank.operators import co_rating, graph, overlap
 from shelfrank.operators.reviews import rated_pairs
 from shelfrank.plans import graph as queries
 from shelfrank.plans.inputs import ratings
-from tests.helpers import PAIRS, assert_same_rows, rows_of, table
+from shelfrank.workspace import session_settings
+from tests.helpers import PAIRS, assert_same_rows, plan_of, rows_of, table
+
+NEIGHBORS = "product_id string, other_id string, similarity double"
 
 
 def grouped(pairs) -> dict[str, set[str]]:
@@ -58,6 +62,46 @@ def test_bulk_accounts_are_never_expanded_into_pairs(spark):
     assert_same_rows(listed, [(rank, other, 3, 1.0, products) for rank, other, products in expected])
 
 
+def shuffle_keys(rows) -> list[list[str]]:
+    """The columns of each shuffle in the plan."""
+    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning(.*)", plan_of(rows))]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_votes_are_summed_and_ranked_in_one_shuffle(spark, broadcast_limit):
+    pairs = table(spark, PAIRS, [("u", "a"), ("u", "b")])
+    neighbors = table(spark, NEIGHBORS, [("a", "b", 1.0), ("a", "c", 0.5), ("b", "c", 0.25)])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        recommended = co_rating.recommend_from_neighbors(pairs, neighbors)
+        assert [keys for keys in shuffle_keys(recommended) if "user_id" in keys] == [["user_id"]]
+        assert rows_of(recommended) == [("u", 1, "c", 0.75)]
+
+
+def test_the_votes_of_a_hot_user_stay_spread_over_tasks(spark, as_if_large):
+    pairs = table(spark, PAIRS, [("u", "p0"), *(("hot", f"p{i}") for i in range(100))])
+    neighbors = [(f"p{i}", other, 0.5) for i in range(100) for other in (f"p{i + 1}", "x")]
+    recommended = co_rating.recommend_from_neighbors(pairs, table(spark, NEIGHBORS, neighbors))
+    assert ["user_id", "product_id"] in shuffle_keys(recommended)
+    expected = [("hot", 1, "x", 50.0), ("hot", 2, "p100", 0.5), ("u", 1, "p1", 0.5), ("u", 2, "x", 0.5)]
+    assert_same_rows(recommended, expected)
+
+
+def test_recommending_from_null_ids_repeated_pairs_and_products_without_neighbors(spark, at_any_size):
+    neighbors = table(spark, NEIGHBORS, [("a", "b", 0.5), ("a", None, 0.25), (None, "c", 1.0)])
+    baskets = {"twice": ["a", "a"], "has_b": ["a", "b"], "has_null": ["a", None], None: ["a"], "": ["b"]}
+    pairs = table(spark, PAIRS, [(user, product) for user, basket in baskets.items() for product in basket])
+    expected = [
+        ("twice", 1, "b", 1.0),
+        ("twice", 2, None, 0.5),
+        ("has_b", 1, None, 0.25),
+        ("has_null", 1, "b", 0.5),
+        (None, 1, "b", 0.5),
+        (None, 2, None, 0.25),
+    ]
+    assert_same_rows(co_rating.recommend_from_neighbors(pairs, neighbors), expected)
+    assert co_rating.recommend_from_neighbors(pairs, neighbors.limit(0)).collect() == []
+
+
 def check_overlaps(found, pairs) -> None:
     accounts = {user: basket for user, basket in grouped(pairs).items() if len(basket) >= 5}
     expected = {row for row in overlaps(accounts) if row[0] < row[1] and row[3] >= 0.5}
