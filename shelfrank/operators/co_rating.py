co_rated_products: shuffle lists of partners instead of pairs

Symptom: Finding co-rated products shuffled 191 MB for 60 MB of reviews.
Evidence: On 1,000,000 reviews, 6,599,764 partial counts, each with the raters and masks of both products, took 109 MB, and joining every basket to itself took another 23 MB.
Fix: Count each pair in the task of its less rated product, from lists of partner codes, and look up the partner afterwards. Pairs of bestsellers still add up before their shuffle, and the ranked lists are written once so that the last join's search for hot keys cannot repeat the counting.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 573 -> 601 s, shuffle 2.47 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.69 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 137 -> 137 MB; at 6 GB of input CPU 1850 -> 1194 s, shuffle 11.71 -> 6.57 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.12 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 528 -> 532 s, shuffle 1.48 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.54 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 185 -> 137 MB.

@@ -5,14 +5,14 @@ into billions. The largest accounts are therefore not expanded: each product get
 rated it, and two products share the bits that both masks have. Every user counts, whatever their size.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.operators.lists import LIST_LENGTH
 from shelfrank.operators.ordering import number_rows, top_per_group
 from shelfrank.operators.skew import SkewedRows, join_lookup
 from shelfrank.sizing import fits_broadcast, parallelism
-from shelfrank.workspace import materialize
+from shelfrank.workspace import materialize, materialize_with
 
 MIN_SHARED_USERS = 2
 
@@ -44,13 +44,17 @@ def co_rated_neighbors(
     )
     products = number_rows(reach.where(f"raters >= {min_shared}"), ["product_id"], "code")
 
-    entries = join_lookup(join_lookup(seated.where("seat = 0"), products, "product_id"), baskets, "user_id")
-    counted = _best(_counted_pairs(entries), n, min_shared)
+    long_baskets = materialize(baskets.where(f"basket > {_PIECE_LENGTH}"))
+    entries = join_lookup(seated.where("seat = 0"), long_baskets, "user_id", "left").selectExpr(
+        "user_id", "product_id", f"coalesce(ceil(basket / {_PIECE_LENGTH}), 1) AS pieces"
+    )
+    counted = _best(_counted_pairs(entries, products, min_shared), n, min_shared)
     contenders = counted.unionByName(_best(_bulk_pairs(products, n, bulk_accounts), n, min_shared))
     # A pair that both ways turn up has its full count from the first.
     full_count = F.max("shared_users").alias("shared_users")
     merged = contenders.groupBy("code", "raters", "other", "other_raters").agg(full_count)
-    named = _best(merged, n, min_shared).join(products.select("code", "product_id"), "code")
+    # The last join samples its rows for hot keys, which must not count all pairs a second time.
+    named = materialize(_best(merged, n, min_shared).join(products.select("code", "product_id"), "code"))
     others = products.selectExpr("code AS other", "product_id AS other_id")
     return join_lookup(named, others, "other").select("product_id", "rank", "other_id", "shared_users", "similarity")
 
@@ -67,35 +71,57 @@ def _best(candidates: DataFrame, n: int, min_shared: int) -> DataFrame:
     return top_per_group(scored, "code", "similarity DESC, other", n)
 
 
-def _counted_pairs(entries: DataFrame) -> DataFrame:
-    """The pairs that share an ordinary rater, both ways round, with all their shared raters.
+def _counted_pairs(entries: DataFrame, products: DataFrame, min_shared: int) -> DataFrame:
+    """The pairs that share an ordinary rater and can reach ``min_shared``, both ways round, with all shared raters.
 
-    Each two pieces of a basket meet under a key of their own, so a long basket is spread over the tasks.
+    A pair is counted in the task of its less rated product, which receives lists of codes instead of a
+    wide row per pair. The partner's raters and mask are looked up once the pair is counted.
     """
-    pieces = materialize(
-        entries.withColumn("pieces", F.expr(f"ceil(basket / {_PIECE_LENGTH})"))
-        .groupBy("user_id", "pieces", F.expr("code % pieces AS piece"))
-        .agg(F.expr("collect_list(struct(code, raters, mask)) AS products"))
-    )
-    each_piece, tile = "explode(sequence(0, pieces - 1))", ["user_id", "row", "column"]
-    left = pieces.selectExpr("user_id", "piece AS row", f"{each_piece} AS column", "products")
-    right = pieces.selectExpr("user_id", f"{each_piece} AS row", "piece AS column", "products AS partners")
+    ratings = products.selectExpr("coalesce(sum(raters), 0)").first()[0]
+    is_bestseller = F.col("raters") > ratings / _grouping_tasks(products.sparkSession)
+    counts = _count_partners(_partitioned(_partner_lists(entries, products).where(~is_bestseller), "code"))
+
+    # A bestseller's lists would swamp a task. They hold only other bestsellers, and so add up well before a shuffle.
+    bestsellers, totals = materialize_with(products.where(is_bestseller), products="count(*)")
+    if totals["products"] > 1:
+        counts = counts.union(_count_partners(_partner_lists(entries, bestsellers)))
+
     own, other = "code, raters, mask", "other, other_raters, other_mask"
     return (
-        # Expanding costs far more than the pieces' bytes suggest, so their partitions must not be coalesced.
-        left.repartition(parallelism(entries.sparkSession), *tile)
-        .join(right.hint("shuffle_hash"), tile)
-        .selectExpr("partners", "inline(products)")
-        .selectExpr(*own.split(", "), f"inline(partners) AS ({other})")
-        .where("code < other")
-        .groupBy(*own.split(", "), *other.split(", "))
-        .count()
+        counts.where(f"count + bit_count(mask) >= {min_shared}")
+        .join(products.selectExpr("code AS other", "raters AS other_raters", "mask AS other_mask"), "other")
         .selectExpr(
             f"count + {_SHARED_BITS} AS shared_users", f"stack(2, {own}, {other}, {other}, {own}) AS ({own}, {other})"
         )
     )
 
 
+def _partner_lists(entries: DataFrame, products: DataFrame) -> DataFrame:
+    """For each of these products in a basket, the codes of the basket's more rated ones as ``others``.
+
+    Each two pieces of a basket meet in a tile of their own, so a long basket is spread over the tasks.
+    """
+    tile = "least(code % pieces, facing) * pieces + greatest(code % pieces, facing) AS tile"
+    ahead = """collect_list(code) OVER (
+        PARTITION BY user_id, tile ORDER BY raters DESC, code ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )"""
+    others = "if(pieces = 1, ahead, filter(ahead, other -> other % pieces = facing)) AS others"
+    return (
+        join_lookup(entries, products, "product_id")
+        .withColumn("facing", F.expr("explode(sequence(0, pieces - 1))"))
+        .selectExpr("user_id", "code", "raters", "mask", "pieces", "facing", tile)
+        # Listing costs far more than the entries' bytes suggest, so their partitions must not be coalesced.
+        .repartition(parallelism(entries.sparkSession), "user_id", "tile")
+        .withColumn("ahead", F.expr(ahead))
+        .selectExpr("code", "raters", "mask", others)
+    )
+
+
+def _count_partners(lists: DataFrame) -> DataFrame:
+    met = lists.selectExpr("code", "raters", "mask", "explode(others) AS other")
+    return met.groupBy(*met.columns).count()
+
+
 def _bulk_pairs(products: DataFrame, n: int, bits: int) -> DataFrame:
     """For each product, the partners that would be best if only bulk accounts were shared.
 
@@ -152,8 +178,10 @@ def _strongest(votes: DataFrame, n: int) -> DataFrame:
 
 
 def _partitioned(rows: DataFrame, key: str) -> DataFrame:
-    """Shuffle by ``key``, so that grouping by it and further columns needs no shuffle of its own.
+    """Shuffle by ``key``, so that grouping by it and further columns needs no shuffle of its own."""
+    return rows.repartition(_grouping_tasks(rows.sparkSession), key)
 
-    A task then holds both the partial and the final aggregate, so it gets half the usual share of the keys.
-    """
-    return rows.repartition(2 * parallelism(rows.sparkSession), key)
+
+def _grouping_tasks(spark: SparkSession) -> int:
+    """A task that holds both the partial and the final aggregate gets half the usual share of the keys."""
+    return 2 * parallelism(spark)

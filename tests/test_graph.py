@@ -67,6 +67,42 @@ def shuffle_keys(rows) -> list[list[str]]:
     return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning(.*)", plan_of(rows))]
 
 
+def shuffles_of_counting(pairs) -> tuple[list[list[str]], list[tuple]]:
+    """The shuffles that lead to the counts of shared raters, and each product's nearest neighbour."""
+    with patch.object(co_rating, "_best", wraps=co_rating._best) as best:
+        neighbors = rows_of(co_rating.co_rated_neighbors(pairs, 1))
+    return shuffle_keys(best.call_args_list[0].args[0]), neighbors
+
+
+def test_pairs_of_products_are_counted_without_being_shuffled(spark, at_any_size):
+    pairs = [(f"u{user}", f"{side}{user % 200}") for user in range(400) for side in "ab"]
+    shuffles, neighbors = shuffles_of_counting(table(spark, PAIRS, pairs))
+    assert ["code"] in shuffles and not any({"code", "other"} <= set(keys) for keys in shuffles)
+    expected = [(f"{own}{i}", 1, f"{other}{i}", 2, 1.0) for i in range(200) for own, other in ("ab", "ba")]
+    assert_same_rows(neighbors, expected)
+
+
+def test_pairs_of_bestsellers_are_added_up_before_their_shuffle(spark, at_any_size):
+    pairs = [(f"u{user}", product) for user in range(200) for product in ("a", "b", f"p{user % 100}")]
+    shuffles, neighbors = shuffles_of_counting(table(spark, PAIRS, pairs))
+    assert ["code", "raters", "mask", "other"] in shuffles
+    expected = [("a", 1, "b", 200, 1.0), ("b", 1, "a", 200, 1.0), *((f"p{i}", 1, "a", 2, 0.01) for i in range(100))]
+    assert_same_rows(neighbors, expected)
+
+
+def test_looking_for_hot_neighbors_does_not_count_the_pairs_again(spark, as_if_large):
+    with patch.object(co_rating, "join_lookup", wraps=co_rating.join_lookup) as join:
+        co_rating.co_rated_neighbors(table(spark, PAIRS, itertools.product("uv", "ab")))
+    assert shuffle_keys(join.call_args.args[0]) == []
+
+
+def test_co_rating_of_null_ids_and_repeated_pairs(spark, at_any_size):
+    """A null user is a rater but shares nothing, a null product has no partners, and a repeat counts again."""
+    pairs = [*itertools.product(["u", "", None], ["a", "", None]), ("u", "a"), ("lone", "")]
+    neighbors = co_rating.co_rated_neighbors(table(spark, PAIRS, pairs), bulk_accounts=0)
+    assert_same_rows(neighbors, [("a", 1, "", 3, 3 / 5), ("", 1, "a", 3, 3 / 5)])
+
+
 @pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
 def test_votes_are_summed_and_ranked_in_one_shuffle(spark, broadcast_limit):
     pairs = table(spark, PAIRS, [("u", "a"), ("u", "b")])
