@@ -1,16 +1,18 @@
 """Finding the records of CSV files of any size with many tasks, although fields hold line breaks.
 
 Spark gives such a file to one task, since a split cannot tell whether it begins inside quotes. Here a
-first scan works out how each split would end for either beginning. Chaining those answers, a few bytes
-per split, gives every split its true beginning, and a second scan joins the lines into records.
+split joins its lines into records from the likelier beginning, and works out how it would end for either.
+Chaining those outcomes, a few bytes per split, gives every split its true beginning. Only a split that
+assumed the wrong one is parsed again, so the assumption affects the cost and never the result.
 """
 
 from collections.abc import Iterator
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfrank.workspace import materialize_with, session_settings
@@ -23,46 +25,56 @@ _FIELD = f'(?:"{_REST_OF_QUOTED}|{_UNQUOTED})'
 # Lines that end a record, if they begin outside quotes and if they begin inside.
 _CLOSING_LINES = (f"^{_FIELD}(?:,{_FIELD})*$", f"^{_REST_OF_QUOTED}(?:,{_FIELD})*$")
 
+# How a line that begins inside quotes leaves them in well-formed CSV: at the end of a field.
+_CLEAN_CLOSE = r'^(?:[^"]|"")*"(?:,|\r?$)'
+
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
-# A hash of the file's path, and the split's first byte.
-_Split = tuple[int, int]
+# A task writes two files, of records and of pieces. It would sort its rows on reaching this many open ones.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
+# Whether a split was assumed to begin inside quotes; and for either beginning, its end and its number of records.
+_OUTCOME = pa.struct({"assumed": pa.bool_(), "inside": pa.list_(pa.bool_()), "records": pa.list_(pa.int64())})
+_JOINED_SCHEMA = (
+    "file long, start long, split long, file_name string, number long, is_piece boolean, text binary,"
+    " outcome struct<assumed: boolean, inside: array<boolean>, records: array<long>>"
+)
 
 
 def read_records(spark: SparkSession, path: str, parse: Column) -> DataFrame:
-    """``file_name, number, parsed``, where ``parse`` is an expression over the text ``record``.
+    """``file_name, number, parsed``, where ``parse`` is an expression that accepts any text ``record``.
 
     Each record may end in LF or CRLF, and quoted bytes are left alone. Records are numbered from 0 in
     their file; blank lines are none.
     """
-    # Both scans have to cut the files alike, even if executors come or go in between.
+    # A second scan has to cut the files alike, even if executors come or go in between. It cannot leave
+    # out any file either, since their total size decides the cuts.
     least_splits = spark.conf.get(_LEAST_SPLITS, None) or str(spark.sparkContext.defaultParallelism)
-    with session_settings(spark, {_LEAST_SPLITS: least_splits}):
+    with session_settings(spark, {_LEAST_SPLITS: least_splits} | _UNSORTED_WRITE):
         lines = spark.read.text(path, lineSep="\n").selectExpr(
             "xxhash64(_metadata.file_path) AS file",
             "_metadata.file_block_start AS start",
+            "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
             "_metadata.file_name",
             "binary(value) AS line",
         )
-        beginnings = spark.sparkContext.broadcast(_beginnings(lines))
-        found = lines.mapInArrow(
-            lambda batches: _join_lines(batches, beginnings.value),
-            "file long, start long, file_name string, number long, is_piece boolean, text binary",
-        )
-        found, totals = materialize_with(
-            _with_record(found).select(
-                "file_name",
-                "number",
-                F.when(~F.col("is_piece"), parse).alias("parsed"),
-                F.expr("if(is_piece, struct(file, start, monotonically_increasing_id(), text), NULL) AS piece"),
-            ),
-            pieces="count(piece)",
-        )
-    whole = found.where("piece IS NULL").drop("piece")
-    if not totals["pieces"]:
+        found, outcomes, has_pieces = _scan(lines, parse, known={})
+        beginnings = _beginnings(outcomes)
+        found = _numbered_in_file(found, outcomes, beginnings)
+        mistaken = [each for each in outcomes if each.assumed != beginnings[each.split][0]]
+        if mistaken:
+            known = {each.split: not each.assumed for each in mistaken}
+            is_mistaken = F.col("split").isin(set(known))
+            again, outcomes, more_pieces = _scan(lines.where(is_mistaken), parse, known)
+            if {each.split: each.records for each in outcomes} != {each.split: each.records for each in mistaken}:
+                raise RuntimeError(f"the files at {path}, or their splits, changed while they were read")
+            found = found.where(~is_mistaken).unionByName(_numbered_in_file(again, outcomes, beginnings))
+            has_pieces |= more_pieces
+    whole = found.where("NOT is_piece").select("file_name", "number", "parsed")
+    if not has_pieces:
         return whole
     in_order = "transform(sort_array(collect_list(piece)), each -> string(each.text))"
-    pieces = found.where("piece IS NOT NULL").groupBy("piece.file", "file_name", "number")
+    pieces = found.where("is_piece").groupBy("piece.file", "file_name", "number")
     stitched = pieces.agg(F.expr(rf"array_join({in_order}, '\n') AS text"))
     return whole.union(_with_record(stitched).select("file_name", "number", parse))
 
@@ -73,46 +85,85 @@ def _with_record(texts: DataFrame) -> DataFrame:
     return texts.withColumn("record", F.expr(f"string(substr(binary(text), 1, {size}))"))
 
 
-def _beginnings(lines: DataFrame) -> dict[_Split, tuple[bool, int]]:
+def _scan(lines: DataFrame, parse: Column, known: dict[int, bool]) -> tuple[DataFrame, list[Row], bool]:
+    """A table of parsed records and of pieces, the outcome of each split, and whether there are pieces.
+
+    ``known`` says of some splits whether they begin inside quotes.
+    """
+    joined = lines.mapInArrow(lambda batches: _outcomes(batches, known), _JOINED_SCHEMA)
+    outcome = F.struct("file", "start", "split", "task", "outcome.*")
+    observation = Observation()
+    records = (
+        joined.withColumn("task", F.spark_partition_id())
+        .observe(observation, F.collect_list(F.when(joined.outcome.isNotNull(), outcome)).alias("outcomes"))
+        .where("outcome IS NULL")
+    )
+    found, totals = materialize_with(
+        _with_record(records).select(
+            "task",
+            "split",
+            "file_name",
+            "number",
+            F.when(~F.col("is_piece"), parse).alias("parsed"),
+            F.expr("if(is_piece, struct(file, start, monotonically_increasing_id(), text), NULL) AS piece"),
+            "is_piece",
+        ),
+        partition_by=["is_piece"],
+        pieces="count(piece)",
+    )
+    return found, observation.get["outcomes"], totals["pieces"] > 0
+
+
+def _beginnings(outcomes: list[Row]) -> dict[int, tuple[bool, int]]:
     """For each split, whether it begins inside quotes and how many records of its file start before it."""
-    outcomes = lines.mapInArrow(_outcomes, "file long, start long, inside array<boolean>, records array<long>")
     beginnings, reached = {}, {}
-    for file, start, ends_inside, records in sorted(outcomes.collect()):
-        inside, before = beginnings[file, start] = reached.get(file, (False, 0))
-        reached[file] = ends_inside[inside], before + records[inside]
+    for each in sorted(outcomes, key=lambda each: each.start):
+        inside, before = beginnings[each.split] = reached.get(each.file, (False, 0))
+        reached[each.file] = each.inside[inside], before + each.records[inside]
     return beginnings
 
 
-def _outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    outcomes: dict[_Split, dict] = {}
-    for (file, start), run in _runs(batches):
-        blank = {"file": file, "start": start, "inside": [False, True], "records": [0, 0]}
-        outcome = outcomes.setdefault((file, start), blank)
-        for case, inside in enumerate(outcome["inside"]):
-            states, starts = run.follow(inside)
-            outcome["inside"][case] = bool(states[-1])
-            outcome["records"][case] += int(starts.sum())
-    if outcomes:
-        yield pa.RecordBatch.from_pylist(list(outcomes.values()))
-
-
-def _join_lines(
-    batches: Iterator[pa.RecordBatch], beginnings: dict[_Split, tuple[bool, int]]
-) -> Iterator[pa.RecordBatch]:
-    """The records of each run. One that goes on beyond the run is a piece, to be stitched later."""
-    reached = {}
-    for split, run in _runs(batches):
-        inside, before = reached.get(split) or beginnings[split]
-        states, starts = run.follow(inside)
-        reached[split] = states[-1], before + starts.sum()
-        bounds = np.union1d(np.flatnonzero(~states), [0, len(starts)])
-        firsts, lines = bounds[:-1], pa.ListArray.from_arrays(bounds.astype(np.int32), run.rows["line"])
-        records = {name: run.rows[name].take(firsts) for name in ("file", "start", "file_name")} | {
-            "number": before + np.cumsum(starts)[firsts] - 1,
-            "is_piece": states[firsts] | states[bounds[1:]],
-            "text": pc.binary_join(lines, b"\n"),
-        }
-        yield pa.record_batch(records).filter(starts[firsts] | states[firsts])
+def _numbered_in_file(found: DataFrame, outcomes: list[Row], beginnings: dict[int, tuple[bool, int]]) -> DataFrame:
+    """Make ``number`` count from the start of the file instead of the split.
+
+    This is no join, since later filters would move below one and drop a header before it is checked.
+    """
+    by_task = [[] for _ in range(max((each.task for each in outcomes), default=0) + 1)]
+    for each in outcomes:
+        by_task[each.task].append(f"{each.split}L, {beginnings[each.split][1]}L")
+    maps = ", ".join(f"map({', '.join(splits)})" for splits in by_task)
+    return found.withColumn("number", F.expr(f"number + CAST(array({maps}) AS array<map<long, long>>)[task][split]"))
+
+
+def _outcomes(batches: Iterator[pa.RecordBatch], known: dict[int, bool]) -> Iterator[pa.RecordBatch]:
+    """For each split, the records that its assumed beginning leads to, and then one row with its outcome."""
+    for split, runs in groupby(_runs(batches), lambda run: run.source["split"]):
+        first = next(runs)
+        assumed = known[split] if split in known else first.seems_to_begin_inside()
+        inside, counts = [False, True], [0, 0]
+        for run in chain([first], runs):
+            records = _join_lines(run, inside[assumed], counts[assumed])
+            yield records
+            for case in (False, True):
+                states, starts = run.follow(inside[case])
+                inside[case] = bool(states[-1])
+                counts[case] += int(starts.sum())
+        outcome = {"assumed": assumed, "inside": inside, "records": counts}
+        yield pa.RecordBatch.from_pylist([first.source | {"outcome": outcome}], records.schema)
+
+
+def _join_lines(run: "_Run", inside: bool, before: int) -> pa.RecordBatch:
+    """The records of a run. One that goes on beyond the run is a piece, to be stitched later."""
+    states, starts = run.follow(inside)
+    bounds = np.union1d(np.flatnonzero(~states), [0, len(starts)])
+    firsts, lines = bounds[:-1], pa.ListArray.from_arrays(bounds.astype(np.int32), run.rows["line"])
+    records = {name: run.rows[name].take(firsts) for name in run.source} | {
+        "number": before + np.cumsum(starts)[firsts] - 1,
+        "is_piece": states[firsts] | states[bounds[1:]],
+        "text": pc.binary_join(lines, b"\n"),
+        "outcome": pa.nulls(len(firsts), _OUTCOME),
+    }
+    return pa.record_batch(records).filter(starts[firsts] | states[firsts])
 
 
 class _Run:
@@ -120,6 +171,7 @@ class _Run:
 
     def __init__(self, rows: pa.RecordBatch):
         self.rows = rows
+        self.source = {name: rows[name][0].as_py() for name in ("file", "start", "split", "file_name")}
         self._blank, *self._closes = (
             pc.match_substring_regex(rows["line"], pattern).to_numpy(zero_copy_only=False)
             for pattern in (r"^\r?$", *_CLOSING_LINES)
@@ -137,10 +189,22 @@ class _Run:
         states = (np.append(inside, ~from_outside) ^ flips)[last_fixed] ^ flips
         return states, ~states[:-1] & ~self._blank
 
+    def seems_to_begin_inside(self) -> bool:
+        """Whether fewer lines are malformed if the run begins inside quotes than if it begins outside."""
+        odd_quotes = pc.count_substring(self.rows["line"], '"').to_numpy() % 2 == 1
+        clean_close = pc.match_substring_regex(self.rows["line"], _CLEAN_CLOSE).to_numpy(zero_copy_only=False)
+
+        def malformed(inside: bool) -> int:
+            states, _ = self.follow(inside)
+            begins, ends = states[:-1], states[1:]
+            return int((((begins != ends) != odd_quotes) | (begins & ~ends & ~clean_close)).sum())
+
+        return self.source["start"] > 0 and malformed(True) < malformed(False)
+
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Split, _Run]]:
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[_Run]:
     for batch in filter(len, batches):
-        file, start = batch["file"].to_numpy(), batch["start"].to_numpy()
-        cuts = np.flatnonzero((file[1:] != file[:-1]) | (start[1:] != start[:-1])) + 1
+        split = batch["split"].to_numpy()
+        cuts = np.flatnonzero(split[1:] != split[:-1]) + 1
         for first, stop in zip([0, *cuts], [*cuts, len(batch)]):
-            yield (int(file[first]), int(start[first])), _Run(batch[first:stop])
+            yield _Run(batch[first:stop])

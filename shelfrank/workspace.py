@@ -4,7 +4,7 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Hashable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -62,20 +62,23 @@ def _run_folder(spark: SparkSession) -> str:
     return _run_folders[key]
 
 
-def materialize(rows: DataFrame, plain: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, plain: bool = False, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a Parquet table and return a scan of it.
 
     This cuts the lineage like a checkpoint, and also gives later joins a measured size and later
     scans column pruning. ``plain`` skips dictionaries and compression, which gain nothing on hashes.
+    A scan that filters on the columns in ``partition_by`` opens only the files that it needs.
     """
-    return _written(rows, work_folder(rows.sparkSession, "table"), plain)
+    return _written(rows, work_folder(rows.sparkSession, "table"), plain, partition_by)
 
 
-def materialize_with(rows: DataFrame, /, **totals: str) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(
+    rows: DataFrame, /, partition_by: Sequence[str] = (), **totals: str
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning SQL aggregates that are measured while writing."""
     observation = Observation()
     measures = [F.expr(f"{aggregate} AS `{name}`") for name, aggregate in totals.items()]
-    return materialize(rows.observe(observation, *measures)), observation.get
+    return materialize(rows.observe(observation, *measures), partition_by=partition_by), observation.get
 
 
 def distill(spark: SparkSession, build: Callable[[], DataFrame], plain: bool = False) -> DataFrame:
@@ -89,8 +92,10 @@ def distill(spark: SparkSession, build: Callable[[], DataFrame], plain: bool = F
         return _written(build(), path, plain)
 
 
-def _written(rows: DataFrame, path: str, plain: bool) -> DataFrame:
+def _written(rows: DataFrame, path: str, plain: bool, partition_by: Sequence[str] = ()) -> DataFrame:
     writer = rows.write.options(**_PLAIN_PARQUET) if plain else rows.write
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -3,11 +3,13 @@
 import csv
 import io
 import random
+import re
+from unittest.mock import patch
 
 import pytest
 
 from shelfrank.jobs.maintenance import load_exports
-from shelfrank.operators.reviews import limit_reviews
+from shelfrank.operators.reviews import clean_reviews, limit_reviews
 from shelfrank.operators.splits import split_ratings
 from shelfrank.plans.inputs import exported_csv, raw_reviews
 from shelfrank.plans.reviews import load_review_files, unusable_review_files
@@ -15,7 +17,7 @@ from shelfrank.sources import review_csv
 from shelfrank.sources.tables import SCHEMAS, read_table
 from shelfrank.sources.versions import read_replaced_table
 from shelfrank.workspace import session_settings
-from tests.helpers import assert_same_rows, rows_of, table
+from tests.helpers import assert_same_rows, plan_of, rows_of, table
 
 FIELDS = list(review_csv.HEADER_NAMES.values())
 HEADER = "UserId,ProductId,Score,Time\n"
@@ -171,3 +173,65 @@ def test_mixed_layouts_are_refused_in_large_files_too(spark, tmp_path, tiny_spli
     (tmp_path / "b.csv").write_text("ProductId,UserId,Score,Time\nq,v,4,2")
     with pytest.raises(Exception, match="header does not conform"):
         review_csv.read_reviews_csv(spark, str(tmp_path)).collect()
+
+
+@pytest.fixture
+def scans(spark):
+    """Records each pass over the lines of the files."""
+    frame = type(spark.range(0))
+    with patch.object(frame, "mapInArrow", autospec=True, side_effect=frame.mapInArrow) as passes:
+        yield passes
+
+
+@pytest.mark.parametrize(
+    "record",
+    ['"u{}\nv ""w""\r\nx","p","5","1"\n', "u{},p,5,1\n", 'u{},12" pizza,5,1\n'],
+    ids=["multi_line", "no_quotes", "stray_quotes"],
+)
+def test_files_are_scanned_once(spark, tmp_path, tiny_splits, scans, record):
+    text = HEADER + "".join(record.format(i) for i in range(150))
+    (tmp_path / "reviews.csv").write_bytes(text.encode())
+    assert read_in_order(spark, tmp_path) == [row[1:] for row in parse_with_python([("", text)])]
+    assert scans.call_count == 1
+
+
+def test_only_splits_that_misjudge_their_beginning_are_parsed_again(spark, tmp_path, tiny_splits, scans):
+    text = HEADER + "u,p,5,1\n" * 200 + '"' + "looks,like,4,2\n" * 40 + '",p,3,3\n' + "v,p,5,1\n" * 200
+    (tmp_path / "100% of them.csv").write_text(text)
+    assert read_in_order(spark, tmp_path) == [row[1:] for row in parse_with_python([("", text)])]
+    starts_in_the_long_field = {1800, 2000, 2200}
+    assert scans.call_count == 2
+    assert {line.start for line in scans.call_args.args[0].collect()} == starts_in_the_long_field
+
+
+def test_a_second_scan_cuts_alike_when_the_total_size_decides_the_splits(spark, tmp_path, scans):
+    files = [("a.csv", HEADER + '"' + "x\n" * 900 + '",p,3,3\nv,p,5,1\n'), ("b.csv", HEADER + "u,p,5,1\n" * 500)]
+    for name, text in files:
+        (tmp_path / name).write_text(text)
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "1", "spark.sql.files.minPartitionNum": "8"}):
+        assert read_in_order(spark, tmp_path) == [row[1:] for row in parse_with_python(files)]
+    assert scans.call_count == 2
+
+
+def test_stitching_cut_records_does_not_read_the_whole_ones(spark, tmp_path, tiny_splits):
+    (tmp_path / "reviews.csv").write_text(HEADER + '"u\nv\nw",p,5,1\n' * 100)
+    plan = plan_of(review_csv.read_reviews_csv(spark, str(tmp_path)))
+    assert re.findall(r"PartitionFilters: \[[^]]*?(NOT )?is_piece#\d+\]", plan) == ["NOT ", ""]
+
+
+@pytest.mark.parametrize("lines_per_batch", ["2", "10000"])
+def test_empty_and_repeated_records_keep_their_numbers(spark, tmp_path, any_splits, lines_per_batch):
+    (tmp_path / "a.csv").write_text(HEADER + 'u,p,5,1\nu,p,5,1\n\n,,,\n"\n\n","",4\n' + "v,p,3,2\n" * 3)
+    (tmp_path / "b.csv").write_text("\n" * 20 + HEADER + "w,p,2,3")
+    (tmp_path / "c.csv").write_text(HEADER)
+    of_a = [*[("u", "p", "5", "1")] * 2, (None,) * 4, ("\n\n", None, "4", None), *[("v", "p", "3", "2")] * 3]
+    expected = [*((("a.csv", i), *row) for i, row in enumerate(of_a, 1)), (("b.csv", 1), "w", "p", "2", "3")]
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": lines_per_batch}):
+        assert rows_of(review_csv.read_reviews_csv(spark, str(tmp_path))) == expected
+
+
+def test_mixed_layouts_are_refused_although_cleaning_would_drop_the_header(spark, tmp_path, tiny_splits):
+    (tmp_path / "a.csv").write_text(HEADER + "u,p,5,1\n" * 100)
+    (tmp_path / "b.csv").write_text("ProductId,UserId,Score,Time\nq,v,4,2")
+    with pytest.raises(Exception, match="header does not conform"):
+        clean_reviews(review_csv.read_reviews_csv(spark, str(tmp_path))).collect()
